@@ -126,9 +126,9 @@ def train_and_test(kind: JobModel, lines: DataFrame, split: Moment, path: str) -
             CountVectorizer(inputCol="traits", outputCol="flags", binary=True, vocabSize=MAX_TRAITS),
             VectorAssembler(inputCols=["flags", "log_size"], outputCol="features"),
         ]
-        model = Pipeline(stages=[*features, kind.learner()]).fit(jobs.where(is_past))
-        model.save(path)
-        scored = _predict(kind, model, jobs.where(~is_past))
+        Pipeline(stages=[*features, kind.learner()]).fit(jobs.where(is_past)).save(path)
+        # The saved model is what gets rated. Unlike the fitted one, it holds no session that tasks would need.
+        scored = _predict(kind, PipelineModel.load(path), jobs.where(~is_past))
     else:
         log.warning("no job ended before %s, so %s is %s for all and no model is saved", split, kind.output, kind.prior)
         scored = jobs.withColumn(kind.output, F.lit(kind.prior))
