@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import in_parallel, lookup, materialize
+from lakepipe.frames import in_parallel, lookup, materialize, union_all
 from lakepipe.functions.text import or_empty
 from lakepipe.functions.times import Moment, at, utc
 from lakepipe.mappings.builtin import VIEW_REQUEST
@@ -15,6 +16,18 @@ from lakepipe.operators.hierarchy import resolve_chains, subtree_totals
 from lakepipe.operators.selection import current_rows
 from lakepipe.sources.records import of_type, read_records
 
+# The columns that hold the id of another row of the same site: entity, column, and the entity meant.
+LINKS = (
+    ("workbooks", "project_id", "projects"),
+    ("workbooks", "owner_id", "users"),
+    ("projects", "parent_project_id", "projects"),
+    ("projects", "owner_id", "users"),
+    ("group_users", "user_id", "users"),
+    ("permissions", "workbook_id", "workbooks"),
+    ("permissions", "project_id", "projects"),
+    ("permissions", "user_id", "users"),
+)
+
 
 def _one_row_per(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Settle repeated keys within a site by taking each column's greatest value."""
@@ -69,3 +82,31 @@ def stale_workbooks(
         .join(lookup(owners, "owners"), ["site", "owner_id"], "left")
         .select("site", "luid", "name", "owner_id", "owner_email", "size_bytes", "last_request")
     )
+
+
+def broken_links(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """Per site and :data:`LINKS` column of the current rows: its ids, and those that lead to no row."""
+    spark = next(iter(snapshots.values())).sparkSession
+    current = dict(zip(snapshots, in_parallel(spark, current_rows, snapshots.values())))
+    uses = union_all(
+        current[entity].select(
+            "site", F.lit(f"{entity}.{name}").alias("link"), F.lit(meant).alias("entity"), F.col(name).alias("id")
+        )
+        for entity, name, meant in LINKS
+    )
+    known = union_all(
+        current[entity].select("site", F.lit(entity).alias("entity"), "id", F.lit(True).alias("is_known"))
+        for entity in sorted({meant for _, _, meant in LINKS})
+    )
+    # Counted before the join, so that an id which many rows use is one row there.
+    counted = uses.dropna().groupBy("site", "link", "entity", "id").agg(F.count("*").alias("uses"))
+    is_broken = F.col("is_known").isNull()
+    return (
+        counted.join(known.distinct(), ["site", "entity", "id"], "left")
+        .groupBy("site", "link")
+        .agg(
+            F.sum("uses").alias("links"),
+            F.sum(F.when(is_broken, F.col("uses")).otherwise(0)).alias("broken"),
+            F.min(F.when(is_broken, F.col("id"))).alias("first_broken_id"),
+        )
+    )

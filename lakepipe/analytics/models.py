@@ -1,7 +1,8 @@
 """Models of how likely a job is to fail and how long it will run.
 
 Both are linear in the job's type, the logarithm of its item's size and a few flags, all of which
-are known when it is queued. They are trained with Spark ML and do not grow with the data.
+are known when it is queued. Spark ML fits them in a few passes. A model is no more than its
+weights, so it is saved as a small document and applied as a column expression.
 """
 
 from __future__ import annotations
@@ -9,36 +10,37 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.analytics.jobs import at_last_event, job_events, time_of
+from lakepipe.errors import LakepipeError
 from lakepipe.frames import store
 from lakepipe.functions.text import mentions, or_empty
 from lakepipe.functions.times import Moment, at
+from lakepipe.sinks.documents import Register
 
 log = logging.getLogger(__name__)
 
 MAX_TRAITS = 1_000
 TYPICAL_ITEM_BYTES = 1e7
-_LOG_SECONDS_RANGE = (math.log(1e-6), math.log(1e9))
+REGULARIZATION = 0.005
+# Keeps the exponential of any score positive and finite.
+_LARGEST_SCORE = 30.0
 _JOB_FIELDS = {"jobType": "string", "objSize": "bigint", "isRunNow": "boolean"}
 
 
-def _traits(**further: Column) -> list[Column]:
+def _features() -> list[Column]:
     """Aggregates over a job's events: its ``traits`` as words, and its ``log_size``."""
     # Sizes of 0 and 1 are placeholders, or booleans that were sent in place of a size.
     size = F.max(F.when(F.col("objSize") > 1, F.col("objSize")))
-    facts = {"type": F.max("jobType"), "run_now": F.max("isRunNow"), "sized": size.isNotNull()} | further
+    facts = {"type": F.max("jobType"), "run_now": F.max("isRunNow"), "sized": size.isNotNull()}
     words = (F.concat(F.lit(f"{name}="), or_empty(value.cast("string"))) for name, value in facts.items())
     return [F.array(*words).alias("traits"), F.coalesce(F.ln(size / TYPICAL_ITEM_BYTES), F.lit(0.0)).alias("log_size")]
 
@@ -46,11 +48,8 @@ def _traits(**further: Column) -> list[Column]:
 def failure_examples(lines: DataFrame) -> DataFrame:
     """Per job: its features, ``ended_at``, and ``failed``, which is null until it fails or succeeds."""
     verdict = F.when(mentions("eventState", "failed"), True).when(mentions("eventState", "succe"), False)
-    quarter_of_day = F.floor(F.hour(F.min("eventTime")) / 6)
     jobs = job_events(lines, **_JOB_FIELDS).groupBy("job_luid")
-    examples = jobs.agg(
-        at_last_event(verdict).alias("failed"), F.max("eventTime").alias("ended_at"), *_traits(queued=quarter_of_day)
-    )
+    examples = jobs.agg(at_last_event(verdict).alias("failed"), F.max("eventTime").alias("ended_at"), *_features())
     return examples.withColumn("label", F.col("failed").cast("double"))
 
 
@@ -59,32 +58,38 @@ def runtime_examples(lines: DataFrame) -> DataFrame:
     start, end = F.min(time_of("started")), F.max(time_of("succe"))
     seconds = F.when(end > start, (F.unix_micros(end) - F.unix_micros(start)) / 1e6)
     jobs = job_events(lines, **_JOB_FIELDS).groupBy("job_luid")
-    examples = jobs.agg(seconds.alias("actual_seconds"), end.alias("ended_at"), *_traits())
+    examples = jobs.agg(seconds.alias("actual_seconds"), end.alias("ended_at"), *_features())
     return examples.withColumn("label", F.ln("actual_seconds"))
 
 
-def _area_under_roc(scored: DataFrame) -> float:
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+@dataclass(frozen=True)
+class Weights:
+    """A fitted model. A trait that training never saw adds nothing to the score."""
 
+    intercept: float
+    log_size: float = 0.0
+    traits: dict[str, float] = field(default_factory=dict)
 
-def _mean_log_error(scored: DataFrame) -> float:
-    return scored.agg(F.avg(F.abs(F.ln("predicted_seconds") - F.col("label")))).first()[0]
+    def score(self) -> Column:
+        known = F.create_map(*(F.lit(part) for entry in self.traits.items() for part in entry))
+        start = self.intercept + self.log_size * F.col("log_size")
+        score = F.aggregate("traits", start, lambda total, trait: total + _weight(known, trait))
+        return F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
 
 
-def _seconds() -> Column:
-    low, high = map(F.lit, _LOG_SECONDS_RANGE)
-    return F.exp(F.least(F.greatest("prediction", low), high))
+def _weight(known: Column, trait: Column) -> Column:
+    return F.coalesce(F.try_element_at(known.cast("map<string, double>"), trait), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class JobModel:
-    """How one ``output`` column is learnt, predicted and rated; ``prior`` serves without a history."""
+    """How one ``output`` column is learnt, made from a score, and rated. ``prior`` serves without a history."""
 
     output: str
     examples: Callable[[DataFrame], DataFrame]
-    learner: Callable[[], Estimator]
-    prediction: Callable[[], Column]
-    prior: float
+    family: str
+    from_score: Callable[[Column], Column]
+    prior: Weights
     quality_name: str
     quality: Callable[[DataFrame], float]
 
@@ -92,20 +97,20 @@ class JobModel:
 FAILURE = JobModel(
     output="risk",
     examples=failure_examples,
-    learner=lambda: LogisticRegression(family="binomial", regParam=0.005, tol=1e-5),
-    prediction=lambda: vector_to_array(F.col("probability"))[1],
-    prior=0.5,
+    family="binomial",
+    from_score=lambda score: 1 / (1 + F.exp(-score)),
+    prior=Weights(0.0),
     quality_name="area under the ROC curve",
-    quality=_area_under_roc,
+    quality=lambda scored: BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored),
 )
 RUNTIME = JobModel(
     output="predicted_seconds",
     examples=runtime_examples,
-    learner=lambda: LinearRegression(solver="normal", regParam=0.005),
-    prediction=_seconds,
-    prior=60.0,
+    family="gaussian",
+    from_score=F.exp,
+    prior=Weights(math.log(60)),
     quality_name="mean absolute log error",
-    quality=_mean_log_error,
+    quality=lambda scored: scored.agg(F.avg(F.abs(F.ln("predicted_seconds") - F.col("label")))).first()[0],
 )
 
 
@@ -116,22 +121,26 @@ class Backtest(NamedTuple):
     quality: float | None
 
 
+def fit(kind: JobModel, examples: DataFrame) -> Weights:
+    """Learn the weights from labelled examples, which are read several times."""
+    words = CountVectorizer(inputCol="traits", outputCol="flags", binary=True, vocabSize=MAX_TRAITS).fit(examples)
+    vectors = VectorAssembler(inputCols=["flags", "log_size"], outputCol="features")
+    learner = GeneralizedLinearRegression(family=kind.family, regParam=REGULARIZATION, tol=1e-4)
+    model = learner.fit(vectors.transform(words.transform(examples)))
+    *traits, log_size = model.coefficients.toArray().tolist()
+    return Weights(model.intercept, log_size, dict(sorted(zip(words.vocabulary, traits, strict=True))))
+
+
 def train_and_test(kind: JobModel, lines: DataFrame, split: Moment, path: str) -> Backtest:
-    """Learn from the jobs that ended before ``split``, save the model at a new ``path``, predict the rest."""
+    """Learn from the jobs that ended before ``split``, save the model at ``path``, and predict the rest."""
     is_past = F.col("ended_at") < at(split)
     labelled = kind.examples(lines).where(F.col("label").isNotNull())
     jobs, counts = store(labelled, "job-examples", past=F.count_if(is_past), held_out=F.count_if(~is_past))
-    if counts["past"]:
-        features = [
-            CountVectorizer(inputCol="traits", outputCol="flags", binary=True, vocabSize=MAX_TRAITS),
-            VectorAssembler(inputCols=["flags", "log_size"], outputCol="features"),
-        ]
-        Pipeline(stages=[*features, kind.learner()]).fit(jobs.where(is_past)).save(path)
-        # The saved model is what gets rated. Unlike the fitted one, it holds no session that tasks would need.
-        scored = _predict(kind, PipelineModel.load(path), jobs.where(~is_past))
-    else:
-        log.warning("no job ended before %s, so %s is %s for all and no model is saved", split, kind.output, kind.prior)
-        scored = jobs.withColumn(kind.output, F.lit(kind.prior))
+    if not counts["past"]:
+        log.warning("no job ended before %s, so %s is the same guess for all", split, kind.output)
+    weights = fit(kind, jobs.where(is_past)) if counts["past"] else kind.prior
+    Register(lines.sparkSession, path).merge({kind.output: asdict(weights)})
+    scored = jobs.where(~is_past).withColumn(kind.output, kind.from_score(weights.score()))
     quality = kind.quality(scored) if counts["held_out"] else None
     log.info("%s on %d held-out jobs: %s = %s", kind.output, counts["held_out"], kind.quality_name, quality)
     return Backtest(scored, quality)
@@ -139,8 +148,7 @@ def train_and_test(kind: JobModel, lines: DataFrame, split: Moment, path: str) -
 
 def score_jobs(kind: JobModel, lines: DataFrame, path: str) -> DataFrame:
     """A saved model's prediction for every job in the lines, also those that were only just queued."""
-    return _predict(kind, PipelineModel.load(path), kind.examples(lines)).select("job_luid", kind.output)
-
-
-def _predict(kind: JobModel, model: PipelineModel, jobs: DataFrame) -> DataFrame:
-    return model.transform(jobs).select(*jobs.columns, kind.prediction().alias(kind.output))
+    saved = Register(lines.sparkSession, path).get(kind.output)
+    if saved is None:
+        raise LakepipeError(f"there is no model of {kind.output} at {path}")
+    return kind.examples(lines).select("job_luid", kind.from_score(Weights(**saved).score()).alias(kind.output))

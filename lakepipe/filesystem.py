@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 
@@ -16,14 +17,17 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings exactly as Spark would."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._filesystem.makeQualified(given)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._filesystem.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self._at(f"{self.uri}/{name}")
+
+    @property
+    def parent(self) -> Location:
+        return self._at(self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
@@ -46,7 +50,7 @@ class Location:
 
     def create(self, content: bytes) -> bool:
         """Make this file appear with its whole content at once. False if it exists already."""
-        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._filesystem.create(draft._path, False)
         try:
             stream.write(content)
@@ -65,6 +69,15 @@ class Location:
         """Delete a draft or staging folder that the caller made under a name of its own."""
         self._filesystem.delete(self._path, True)
 
+    @property
+    def _path(self):
+        return self._hadoop_path(self.uri)
+
+    def _at(self, uri: str) -> Location:
+        other = copy.copy(self)
+        other.uri = uri
+        return other
+
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path of a :attr:`Location.uri`, for use inside a Python task."""
@@ -74,6 +87,11 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
+def resolve(base: str, path: str) -> str:
+    """A path as a user wrote it: taken from ``base`` unless it is absolute or a URI."""
+    return path if re.match(r"/|\w+:/", path) else f"{base}/{path}"
+
+
 def folder_name(name: str) -> str:
     """Percent-encode a table or type name so that it is exactly one visible folder."""
     unsafe = re.compile(r"\A[._]|[^A-Za-z0-9._-]")

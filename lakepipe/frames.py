@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple, TypeVar
 
@@ -34,14 +34,24 @@ class Stored(NamedTuple):
     figures: dict[str, Any]
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
+def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly new columns in a way that computes each of them once per row.
+
+    The optimizer copies a plain column's expression into every filter on it and pushes those copies
+    down, even below a ``distinct``. It moves nothing past a generator that makes the column.
+    """
+    values = [value.alias(name) for name, value in columns.items()]
+    return frame.select("*", F.inline(F.array(F.struct(*values)))) if values else frame
+
+
+def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     The result has no lineage, is computed once however often it is used, and outlives any executor.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, name)
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -83,7 +93,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not named:
-        return spark.range(0, numPartitions=1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in struct))
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in struct)).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
@@ -97,3 +107,8 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """:func:`in_parallel` for jobs of different kinds."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -141,7 +141,9 @@ def in_folder(path: Column | str, pattern: str, recursive: bool = True) -> Colum
     folders = "".join(
         "(?:.*/)?" if piece == "**" else "[^/]*".join(map(re.escape, piece.split("*"))) + "/" for piece in pieces
     )
-    return clean_path(path).rlike(rf"(?s)\A{folders}" + ("" if recursive else r"[^/]*\z"))
+    # The pattern's longest plain text rules most files out cheaply, partly within the Parquet reader.
+    is_candidate = F.contains(path, F.lit(max(re.split(r"[/*]", pattern), key=len)))
+    return is_candidate & clean_path(path).rlike(rf"(?s)\A{folders}" + ("" if recursive else r"[^/]*\z"))
 
 
 def named(path: Column | str, pattern: str) -> Column:

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakepipe.errors import SettingsError
 from lakepipe.functions.text import or_empty, padded
 
 Moment = datetime | date | str
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
-ISO_TIME = padded(r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d:\d\d)?)?")
+ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d:\d\d)?)?"
 LARGEST_EPOCH_SECONDS = 10**12
 
 
 def utc(moment: Moment) -> datetime:
     """A setting given as ISO text, date or datetime. Without a zone it is UTC."""
-    parsed = moment if isinstance(moment, datetime) else datetime.fromisoformat(str(moment))
+    try:
+        parsed = moment if isinstance(moment, datetime) else datetime.fromisoformat(str(moment))
+    except ValueError as error:
+        raise SettingsError(f"{moment!r} is no time in ISO 8601") from error
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def utc_or_none(stored: object) -> datetime | None:
     """A time from a state document; None if there is none or it cannot be read."""
     try:
-        return utc(stored)
+        return utc(stored) if re.fullmatch(ISO_TIME, str(stored), re.ASCII) else None
     except (ValueError, OverflowError):
         return None
 
@@ -50,7 +55,8 @@ def parse_time(text: Column) -> Column:
     """An extended ISO 8601 date or date and time, cut to microseconds; null for anything else."""
     # Spark's cast takes many more spellings than ISO does, but wants seconds before a zone.
     with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(ISO_TIME), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+    time = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(padded(ISO_TIME)), time)
 
 
 def looks_like_time(text: Column) -> Column:

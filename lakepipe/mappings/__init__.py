@@ -1,5 +1,5 @@
-"""Declarations of how log records become the rows of a typed table."""
+"""Declarations of how log records, snapshot files and list pages become typed tables."""
 
-from lakepipe.mappings.spec import EventMapping, Field, FilePattern, Input
+from lakepipe.mappings.spec import AnyMapping, EventMapping, Field, FilePattern, Input, ListMapping, SnapshotMapping
 
-__all__ = ["EventMapping", "Field", "FilePattern", "Input"]
+__all__ = ["AnyMapping", "EventMapping", "Field", "FilePattern", "Input", "ListMapping", "SnapshotMapping"]

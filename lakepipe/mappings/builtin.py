@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from lakepipe.mappings.spec import EventMapping, Field, FilePattern, Input
+from lakepipe.mappings.spec import EventMapping, Field, FilePattern, Input, ListMapping, SnapshotMapping
 
 JOB_TYPES = ("background_job", "bridge_job")
 VIEW_REQUEST = "view_http_request"
@@ -109,6 +109,16 @@ _CONTENT_CHANGE = (
 )
 CONTENT_CHANGES = EventMapping("content_changes", (Input("content_change", _CONTENT_CHANGE),))
 
+_PERMISSION_CHANGE = (
+    *_same_names(["eventTime", "siteLuid", "actorUserLuid"]),
+    Field.parse("item_luid", "string", "item.luid"),
+    Field.parse("grantee_type", "string", "grant.grantee.type"),
+    Field.parse("grantee_luid", "string", "grant.grantee.luid"),
+    Field.parse("capability", "string", "grant.capability"),
+    Field.parse("allowed", "boolean", "grant.allowed"),
+)
+PERMISSION_CHANGES = EventMapping("permission_changes", (Input("permission_change", _PERMISSION_CHANGE),))
+
 _JOB_SUMMARY = _same_names("eventTime eventType jobLuid eventState objName duration notes".split())
 JOB_EVENTS_CSV = EventMapping(
     "job_events", tuple(Input(kind, _JOB_SUMMARY) for kind in JOB_TYPES), partition_by=("eventType",), format="csv"
@@ -148,7 +158,10 @@ BUILTIN = {
         JOB_EVENTS_CSV,
         LATEST_HOUR,
         LOGIN_ANALYTICS,
+        PERMISSION_CHANGES,
         UNIFIED_EVENTS,
         VIEW_REQUESTS,
+        ListMapping(),
+        SnapshotMapping(),
     )
 }

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakepipe.errors import SettingsError
+from lakepipe.errors import SettingsError, require_choice
+from lakepipe.filesystem import folder_name, resolve
 from lakepipe.functions import paths
 from lakepipe.functions.text import WHITESPACE
 from lakepipe.functions.values import COLUMN_TYPES, column_type
+from lakepipe.sources.pages import SITES, USERS, PagedList
 
-
-def require_choice(setting: str, value: object, choices: Iterable) -> None:
-    """Raise a :class:`SettingsError` unless the value is one of the choices."""
-    choices = list(choices)
-    if value not in choices:
-        raise SettingsError(f"{setting} is {value!r}, but must be one of {', '.join(map(repr, choices))}")
+SELECTIONS = ("all", "latest")
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,10 @@ class Field:
         require_choice(f"the type of field {self.name}", self.type, COLUMN_TYPES)
 
     @classmethod
-    def parse(cls, name: str, type_name: str | None, source: str | None) -> Field:
+    def parse(cls, name: str, type_name: str | None, source: str | None, type_field: str = "eventType") -> Field:
         """A field as users write it: the source is a dotted path, ``$eventType``, or blank for null."""
         kind = column_type(type_name)
-        if source in [f"${key}" for key in paths.TYPE_KEYS]:
+        if source in ("$eventType", f"${type_field}"):
             return cls(name, kind, is_file_type=True)
         return cls(name, kind, tuple(source.split(".")) if source and source.strip(WHITESPACE) else ())
 
@@ -83,7 +82,9 @@ class EventMapping:
     ``discover``: find the columns in the data instead, from 'all' records or the 'first' of each type.
     ``time_fields``: the discovered columns that are times; by default, those that hold nothing else.
     ``select``: read 'all' files, or only the 'latest' delivered hour of each type.
+    ``type_field``: the path segment that names a file's type, and its column if columns are discovered.
     ``snapshot_time_field``: a text column that gets the hour of each row's folder.
+    ``folder``: where a run puts the table, relative to its transform folder unless absolute.
     """
 
     name: str
@@ -96,10 +97,11 @@ class EventMapping:
     snapshot_time_field: str | None = None
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    folder: str = "events"
 
     def __post_init__(self) -> None:
         require_choice(f"discover of mapping {self.name}", self.discover, (None, "all", "first"))
-        require_choice(f"select of mapping {self.name}", self.select, ("all", "latest"))
+        require_choice(f"select of mapping {self.name}", self.select, SELECTIONS)
         require_choice(f"format of mapping {self.name}", self.format, ("parquet", "csv"))
         if not self.inputs:
             raise SettingsError(f"mapping {self.name} has no input")
@@ -115,6 +117,9 @@ class EventMapping:
         inputs = tuple(Input(event_type, files=files) for event_type in event_types)
         return cls(name, inputs or (Input(files=files),), discover="all")
 
+    def path_under(self, root: str) -> str:
+        return f"{resolve(root, self.folder)}/{folder_name(self.name)}"
+
     def fields_named(self, name: str) -> dict[Field, list[int]]:
         """The different ways in which a column is filled, each with the inputs that use it."""
         ways: dict[Field, list[int]] = {}
@@ -151,3 +156,33 @@ class EventMapping:
             if len(sources) > 1 and any(field.type != "string" for field in fields):
                 messages.append(f"{self.name}.{name} is not text, yet is fed by different fields: {', '.join(sources)}")
         return messages
+
+
+@dataclass(frozen=True)
+class SnapshotMapping:
+    """A ``folder`` with one table per entity type, from each site's 'latest' matching files or from 'all'."""
+
+    name: str = "snapshots"
+    select: str = "latest"
+    files: tuple[FilePattern, ...] = (FilePattern(),)
+    folder: str = "snapshots"
+
+    def __post_init__(self) -> None:
+        require_choice(f"select of mapping {self.name}", self.select, SELECTIONS)
+        if not self.files:
+            raise SettingsError(f"mapping {self.name} has no input")
+
+    def matches(self, path: Column | str) -> Column:
+        return functools.reduce(operator.or_, (pattern.matches(path) for pattern in self.files))
+
+
+@dataclass(frozen=True)
+class ListMapping:
+    """A ``folder`` with one table per paged list, from its newest pull."""
+
+    name: str = "lists"
+    lists: tuple[PagedList, ...] = (SITES, USERS)
+    folder: str = "reference"
+
+
+AnyMapping = EventMapping | SnapshotMapping | ListMapping

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
-from lakepipe.errors import SettingsError
+from lakepipe.errors import SettingsError, require_choice
 from lakepipe.frames import collect_at_most
-from lakepipe.mappings.spec import EventMapping, Field, FilePattern, Input
+from lakepipe.mappings.spec import AnyMapping, EventMapping, Field, FilePattern, Input, ListMapping, SnapshotMapping
+from lakepipe.sources.pages import LISTS, PagedList
 
 log = logging.getLogger(__name__)
 
@@ -38,38 +40,54 @@ def _from_rows(name: str, rows: list[Row]) -> EventMapping:
     return EventMapping(name, inputs, column_order=tuple(dict.fromkeys(row.field_name for row in rows)))
 
 
-def mapping_from_document(document: Mapping[str, Any]) -> EventMapping:
-    """A mapping from a parsed document; the README shows the keys."""
+def mapping_from_document(document: Mapping[str, Any]) -> AnyMapping:
+    """A mapping from a parsed document. Those in ``examples/mappings`` show the keys."""
     if not document.get("output_filename"):
         raise SettingsError("a mapping needs an output_filename")
-    output = document.get("output") or {}
-    schema = output.get("schema", "auto")
-    types = {} if schema == "auto" else {entry["field"]: entry.get("type") for entry in schema}
-    type_field = document.get("partition_field") or "eventType"
-    select = document.get("select", "all")
-    if select not in _SELECT_MODES:
-        log.warning("select mode %r of %s reads all files", select, document["output_filename"])
+    # What describes the output may stand under "output" or beside it.
+    keys = {**document, **(document.get("output") or {})}
+    naming = {"name": keys["output_filename"]} | ({"folder": keys["target_path"]} if keys.get("target_path") else {})
+    if keys.get("reference_mode"):
+        return ListMapping(lists=tuple(map(_list_from_document, keys.get("reference_entities") or ())), **naming)
+
+    stated = keys.get("select") or "all"
+    if stated not in _SELECT_MODES:
+        log.warning("select mode %r of %s reads all files", stated, naming["name"])
+    select, inputs = _SELECT_MODES.get(stated, "all"), keys.get("inputs") or ()
+    if keys.get("passthrough"):
+        patterns = tuple(_file_pattern(entry, "*.parquet") for entry in inputs)
+        return SnapshotMapping(select=select, files=patterns, **naming)
+
+    is_auto = keys.get("schema", "auto") == "auto"
+    types = {} if is_auto else {entry["field"]: entry.get("type") for entry in keys["schema"]}
+    type_field = keys.get("partition_field") or "eventType"
     return EventMapping(
-        name=document["output_filename"],
-        inputs=tuple(_input_from_document(entry, types, type_field) for entry in document.get("inputs") or ()),
-        discover=document.get("discover", "all") if schema == "auto" else None,
-        time_fields=None if document.get("time_fields") is None else tuple(document["time_fields"]),
-        select=_SELECT_MODES.get(select, "all"),
+        inputs=tuple(_input_from_document(entry, types, type_field) for entry in inputs),
+        discover=(keys.get("discover") or "all") if is_auto else None,
+        time_fields=None if keys.get("time_fields") is None else tuple(keys["time_fields"]),
+        select=select,
         type_field=type_field,
-        snapshot_time_field=document.get("snapshot_time_field"),
-        partition_by=tuple(output.get("partition_by") or ()),
-        format=output.get("format", "parquet").lower(),
+        snapshot_time_field=keys.get("snapshot_time_field"),
+        partition_by=tuple(keys.get("partition_by") or ()),
+        format=(keys.get("format") or "parquet").lower(),
+        **naming,
     )
 
 
+def _list_from_document(entry: Mapping[str, Any]) -> PagedList:
+    require_choice("the name of a list", entry.get("name"), LISTS)
+    known = LISTS[entry["name"]]
+    items_key, table = entry.get("items_key") or known.items_key, entry.get("table_name") or known.table
+    return replace(known, items_key=items_key, table=table)
+
+
 def _input_from_document(entry: Mapping[str, Any], types: Mapping[str, str | None], type_field: str) -> Input:
     sources = entry.get("mappings") or {}
-    fields = tuple(Field.parse(name, type_name, sources.get(name)) for name, type_name in types.items())
-    event_type = entry.get(type_field) or entry.get("eventType") or None
-    return Input(event_type, fields, file_pattern_from_document(entry, "*.json"))
+    fields = tuple(Field.parse(name, kind, sources.get(name), type_field) for name, kind in types.items())
+    return Input(entry.get(type_field) or entry.get("eventType") or None, fields, _file_pattern(entry, "*.json"))
 
 
-def file_pattern_from_document(entry: Mapping[str, Any], default_name: str) -> FilePattern:
+def _file_pattern(entry: Mapping[str, Any], default_name: str) -> FilePattern:
     source = entry.get("source") or {}
     name = source.get("file_pattern") or default_name
     return FilePattern(source.get("folder_pattern") or "*", name, source.get("recursive", True))
@@ -87,6 +105,7 @@ def mapping_to_document(mapping: EventMapping) -> dict[str, Any]:
         "snapshot_time_field": mapping.snapshot_time_field,
         "output": {
             "format": mapping.format,
+            "target_path": mapping.folder,
             "partition_by": list(mapping.partition_by),
             "schema": "auto" if mapping.discover else schema,
         },

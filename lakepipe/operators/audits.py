@@ -37,8 +37,8 @@ def audit_files(findings: DataFrame, bad_lines: DataFrame) -> DataFrame:
     bad = bad_lines.groupBy("path").agg(F.count("*").alias("bad_count"), F.min("line_no").alias("first_bad_line"))
     counts = ["record_count", "blank_count", "bad_count"]
     files = good.join(bad, "path", "full").fillna(0, [*counts, "untimed_count", "repeat_count"])
-    line_count = F.col("record_count") + F.col("blank_count") + F.col("bad_count")
-    return files.select("path", line_count.alias("line_count"), *counts, "first_bad_line", "untimed_count", "repeat_count")
+    line_count = (F.col("record_count") + F.col("blank_count") + F.col("bad_count")).alias("line_count")
+    return files.select("path", line_count, *counts, "first_bad_line", "untimed_count", "repeat_count")
 
 
 def audit_pulls(pages: DataFrame, entities: Iterable[PagedList]) -> DataFrame:

@@ -28,5 +28,7 @@ def describe_columns(spark: SparkSession, schemas: Mapping[str, StructType]) ->
         for table, schema in schemas.items()
         for field in schema
     ]
-    columns = local_frame(spark, rows, "table_name string, column_name string, datatype string, role string, kind string")
-    return columns.select("table_name", "column_name", caption("column_name").alias("caption"), "datatype", "role", "kind")
+    columns = "table_name string, column_name string, datatype string, role string, kind string"
+    return local_frame(spark, rows, columns).select(
+        "table_name", "column_name", caption("column_name").alias("caption"), "datatype", "role", "kind"
+    )

@@ -27,25 +27,37 @@ def field_values(lines: DataFrame, *keep: Column | str, shape: MapType = ALL_AS_
     return records.select(*records.drop("line", "record").columns, entries)
 
 
-def _per_key_list(lines: DataFrame, figure: Column) -> DataFrame:
-    """An aggregate ``figure`` for each ``field_name`` of each different list of keys.
+def _per_key_list(lines: DataFrame, figures: Sequence[Column], groups: Sequence[Column] = ()) -> DataFrame:
+    """Aggregate ``figures`` for each ``field_name`` of each different list of keys in a group.
 
     Records have few different lists of keys, so grouping by them first leaves little to explode.
     """
     records = with_record(lines, ALL_AS_TEXT).where(is_record())
-    shapes = records.groupBy(F.map_keys("record").alias("names")).agg(figure.alias("figure"))
-    return shapes.select(F.explode(F.array_distinct("names")).alias("field_name"), "figure")
+    shapes = records.groupBy(*groups, F.map_keys("record").alias("names")).agg(*figures)
+    return shapes.withColumn("field_name", F.explode(F.array_distinct("names"))).drop("names")
 
 
 def field_counts(lines: DataFrame) -> DataFrame:
     """Per ``field_name``, ``record_count``: the records that have the key, even with a null value."""
-    return _per_key_list(lines, F.count("*")).groupBy("field_name").agg(F.sum("figure").alias("record_count"))
+    counts = _per_key_list(lines, [F.count("*").alias("records")])
+    return counts.groupBy("field_name").agg(F.sum("records").alias("record_count"))
+
+
+def field_arrivals(lines: DataFrame, **groups: Column) -> DataFrame:
+    """Per group and ``field_name``: when records with that key were first and last delivered, and how many."""
+    figures = [F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last"), F.count("*").alias("records")]
+    spans = _per_key_list(lines, figures, [group.alias(name) for name, group in groups.items()])
+    return spans.groupBy(*groups, "field_name").agg(
+        F.min("first").alias("first_delivered"),
+        F.max("last").alias("last_delivered"),
+        F.sum("records").alias("record_count"),
+    )
 
 
 def fields_first_delivered(lines: DataFrame) -> dict[str, datetime]:
     """When each top-level field first arrived, sorted by name."""
-    firsts = _per_key_list(lines, F.min("delivered_at")).groupBy("field_name").agg(F.unix_micros(F.min("figure")))
-    return {name: from_micros(first) for name, first in sorted(collect_at_most(firsts, MAX_COLUMNS, "different fields"))}
+    firsts = field_arrivals(lines).select("field_name", F.unix_micros("first_delivered"))
+    return {name: from_micros(first) for name, first in sorted(collect_at_most(firsts, MAX_COLUMNS, "fields"))}
 
 
 def field_types(lines: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def discover_columns(lines: DataFrame, time_fields: Sequence[str] | None = None)
     else:
         is_time = F.col("field_name").isin(list(time_fields))
         fields = field_counts(lines).withColumn("column_type", F.when(is_time, "timestamp").otherwise("string"))
-    found = collect_at_most(fields, MAX_COLUMNS, "different fields")
+    found = collect_at_most(fields, MAX_COLUMNS, "fields")
     return dict(sorted((row.field_name, row.column_type) for row in found))
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepipe.frames import lookup
-from lakepipe.functions import paths
+from lakepipe.operators.selection import dated_files
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
@@ -16,8 +16,7 @@ def _with_calendar(rows: DataFrame) -> DataFrame:
 
     ``age`` is 0 for a site's newest snapshot. The window sees one row per site and hour.
     """
-    files = rows.select("path").distinct()
-    files = files.withColumns({"site": paths.site("path"), "hour": paths.folder_hour("path")})
+    files = dated_files(rows)
     newest_first = Window.partitionBy("site").orderBy(F.desc("hour"))
     calendar = (
         files.select("site", "hour")
@@ -49,11 +48,13 @@ def version_history(rows: DataFrame, key: str, tracked: Sequence[str], precedenc
     )
     in_time = Window.partitionBy("site", key).orderBy("hour")
 
-    def continues(neighbour, hour: str):
+    def continues(neighbour: Callable[[str], Column], hour: str) -> Column:
         same = (neighbour("hour").over(in_time) == F.col(hour)) & (neighbour("values").over(in_time) == F.col("values"))
         return F.coalesce(same, F.lit(False))
 
-    edges = sightings.withColumns({"opens": ~continues(F.lag, "previous_hour"), "closes": ~continues(F.lead, "next_hour")})
+    edges = sightings.withColumns(
+        {"opens": ~continues(F.lag, "previous_hour"), "closes": ~continues(F.lead, "next_hour")}
+    )
     opened = F.max(F.when(F.col("opens"), F.col("hour"))).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     return (
         edges.withColumn("effective_from", opened)

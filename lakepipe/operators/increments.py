@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,3 +78,17 @@ def late_row_loss(events: DataFrame) -> DataFrame:
             F.min(F.when(time <= mark, time)).alias("oldest_late"),
         )
     )
+
+
+def delivery_lag(events: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per ``event_type``: how many events were delivered within so many hours of their time, and the longest wait.
+
+    ``events`` has that column, ``time`` and ``delivered_at``.
+    """
+    lag = F.unix_seconds("delivered_at") - F.unix_seconds("time")
+    return events.groupBy("event_type").agg(
+        F.count("time").alias("timed"),
+        F.count_if(F.col("time").isNull()).alias("untimed"),
+        *(F.count_if(lag <= limit * 3600).alias(f"within_{limit}h") for limit in hours),
+        F.max(lag).alias("max_lag_s"),
+    )

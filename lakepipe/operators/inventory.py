@@ -12,6 +12,9 @@ from lakepipe.functions.text import non_empty, trimmed
 from lakepipe.functions.times import iso_text
 from lakepipe.mappings import FilePattern
 
+# The suffix that downloads carry until they are complete.
+UNFINISHED_SUFFIX = ".part"
+
 
 def path_attributes(files: DataFrame) -> DataFrame:
     """Per distinct path: its clean form, pod, site, type, date, and whether it is safe to write to."""
@@ -83,6 +86,27 @@ def reconcile(listing: DataFrame, stored: DataFrame) -> DataFrame:
     return totals.withColumn("status", F.when(F.col("missing") > 0, "degraded").otherwise("success"))
 
 
+def suspect_files(listing: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored files that need a look, each with the first ``finding`` that applies.
+
+    A 'leftover' is hidden or unfinished, an 'unlisted' file is not offered by the source, a 'short' one is
+    smaller than it was ever listed, and a 'duplicate' is the type-first copy of another stored file.
+    """
+    places = F.array_compact(F.array("path", paths.type_first("path")))
+    listed = _with_usable_path(listing).select(F.explode(places).alias("path"), "size_bytes")
+    expected = listed.groupBy("path").agg(F.min("size_bytes").alias("listed_bytes"), F.lit(True).alias("is_listed"))
+    twins = stored.select(paths.type_first("path").alias("path"), F.lit(True).alias("has_twin")).distinct()
+    name = paths.file_name("path")
+    finding = (
+        F.when(name.startswith(".") | name.endswith(UNFINISHED_SUFFIX), "leftover")
+        .when(F.col("is_listed").isNull(), "unlisted")
+        .when(F.col("size_bytes") < F.col("listed_bytes"), "short")
+        .when(F.col("has_twin"), "duplicate")
+    )
+    files = stored.join(expected, "path", "left").join(twins, "path", "left")
+    return files.select("path", finding.alias("finding"), "size_bytes", "listed_bytes").dropna(subset=["finding"])
+
+
 def _typed_files(listing: DataFrame) -> DataFrame:
     """Each file that has a type, once per dataset and site that it is listed for."""
     files = listing.select("dataset", "site_luid", paths.clean_path("path").alias("path")).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakepipe.frames import store_lookup
+from lakepipe.frames import lookup
 
 CELL_SIDE = 2_000
 
@@ -20,23 +20,19 @@ def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_si
     tasks. Every pair meets in exactly one cell. Both sides are read twice, so pass cheap ones.
     """
     keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     sizes = sides.groupBy(*keys).agg(
         (F.count_if(F.col("_left")) / cell_side).alias("_height"),
         (F.count_if(~F.col("_left")) / cell_side).alias("_width"),
     )
-    large = sizes.where(F.col("_height") * F.col("_width") > 1)
-    grids = store_lookup(large, "join-grids", keys=F.count("*"))
-    if not grids.figures["keys"]:
-        return left.join(right, keys)
-
+    grids = lookup(sizes.where(F.col("_height") * F.col("_width") > 1), "join-grids")
     cell = [*keys, "_row", "_column"]
     # A fixed number of partitions, or the small inputs would be coalesced into one task again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(side: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
         own_count, other_count = (F.coalesce(F.ceil(size), F.lit(1)) for size in (own_size, other_size))
-        placed = side.join(grids.frame, keys, "left").select(
+        placed = side.join(grids, keys, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_count).alias(own),
             F.explode(F.sequence(F.lit(0).cast("bigint"), other_count - 1)).alias(other),

@@ -55,7 +55,9 @@ class MappedLines:
         sql_type = sql_type or self._written_type(field.type)
         if field.is_file_type:
             stand_ins = F.array(*(F.lit(source.event_type or "") for source in self.mapping.inputs))
-            return read_text(F.coalesce(paths.file_type("path"), stand_ins[F.col("input_no")]), sql_type)
+            key = self.mapping.type_field
+            in_path = paths.file_type("path") if key in paths.TYPE_KEYS else paths.segment("path", key)
+            return read_text(F.coalesce(in_path, stand_ins[F.col("input_no")]), sql_type)
         if not field.keys:
             return F.lit(None).cast(sql_type)
         top = F.col("record")[field.keys[0]]

@@ -9,11 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import lookup, store_lookup
+from lakepipe.frames import lookup, store_lookup, with_columns_once
 from lakepipe.functions import paths
 from lakepipe.functions.times import Moment, at, from_micros
 from lakepipe.operators.running import running_total
 
+MAX_TYPES = 10_000
+
 
 class Current(NamedTuple):
     """Each site's newest snapshot: its rows, its files, and the hour of the newest file of all."""
@@ -34,10 +36,14 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Add what each ``path`` tells: ``type_name``, ``site`` and ``date_tuple``."""
-    return files.withColumns(
-        {"type_name": paths.file_type("path"), "site": paths.site("path"), "date_tuple": paths.date_tuple("path")}
-    )
+    """Add what each ``path`` tells: ``type_name``, ``site``, ``date_tuple`` and the folder's ``hour``."""
+    facts = {"type_name": paths.file_type("path"), "site": paths.site("path"), "date_tuple": paths.date_tuple("path")}
+    return with_columns_once(files, facts).withColumn("hour", paths.hour_of(F.col("date_tuple")))
+
+
+def dated_files(rows: DataFrame) -> DataFrame:
+    """``path``, ``site`` and ``hour`` of each file that holds some of the rows and has a folder hour."""
+    return describe_files(rows.select("path").distinct()).select("path", "site", "hour").dropna()
 
 
 def current_files(files: DataFrame, before: Moment | None = None, per_type: bool = True) -> DataFrame:
@@ -48,19 +54,13 @@ def current_files(files: DataFrame, before: Moment | None = None, per_type: bool
     """
     described = describe_files(files.select("path").distinct())
     if before is not None:
-        hours = described.withColumn("hour", F.explode(F.array(paths.hour_of(F.col("date_tuple")))))
-        described = hours.where(F.col("hour") < at(before)).drop("hour")
+        described = described.where(F.col("hour") < at(before))
     return keep_greatest(described, ["type_name", "site"] if per_type else ["site"], "date_tuple")
 
 
 def only_current(files: DataFrame, before: Moment | None = None) -> DataFrame:
     """The rows of ``files`` that belong to the newest snapshot of their type and site."""
-    return only_paths(files, current_files(files, before))
-
-
-def only_paths(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``path`` is chosen. Unless very many are, the rows are not shuffled."""
-    return rows.join(lookup(chosen.select("path"), "chosen-files"), "path", "left_semi")
+    return files.join(lookup(current_files(files, before).select("path"), "current-files"), "path", "left_semi")
 
 
 def current_snapshot(rows: DataFrame, before: Moment | None = None, site: str = paths.SITE_KEY) -> Current:
@@ -83,9 +83,7 @@ def current_rows(rows: DataFrame) -> DataFrame:
 
 def dated_rows(rows: DataFrame) -> DataFrame:
     """The rows of snapshots that have a folder hour, with ``site`` and ``hour`` instead of ``path``."""
-    files = rows.select("path").distinct()
-    described = files.withColumns({"site": paths.site("path"), "hour": paths.folder_hour("path")})
-    return rows.join(lookup(described, "dated-files").where(F.col("hour").isNotNull()), "path").drop("path")
+    return rows.join(lookup(dated_files(rows), "dated-files"), "path").drop("path")
 
 
 def latest_per_type(files: DataFrame, *keys: str) -> DataFrame:

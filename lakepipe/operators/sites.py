@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.errors import SettingsError
-from lakepipe.frames import local_frame, materialize
+from lakepipe.frames import collect_at_most, local_frame, materialize
 from lakepipe.functions.text import is_uuid, or_empty, padded, trimmed
 from lakepipe.sources.pages import SITES, read_items
 
@@ -55,15 +55,14 @@ def resolve_sites(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def chosen_sites(pages: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """The ``site_luid`` of the named sites, or of all active ones.
+def named_sites(pages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``site_luid`` of the named sites.
 
     A name that is unknown or has a malformed id is an error; an inactive site is left out with a warning.
     """
-    if names is None:
-        return active_sites(pages)
     requested = materialize(resolve_sites(pages, names).where("requested"), "requested-sites")
-    problems = sorted(requested.where(F.col("status") != "ok").select("site_uri", "status").distinct().collect())
+    findings = requested.where(F.col("status") != "ok").groupBy("site_uri").agg(F.min("status"))
+    problems = sorted(collect_at_most(findings, len(names), "requested sites"))
     if unusable := [f"{name} ({status})" for name, status in problems if status != "inactive"]:
         raise SettingsError(f"cannot extract these sites: {', '.join(unusable)}")
     for name, _ in problems:

@@ -10,11 +10,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.errors import DeliveryGapError, SettingsError
-from lakepipe.frames import local_frame
+from lakepipe.errors import DeliveryGapError, SettingsError, require_choice
+from lakepipe.frames import collect_at_most, local_frame
 from lakepipe.functions import paths
 from lakepipe.functions.times import Moment, at, utc
-from lakepipe.mappings.spec import require_choice
+from lakepipe.operators.selection import MAX_TYPES, describe_files
 from lakepipe.sources.landing import SNAPSHOTS
 
 log = logging.getLogger(__name__)
@@ -100,8 +100,8 @@ def delivery_gaps(
     require_choice("cadence", cadence, CADENCES)
     listed = listing.where((F.col("dataset") == SNAPSHOTS) & window.holds("delivered_at"))
     wanted = paths.file_type("path").isNotNull() if types is None else paths.has_type("path", types)
-    listed = listed.where(wanted).withColumn("entity_type", paths.file_type("path"))
-    newest = listed.groupBy("entity_type", "site_luid").agg(F.max(paths.folder_hour("path")).alias("newest_hour"))
+    listed = describe_files(listed.where(wanted)).withColumnRenamed("type_name", "entity_type")
+    newest = listed.groupBy("entity_type", "site_luid").agg(F.max("hour").alias("newest_hour"))
     stale = newest.where(F.col("newest_hour") < at(window.end - STALE_INTERVALS * CADENCES[cadence]))
     requested = local_frame(listing.sparkSession, [(name,) for name in sorted(set(types or ()))], "entity_type string")
     missing = requested.join(listed.select("entity_type").distinct(), "entity_type", "left_anti")
@@ -116,7 +116,7 @@ def act_on_gaps(gaps: DataFrame, action: str = "warn") -> int:
     if action == "ignore":
         return 0
     per_type = gaps.groupBy("gap", "entity_type").agg(F.count("*").alias("gaps"), F.min("site_luid").alias("example"))
-    found = sorted(per_type.collect(), key=lambda row: (row.gap, row.entity_type))
+    found = sorted(collect_at_most(per_type, MAX_TYPES, "entity types"), key=lambda row: (row.gap, row.entity_type))
     messages = [
         f"no site delivered {row.entity_type}"
         if row.gap == "missing"

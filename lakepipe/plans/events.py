@@ -83,8 +83,8 @@ def transform_events(
         for (no, field), filled, sent in zip(counted, seen.get("filled", ()), seen.get("sent", ()), strict=True)
     ]
     status = DEGRADED if write.rejected else SUCCESS
-    outcome = report(mapping.name, status, files_read=seen["files"], rows_written=write.rows, bad_lines=write.rejected)
-    return EventsResult(table, outcome, list(seen["records"]), yields)
+    counts = {"files_read": seen["files"], "rows_written": write.rows, "bad_lines": write.rejected}
+    return EventsResult(table, report(f"transform {mapping.name}", status, **counts), list(seen["records"]), yields)
 
 
 def _figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:

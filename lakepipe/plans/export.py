@@ -14,10 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakepipe.errors import ExportError
+from lakepipe.errors import ExportError, require_choice
 from lakepipe.filesystem import folder_name
 from lakepipe.frames import in_parallel
-from lakepipe.mappings.spec import require_choice
 from lakepipe.plans.load import JOB_ERRORS, Target
 from lakepipe.sinks.documents import Document
 from lakepipe.sinks.table import Table

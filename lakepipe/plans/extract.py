@@ -9,20 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.errors import JobFailedError
-from lakepipe.frames import Stored, local_frame, lookup, store, store_lookup
+from lakepipe.errors import JobFailedError, require_choice
+from lakepipe.frames import Stored, local_frame, lookup, store
 from lakepipe.functions import paths
 from lakepipe.functions.paths import DATE_FIRST, TYPE_FIRST
 from lakepipe.functions.text import non_empty
 from lakepipe.functions.times import Moment
-from lakepipe.mappings.spec import require_choice
 from lakepipe.operators.inventory import with_presence
-from lakepipe.operators.selection import keep_greatest
+from lakepipe.operators.selection import describe_files, keep_greatest
 from lakepipe.operators.windows import CADENCES, GAP_ACTIONS, LOOKBACK_INTERVALS, TimeWindow, act_on_gaps, delivery_gaps
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.files import write_binary_files, write_line_files
 from lakepipe.sources.blobs import mark_problem
-from lakepipe.sources.folders import list_files
+from lakepipe.sources.folders import FileTree
 from lakepipe.sources.landing import LOGS, SNAPSHOTS, Source
 
 ATTEMPTS = 2
@@ -35,6 +34,7 @@ class ExtractJob:
 
     ``window``: when the files were delivered; None takes all, even those without a time.
     ``scope``: the files of each 'site', those of the 'tenant' itself, or 'both'.
+    ``sites``: the names of the sites that a run asks for; None takes all active ones.
     ``types``: the event or entity types; None takes all.
     ``selection``: per site and type 'all' files; the 'latest' folder hour along with the files that
     have none; or only the 'current' ones, the safe paths with the newest date.
@@ -44,6 +44,7 @@ class ExtractJob:
     dataset: str = LOGS
     window: TimeWindow | None = None
     scope: str = "site"
+    sites: tuple[str, ...] | None = None
     types: tuple[str, ...] | None = None
     selection: str = "all"
     layout: str = DATE_FIRST
@@ -106,12 +107,10 @@ def fetch_plan(listed: DataFrame, stored: DataFrame, job: ExtractJob) -> DataFra
     ``status`` is 'no_path', 'unsafe', 'rejected' if the layout has no place for the file, 'present'
     if it is stored in either layout, or else 'wanted' at ``local_path``.
     """
-    files = (
-        listed.groupBy("site_luid", non_empty(paths.clean_path("path")).alias("path"))
-        .agg(F.count("*").alias("times_listed"), F.max("size_bytes").alias("size_bytes"))
-        .withColumns({"type_name": paths.file_type("path"), "date_tuple": paths.date_tuple("path")})
-        .withColumns({"folder_hour": paths.hour_of(F.col("date_tuple")), "is_safe": paths.is_safe("path")})
+    files = listed.groupBy("site_luid", non_empty(paths.clean_path("path")).alias("path")).agg(
+        F.count("*").alias("times_listed"), F.max("size_bytes").alias("size_bytes")
     )
+    files = describe_files(files.withColumn("is_safe", paths.is_safe("path"))).withColumnRenamed("hour", "folder_hour")
     if job.selection == "latest":
         files = files.withColumn("is_dated", F.col("folder_hour").isNotNull())
         files = keep_greatest(files, ["site_luid", "type_name", "is_dated"], "folder_hour")
@@ -133,8 +132,8 @@ def fetch_plan(listed: DataFrame, stored: DataFrame, job: ExtractJob) -> DataFra
 
 def stored_inventory(spark: SparkSession, folder: str, elsewhere: DataFrame | None = None) -> DataFrame:
     """The files in the extract folder, along with those that an inventory knows to be kept ``elsewhere``."""
-    here = list_files(spark, folder)
-    return here if elsewhere is None else elsewhere.unionByName(here.join(elsewhere, "path", "left_anti"))
+    here = FileTree(spark, folder).files()
+    return here if elsewhere is None else here.unionByName(elsewhere.join(here, "path", "left_anti"))
 
 
 def run_extract(
@@ -155,9 +154,11 @@ def run_extract(
     plan, planned = store(
         fetch_plan(listed, stored_inventory(spark, folder) if stored is None else stored, job),
         "fetch-plan",
+        wanted=F.count_if(status == "wanted"),
         rows_without_path=F.zeroifnull(F.sum(F.when(status == "no_path", F.col("times_listed")))),
     )
-    receipts = _copy(source, job, plan.where(status == "wanted").select("path", "local_path").distinct(), folder)
+    wanted = plan.where(status == "wanted").select("path", "local_path").distinct()
+    receipts = _copy(source, job.dataset, wanted, planned["wanted"], folder)
     error = F.col("error")
     outcome = (
         F.when(status != "wanted", status)
@@ -176,22 +177,21 @@ def run_extract(
         failed=F.count_if(status.isin(*FAILURES)),
     )
     health = DEGRADED if counts["failed"] else SUCCESS
-    return ExtractResult(files, report(job.name, health, **counts, **planned, **checks))
+    return ExtractResult(files, report(f"extract {job.name}", health, **counts, **planned, **checks))
 
 
-def _copy(source: Source, job: ExtractJob, wanted: DataFrame, folder: str) -> DataFrame:
+def _copy(source: Source, dataset: str, wanted: DataFrame, outstanding: int, folder: str) -> DataFrame:
     """The receipt of each file's last attempt, by ``local_path``; none for files that the source lacks."""
-    contents = source.snapshot_files if job.dataset == SNAPSHOTS else source.log_files
     receipts = local_frame(wanted.sparkSession, [], "local_path string, pieces bigint, error string")
     for _ in range(ATTEMPTS):
-        done = receipts.where(F.col("error").isNull())
-        pending, figures = store_lookup(wanted.join(done, "local_path", "left_anti"), "pending", files=F.count("*"))
-        if not figures["files"]:
-            break
-        written = _write(contents.join(pending, "path").withColumn("path", F.col("local_path")), job.dataset, folder)
-        receipts = done.unionByName(written.frame.withColumnRenamed("path", "local_path"))
-        if written.figures["written"] == figures["files"]:
+        if not outstanding:
             break
+        done = receipts.where(F.col("error").isNull())
+        fetched = source.fetch(dataset, wanted.join(done, "local_path", "left_anti"))
+        if fetched is not None:
+            written, figures = _write(fetched.withColumn("path", F.col("local_path")), dataset, folder)
+            receipts = done.unionByName(written.withColumnRenamed("path", "local_path"))
+            outstanding -= figures["written"]
     return receipts
 
 

@@ -57,27 +57,28 @@ def flatten_list(pages: DataFrame, entity: PagedList) -> FlatList | None:
     if pulled is None:
         return None
     newest = own.where(F.col("path").contains(pulled) & (F.col("pulled") == pulled))
-    return FlatList(_membership_rows(newest) if entity == USERS else _site_rows(newest), pulled, snapshot_time)
+    rows = _membership_rows(newest, entity) if entity.per_site_role else _site_rows(newest, entity)
+    return FlatList(rows, pulled, snapshot_time)
 
 
 def _types_of(attributes: Iterable[str]) -> dict[str, str]:
     return {name: "bigint" if name in INTEGER_ATTRIBUTES else "string" for name in attributes}
 
 
-def _membership_rows(pages: DataFrame) -> DataFrame:
+def _membership_rows(pages: DataFrame, entity: PagedList) -> DataFrame:
     fields = _types_of(USER_ATTRIBUTES)
-    users = explode_items(with_items(pages, USERS, user_shape(**fields)), with_rejects=True)
+    users = explode_items(with_items(pages, entity, user_shape(**fields)), with_rejects=True)
     return expand_memberships(users, **fields).fillna("[]", ["linkRoles"])
 
 
-def _site_rows(pages: DataFrame) -> DataFrame:
+def _site_rows(pages: DataFrame, entity: PagedList) -> DataFrame:
     """Every attribute found becomes a scalar column; nested values become JSON text."""
-    sites = explode_items(with_items(pages, SITES, ALL_AS_JSON), with_rejects=True)
+    sites = explode_items(with_items(pages, entity, ALL_AS_JSON), with_rejects=True)
     documented = _types_of(SITE_ATTRIBUTES)
-    types = documented | _further_attributes(sites, [*documented, *SITES.id_keys])
+    types = documented | _further_attributes(sites, [*documented, *entity.id_keys])
     item = F.col("item")
     attributes = (read_value(item[name], kind).alias(name) for name, kind in types.items())
-    return sites.select(item_id(SITES, item).alias(paths.SITE_KEY), *attributes, REJECTED)
+    return sites.select(item_id(entity, item).alias(paths.SITE_KEY), *attributes, REJECTED)
 
 
 def _further_attributes(items: DataFrame, known: list[str]) -> dict[str, str]:
@@ -100,7 +101,7 @@ def _further_attributes(items: DataFrame, known: list[str]) -> dict[str, str]:
 def documented_columns(entity: PagedList) -> str:
     """As DDL, the columns that the entity's table has whatever its pages hold."""
     users = ["userLuid", *USER_ATTRIBUTES, paths.SITE_KEY, "siteRole", "idpType"]
-    types = _types_of(users if entity == USERS else [paths.SITE_KEY, *SITE_ATTRIBUTES])
+    types = _types_of(users if entity.per_site_role else [paths.SITE_KEY, *SITE_ATTRIBUTES])
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
@@ -110,19 +111,19 @@ def refresh_lists(
     """Replace each list's table and manifest entry. A list without items this time keeps both."""
 
     def refresh(entity: PagedList) -> JobReport:
-        flat = flatten_list(pages, entity)
+        job, flat = f"transform {entity.name}", flatten_list(pages, entity)
         if flat is None:
-            return report(entity.name, DEGRADED, ["there is no pull"], rows_written=0, pages_skipped=0)
-        table = manifest.table(entity.name)
+            return report(job, DEGRADED, ["there is no pull"], rows_written=0, pages_skipped=0)
+        table = manifest.table(entity.table)
         write = table.stage(flat.rows)
         warn_of_skipped_files(table.rejected(write), write.rejected)
         counts = {"rows_written": write.rows, "pages_skipped": write.rejected}
         if not write.rows:
             table.discard(write)
-            return report(entity.name, DEGRADED, [f"pull {flat.pulled} has no items"], **counts)
+            return report(job, DEGRADED, [f"pull {flat.pulled} has no items"], **counts)
         table.commit_replace(write)
         entry = ManifestEntry(table.version().number, flat.snapshot_time, write.rows, None, flat.pulled, run)
-        manifest.merge({entity.name: entry})
-        return report(entity.name, DEGRADED if write.rejected else SUCCESS, **counts)
+        manifest.merge({entity.table: entry})
+        return report(job, DEGRADED if write.rejected else SUCCESS, **counts)
 
     return in_parallel(manifest.spark, refresh, entities)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakepipe.errors import LakepipeError, SchemaDriftError, SettingsError
 from lakepipe.filesystem import Location, folder_name
-from lakepipe.frames import in_parallel, local_frame
+from lakepipe.frames import in_parallel
 from lakepipe.functions.times import Moment, iso, utc, utc_or_none
 from lakepipe.operators.increments import is_new
 from lakepipe.operators.schema import ColumnChange, diff_schemas, normalize
@@ -52,6 +52,17 @@ class LoadResult:
         return self.report.counts["rows_written"]
 
 
+class TableSummary(NamedTuple):
+    name: str
+    columns: dict[str, str]
+    row_count: int
+    mark: Any
+
+    def __str__(self) -> str:
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return f"{self.name}: {self.row_count} rows, mark {self.mark} ({columns})"
+
+
 class Target:
     """A folder of loaded tables, at ``<path>/<schema>/<table>``. Tables never affect each other."""
 
@@ -72,17 +83,9 @@ class Target:
         names = [f"{unquote(schema)}.{unquote(name)}" for schema in schemas for name in (self.root / schema).children()]
         return [name for name in names if self.table(name).exists()]
 
-    def describe(self) -> DataFrame:
-        """One row per table: its columns, its rows and, as text, its mark. Reads no data."""
-        rows = []
-        for name in self.table_names():
-            table = self.table(name)
-            version = table.version()
-            mark = next(map(table.high_water, version.marks), self.snapshot_mark(name))
-            columns = [f"{field.name} {field.dataType.simpleString()}" for field in version.schema]
-            as_text = iso(mark) if isinstance(mark, datetime) else None if mark is None else str(mark)
-            rows.append((name, columns, table.row_count(), as_text))
-        return local_frame(self.spark, rows, "table_name string, columns array<string>, row_count bigint, mark string")
+    def summaries(self) -> list[TableSummary]:
+        """Every table's columns, rows and mark. Reads no data."""
+        return [self._summary(name) for name in self.table_names()]
 
     def snapshot_mark(self, full_name: str) -> datetime | None:
         """The moment that a snapshot table shows. Without the table, a stored mark means nothing."""
@@ -127,6 +130,13 @@ class Target:
         except JOB_ERRORS as error:
             return self._result(spec, "failed", error=error)
 
+    def _summary(self, name: str) -> TableSummary:
+        table = self.table(name)
+        version = table.version()
+        columns = {field.name: field.dataType.simpleString() for field in version.schema}
+        mark = next(map(table.high_water, version.marks), self.snapshot_mark(name))
+        return TableSummary(name, columns, table.row_count(), mark)
+
     def _replace(self, spec: TableSpec, rows: DataFrame, time: datetime | None) -> tuple[str, Write | None]:
         mark = self.mark(spec)
         if time and mark and time <= mark:

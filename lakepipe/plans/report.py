@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
 
 from lakepipe.errors import JobFailedError
 from lakepipe.frames import local_frame
+from lakepipe.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,10 @@ def raise_on_failure(reports: Iterable[JobReport]) -> None:
         raise JobFailedError(f"these jobs failed: {', '.join(failed)}")
 
 
-def reports_frame(spark: SparkSession, reports: Iterable[JobReport]) -> DataFrame:
-    """One row per job and count; a job without counts still has a row for its status."""
-    rows = [(r.job, r.status, *count) for r in reports for count in r.counts.items() or [(None, None)]]
-    return local_frame(spark, rows, "job string, status string, metric string, value bigint")
+def record_reports(history: Table, reports: Iterable[JobReport]) -> None:
+    """Append a row per job and count, for monitoring. A job without counts still has a row for its status."""
+    ended_at = datetime.now(UTC)
+    rows = [(ended_at, r.job, r.status, *count) for r in reports for count in r.counts.items() or [(None, None)]]
+    if rows:
+        columns = "ended_at timestamp, job string, status string, metric string, value bigint"
+        history.commit_append(history.stage(local_frame(history.spark, rows, columns).coalesce(1)))

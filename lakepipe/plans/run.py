@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.errors import SettingsError
+from lakepipe.errors import SettingsError, require_choice
 from lakepipe.filesystem import folder_name
 from lakepipe.frames import in_parallel, materialize, union_all
 from lakepipe.functions import paths
-from lakepipe.mappings import EventMapping
-from lakepipe.mappings.spec import require_choice
+from lakepipe.mappings import AnyMapping, ListMapping, SnapshotMapping
 from lakepipe.operators.layout import require_layout
 from lakepipe.operators.selection import describe_files, keep_greatest
-from lakepipe.operators.sites import chosen_sites
+from lakepipe.operators.sites import active_sites, named_sites
 from lakepipe.plans.events import EventsResult, transform_events
 from lakepipe.plans.export import Destination
 from lakepipe.plans.extract import ExtractJob, copy_pages, run_extract
@@ -26,13 +25,14 @@ from lakepipe.plans.load import JOB_ERRORS, LoadResult, Target, run_load
 from lakepipe.plans.manifest import Manifest
 from lakepipe.plans.publish import publish
 from lakepipe.plans.report import FAILED, JobReport, raise_on_failure, report
-from lakepipe.plans.settings import EVERY_TABLE, ExportSettings, RunSettings
-from lakepipe.plans.snapshots import union_snapshots
+from lakepipe.plans.settings import EVERY_TABLE, ExportSettings, LoadSettings, RunSettings
+from lakepipe.plans.snapshots import unite_files
 from lakepipe.session import configure
+from lakepipe.sinks.documents import Register
 from lakepipe.sinks.table import Table
-from lakepipe.sources import folders
+from lakepipe.sources.folders import FileTree, is_snapshot, with_content
 from lakepipe.sources.landing import SNAPSHOTS, Source
-from lakepipe.sources.pages import newest_pull
+from lakepipe.sources.pages import SITES, newest_pull
 
 PHASES = ("extract", "transform", "load")
 
@@ -49,25 +49,27 @@ class Run:
     def __init__(self, spark: SparkSession, settings: RunSettings, source: Source | None = None) -> None:
         self.spark = configure(spark)
         self.settings, self.storage, self.source = settings, settings.storage, source
-        self.target = Target(spark, self.storage.target)
+        self.targets = {load.name: Target(spark, self.storage.target(load.name)) for load in settings.loads}
         self.reports: list[JobReport] = []
         self.extracted: dict[str, DataFrame] = {}
         self.transformed: dict[str, EventsResult] = {}
-        self.loaded: list[LoadResult] = []
+        self.loaded: dict[str, list[LoadResult]] = {}
+        self._layouts = Register(spark, self.storage.layouts)
 
     def run(self, phases: Sequence[str] = PHASES) -> Run:
         """Run the given phases in their natural order. Raises :class:`JobFailedError` on a stop."""
         for phase in phases:
             require_choice("phase", phase, PHASES)
+        mappings, loads = self.settings.mappings, self.settings.loads
         if "extract" in phases:
-            if self.source is None:
-                raise SettingsError("the extract phase needs a source")
             self._run_jobs(self._extract_jobs())
         if "transform" in phases:
-            self._run_jobs(self._transform_jobs())
+            tree = FileTree(self.spark, self.storage.extract)
+            self._run_jobs({f"transform {each.name}": partial(self._transform, tree, each) for each in mappings})
         if "load" in phases:
-            self._run_jobs({"load": self._load})
-            self._run_jobs({export.name: partial(self._publish, export) for export in self.settings.exports})
+            self._run_jobs({f"load {load.name}": partial(self._load, load) for load in loads})
+            exports = [(load, export) for load in loads for export in load.exports]
+            self._run_jobs({_export_name(*pair): partial(self._publish, *pair) for pair in exports})
         return self
 
     def _run_jobs(self, jobs: Mapping[str, Job]) -> None:
@@ -83,17 +85,27 @@ class Run:
 
     def _extract_jobs(self) -> dict[str, Job]:
         settings = self.settings
-        stored = folders.list_files(self.spark, self.storage.extract)
-        # Without the site list there is nothing to tell inactive sites by, so all listed ones count.
-        sites = chosen_sites(self.source.pages, settings.sites) if settings.lists or settings.sites else None
-        jobs = {job.name: partial(self._extract, job, sites, stored) for job in settings.extracts}
-        if settings.lists:
-            pages = union_all(newest_pull(self.source.pages, entity) for entity in settings.lists)
+        if self.source is None:
+            raise SettingsError("the extract phase needs a source")
+        stored = FileTree(self.spark, self.storage.extract).files()
+        sites = {names: self._sites(names) for names in {job.sites for job in settings.extracts}}
+        jobs = {f"extract {j.name}": partial(self._extract, j, sites[j.sites], stored) for j in settings.extracts}
+        if settings.pulls:
+            pages = union_all(newest_pull(self.source.pages, entity) for entity in settings.pulls)
             jobs["extract lists"] = lambda: [copy_pages(pages, self.storage.extract)]
         return jobs
 
+    def _sites(self, names: Sequence[str] | None) -> DataFrame | None:
+        """A run that does not pull the site list cannot tell inactive sites, and takes all that are listed."""
+        if names is not None:
+            return named_sites(self.source.pages, names)
+        return materialize(active_sites(self.source.pages), "active-sites") if SITES in self.settings.pulls else None
+
     def _extract(self, job: ExtractJob, sites: DataFrame | None, stored: DataFrame) -> list[JobReport]:
-        require_layout(stored, job.layout, "entityType" if job.dataset == SNAPSHOTS else "eventType")
+        # The folder is only examined when a layout is first chosen. From then on, all files come from runs.
+        if self._layouts.get(job.dataset) != job.layout:
+            require_layout(stored, job.layout, "entityType" if job.dataset == SNAPSHOTS else "eventType")
+            self._layouts.merge({job.dataset: job.layout})
         files, outcome = run_extract(self.source, job, self.storage.extract, sites, stored)
         self.extracted[job.name] = files
         if job.dataset == SNAPSHOTS:
@@ -108,52 +120,41 @@ class Run:
         """The snapshot files whose path does not name the site that they were fetched for."""
         return Table(self.spark, f"{self.storage.foreign_snapshots}/{folder_name(job.name)}")
 
-    def _transform_jobs(self) -> dict[str, Job]:
-        settings, jobs = self.settings, {}
-        if settings.all_mappings:
-            lines = folders.read_lines(self.spark, self.storage.extract)
-            logs = lines.where(~folders.is_page() & ~F.col("path").endswith(".parquet"))
-            jobs |= {mapping.name: partial(self._transform_events, logs, mapping) for mapping in settings.all_mappings}
-        if settings.snapshots:
-            jobs["transform snapshots"] = self._transform_snapshots
-        if settings.lists:
-            jobs["transform lists"] = self._transform_lists
-        return jobs
-
-    def _transform_events(self, lines: DataFrame, mapping: EventMapping) -> list[JobReport]:
-        path = f"{self.storage.events}/{folder_name(mapping.name)}"
-        self.transformed[mapping.name] = transform_events(lines, mapping, path, strict=self.settings.strict)
+    def _transform(self, tree: FileTree, mapping: AnyMapping) -> list[JobReport]:
+        output, strict = self.storage.output_of(mapping), self.settings.strict
+        if isinstance(mapping, ListMapping):
+            return refresh_lists(tree.pages(), Manifest(self.spark, output), mapping.lists)
+        if isinstance(mapping, SnapshotMapping):
+            files = with_content(self._snapshot_paths(tree, mapping), self.storage.extract)
+            return [unite_files(files, output, are_latest=mapping.select == "latest", need_every_type=strict).report]
+        self.transformed[mapping.name] = transform_events(tree.lines(), mapping, output, strict=strict)
         return [self.transformed[mapping.name].report]
 
-    def _transform_snapshots(self) -> list[JobReport]:
-        """The latest files are picked here, by path alone, so that older ones are never opened."""
-        settings = self.settings.snapshots
-        stored = folders.list_files(self.spark, self.storage.extract)
-        files = describe_files(stored.where(folders.is_snapshot() & settings.files.matches("path")))
-        if settings.selection == "latest":
+    def _snapshot_paths(self, tree: FileTree, mapping: SnapshotMapping) -> DataFrame:
+        """The latest files are picked by path alone, so that older ones are never opened."""
+        files = describe_files(tree.files().where(is_snapshot(F.col("path")) & mapping.matches("path")))
+        if mapping.select == "latest":
             tables = map(self._foreign_snapshots, self.settings.extracts)
             if foreign := [table.read() for table in tables if table.exists()]:
                 files = files.join(union_all(foreign), "path", "left")
                 files = files.withColumn("site", F.coalesce("site_luid", "site"))
             files = keep_greatest(files, ["type_name", "site"], "date_tuple")
-        chosen = materialize(files.select("path").distinct(), "snapshot-paths")
-        contents = folders.with_content(chosen, self.storage.extract)
-        return [union_snapshots(contents, self.storage.snapshots, "all").report]
+        return files.select("path").distinct()
 
-    def _transform_lists(self) -> list[JobReport]:
-        pages = folders.read_pages(self.spark, self.storage.extract)
-        return refresh_lists(pages, Manifest(self.spark, self.storage.lists), self.settings.lists)
-
-    def _load(self) -> list[JobReport]:
-        named = {spec.full_name: spec for spec in self.settings.tables if spec.name != EVERY_TABLE}
-        for spec in self.settings.tables:
+    def _load(self, load: LoadSettings) -> list[JobReport]:
+        named = {spec.full_name: spec for spec in load.tables if spec.name != EVERY_TABLE}
+        for spec in load.tables:
             if spec.name == EVERY_TABLE:
                 for name in Manifest(self.spark, spec.source.folder).entries():
                     named.setdefault(f"{spec.schema}.{name}", replace(spec, name=name))
-        self.loaded = run_load(self.target, list(named.values()), self.settings.now)
-        return [result.report for result in self.loaded]
+        self.loaded[load.name] = run_load(self.targets[load.name], list(named.values()), self.settings.now)
+        return [result.report for result in self.loaded[load.name]]
 
-    def _publish(self, export: ExportSettings) -> list[JobReport]:
+    def _publish(self, load: LoadSettings, export: ExportSettings) -> list[JobReport]:
         destination = Destination(self.spark, export.name, export.path)
-        published = publish(self.target, destination, export.mode, export.database)
-        return [report(f"export {export.name}", rows_sent=published.export.rows_sent)]
+        published = publish(self.targets[load.name], destination, export.mode, export.database)
+        return [report(_export_name(load, export), rows_sent=published.export.rows_sent)]
+
+
+def _export_name(load: LoadSettings, export: ExportSettings) -> str:
+    return f"export {load.name} to {export.name}"

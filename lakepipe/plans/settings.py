@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from lakepipe.errors import SettingsError
-from lakepipe.functions.times import Moment
-from lakepipe.mappings import EventMapping, FilePattern, builtin
-from lakepipe.mappings.spec import require_choice
+from lakepipe.errors import SettingsError, require_choice
+from lakepipe.filesystem import folder_name, resolve
+from lakepipe.functions.times import Moment, iso
+from lakepipe.mappings import AnyMapping, EventMapping, ListMapping, SnapshotMapping, builtin
 from lakepipe.plans.export import EXPORT_MODES
 from lakepipe.plans.extract import ExtractJob
 from lakepipe.plans.load import check_specs
@@ -22,29 +22,25 @@ class Storage:
     """The folders of a run under one root, which must hold a single tenant."""
 
     def __init__(self, root: str) -> None:
-        self.root = root
-        self.extract = f"{root}/extract"
-        self.foreign_snapshots = f"{root}/state/foreign_snapshots"
-        self.events = f"{root}/transform/events"
-        self.snapshots = f"{root}/transform/snapshots"
-        self.lists = f"{root}/transform/reference"
-        self.target = f"{root}/target"
+        self.root = str(root).rstrip("/")
+        self.extract = f"{self.root}/extract"
+        self.transform = f"{self.root}/transform"
+        self.reports = f"{self.root}/state/reports"
+        self.layouts = f"{self.root}/state/layouts"
+        self.foreign_snapshots = f"{self.root}/state/foreign_snapshots"
 
+    def output_of(self, mapping: AnyMapping) -> str:
+        """The table that an event mapping writes, or the folder of the tables that another kind does."""
+        is_table = isinstance(mapping, EventMapping)
+        return mapping.path_under(self.transform) if is_table else resolve(self.transform, mapping.folder)
 
-@dataclass(frozen=True)
-class SnapshotSettings:
-    """Which extracted snapshot files are transformed: each site's 'latest', or 'all'."""
-
-    selection: str = "latest"
-    files: FilePattern = FilePattern()
-
-    def __post_init__(self) -> None:
-        require_choice("snapshot selection", self.selection, ("latest", "all"))
+    def target(self, load_name: str) -> str:
+        return f"{self.root}/target/{folder_name(load_name)}"
 
 
 @dataclass(frozen=True)
 class ExportSettings:
-    """A destination that is published to after the load; see :func:`lakepipe.plans.publish.publish`."""
+    """A destination that is published to after a load; see :func:`lakepipe.plans.publish.publish`."""
 
     name: str
     path: str
@@ -55,63 +51,87 @@ class ExportSettings:
         require_choice(f"mode of export {self.name}", self.mode, EXPORT_MODES)
 
 
+@dataclass(frozen=True)
+class LoadSettings:
+    """The tables of one target. One named '*' stands for every table of its :class:`FromManifest` source."""
+
+    name: str
+    tables: tuple[TableSpec, ...]
+    exports: tuple[ExportSettings, ...] = ()
+
+    def __post_init__(self) -> None:
+        check_specs(self.tables)
+        _require_distinct("export name", (export.name for export in self.exports))
+        if any(spec.name == EVERY_TABLE and not isinstance(spec.source, FromManifest) for spec in self.tables):
+            raise SettingsError(f"only a manifest can be the source of the table name {EVERY_TABLE!r}")
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """Everything about a run.
 
-    ``sites`` holds site names; None means all active sites. The mappings that feed ``tables`` are
-    transformed whether or not they are in ``mappings``. A table named '*' with a
-    :class:`FromManifest` source stands for every table in that manifest.
+    ``pulls`` are the paged lists to extract. The mappings that feed the tables of ``loads`` are
+    transformed whether or not they are among ``transforms``. If ``strict``, a bad line or a snapshot
+    type without a readable file fails the run instead of degrading it.
     """
 
     storage: Storage
     now: Moment | None = None
     extracts: tuple[ExtractJob, ...] = ()
-    sites: tuple[str, ...] | None = None
-    lists: tuple[PagedList, ...] = ()
-    mappings: tuple[EventMapping, ...] = ()
+    pulls: tuple[PagedList, ...] = ()
+    transforms: tuple[AnyMapping, ...] = ()
+    loads: tuple[LoadSettings, ...] = ()
     strict: bool = False
-    snapshots: SnapshotSettings | None = None
-    tables: tuple[TableSpec, ...] = ()
-    exports: tuple[ExportSettings, ...] = ()
 
     def __post_init__(self) -> None:
-        check_specs(self.tables)
-        if any(spec.name == EVERY_TABLE and not isinstance(spec.source, FromManifest) for spec in self.tables):
-            raise SettingsError(f"only a manifest can be the source of the table name {EVERY_TABLE!r}")
-        for kind, items in {"extract": self.extracts, "mapping": self.all_mappings, "export": self.exports}.items():
-            if len({item.name for item in items}) < len(items):
-                raise SettingsError(f"every {kind} needs a name of its own")
+        for kind, items in {"extract": self.extracts, "mapping": self.mappings, "load": self.loads}.items():
+            _require_distinct(f"{kind} name", (item.name for item in items))
+        _require_distinct("output", map(self.storage.output_of, self.mappings))
+        _require_distinct("export path", (export.path for load in self.loads for export in load.exports))
         if len({(job.dataset, job.layout) for job in self.extracts}) > len({job.dataset for job in self.extracts}):
             raise SettingsError("all extracts of a dataset must use the same layout")
 
     @property
-    def all_mappings(self) -> list[EventMapping]:
-        return list(dict.fromkeys([*self.mappings, *upstream_mappings(self.tables)]))
+    def mappings(self) -> list[AnyMapping]:
+        tables = (spec for load in self.loads for spec in load.tables)
+        return list(dict.fromkeys([*self.transforms, *upstream_mappings(tables)]))
+
+    def steps(self) -> Iterator[str]:
+        """What a run would do, one line per job."""
+        for job in self.extracts:
+            span = f"from {iso(job.window.start)} to {iso(job.window.end)}" if job.window else "of any time"
+            types = "all types" if job.types is None else ", ".join(job.types)
+            yield f"extract {job.name}: {job.selection} {job.dataset} files {span}; scope {job.scope}; {types}"
+        yield from (f"extract {entity.name}: the newest pull" for entity in self.pulls)
+        yield from (f"transform {mapping.name}: to {self.storage.output_of(mapping)}" for mapping in self.mappings)
+        for load in self.loads:
+            yield from (f"load {load.name}: {spec.full_name} by {spec.mode}" for spec in load.tables)
+            yield from (f"export {load.name}: to {export.path} by {export.mode}" for export in load.exports)
 
     @classmethod
-    def bundle(cls, root: str, now: Moment) -> RunSettings:
+    def bundle(cls, storage: Storage, now: Moment) -> RunSettings:
         """Everything the source offers: two days of logs in one wide table, all snapshots, both lists."""
-        storage = Storage(root)
-        events = FromMappings(storage.events, (builtin.ACTIVITY_LOG,))
-        return cls(
-            storage,
-            now,
-            extracts=(
-                ExtractJob.recent_logs("extract logs", now, scope="both"),
-                ExtractJob.recent_snapshots("extract snapshots", now, selection="current"),
-            ),
-            lists=(SITES, USERS),
-            snapshots=SnapshotSettings(),
-            tables=(
-                TableSpec("ActivityLog", "append", events, increment_field="eventTime"),
-                TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.snapshots), "snapshots"),
-                TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.lists), "reference"),
-            ),
+        snapshots, lists = SnapshotMapping(), ListMapping()
+        events = FromMappings(storage.transform, (builtin.ACTIVITY_LOG,))
+        tables = (
+            TableSpec("ActivityLog", "append", events, increment_field="eventTime"),
+            TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.output_of(snapshots)), "snapshots"),
+            TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.output_of(lists)), "reference"),
+        )
+        extracts = (
+            ExtractJob.recent_logs("logs", now, scope="both"),
+            ExtractJob.recent_snapshots("snapshots", now, selection="current"),
         )
+        return cls(storage, now, extracts, (SITES, USERS), (snapshots, lists), (LoadSettings("bundle", tables),))
 
     @classmethod
-    def for_tables(cls, storage: Storage, tables: Sequence[TableSpec]) -> RunSettings:
+    def for_tables(cls, storage: Storage, name: str, tables: Sequence[TableSpec]) -> RunSettings:
         """A load with just the upstream work that it needs: the event types that its mappings read."""
-        logs = ExtractJob("extract logs", scope="both", types=required_types(tables))
-        return cls(storage, extracts=(logs,), tables=tuple(tables))
+        logs = ExtractJob("logs", scope="both", types=required_types(tables))
+        return cls(storage, extracts=(logs,), loads=(LoadSettings(name, tuple(tables)),))
+
+
+def _require_distinct(kind: str, values: Iterable[str]) -> None:
+    values = list(values)
+    if repeated := sorted({value for value in values if values.count(value) > 1}):
+        raise SettingsError(f"the {kind} {repeated[0]} is used more than once")

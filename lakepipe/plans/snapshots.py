@@ -11,22 +11,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lakepipe.errors import SchemaConflictError
-from lakepipe.frames import collect_at_most, in_parallel
+from lakepipe.errors import SchemaConflictError, require_choice
+from lakepipe.frames import collect_at_most, in_parallel, materialize, run_together
 from lakepipe.functions import paths
 from lakepipe.functions.paths import SITE_KEY
-from lakepipe.functions.times import Moment, from_micros, iso
-from lakepipe.mappings.spec import require_choice
-from lakepipe.operators.selection import current_snapshot, describe_files, only_current
+from lakepipe.functions.times import Moment, at, from_micros, iso
+from lakepipe.mappings.spec import SELECTIONS
+from lakepipe.operators.selection import MAX_TYPES, current_snapshot, describe_files, only_current
 from lakepipe.plans.manifest import Manifest, ManifestEntry
 from lakepipe.plans.report import DEGRADED, FAILED, SUCCESS, JobReport, report
 from lakepipe.sinks.table import Table
 from lakepipe.sources.blobs import column_variants, inspect_files, read_files, united_schema
-from lakepipe.sources.records import of_type
 from lakepipe.sources.rejects import warn_of_skipped_files
 
-MAX_ENTITY_TYPES = 10_000
-
 
 @dataclass(frozen=True)
 class EntityResult:
@@ -53,38 +50,58 @@ def read_snapshot_files(files: DataFrame, schema: StructType | str) -> DataFrame
     return read_files(files.withColumn(SITE_KEY, paths.site("path")), schema, fill=[SITE_KEY])
 
 
-def union_snapshots(files: DataFrame, folder: str, selection: str = "latest") -> SnapshotsResult:
-    """Write one table per entity type under ``folder``, from each site's 'latest' files or from 'all'.
+def union_snapshots(
+    files: DataFrame, folder: str, selection: str = "latest", before: Moment | None = None
+) -> SnapshotsResult:
+    """:func:`unite_files` for each site's 'latest' files, or for 'all'; with ``before``, only of earlier hours.
+
+    A type without one readable latest file fails the run.
+    """
+    require_choice("snapshot selection", selection, SELECTIONS)
+    if selection == "latest":
+        return unite_files(only_current(files, before), folder, are_latest=True, need_every_type=True)
+    return unite_files(files if before is None else files.where(paths.folder_hour("path") < at(before)), folder)
+
+
+def unite_files(
+    files: DataFrame, folder: str, are_latest: bool = False, need_every_type: bool = False
+) -> SnapshotsResult:
+    """Write one table per entity type under ``folder``, and their manifest. ``files`` is read once.
 
     Columns are united by name and numbers widened. Unreadable files are skipped, and a type whose
-    files disagree on a column gets no table; both degrade the run. A type without one readable
-    latest file fails it. The other types are written in any case.
+    files disagree on a column gets no table; both degrade the run. The other types are written in any case.
     """
-    require_choice("snapshot selection", selection, ("latest", "all"))
     spark = files.sparkSession
-    typed = files.select("path", "content").where(paths.file_type("path").isNotNull())
-    chosen = only_current(typed) if selection == "latest" else typed
-    manifest, source_files = Manifest(spark, folder), Table(spark, f"{folder}/_source_files")
-    source_files.replace(_with_site_column(describe_files(inspect_files(chosen))))
+    typed = describe_files(files.select("path", "content")).where(F.col("type_name").isNotNull())
+    # Stored by type, so that each table's job reads its own contents and not everyone's.
+    inspected = materialize(_with_site_column(inspect_files(typed, keep_content=True)), "snapshots", ["type_name"])
+    manifest, sources = Manifest(spark, folder), Table(spark, f"{folder}/_source_files")
+    types, variants, _ = run_together(
+        spark,
+        lambda: sorted(collect_at_most(_type_totals(inspected, are_latest), MAX_TYPES, "entity types")),
+        lambda: column_variants(inspected, "type_name"),
+        lambda: sources.replace(inspected.select("type_name", "path", "site", "hour", "verdict", "row_count")),
+    )
+    is_ok = F.col("verdict") == "ok"
+    skipped = inspected.where(~is_ok).withColumnRenamed("verdict", "detail")
+    warn_of_skipped_files(skipped, sum(found.skipped for found in types))
+
+    readable = inspected.where(is_ok)
+    entities = in_parallel(spark, lambda found: _unite(readable, found, variants, manifest, sources), types)
+    manifest.replace({entity.entity_type: entity.entry for entity in entities if entity.entry})
+    return SnapshotsResult(manifest, entities, _report(entities, need_every_type))
+
 
-    inspected = source_files.read()
+def _type_totals(inspected: DataFrame, are_latest: bool) -> DataFrame:
     is_ok = F.col("verdict") == "ok"
     # A broken newest file still dates the latest snapshot, as no older one may stand in for it.
-    date = F.col("date_tuple") if selection == "latest" else F.when(is_ok, F.col("date_tuple"))
-    per_type = inspected.groupBy("type_name").agg(
+    dates_it = is_ok | F.lit(are_latest)
+    return inspected.groupBy("type_name").agg(
         F.count_if(is_ok).alias("readable"),
         F.count_if(~is_ok).alias("skipped"),
-        F.unix_micros(paths.hour_of(F.max(date))).alias("newest"),
-        F.unix_micros(F.max(paths.hour_of(date))).alias("greatest"),
+        F.unix_micros(paths.hour_of(F.max(F.when(dates_it, F.col("date_tuple"))))).alias("newest"),
+        F.unix_micros(F.max(F.when(dates_it, F.col("hour")))).alias("greatest"),
     )
-    types = sorted(collect_at_most(per_type, MAX_ENTITY_TYPES, "entity types"))
-    variants = column_variants(inspected, "type_name")
-    skipped = inspected.where(~is_ok).withColumnRenamed("verdict", "detail")
-    warn_of_skipped_files(skipped, sum(found.skipped for found in types))
-
-    entities = in_parallel(spark, lambda found: _unite(chosen, found, variants, manifest, source_files), types)
-    manifest.replace({entity.entity_type: entity.entry for entity in entities if entity.entry})
-    return SnapshotsResult(manifest, entities, _report(entities, selection))
 
 
 def _with_site_column(inspected: DataFrame) -> DataFrame:
@@ -104,18 +121,18 @@ def _unite(files: DataFrame, found: Row, variants: Sequence[Row], manifest: Mani
     except SchemaConflictError as error:
         return EntityResult(name, "conflict", found.readable, found.skipped, f"the files of {name} disagree on {error}")
     table = manifest.table(name)
-    write = table.replace(read_snapshot_files(of_type(files, name), schema))
+    write = table.replace(read_snapshot_files(files.where(F.col("type_name") == name), schema))
     entry = ManifestEntry(table.version().number, iso(from_micros(found.greatest)), write.rows, sources.root.uri)
-    read = found.readable + found.skipped - write.rejected
-    return EntityResult(name, "ok", read, write.rejected, None, sorted(schema.names), from_micros(found.newest), entry)
+    read, skipped = found.readable - write.rejected, found.skipped + write.rejected
+    return EntityResult(name, "ok", read, skipped, None, sorted(schema.names), from_micros(found.newest), entry)
 
 
-def _report(entities: Sequence[EntityResult], selection: str) -> JobReport:
+def _report(entities: Sequence[EntityResult], need_every_type: bool) -> JobReport:
     problems = [entity.problem for entity in entities if entity.problem]
     skipped = sum(entity.files_skipped for entity in entities)
-    is_lost = selection == "latest" and any(entity.status == "no_valid_file" for entity in entities)
+    is_lost = need_every_type and any(entity.status == "no_valid_file" for entity in entities)
     return report(
-        "snapshots",
+        "transform snapshots",
         FAILED if is_lost else DEGRADED if problems or skipped else SUCCESS,
         problems,
         files_read=sum(entity.files_read for entity in entities),
@@ -129,8 +146,7 @@ def write_current(rows: DataFrame, manifest: Manifest, name: str, before: Moment
     current = current_snapshot(rows, before)
     table = manifest.table(name)
     sources = Table(manifest.spark, f"{table.root.uri}/_source_files")
-    contents = {table: current.rows, sources: current.files}
-    write, _ = in_parallel(manifest.spark, lambda output: output.replace(contents[output]), contents)
+    write, _ = run_together(manifest.spark, lambda: table.replace(current.rows), lambda: sources.replace(current.files))
     entry = ManifestEntry(table.version().number, iso(current.time), write.rows, sources.root.uri)
     manifest.merge({name: entry})
     return entry

@@ -10,18 +10,16 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakepipe.errors import SettingsError
-from lakepipe.filesystem import folder_name
+from lakepipe.errors import SettingsError, require_choice
 from lakepipe.functions.times import Moment, utc_or_none
 from lakepipe.mappings import EventMapping
-from lakepipe.mappings.spec import require_choice
 from lakepipe.operators.schema import union_permissive
 from lakepipe.operators.selection import current_snapshot
 from lakepipe.plans.lists import flatten_list
 from lakepipe.plans.manifest import Manifest
 from lakepipe.sinks.table import Table
-from lakepipe.sources.blobs import read_drop_folder
-from lakepipe.sources.folders import list_files, with_content
+from lakepipe.sources.blobs import dropped_files, read_drop_folder
+from lakepipe.sources.folders import FileTree, with_content
 from lakepipe.sources.pages import PagedList
 
 log = logging.getLogger(__name__)
@@ -94,7 +92,7 @@ class FromMappings:
     mappings: tuple[EventMapping, ...]
 
     def open(self, spark: SparkSession, table_name: str) -> Incoming | None:
-        tables = [Table(spark, f"{self.folder}/{folder_name(mapping.name)}") for mapping in self.mappings]
+        tables = [Table(spark, mapping.path_under(self.folder)) for mapping in self.mappings]
         for table in tables:
             if not table.exists():
                 log.warning("%s is skipped: nothing was transformed to %s", table_name, table.root.uri)
@@ -129,7 +127,7 @@ class FromDropFolder:
     columns: str | None = None
 
     def open(self, spark: SparkSession, table_name: str) -> Incoming | None:
-        files = list_files(spark, self.folder)
+        files = dropped_files(FileTree(spark, self.folder).files())
         if files.isEmpty():
             log.warning("%s is skipped: there is no file in %s", table_name, self.folder)
             return None

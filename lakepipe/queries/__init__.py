@@ -14,9 +14,11 @@ from lakepipe.queries.events import (
     field_type_profile,
     first_record_schema,
     latest_hour_events,
+    log_field_arrivals,
     log_line_audit,
     login_analytics_table,
     nested_field_mapping,
+    permission_changes_table,
     unified_events_partitioned,
     view_requests_table,
 )
@@ -40,6 +42,7 @@ from lakepipe.queries.inventory import (
     presence_any_layout,
     snapshot_fallback_order,
     storage_reconciliation,
+    stored_file_audit,
     top_types_per_site,
 )
 from lakepipe.queries.lists import (
@@ -50,8 +53,10 @@ from lakepipe.queries.lists import (
 )
 from lakepipe.queries.loads import (
     bulk_load,
+    delivery_lag,
     late_row_loss,
     load_append,
+    load_append_by_delivery,
     load_append_rebuild,
     load_bundle,
     load_folder_append,
@@ -83,6 +88,7 @@ from lakepipe.queries.reports import (
     project_tree,
     request_latency_approx,
     site_capacity_usage,
+    snapshot_broken_links,
     stale_workbooks,
     user_sessions,
     view_performance,
@@ -118,6 +124,7 @@ __all__ = [
     "datasources_table",
     "declared_mappings_run",
     "delivery_gaps",
+    "delivery_lag",
     "effective_permissions",
     "event_type_coverage",
     "events_csv_export",
@@ -147,6 +154,7 @@ __all__ = [
     "list_source_types",
     "listing_chunks",
     "load_append",
+    "load_append_by_delivery",
     "load_append_rebuild",
     "load_bundle",
     "load_folder_append",
@@ -157,6 +165,7 @@ __all__ = [
     "load_strict_replace",
     "load_strict_snapshot",
     "load_with_upstream",
+    "log_field_arrivals",
     "log_line_audit",
     "login_analytics_table",
     "nested_field_mapping",
@@ -164,6 +173,7 @@ __all__ = [
     "normalize_for_target",
     "parquet_integrity_check",
     "path_attributes",
+    "permission_changes_table",
     "presence_any_layout",
     "project_storage_rollup",
     "project_tree",
@@ -175,6 +185,7 @@ __all__ = [
     "resolve_sites",
     "retention_window",
     "site_capacity_usage",
+    "snapshot_broken_links",
     "snapshot_changes",
     "snapshot_fallback_order",
     "snapshot_schema_drift",
@@ -182,6 +193,7 @@ __all__ = [
     "snapshot_union_latest",
     "stale_workbooks",
     "storage_reconciliation",
+    "stored_file_audit",
     "stream_append_high_water",
     "stream_event_ingest",
     "stream_hourly_activity",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.frames import materialize
+from lakepipe.frames import in_parallel, materialize
 from lakepipe.functions.times import Moment, at
 from lakepipe.session import work_folder
 from lakepipe.sources.records import read_records
@@ -13,6 +16,10 @@ from lakepipe.sources.records import read_records
 # The default "now" of jobs that look back from one.
 AS_OF = "2026-10-07"
 DELIVERED = "_delivered_at"
+# The snapshot types that are landed as rows rather than as files.
+ROW_ENTITIES = ("users", "workbooks", "projects", "group_users", "permissions")
+
+Prepared = TypeVar("Prepared")
 
 
 def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
@@ -29,3 +36,10 @@ def delivered_records(lines: DataFrame, **fields: str) -> DataFrame:
 def seen_before(records: DataFrame, cutoff: Moment) -> DataFrame:
     """What a run at ``cutoff`` sees of :func:`delivered_records`."""
     return records.where(F.col(DELIVERED) < at(cutoff)).drop(DELIVERED)
+
+
+def prepare_runs(spark: SparkSession, prepare: Callable[[Moment], Prepared], runs: Sequence[Moment]) -> list[Prepared]:
+    """The source of each run of a backfill. Loads must follow each other, but their sources need not."""
+    moments = list(dict.fromkeys(runs))
+    prepared = dict(zip(moments, in_parallel(spark, prepare, moments)))
+    return [prepared[moment] for moment in runs]

@@ -20,6 +20,7 @@ from lakepipe.operators import audits, discovery
 from lakepipe.operators.mapping import map_events
 from lakepipe.plans.events import profile_columns, transform_events
 from lakepipe.queries.common import output_folder
+from lakepipe.session import work_folder
 from lakepipe.sinks.csv import read_csv
 from lakepipe.sinks.table import Table
 from lakepipe.sources.landing import Landing
@@ -61,6 +62,13 @@ def login_analytics_table(
     return _table(spark, data_dir, builtin.LOGIN_ANALYTICS, strict, out).read()
 
 
+def permission_changes_table(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None
+) -> DataFrame:
+    """Who granted or denied which capability to whom, for access reviews."""
+    return _table(spark, data_dir, builtin.PERMISSION_CHANGES, strict, out).read()
+
+
 def activity_log_auto_table(
     spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None
 ) -> DataFrame:
@@ -116,7 +124,7 @@ def latest_hour_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_line_audit(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """The health of every log file. The bad lines themselves go to a quarantine table at ``out``."""
-    findings = Table(spark, output_folder(spark, None, "line-findings"))
+    findings = Table(spark, work_folder(spark, "line-findings"))
     findings.replace(audits.line_findings(Landing(spark, data_dir).lines))
     quarantine = Table(spark, output_folder(spark, out, "quarantine"))
     bad_lines = quarantine.replace(findings.rejected().withColumnRenamed("detail", "line"))
@@ -138,3 +146,8 @@ def field_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each field has, which tells identifiers from categories."""
     return field_cardinality(Landing(spark, data_dir).lines)
+
+
+def log_field_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each event type gained or lost each field, which is when a load rebuilds or refuses its table."""
+    return discovery.field_arrivals(Landing(spark, data_dir).lines, event_type=event_type())

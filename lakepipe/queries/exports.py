@@ -18,7 +18,7 @@ from lakepipe.plans.load import Target, run_load
 from lakepipe.plans.publish import publish, write_catalog
 from lakepipe.plans.report import raise_on_failure
 from lakepipe.plans.tables import FromPages, FromSnapshotRows, Incoming, TableSpec
-from lakepipe.queries.common import delivered_records, output_folder, seen_before
+from lakepipe.queries.common import delivered_records, output_folder, prepare_runs, seen_before
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.pages import SITES, USERS
 from lakepipe.sources.records import of_type
@@ -49,12 +49,13 @@ def export_delta_only(
     target, copy = Target(spark, f"{folder}/target"), Destination(spark, "copy", f"{folder}/copy")
     downloads = delivered_records(of_type(landing.lines, "Download"), **EVENT_FIELDS)
     projects = landing.snapshot_rows("projects")
+    snapshots = prepare_runs(spark, lambda cutoff: FromSnapshotRows(projects, cutoff).open(spark, "projects"), runs)
     rows = []
-    for run, cutoff in enumerate(runs, 1):
+    for run, (cutoff, snapshot) in enumerate(zip(runs, snapshots), 1):
         _load(
             target,
             TableSpec("downloads", "append", Incoming(seen_before(downloads, cutoff)), increment_field="eventTime"),
-            TableSpec("projects", "snapshot", FromSnapshotRows(projects, cutoff), keep_when_empty=True),
+            TableSpec("projects", "snapshot", snapshot, keep_when_empty=True),
         )
         for action in export(target, copy, "delta").actions:
             name = action.table.partition(".")[2]
@@ -118,5 +119,6 @@ def publish_data_source(
     publication = publish(target, published, database=database)
     fields = publication.catalog.read().groupBy("table_name")
     described = fields.agg(F.count("*").alias("field_count"), F.count_if(F.col("role") == "measure").alias("measures"))
-    tables = published.describe().drop("columns").withColumn("outcome", F.lit(publication.outcome))
+    rows = [(table.name, publication.outcome, table.row_count, table.mark) for table in target.summaries()]
+    tables = local_frame(spark, rows, "table_name string, outcome string, row_count bigint, mark timestamp")
     return tables.join(described, "table_name")

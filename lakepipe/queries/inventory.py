@@ -16,6 +16,7 @@ from lakepipe.operators.windows import TimeWindow
 from lakepipe.plans.extract import ExtractJob
 from lakepipe.queries.common import AS_OF, output_folder
 from lakepipe.sinks.documents import Register
+from lakepipe.sources.folders import is_page
 from lakepipe.sources.landing import Landing
 
 COMMON_PATTERNS = (
@@ -78,6 +79,12 @@ def storage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reconcile(landing.listing, landing.stored)
 
 
+def stored_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leftover, unlisted, short and duplicate files. An extract skips what is stored, so it never mends these."""
+    landing = Landing(spark, data_dir)
+    return inventory.suspect_files(landing.listing, landing.stored.where(~is_page(landing.stored["path"])))
+
+
 def files_by_pattern(
     spark: SparkSession, data_dir: str, *, patterns: Sequence[FilePattern] = COMMON_PATTERNS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ def _list_table(spark: SparkSession, data_dir: str, entity: PagedList, out: str
     pages = Landing(spark, data_dir).pages
     manifest, columns = Manifest(spark, output_folder(spark, out, "lists")), documented_columns(entity)
     refresh_lists(pages, manifest, [entity])
-    return conform(manifest.table(entity.name).read(if_missing=columns), columns)
+    return conform(manifest.table(entity.table).read(if_missing=columns), columns)
 
 
 def tenant_sites_table(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.frames import collect_at_most, local_frame, materialize
+from lakepipe.frames import in_parallel, local_frame, materialize
 from lakepipe.functions import paths
 from lakepipe.functions.text import column
 from lakepipe.functions.times import END_OF_TIME, Moment, at, utc
@@ -24,12 +24,13 @@ from lakepipe.operators.discovery import fields_first_delivered
 from lakepipe.operators.mapping import map_events
 from lakepipe.operators.schema import conform, normalize
 from lakepipe.plans.load import LoadResult, Target, run_load
-from lakepipe.plans.manifest import Manifest
+from lakepipe.plans.manifest import Manifest, ManifestEntry
 from lakepipe.plans.report import raise_on_failure
 from lakepipe.plans.snapshots import union_snapshots, write_current
-from lakepipe.plans.tables import FromManifest, FromPages, FromSnapshotRows, Incoming, TableSpec
-from lakepipe.queries.common import DELIVERED, delivered_records, output_folder, seen_before
+from lakepipe.plans.tables import FromManifest, FromPages, FromSnapshotRows, Incoming, TableSource, TableSpec
+from lakepipe.queries.common import DELIVERED, ROW_ENTITIES, delivered_records, output_folder, prepare_runs, seen_before
 from lakepipe.queries.snapshots import parquet_files
+from lakepipe.session import work_folder
 from lakepipe.sources.blobs import read_drop_folder, read_files
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.pages import SITES, USERS, pull_of
@@ -38,7 +39,6 @@ from lakepipe.sources.records import event_type, of_type, read_records
 log = logging.getLogger(__name__)
 
 CHARGES_FOLDER = "external/charges"
-BUNDLE_ENTITIES = ("users", "workbooks", "projects", "group_users", "permissions")
 # One mark in each of the forms in which a stored mark can turn up.
 MARK_FORMS = {
     "iso": "2026-10-01T02:00:00.000000999+02:00",
@@ -66,6 +66,13 @@ def _wide_sources(lines: DataFrame, runs: Sequence[Moment], time_fields: Sequenc
         yield seen_before(records, cutoff).select("_path", "_line_no", *known)
 
 
+def _settled(result: LoadResult) -> LoadResult:
+    """A refusal is an outcome that these jobs report. Any other failure stops them."""
+    if result.outcome == "failed":
+        raise_on_failure([result.report])
+    return result
+
+
 def _changed(result: LoadResult, *kinds: str) -> list[str]:
     return [change.name for change in result.changes if change.change in kinds]
 
@@ -102,7 +109,7 @@ def load_strict_replace(
     target, spec = _target(spark, out), TableSpec("logins", "strict_replace", keep_when_empty=True)
     rows = []
     for run, source in enumerate(_wide_sources(logins, runs), 1):
-        result = target.attempt(spec, Incoming(source))
+        result = _settled(target.attempt(spec, Incoming(source)))
         outcome = "written" if result.outcome == "replaced" else result.outcome
         rows.append((run, outcome, _changed(result, "added"), _changed(result, "removed"), result.row_count))
     columns = "run int, outcome string, added array<string>, removed array<string>, row_count bigint"
@@ -126,6 +133,26 @@ def load_append(
     return conform(target.table(spec.full_name).read(if_missing=columns), columns)
 
 
+def load_append_by_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[Moment] = ("2026-09-26", "2026-10-01", END_OF_TIME),
+    out: str | None = None,
+) -> DataFrame:
+    """Append job events by their time of delivery, which loses no late or untimed one.
+
+    The mark reaches the reader of the landed lines, so each run parses only what is new.
+    """
+    jobs = of_type(Landing(spark, data_dir).lines, *JOB_TYPES)
+    records = read_records(jobs, eventTime="timestamp", jobLuid="string", eventState="string").drop("line", "site_luid")
+    target, spec = _target(spark, out), TableSpec("job_events", "append", increment_field="delivered_at")
+    for run, cutoff in enumerate(runs, 1):
+        target.load(spec, records.where(F.col("delivered_at") < at(cutoff)).withColumn("loaded_by_run", F.lit(run)))
+    columns = f"{records.schema.toDDL()}, loaded_by_run int"
+    return conform(target.table(spec.full_name).read(if_missing=columns), columns)
+
+
 def load_append_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -153,7 +180,8 @@ def load_strict_append(
     """Append sign-ins, but refuse, with the mark unmoved, once the source's fields have changed."""
     logins = of_type(Landing(spark, data_dir).lines, "Login")
     target, spec = _target(spark, out), TableSpec("logins", "strict_append", increment_field="eventTime")
-    results = [target.attempt(spec, Incoming(source)) for source in _wide_sources(logins, runs, ["eventTime"])]
+    sources = _wide_sources(logins, runs, ["eventTime"])
+    results = [_settled(target.attempt(spec, Incoming(source))) for source in sources]
     rows = [(run, r.outcome, r.rows_written, r.row_count, r.mark) for run, r in enumerate(results, 1)]
     return local_frame(spark, rows, "run int, outcome string, rows_written bigint, row_count bigint, mark timestamp")
 
@@ -185,13 +213,16 @@ def load_snapshot(
     out: str | None = None,
 ) -> DataFrame:
     """Replace the workbook table only on runs whose manifest shows a newer snapshot than it holds."""
-    workbooks = Landing(spark, data_dir).snapshot_rows("workbooks")
-    target, manifest = _target(spark, out), Manifest(spark, output_folder(spark, None, "snapshots"))
-    spec = TableSpec("workbooks", "snapshot", FromManifest(manifest.folder), "snapshots", keep_when_empty=True)
+    workbooks, target = Landing(spark, data_dir).snapshot_rows("workbooks"), _target(spark, out)
+    spec = TableSpec("workbooks", "snapshot", schema="snapshots", keep_when_empty=True)
+
+    def transform(cutoff: Moment) -> tuple[FromManifest, ManifestEntry]:
+        manifest = Manifest(spark, work_folder(spark, "snapshots"))
+        return FromManifest(manifest.folder), write_current(workbooks, manifest, spec.name, before=cutoff)
+
     rows, site_count = [], None
-    for run, cutoff in enumerate(runs, 1):
-        entry = write_current(workbooks, manifest, spec.name, before=cutoff)
-        result = target.attempt(spec)
+    for run, (source, entry) in enumerate(prepare_runs(spark, transform, runs), 1):
+        result = _settled(target.attempt(replace(spec, source=source)))
         if site_count is None or result.outcome == "replaced":
             site_count = target.table(spec.full_name).read("siteLuid string").select("siteLuid").distinct().count()
         rows.append((run, entry.time, result.outcome, result.mark, result.row_count, site_count))
@@ -209,31 +240,37 @@ def load_strict_snapshot(
 ) -> DataFrame:
     """Replace snapshot tables with newer ones, but refuse changed columns and retry on the next run."""
     files = of_type(Landing(spark, data_dir).snapshot_files, *types)
-    target, transformed = _target(spark, out), output_folder(spark, None, "snapshots")
-    specs = [TableSpec(name, "strict_snapshot", FromManifest(transformed), "snapshots") for name in types]
+    target = _target(spark, out)
+
+    def transform(cutoff: Moment) -> FromManifest:
+        return FromManifest(union_snapshots(files, work_folder(spark, "snapshots"), before=cutoff).manifest.folder)
+
     rows = []
-    for run, (previous, cutoff) in enumerate(zip([None, *runs], runs), 1):
-        if cutoff != previous:
-            union_snapshots(files.where(paths.folder_hour("path") < at(cutoff)), transformed)
-        for name, result in zip(types, run_load(target, specs)):
+    for run, source in enumerate(prepare_runs(spark, transform, runs), 1):
+        specs = [TableSpec(name, "strict_snapshot", source, "snapshots") for name in types]
+        for name, result in zip(types, map(_settled, run_load(target, specs))):
             drifted = _changed(result, "added", "removed", "retyped")
             rows.append((run, name, result.outcome, drifted, result.row_count, result.mark))
     columns = "run int, table_name string, outcome string, drifted array<string>, row_count bigint, mark timestamp"
     return local_frame(spark, rows, columns)
 
 
-def bundle_tables(landing: Landing, events: DataFrame, cutoff: Moment | None = None) -> list[TableSpec]:
+def _bundle_tables(landing: Landing, events: DataFrame, cutoff: Moment | None) -> list[TableSpec]:
     """The events appended, and every snapshot type and list replaced, as of ``cutoff`` or in full."""
-    pages = landing.pages
+    spark, pages = landing.spark, landing.pages
     if cutoff is not None:
         pages = pages.where(paths.pull_time(pull_of("path")) < at(cutoff))
-    snapshot = TableSpec("any", "snapshot", schema="snapshots", keep_when_empty=True)
-    entities = {name: FromSnapshotRows(landing.snapshot_rows(name), cutoff) for name in BUNDLE_ENTITIES}
-    return [
-        TableSpec("ActivityLog", "append", Incoming(events), increment_field="eventTime"),
-        *(replace(snapshot, name=name, source=source) for name, source in entities.items()),
-        *(replace(snapshot, name=e.name, source=FromPages(pages, e), schema="reference") for e in (SITES, USERS)),
+
+    def replaced(schema: str, name: str, source: TableSource) -> TableSpec:
+        return TableSpec(name, "snapshot", source.open(spark, name) or source, schema, keep_when_empty=True)
+
+    sources = [
+        *(("snapshots", name, FromSnapshotRows(landing.snapshot_rows(name), cutoff)) for name in ROW_ENTITIES),
+        *(("reference", entity.table, FromPages(pages, entity)) for entity in (SITES, USERS)),
     ]
+    seen = Incoming(seen_before(events, cutoff or END_OF_TIME))
+    appended = TableSpec("ActivityLog", "append", seen, increment_field="eventTime")
+    return [appended, *in_parallel(spark, lambda source: replaced(*source), sources)]
 
 
 def load_bundle(
@@ -247,14 +284,14 @@ def load_bundle(
     landing, target = Landing(spark, data_dir), _target(spark, out)
     events = materialize(map_events(landing.lines, ACTIVITY_KEYS, F.col("delivered_at").alias(DELIVERED)), "events")
     rows = []
-    for run, cutoff in enumerate(runs, 1):
-        results = run_load(target, bundle_tables(landing, seen_before(events, cutoff or END_OF_TIME), cutoff))
+    for run, tables in enumerate(prepare_runs(spark, lambda cutoff: _bundle_tables(landing, events, cutoff), runs), 1):
+        results = run_load(target, tables)
         raise_on_failure(result.report for result in results)
         for result in results:
             action = "insert" if result.outcome == "appended" else "replace" if result.rows_written else "skip"
             rows.append((run, result.table, action, result.rows_written, result.row_count, result.mark))
-    for table in collect_at_most(target.describe(), len(target.table_names()), "tables"):
-        log.info("%s holds %d rows up to %s: %s", table.table_name, table.row_count, table.mark, table.columns)
+    for table in target.summaries():
+        log.info("%s", table)
     columns = "run int, table_name string, action string, rows_written bigint, row_count bigint, mark timestamp"
     return local_frame(spark, rows, columns)
 
@@ -301,9 +338,8 @@ def bulk_load(spark: SparkSession, data_dir: str, *, out: str | None = None) ->
 def normalize_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook snapshots in the scalar types that a load would store them in."""
     workbooks = normalize(Landing(spark, data_dir).snapshot_rows("workbooks"))
-    return workbooks.select(
-        "path", "id", "name", "revision", "load_score", "updated_at", "created_on", "quota_share", "tags", "extract_info"
-    )
+    converted = ["revision", "load_score", "updated_at", "created_on", "quota_share", "tags", "extract_info"]
+    return workbooks.select("path", "id", "name", *converted)
 
 
 def new_rows_since_mark(
@@ -323,3 +359,10 @@ def late_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("eventTime").alias("time"),
     )
     return increments.late_row_loss(events)
+
+
+def delivery_lag(spark: SparkSession, data_dir: str, *, hours: Sequence[int] = (1, 24, 48)) -> DataFrame:
+    """How long after they happen events are delivered, which tells how late a loaded day is complete."""
+    records = read_records(Landing(spark, data_dir).lines, eventTime="timestamp")
+    events = records.select(event_type().alias("event_type"), F.col("eventTime").alias("time"), "delivered_at")
+    return increments.delivery_lag(events, hours)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakepipe.analytics import access, activity, content, jobs, models, sketches
 from lakepipe.functions.times import Moment
-from lakepipe.queries.common import AS_OF, output_folder
+from lakepipe.queries.common import AS_OF, ROW_ENTITIES, output_folder
 from lakepipe.sinks.table import Table
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.records import of_type
@@ -131,3 +131,9 @@ def project_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks and bytes under each project, nested projects included."""
     landing = Landing(spark, data_dir)
     return content.project_storage(landing.snapshot_rows("projects"), landing.snapshot_rows("workbooks"))
+
+
+def snapshot_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the ids in snapshot tables that lead nowhere, and whose rows an inner join would lose."""
+    landing = Landing(spark, data_dir)
+    return content.broken_links({entity: landing.snapshot_rows(entity) for entity in ROW_ENTITIES})

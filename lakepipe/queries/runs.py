@@ -19,9 +19,9 @@ from lakepipe.sources.landing import Landing
 
 def full_run(spark: SparkSession, data_dir: str, *, now: Moment = AS_OF, out: str | None = None) -> DataFrame:
     """Extract, transform and load recent logs, snapshots and lists; returns the tables that have rows."""
-    source = Landing(spark, data_dir)
-    run = Run(spark, RunSettings.bundle(output_folder(spark, out, "storage"), now), source).run()
-    tables = [(result.table, result.row_count, result.mark) for result in run.loaded if result.row_count]
+    source, storage = Landing(spark, data_dir), Storage(output_folder(spark, out, "storage"))
+    (loaded,) = Run(spark, RunSettings.bundle(storage, now), source).run().loaded.values()
+    tables = [(result.table, result.row_count, result.mark) for result in loaded if result.row_count]
     return local_frame(spark, tables, "table_name string, row_count bigint, mark timestamp")
 
 
@@ -35,8 +35,8 @@ def load_with_upstream(
     """Load a table per user-written mapping, extracting only the event types that these need."""
     source, storage = Landing(spark, data_dir), Storage(output_folder(spark, out, "storage"))
     mappings = mappings_from_table(source.mapping_rows.where(F.col("mapping_name").isin(list(mapping_names))))
-    tables = [TableSpec(mapping.name, "replace", FromMappings(storage.events, (mapping,))) for mapping in mappings]
-    run = Run(spark, RunSettings.for_tables(storage, tables), source).run()
+    tables = [TableSpec(mapping.name, "replace", FromMappings(storage.transform, (mapping,))) for mapping in mappings]
+    run = Run(spark, RunSettings.for_tables(storage, "mapped", tables), source).run()
 
     (extracted,) = run.extracted.values()
     is_stored = F.col("status").isin("copied", "present")

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from lakepipe.errors import SettingsError
+from lakepipe.filesystem import Location
 
 # Results depend on these: times are UTC, keys differ by case, and of repeated keys the last counts.
 REQUIRED_SETTINGS = {
@@ -31,12 +32,33 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a task's sketches, a few kilobytes each, in a hash table instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Log trees hold many small files. The default would give every 32 of them a task and an output file.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Keeps the state of streams on disk, and saves only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load runs the same few plans for table after table, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time it takes to plan a wide mapping.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream would otherwise get a class loader and Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_OWN_FOLDER = f"lakepipe-{uuid.uuid4().hex}"
+_made_folders: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("lakepipe").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("lakepipe").config(map=START_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
@@ -56,13 +78,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing uses yet, under the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/lakepipe/{name}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/{_OWN_FOLDER}"
+    _made_folders.add(folder)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_work_folders(spark: SparkSession) -> None:
+    """Remove every :func:`work_folder` that this process made. Call it once all results are consumed."""
+    while _made_folders:
+        Location(spark, _made_folders.pop()).remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{_single_machine_folder().name}"

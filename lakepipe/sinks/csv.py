@@ -43,6 +43,6 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     if not current:
         raise LakepipeError(f"there is no CSV export in {folder}")
     schema = StructType([StructField(name, StringType()) for name in current["columns"]])
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", recursiveFileLookup="true", mode="FAILFAST")
-    cells = reader.csv(f"{folder}/{current['export']}")
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    cells = reader.csv(f"{folder}/{current['export']}", recursiveFileLookup=True)
     return cells.select(*(or_empty(column(name)).alias(name) for name in schema.names))

@@ -27,11 +27,16 @@ class Document:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = Location(spark, folder)
+        self._last_seen = 0
 
     def latest_number(self) -> int:
-        """The number of the edition that counts, 0 if there is none."""
-        numbers = [int(name[:-5]) for name in self.folder.children() if re.fullmatch(r"\d+\.json", name)]
-        return max(numbers, default=0)
+        """The number of the edition that counts, 0 if there is none. A long history is listed only once."""
+        listed = () if self._last_seen else self.folder.children()
+        number = max([self._last_seen, *(int(name[:-5]) for name in listed if re.fullmatch(r"\d+\.json", name))])
+        while self.edition(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number
 
     def edition(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"

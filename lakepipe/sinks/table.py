@@ -9,7 +9,6 @@ that make up the table, so a write becomes visible in one step or, if it fails,
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -29,8 +28,7 @@ from lakepipe.operators.schema import diff_schemas
 from lakepipe.sinks.documents import Document
 from lakepipe.sources.rejects import REJECTED, REJECTED_TYPE, is_rejected
 
-log = logging.getLogger(__name__)
-
+SMALL_SEGMENT_ROWS = 1_000_000
 _KEPT = "_kept"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -218,6 +216,14 @@ class Table:
             return self.commit_replace(write)
         return self.commit_append(write, instead_of=superseded)
 
+    def compact(self, small_rows: int = SMALL_SEGMENT_ROWS) -> None:
+        """Merge the small segments that frequent appends leave. Rows, marks and properties stay the same."""
+        version = self.version()
+        small = [segment for segment in version.segments if not segment.partition and segment.rows < small_rows]
+        if len(small) > 1:
+            merged = self.stage(self.read_segments(version.schema, small), track=next(iter(version.marks), None))
+            self.commit_append(merged, instead_of=small)
+
     def discard(self, write: Write) -> None:
         """Remove a staged write that will not be committed."""
         self._remove_own({write.folder})

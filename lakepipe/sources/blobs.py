@@ -44,8 +44,8 @@ def mark_problem(content: str = "content") -> Column:
     )
 
 
-def inspect_files(files: DataFrame, is_csv: Column | None = None) -> DataFrame:
-    """Decode every file, and replace ``content`` with what that showed.
+def inspect_files(files: DataFrame, is_csv: Column | None = None, keep_content: bool = False) -> DataFrame:
+    """Decode every file, and add what that showed in place of ``content`` or beside it.
 
     ``verdict`` is a :func:`mark_problem`, 'unreadable' or 'ok'. Files that are 'ok' have a
     ``row_count`` and their ``columns``. No content makes this fail.
@@ -54,10 +54,18 @@ def inspect_files(files: DataFrame, is_csv: Column | None = None) -> DataFrame:
     prepared = files.withColumns(
         {"actual_bytes": F.length("content").cast("bigint"), "verdict": F.when(~is_csv, mark_problem()), "csv": is_csv}
     )
-    schema = T.StructType([*prepared.drop("content", "csv").schema, T.StructField("findings", _FINDINGS)])
-    inspected = prepared.mapInArrow(_inspect_batches, schema)
+    dropped = ["csv"] if keep_content else ["csv", "content"]
+    findings_type = to_arrow_type(_FINDINGS)
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            findings = [_findings(file.as_buffer(), csv.as_py()) for file, csv in zip(batch["content"], batch["csv"])]
+            yield batch.drop_columns(dropped).append_column("findings", pa.array(findings, findings_type))
+
+    schema = T.StructType([*prepared.drop(*dropped).schema, T.StructField("findings", _FINDINGS)])
     verdict = F.coalesce("verdict", F.when(F.col("findings").isNull(), "unreadable").otherwise("ok"))
-    return inspected.withColumn("verdict", verdict).select("*", "findings.*").drop("findings")
+    inspected = prepared.mapInArrow(inspect, schema).withColumn("verdict", verdict)
+    return inspected.select("*", "findings.*").drop("findings")
 
 
 def check_integrity(files: DataFrame) -> DataFrame:
@@ -105,18 +113,22 @@ def read_files(
     inputs = files.select(
         "path", "content", (F.lit(False) if is_csv is None else is_csv).alias("csv"), F.struct(*fill).alias("fill")
     )
-    columns = [(_cell(field) if is_csv is not None else F.col("typed")[field.name]).alias(field.name) for field in typed]
+    columns = ["typed.*"] if is_csv is None else [_cell(field).alias(field.name) for field in typed]
     problem = F.col("problem")
     return inputs.mapInArrow(decode, output).select(*columns, rejection(problem.isNotNull(), problem))
 
 
-def read_drop_folder(files: DataFrame, folder: str = "", schema: T.StructType | str | None = None) -> DataFrame:
-    """:func:`read_files` for the ``*.parquet`` and ``*.csv`` files that lie directly in a folder."""
+def dropped_files(files: DataFrame, folder: str = "") -> DataFrame:
+    """The ``*.parquet`` and ``*.csv`` files that lie directly in a folder."""
     name = paths.file_name("path")
     prefix = f"{folder.strip('/')}/" if folder else ""
-    is_csv = name.endswith(".csv")
-    direct = paths.clean_path("path") == F.concat(F.lit(prefix), name)
-    return read_files(files.where(direct & (is_csv | name.endswith(".parquet"))), schema, is_csv=is_csv)
+    is_direct = paths.clean_path("path") == F.concat(F.lit(prefix), name)
+    return files.where(is_direct & (name.endswith(".csv") | name.endswith(".parquet")))
+
+
+def read_drop_folder(files: DataFrame, folder: str = "", schema: T.StructType | str | None = None) -> DataFrame:
+    """:func:`read_files` for the :func:`dropped_files` of a folder."""
+    return read_files(dropped_files(files, folder), schema, is_csv=paths.file_name("path").endswith(".csv"))
 
 
 def _cell(field: T.StructField) -> Column:
@@ -128,13 +140,6 @@ def _cell(field: T.StructField) -> Column:
     return F.coalesce(typed, text.try_cast(field.dataType)) if isinstance(field.dataType, T.AtomicType) else typed
 
 
-def _inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        findings = [_findings(content.as_buffer(), csv.as_py()) for content, csv in zip(batch["content"], batch["csv"])]
-        others = batch.drop_columns(["content", "csv"])
-        yield others.append_column("findings", pa.array(findings, to_arrow_type(_FINDINGS)))
-
-
 def _findings(content: pa.Buffer, is_csv: bool) -> dict | None:
     try:
         table = _open(content, is_csv)

@@ -6,11 +6,14 @@ As everywhere in Spark, empty files and names that start with a dot or underscor
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lakepipe.filesystem import Location, task_filesystem
 from lakepipe.frames import collect_at_most, local_frame, lookup, materialize
@@ -20,85 +23,109 @@ from lakepipe.sources.landing import LOGS, SCHEMAS, SNAPSHOTS
 from lakepipe.sources.pages import PAGES_FOLDER
 
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
 MAX_SPLIT_FILES = 2_000_000
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of every file. No content is read."""
+class FileTree:
+    """The files under a root, as they were when the tree was opened. A missing root is an empty tree.
+
+    In the frames below, a filter on ``path`` prunes files before they are opened.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = Location(spark, root)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        self._scan = reader.load(_literal(self.root.uri)) if self.root.exists() else None
+
+    def files(self) -> DataFrame:
+        """``path``, ``size_bytes`` and ``modified_at`` of every file. No content is read."""
+        if self._scan is None:
+            return local_frame(self.spark, [], SCHEMAS["stored_files"])
+        facts = [F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")]
+        # Spark plans its tasks as if they had to read the files.
+        return self._scan.select(_relative_path(self.root), *facts).coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def lines(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """``path``, ``line_no`` and ``line`` of every log file. Only LF ends a line.
+
+        Files above ``whole_file_bytes`` are read in blocks by many tasks.
+        """
+        if self._scan is None:
+            return local_frame(self.spark, [], "path string, line_no bigint, line string")
+        logs = self._scan.where(is_log(_relative_path(self.root)))
+        is_large = F.col("_metadata.file_size") > whole_file_bytes
+        lines = _split_lines(logs.where(~is_large), self.root)
+        large = collect_at_most(logs.where(is_large).select("path"), MAX_SPLIT_FILES, "large files")
+        return lines.unionByName(self._lines_in_blocks([file.path for file in large])) if large else lines
+
+    def pages(self) -> DataFrame:
+        """``path`` and ``body`` of every list page."""
+        if self._scan is None:
+            return local_frame(self.spark, [], SCHEMAS["reference_pages"])
+        bodies = self._scan.select(_relative_path(self.root), F.col("content").cast("string").alias("body"))
+        return bodies.where(is_page(F.col("path")))
+
+    def _lines_in_blocks(self, uris: list[str]) -> DataFrame:
+        """Number lines by their place in a block, after a first scan has counted the lines of each block."""
+        lines = self.spark.read.text([_literal(uri) for uri in uris], lineSep="\n").select(
+            _relative_path(self.root),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+        blocks = lines.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+        shifts = lookup(blocks.select("path", "block", (lines_so_far - F.col("last")).alias("shift")), "line-blocks")
+        numbered = lines.join(shifts, ["path", "block"])
+        return numbered.select("path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+
+
+def stream_lines(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    """:meth:`FileTree.lines` as a stream that reads each log file once, whole, when it appears."""
     folder = Location(spark, root)
-    if not folder.exists():
-        return local_frame(spark, [], SCHEMAS["stored_files"])
-    files = _scan(folder).select(
-        _relative_path(folder), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
-    )
-    # Spark plans a task per few dozen files, as if it had to read them.
-    return files.coalesce(spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
+    files = (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).load(_literal(folder.uri))
+    return _split_lines(files.where(is_log(_relative_path(folder))), folder)
 
 
-def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add each file's ``content``.
+def with_content(files: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
+    """Add each file's ``content``. Every file is opened, so choose them first.
 
-    Files are opened only for rows that reach a step which needs the content. Picking the newest of
-    a year of hourly snapshots therefore reads one hour of them.
+    With ``piece_bytes``, a file of any size comes as adjacent rows that hold at most that much each.
     """
     uri = Location(files.sparkSession, root).uri
 
-    @F.arrow_udf("binary", F.ArrowUDFType.SCALAR)
-    def read(relative_paths):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = task_filesystem(uri)
-        contents = []
-        for path in relative_paths.to_pylist():
-            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                contents.append(stream.readall())
-        return pa.array(contents, pa.binary())
+        for batch in batches:
+            yield from _read_contents(filesystem, base, batch, piece_bytes)
 
     # A list of paths is tiny next to their contents, so Spark would leave it all to one task.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(tasks, "path").withColumn("content", read("path"))
-
-
-def read_lines(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``path``, ``line_no`` and ``line`` of every file. Only LF ends a line.
-
-    A filter on ``path`` prunes files before they are opened. Files above ``whole_file_bytes`` are
-    read in blocks by many tasks.
-    """
-    folder = Location(spark, root)
-    if not folder.exists():
-        return local_frame(spark, [], "path string, line_no bigint, line string")
-    files = _scan(folder)
-    text = F.col("content").cast("string")
-    pieces = files.where(F.col("length") <= whole_file_bytes).select(
-        _relative_path(folder), F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n"))
-    )
-    lines = pieces.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
-    large = files.where(F.col("_metadata.file_size") > whole_file_bytes).select("path")
-    uris = [file.path for file in collect_at_most(large, MAX_SPLIT_FILES, "large files")]
-    return lines.unionByName(_read_in_blocks(folder, uris)) if uris else lines
-
-
-def _read_in_blocks(folder: Location, uris: list[str]) -> DataFrame:
-    """Number lines without shuffling them: a first scan counts the lines of each block."""
-    lines = folder.spark.read.text([_literal(uri) for uri in uris], lineSep="\n").select(
-        _relative_path(folder),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = lookup(blocks.select("path", "block", (lines_so_far - F.col("last")).alias("shift")), "line-blocks")
-    numbered = lines.join(shifts, ["path", "block"])
-    return numbered.select("path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
-
-
-def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` and ``body`` of the list pages under the root."""
-    folder = Location(spark, root)
-    if not (folder / PAGES_FOLDER).exists():
-        return local_frame(spark, [], SCHEMAS["reference_pages"])
-    return _scan(folder / PAGES_FOLDER).select(_relative_path(folder), F.col("content").cast("string").alias("body"))
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return files.repartition(tasks, "path").mapInArrow(read, schema)
+
+
+def _read_contents(
+    filesystem: FileSystem, base: str, files: pa.RecordBatch, piece_bytes: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The files' rows with their contents, handed on whenever :data:`BATCH_BYTES` have been read."""
+    rows, pieces, size = [], [], 0
+    for row, path in enumerate(files["path"].to_pylist()):
+        with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            while piece := stream.read(piece_bytes):
+                rows.append(row)
+                pieces.append(piece)
+                size += len(piece)
+                if size >= BATCH_BYTES:
+                    yield files.take(rows).append_column("content", pa.array(pieces, pa.binary()))
+                    rows, pieces, size = [], [], 0
+    if rows:
+        yield files.take(rows).append_column("content", pa.array(pieces, pa.binary()))
 
 
 class RawFolder:
@@ -109,44 +136,52 @@ class RawFolder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
-        self.root = root
+        self.root = str(root)
 
     @cached_property
     def listing(self) -> DataFrame:
-        files = list_files(self.spark, self.root).where(~is_page())
+        path = F.col("path")
+        files = self._tree.files().where(~is_page(path))
         described = files.select(
             "path",
             paths.segment("path", paths.SITE_KEY).alias("site_luid"),
-            F.when(is_snapshot(), SNAPSHOTS).otherwise(LOGS).alias("dataset"),
+            F.when(is_snapshot(path), SNAPSHOTS).otherwise(LOGS).alias("dataset"),
             "size_bytes",
             F.col("modified_at").alias("delivered_at"),
         )
         return materialize(described, "listing")
 
-    @cached_property
-    def log_files(self) -> DataFrame:
-        return with_content(self.listing.where(F.col("dataset") == LOGS).select("path"), self.root)
+    @property
+    def pages(self) -> DataFrame:
+        return self._tree.pages()
 
-    @cached_property
-    def snapshot_files(self) -> DataFrame:
-        files = self.listing.where(F.col("dataset") == SNAPSHOTS)
-        return with_content(files.select("path", "delivered_at", F.col("size_bytes").alias("declared_bytes")), self.root)
+    def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame:
+        sizes = self.listing.select("path", F.col("size_bytes").alias("declared_bytes"))
+        return with_content(wanted.join(sizes, "path"), self.root, BATCH_BYTES if dataset == LOGS else None)
 
     @cached_property
-    def pages(self) -> DataFrame:
-        return read_pages(self.spark, self.root)
+    def _tree(self) -> FileTree:
+        return FileTree(self.spark, self.root)
+
+
+def is_page(path: Column) -> Column:
+    return path.startswith(f"{PAGES_FOLDER}/")
 
 
-def is_page() -> Column:
-    return F.col("path").startswith(f"{PAGES_FOLDER}/")
+def is_snapshot(path: Column) -> Column:
+    return path.contains("entityType=") | path.endswith(".parquet")
 
 
-def is_snapshot() -> Column:
-    return F.col("path").contains("entityType=") | F.col("path").endswith(".parquet")
+def is_log(path: Column) -> Column:
+    """Whether a file can be read as lines of JSON. A snapshot that was delivered as text can."""
+    return ~is_page(path) & ~path.endswith(".parquet")
 
 
-def _scan(folder: Location) -> DataFrame:
-    return folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_literal(folder.uri))
+def _split_lines(files: DataFrame, root: Location) -> DataFrame:
+    ends_line = F.substring("content", -1, 1) == F.lit(b"\n")
+    text = F.substring("content", 1, F.length("content") - ends_line.cast("int")).cast("string")
+    pieces = files.select(_relative_path(root), text.alias("text")).select("path", F.posexplode(F.split("text", "\n")))
+    return pieces.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
 
 
 def _literal(uri: str) -> str:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakepipe.frames import store_lookup
+from lakepipe.functions.times import at, from_micros
 from lakepipe.session import configure
 
 LOGS = "activitylog"
@@ -25,16 +28,18 @@ SCHEMAS = {
 
 
 class Source(Protocol):
-    """What an extract copies from. The frames have the columns given in :data:`SCHEMAS`.
-
-    ``log_files`` holds the logs either as lines or, like snapshot files, as one ``content`` each.
-    """
+    """What an extract copies from. The frames have the columns given in :data:`SCHEMAS`."""
 
     listing: DataFrame
-    log_files: DataFrame
-    snapshot_files: DataFrame
     pages: DataFrame
 
+    def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame | None:
+        """The rows of ``wanted``, one per ``path``, joined with their files; None if it has none of them.
+
+        A log comes as rows of ``line_no`` and ``line``, or as adjacent rows of ``content``. A snapshot
+        comes as one ``content`` with its ``declared_bytes``.
+        """
+
 
 class Landing:
     """A :class:`Source` whose tables lie at ``<folder>/<name>.parquet``. Configures the session."""
@@ -42,18 +47,30 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._tables:
+            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+            self._tables[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+        return self._tables[name]
+
+    def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame | None:
+        """A pass over the paths finds when the files were delivered, so only that span's contents are read."""
+        files = self.snapshot_files if dataset == SNAPSHOTS else self.lines
+        time = F.unix_micros("delivered_at")
+        deliveries = files.groupBy("path").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        found, span = store_lookup(wanted.join(deliveries, "path"), "found", first=F.min("first"), last=F.max("last"))
+        if span["first"] is None:
+            return None
+        in_span = F.col("delivered_at").between(at(from_micros(span["first"])), at(from_micros(span["last"])))
+        return files.where(in_span).join(found.select(wanted.columns), "path")
 
     @property
     def lines(self) -> DataFrame:
         """Every line of every log file. ``site_luid`` is the site asked for, null for the tenant."""
         return self.table("activity_lines")
 
-    log_files = lines
-
     @property
     def listing(self) -> DataFrame:
         """The files that the source offers, as it listed them."""

@@ -22,15 +22,20 @@ PAGES_FOLDER = "reference"
 
 @dataclass(frozen=True)
 class PagedList:
-    """A list: the key of its array, and the attributes that may hold an item's id, best first."""
+    """A list: the key of its array, and the attributes that may hold an item's id, best first.
+
+    Its ``table`` has a row per item or, if ``per_site_role``, per item and site role.
+    """
 
     name: str
     items_key: str
     id_keys: tuple[str, str]
+    table: str
+    per_site_role: bool = False
 
 
-SITES = PagedList("tenant_sites", "sites", ("siteUUID", "siteLuid"))
-USERS = PagedList("tenant_users", "users", ("userId", "userLuid"))
+SITES = PagedList("tenant_sites", "sites", ("siteUUID", "siteLuid"), table="tenant_sites")
+USERS = PagedList("tenant_users", "users", ("userId", "userLuid"), table="tenant_users", per_site_role=True)
 LISTS = {entity.name: entity for entity in (SITES, USERS)}
 
 _ROLES = ArrayType(shape_for(dict.fromkeys(("siteId", "siteLuid", "siteRole", "idpType"), "string")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from lakepipe.frames import with_columns_once
 from lakepipe.functions.paths import file_type, has_type
 from lakepipe.functions.text import is_blank, or_empty, trimmed
 from lakepipe.functions.values import is_read_from_text, read_text, read_value
@@ -39,10 +40,10 @@ def with_record(frame: DataFrame, shape: StructType | MapType, text: str = "line
     # array, the text is whole only if a marker placed behind it comes out as the second element.
     wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(f',{{"{_END_MARKER}":""}}]}}'))
     envelope = StructType().add("values", ArrayType(shape)).add("unparsed", StringType())
-    # Exploding a one-element array keeps later filters from being pushed down into a second parse.
-    parsed = frame.withColumn("record", F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
-    is_whole = F.col("record.unparsed").isNull() & F.get("record.values", 1)[_END_MARKER].isNotNull()
-    return parsed.withColumn("record", F.when(is_whole, F.get("record.values", 0)))
+    parsed = with_columns_once(frame, {"record": F.from_json(wrapped, envelope, _STRICT_JSON)})
+    values = F.col("record.values")
+    is_whole = F.col("record.unparsed").isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARKER].isNotNull()
+    return parsed.withColumn("record", F.when(is_whole, F.get(values, 0)))
 
 
 def shape_for(fields: Mapping[str, str]) -> StructType:
@@ -66,7 +67,7 @@ def read_records(lines: DataFrame, **fields: str) -> DataFrame:
     For example ``read_records(lines, eventTime="timestamp", duration="bigint")``.
     """
     records = with_record(lines, shape_for(fields)).where(is_record())
-    return records.withColumns(typed_fields(F.col("record"), fields)).drop("record")
+    return with_columns_once(records, typed_fields(F.col("record"), fields)).drop("record")
 
 
 def of_type(files: DataFrame, *types: str) -> DataFrame:
