@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakepipe.functions.text import non_empty, or_empty
+from lakepipe.functions.text import non_empty
 from lakepipe.functions.times import parse_time
 
 TYPE_KEYS = ("eventType", "entityType")
@@ -29,7 +29,7 @@ TYPE_FIRST = "type_first"
 
 # Groups: the pieces before the first y=, the four date pieces, the type piece.
 _DATE_THEN_TYPE = r"\A((?:(?!y=)[^/]*+/)*+)(y=[^/]*/m=[^/]*/d=[^/]*/h=[^/]*)/((?:eventType|entityType)=[^/]*)"
-_MAX_PUSHED_TYPES = 16
+_MAX_PUSHED_CLUES = 16
 
 
 def _slashed(path: Column | str) -> Column:
@@ -41,6 +41,10 @@ def _rooted(path: Column | str) -> Column:
     return F.concat(F.lit("/"), _slashed(path))
 
 
+def _segment_or_empty(path: Column | str, key: str) -> Column:
+    return F.regexp_extract(_rooted(path), f"/{re.escape(key)}=([^/]*)", 1)
+
+
 def clean_path(path: Column | str) -> Column:
     """The path with forward slashes only and none at the end."""
     return F.rtrim(_slashed(path), F.lit("/"))
@@ -57,7 +61,7 @@ def is_safe(path: Column | str) -> Column:
 
 def segment(path: Column | str, key: str) -> Column:
     """The text after ``key=`` in the first piece that starts so; null if missing or empty."""
-    return non_empty(F.regexp_extract(_rooted(path), f"/{re.escape(key)}=([^/]*)", 1))
+    return non_empty(_segment_or_empty(path, key))
 
 
 def file_type(path: Column | str) -> Column:
@@ -65,18 +69,33 @@ def file_type(path: Column | str) -> Column:
     return F.coalesce(*(segment(path, key) for key in TYPE_KEYS))
 
 
+def might_contain(path: Column | str, clues: Iterable[str]) -> Column:
+    """A cheap first test that the Parquet reader can apply. It is true for every path with one of the texts."""
+    clues = sorted(set(clues))
+    if not 0 < len(clues) <= _MAX_PUSHED_CLUES or "" in clues:
+        return F.lit(True)
+    return functools.reduce(operator.or_, (F.contains(path, F.lit(clue)) for clue in clues))
+
+
+def type_clue(name: str) -> str:
+    """A text that the path of every file of this type contains."""
+    return f"Type={name}"
+
+
+def folder_clue(pattern: str) -> str:
+    """A text that every path contains which :func:`in_folder` matches."""
+    return max(re.split(r"[/*\\]", pattern), key=len)
+
+
 def has_type(path: Column | str, types: Iterable[str]) -> Column:
-    """Whether the file has one of the types. Cheap, and partly answered by the Parquet reader."""
+    """Whether the file has one of the types."""
     types = sorted(set(types))
-    exact = file_type(path).isin(types)
-    if not 0 < len(types) <= _MAX_PUSHED_TYPES:
-        return exact
-    return functools.reduce(operator.or_, (F.contains(path, F.lit(f"Type={name}")) for name in types)) & exact
+    return might_contain(path, map(type_clue, types)) & file_type(path).isin(types)
 
 
 def site(path: Column | str) -> Column:
     """The file's site, '' if the path names none."""
-    return or_empty(segment(path, SITE_KEY))
+    return _segment_or_empty(path, SITE_KEY)
 
 
 def date_tuple(path: Column | str) -> Column:
@@ -84,8 +103,9 @@ def date_tuple(path: Column | str) -> Column:
 
     A missing part is 0, and one unreadable part makes all four 0, so undated files are the oldest.
     """
-    parts = F.concat_ws("/", *(F.coalesce(segment(path, key), F.lit("0")) for key in DATE_KEYS))
-    readable = F.regexp_replace(parts, r"(?s)\A(?!\d{1,9}(?:/\d{1,9}){3}\z).*", "0/0/0/0")
+    # A leading zero turns a missing part into 0 and changes no other.
+    parts = F.concat(F.lit("0"), F.concat_ws("/0", *(_segment_or_empty(path, key) for key in DATE_KEYS)))
+    readable = F.regexp_replace(parts, r"(?s)\A(?!0\d{0,9}(?:/0\d{0,9}){3}\z).*", "0/0/0/0")
     return F.split(readable, "/").cast("array<int>")
 
 
@@ -141,8 +161,7 @@ def in_folder(path: Column | str, pattern: str, recursive: bool = True) -> Colum
     folders = "".join(
         "(?:.*/)?" if piece == "**" else "[^/]*".join(map(re.escape, piece.split("*"))) + "/" for piece in pieces
     )
-    # The pattern's longest plain text rules most files out cheaply, partly within the Parquet reader.
-    is_candidate = F.contains(path, F.lit(max(re.split(r"[/*]", pattern), key=len)))
+    is_candidate = might_contain(path, [folder_clue(pattern)])
     return is_candidate & clean_path(path).rlike(rf"(?s)\A{folders}" + ("" if recursive else r"[^/]*\z"))
 
 

@@ -69,9 +69,17 @@ class Input:
     fields: tuple[Field, ...] = ()
     files: FilePattern = FilePattern()
 
+    @property
+    def is_by_type(self) -> bool:
+        return self.event_type is not None and self.files.folder is None
+
+    @property
+    def clue(self) -> str:
+        """A text that the path of each of the input's files contains."""
+        return paths.type_clue(self.event_type) if self.is_by_type else paths.folder_clue(self.files.folder or "")
+
     def matches(self, path: Column | str) -> Column:
-        by_type = self.event_type is not None and self.files.folder is None
-        return (paths.has_type(path, [self.event_type]) if by_type else F.lit(True)) & self.files.matches(path)
+        return (paths.has_type(path, [self.event_type]) if self.is_by_type else F.lit(True)) & self.files.matches(path)
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,7 @@ class EventMapping:
     ``select``: read 'all' files, or only the 'latest' delivered hour of each type.
     ``type_field``: the path segment that names a file's type, and its column if columns are discovered.
     ``snapshot_time_field``: a text column that gets the hour of each row's folder.
+    ``incremental``: a run appends the files that it has not read before, instead of reading all again.
     ``folder``: where a run puts the table, relative to its transform folder unless absolute.
     """
 
@@ -97,6 +106,7 @@ class EventMapping:
     snapshot_time_field: str | None = None
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    incremental: bool = False
     folder: str = "events"
 
     def __post_init__(self) -> None:
@@ -105,6 +115,8 @@ class EventMapping:
         require_choice(f"format of mapping {self.name}", self.format, ("parquet", "csv"))
         if not self.inputs:
             raise SettingsError(f"mapping {self.name} has no input")
+        if self.incremental and (self.discover or self.partition_by or self.select != "all" or self.format == "csv"):
+            raise SettingsError(f"incremental mapping {self.name} must read all files into declared, plain Parquet")
         if not self.discover and not self.columns:
             raise SettingsError(f"mapping {self.name} neither declares nor discovers columns")
         if not self.discover and (unknown := set(self.partition_by) - {*self.columns, self.snapshot_time_field}):

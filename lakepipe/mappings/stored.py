@@ -70,6 +70,7 @@ def mapping_from_document(document: Mapping[str, Any]) -> AnyMapping:
         snapshot_time_field=keys.get("snapshot_time_field"),
         partition_by=tuple(keys.get("partition_by") or ()),
         format=(keys.get("format") or "parquet").lower(),
+        incremental=bool(keys.get("incremental")),
         **naming,
     )
 
@@ -100,6 +101,7 @@ def mapping_to_document(mapping: EventMapping) -> dict[str, Any]:
         "output_filename": mapping.name,
         "partition_field": mapping.type_field,
         "select": next(written for written, mode in _SELECT_MODES.items() if mode == mapping.select),
+        "incremental": mapping.incremental,
         "discover": mapping.discover,
         "time_fields": mapping.time_fields,
         "snapshot_time_field": mapping.snapshot_time_field,
@@ -125,6 +127,4 @@ def mapping_to_document(mapping: EventMapping) -> dict[str, Any]:
 
 
 def _folder_pattern(source: Input, type_field: str) -> str:
-    if source.files.folder is None and source.event_type is not None:
-        return f"**/{type_field}={source.event_type}"
-    return source.files.folder or "*"
+    return f"**/{type_field}={source.event_type}" if source.is_by_type else source.files.folder or "*"

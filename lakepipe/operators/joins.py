@@ -25,7 +25,7 @@ def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_si
         (F.count_if(F.col("_left")) / cell_side).alias("_height"),
         (F.count_if(~F.col("_left")) / cell_side).alias("_width"),
     )
-    grids = lookup(sizes.where(F.col("_height") * F.col("_width") > 1), "join-grids")
+    grids = lookup(sizes.where(F.greatest("_height", "_width") > 1), "join-grids")
     cell = [*keys, "_row", "_column"]
     # A fixed number of partitions, or the small inputs would be coalesced into one task again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -89,12 +87,12 @@ def _from_inputs(numbers: Sequence[int]) -> Column:
 
 def _select(lines: DataFrame, mapping: EventMapping) -> DataFrame:
     tests = [source.matches("path") for source in mapping.inputs]
-    selected = lines.where(functools.reduce(operator.or_, tests))
     if len(tests) == 1:
-        selected = selected.withColumn("input_no", F.lit(0))
+        selected = lines.where(tests[0]).withColumn("input_no", F.lit(0))
     else:
+        candidates = lines.where(paths.might_contain("path", (source.clue for source in mapping.inputs)))
         numbers = F.array(*(F.when(test, number) for number, test in enumerate(tests)))
-        selected = selected.withColumn("input_no", F.explode(numbers)).where(F.col("input_no").isNotNull())
+        selected = candidates.withColumn("input_no", F.explode(numbers)).where(F.col("input_no").isNotNull())
     if mapping.select == "all":
         return selected
     newest = latest_per_type(selected.select("path", "input_no").distinct(), "input_no")

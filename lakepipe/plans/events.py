@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,8 +20,10 @@ from lakepipe.mappings import EventMapping, Field
 from lakepipe.operators.mapping import MappedLines
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.csv import write_csv
-from lakepipe.sinks.table import Table
+from lakepipe.sinks.table import Table, Write
+from lakepipe.sources.folders import stream_lines
 from lakepipe.sources.records import is_record
+from lakepipe.streaming.batches import Progress, into_table
 
 log = logging.getLogger(__name__)
 
@@ -66,10 +71,8 @@ def transform_events(
 
     table = Table(lines.sparkSession, path)
     write = table.stage(mapped.rows_and_rejects(*keep), mapping.partition_by)
-    if strict and write.rejected:
-        first = table.rejected(write).agg(F.min(F.struct("path", "line_no"))).first()[0]
-        table.discard(write)
-        raise BadLinesError(f"{mapping.name}: {write.rejected} bad line(s), first at {first.path}:{first.line_no}")
+    if strict:
+        _refuse_bad_lines(mapping, table, write)
     if mapping.partition_by:
         table.commit_partitions(write)
     else:
@@ -87,6 +90,38 @@ def transform_events(
     return EventsResult(table, report(f"transform {mapping.name}", status, **counts), list(seen["records"]), yields)
 
 
+def transform_new_files(root: str, mapping: EventMapping, table: Table, strict: bool = False) -> JobReport:
+    """Append the records of those log files under ``root`` that the table does not hold yet.
+
+    The work grows with the new files rather than with the history. A stream's checkpoint remembers
+    the files. A table that was written another way, or by a mapping that has since changed, is rebuilt.
+    """
+    declared = hashlib.sha256(repr(mapping).encode()).hexdigest()
+    stored = table.version().properties
+    checkpoint = stored["checkpoint"] if stored.get("mapping") == declared else f"_checkpoints/{uuid.uuid4().hex}"
+    counts = Counter(rows_written=0, bad_lines=0)
+
+    def add(batch: DataFrame, progress: Progress) -> None:
+        write = table.stage(batch)
+        if strict:
+            _refuse_bad_lines(mapping, table, write)
+        is_continued = table.version().properties.get("checkpoint") == checkpoint
+        commit = table.commit_append if is_continued else table.commit_replace
+        commit(write, progress | {"mapping": declared, "checkpoint": checkpoint})
+        counts.update(rows_written=write.rows, bad_lines=write.rejected)
+
+    rows = MappedLines(stream_lines(table.spark, root), mapping).rows_and_rejects()
+    into_table(rows, table, (table.root / checkpoint).uri, add).trigger(availableNow=True).start().awaitTermination()
+    return report(f"transform {mapping.name}", DEGRADED if counts["bad_lines"] else SUCCESS, **counts)
+
+
+def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None:
+    if write.rejected:
+        first = table.rejected(write).agg(F.min(F.struct("path", "line_no"))).first()[0]
+        table.discard(write)
+        raise BadLinesError(f"{mapping.name}: {write.rejected} bad line(s), first at {first.path}:{first.line_no}")
+
+
 def _figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:
     own = [is_record() & (F.col("input_no") == no) for no in range(len(mapped.mapping.inputs))]
     figures = [F.count_if(F.col("line_no") == 1).alias("files"), F.array(*map(F.count_if, own)).alias("records")]

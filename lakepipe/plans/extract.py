@@ -21,7 +21,7 @@ from lakepipe.operators.windows import CADENCES, GAP_ACTIONS, LOOKBACK_INTERVALS
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.files import write_binary_files, write_line_files
 from lakepipe.sources.blobs import mark_problem
-from lakepipe.sources.folders import FileTree
+from lakepipe.sources.folders import FileTree, is_hidden
 from lakepipe.sources.landing import LOGS, SNAPSHOTS, Source
 
 ATTEMPTS = 2
@@ -142,7 +142,8 @@ def run_extract(
     """Copy the files that the job wants and ``stored`` (by default the folder itself) lacks.
 
     Snapshots are first checked for gaps, and each must have its announced length and Parquet's marks.
-    Files that fail are tried once more; if any still does, the run is degraded.
+    Files that fail are tried once more; if any still does, the run is degraded. So it is when a copied
+    file has a hidden name, which transforms pass over.
     """
     listed = listed_for(source.listing, job, sites)
     spark = listed.sparkSession
@@ -175,8 +176,9 @@ def run_extract(
         present=F.count_if(status == "present"),
         refused=F.count_if(status.isin("unsafe", "rejected")),
         failed=F.count_if(status.isin(*FAILURES)),
+        hidden=F.count_if((status == "copied") & is_hidden(F.col("local_path"))),
     )
-    health = DEGRADED if counts["failed"] else SUCCESS
+    health = DEGRADED if counts["failed"] or counts["hidden"] else SUCCESS
     return ExtractResult(files, report(f"extract {job.name}", health, **counts, **planned, **checks))
 
 

@@ -17,7 +17,7 @@ from lakepipe.mappings import AnyMapping, ListMapping, SnapshotMapping
 from lakepipe.operators.layout import require_layout
 from lakepipe.operators.selection import describe_files, keep_greatest
 from lakepipe.operators.sites import active_sites, named_sites
-from lakepipe.plans.events import EventsResult, transform_events
+from lakepipe.plans.events import EventsResult, transform_events, transform_new_files
 from lakepipe.plans.export import Destination
 from lakepipe.plans.extract import ExtractJob, copy_pages, run_extract
 from lakepipe.plans.lists import refresh_lists
@@ -127,6 +127,8 @@ class Run:
         if isinstance(mapping, SnapshotMapping):
             files = with_content(self._snapshot_paths(tree, mapping), self.storage.extract)
             return [unite_files(files, output, are_latest=mapping.select == "latest", need_every_type=strict).report]
+        if mapping.incremental and tree.root.exists():
+            return [transform_new_files(tree.root.uri, mapping, Table(self.spark, output), strict)]
         self.transformed[mapping.name] = transform_events(tree.lines(), mapping, output, strict=strict)
         return [self.transformed[mapping.name].report]
 

@@ -17,7 +17,6 @@ from lakepipe.frames import in_parallel, local_frame, materialize
 from lakepipe.functions import paths
 from lakepipe.functions.text import column
 from lakepipe.functions.times import END_OF_TIME, Moment, at, utc
-from lakepipe.mappings import EventMapping, Field, Input
 from lakepipe.mappings.builtin import ACTIVITY_KEYS, JOB_TYPES, VIEW_REQUEST
 from lakepipe.operators import increments
 from lakepipe.operators.discovery import fields_first_delivered
@@ -34,7 +33,7 @@ from lakepipe.session import work_folder
 from lakepipe.sources.blobs import read_drop_folder, read_files
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.pages import SITES, USERS, pull_of
-from lakepipe.sources.records import event_type, of_type, read_records
+from lakepipe.sources.records import event_type, is_record, of_type, read_records, shape_for, typed_fields, with_record
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +56,10 @@ def _target(spark: SparkSession, out: str | None) -> Target:
 def _wide_sources(lines: DataFrame, runs: Sequence[Moment], time_fields: Sequence[str] = ()) -> Iterator[DataFrame]:
     """For each run, the records delivered before it with a column for every key that they have so far."""
     first_delivered = fields_first_delivered(lines)
-    fields = [Field(key, "timestamp" if key in time_fields else "string", (key,)) for key in first_delivered]
-    mapping = EventMapping("records", (Input(fields=(Field("_type", is_file_type=True), *fields)),))
+    fields = {key: "timestamp" if key in time_fields else "string" for key in first_delivered}
+    values = [value.alias(key) for key, value in typed_fields(F.col("record"), fields).items()]
     origin = [F.col(name).alias(f"_{name}") for name in ("path", "line_no", "delivered_at")]
-    records = materialize(map_events(lines, mapping, *origin), "records")
+    records = materialize(with_record(lines, shape_for(fields)).where(is_record()).select(*origin, *values), "records")
     for cutoff in runs:
         known = [column(key) for key, first in first_delivered.items() if first < utc(cutoff)]
         yield seen_before(records, cutoff).select("_path", "_line_no", *known)

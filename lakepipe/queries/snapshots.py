@@ -12,6 +12,7 @@ from lakepipe.operators import history
 from lakepipe.operators.selection import only_current
 from lakepipe.plans import snapshots
 from lakepipe.plans.manifest import Manifest
+from lakepipe.plans.report import raise_on_failure
 from lakepipe.queries.common import output_folder
 from lakepipe.sinks.table import Table
 from lakepipe.sources.blobs import check_integrity
@@ -29,9 +30,16 @@ def parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).snapshot_files.where(FilePattern(name="*.parquet").matches("path"))
 
 
-def snapshot_union_latest(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write a table per entity type from every site's newest files, and say how each type fared."""
+def snapshot_union_latest(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None
+) -> DataFrame:
+    """Write a table per entity type from every site's newest files, and say how each type fared.
+
+    A type without a readable file fails the run. That is logged and, if ``strict``, also raised.
+    """
     result = snapshots.union_snapshots(parquet_files(spark, data_dir), output_folder(spark, out, "snapshots"))
+    if strict:
+        raise_on_failure([result.report])
     rows = [
         (entity.entity_type, entity.status, entity.files_read, entity.files_skipped)
         + ((entity.entry.row_count, entity.column_names, iso(entity.newest_hour)) if entity.entry else (None,) * 3)

@@ -32,6 +32,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a task's sketches, a few kilobytes each, in a hash table instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM only interprets methods above this size, which a wide mapping's generated code would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Log trees hold many small files. The default would give every 32 of them a task and an output file.
     "spark.sql.files.openCostInBytes": "512k",
     # Keeps the state of streams on disk, and saves only what a batch changed.

@@ -151,13 +151,10 @@ class Table:
         if track in schema.names:
             figures += [F.min(_portable(schema[track])).alias("low"), F.max(_portable(schema[track])).alias("high")]
         observation = Observation()
-        observed = rows.observe(observation, *figures)
         is_split = bool(partition_by) or REJECTED in rows.columns
-        writer = (
-            observed.withColumn(_KEPT, ~rejected).write.partitionBy(_KEPT, *partition_by)
-            if is_split
-            else observed.write
-        )
+        if is_split:
+            rows = rows.withColumn(_KEPT, ~rejected)
+        writer = rows.observe(observation, *figures).write.partitionBy([_KEPT, *partition_by] if is_split else [])
         self._own_folders.add(folder)
         try:
             writer.parquet(f"{self.root.uri}/{folder}")

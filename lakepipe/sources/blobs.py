@@ -7,6 +7,7 @@ broken. Here every file is opened in a task with its own schema, and is taken or
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ from lakepipe.sources.rejects import rejection
 
 PARQUET_MARK = b"PAR1"
 MAX_COLUMN_VARIANTS = 100_000
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 # Everything Arrow raises for bad bytes. Running out of memory is not among it: that fails the task.
 _DECODING_ERRORS = (ValueError, TypeError, LookupError, NotImplementedError, OSError)
@@ -141,39 +143,61 @@ def _cell(field: T.StructField) -> Column:
 
 
 def _findings(content: pa.Buffer, is_csv: bool) -> dict | None:
+    row_count = 0
     try:
-        table = _open(content, is_csv)
+        for table in _pieces(content, is_csv):
+            row_count += table.num_rows
     except _DECODING_ERRORS:
         return None
     types = {field.name: _spark_type(field.type) for field in table.schema}
     columns = [(name, kind.json(), target_type(kind).simpleString()) for name, kind in types.items()]
-    return {"row_count": table.num_rows, "columns": columns}
+    return {"row_count": row_count, "columns": columns}
 
 
-def _file_rows(path: str, content: pa.Buffer, is_csv: bool, fill: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
+def _file_rows(path: str, content: pa.Buffer, is_csv: bool, fill: dict, schema: pa.Schema) -> Iterable[pa.RecordBatch]:
     """One file as batches: its rows under ``text`` (CSV) or ``typed``, or one row with its problem."""
     slot = schema.field("text" if is_csv else "typed")
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        for table in _pieces(content, is_csv, [field.name for field in slot.type]):
+            members = [_fitted(table, field, fill.get(field.name)) for field in slot.type]
+            rows = pa.table(members, pa.schema(list(slot.type))).to_struct_array()
+            yield from _padded({slot.name: rows}, len(rows), schema)
+
     try:
-        table = _open(content, is_csv, [field.name for field in slot.type])
-        members = [_fitted(table, field, fill.get(field.name)) for field in slot.type]
-        size, filled = table.num_rows, {slot.name: pa.table(members, pa.schema(list(slot.type))).to_struct_array()}
+        if content.size <= WHOLE_FILE_BYTES:
+            return list(batches())
+        # A dry run, as no row may be handed on before all of the file is known to be readable.
+        deque(batches(), maxlen=0)
+        return batches()
     except _DECODING_ERRORS as error:
-        size, filled = 1, {"path": pa.array([path]), "problem": pa.array([str(error)])}
+        return _padded({"path": pa.array([path]), "problem": pa.array([str(error)])}, 1, schema)
+
+
+def _padded(filled: dict[str, pa.Array], size: int, schema: pa.Schema) -> list[pa.RecordBatch]:
     columns = [filled[field.name] if field.name in filled else pa.nulls(size, field.type) for field in schema]
     return pa.table(columns, schema=schema).to_batches(max_chunksize=10_000)
 
 
-def _open(content: pa.Buffer, is_csv: bool, text_columns: Sequence[str] = ()) -> pa.Table:
+def _pieces(content: pa.Buffer, is_csv: bool, text_columns: Sequence[str] = ()) -> Iterable[pa.Table]:
+    """The file as at least one table. A large Parquet file is decoded one row group at a time."""
     if is_csv:
-        return pyarrow.csv.read_csv(
-            pa.BufferReader(content),
-            pyarrow.csv.ReadOptions(use_threads=False, block_size=content.size + 1),
-            pyarrow.csv.ParseOptions(newlines_in_values=True),
-            pyarrow.csv.ConvertOptions(column_types=dict.fromkeys(text_columns, pa.string())),
-        )
+        return [_read_csv(content, text_columns)]
     if content[: len(PARQUET_MARK)].to_pybytes() != PARQUET_MARK:
         raise ValueError("the content does not start like a Parquet file")
-    return pyarrow.parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+    file = pyarrow.parquet.ParquetFile(pa.BufferReader(content))
+    if content.size <= WHOLE_FILE_BYTES or not file.num_row_groups:
+        return [file.read(use_threads=False)]
+    return (file.read_row_group(group, use_threads=False) for group in range(file.num_row_groups))
+
+
+def _read_csv(content: pa.Buffer, text_columns: Sequence[str]) -> pa.Table:
+    return pyarrow.csv.read_csv(
+        pa.BufferReader(content),
+        pyarrow.csv.ReadOptions(use_threads=False, block_size=content.size + 1),
+        pyarrow.csv.ParseOptions(newlines_in_values=True),
+        pyarrow.csv.ConvertOptions(column_types=dict.fromkeys(text_columns, pa.string())),
+    )
 
 
 def _fitted(table: pa.Table, field: pa.Field, fill: object) -> pa.Array | pa.ChunkedArray:

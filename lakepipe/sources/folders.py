@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lakepipe.filesystem import Location, task_filesystem
@@ -84,11 +85,17 @@ class FileTree:
         return numbered.select("path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
+def new_files_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes each file under a folder once, in batches of about ``batch_bytes``."""
+    # By default, a file that lands with a time a week behind the newest one's would be ignored.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def stream_lines(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
     """:meth:`FileTree.lines` as a stream that reads each log file once, whole, when it appears."""
     folder = Location(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
-    files = (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).load(_literal(folder.uri))
+    files = new_files_reader(spark, batch_bytes).load(_literal(folder.uri), "binaryFile", _BINARY_FILES)
     return _split_lines(files.where(is_log(_relative_path(folder))), folder)
 
 
@@ -164,6 +171,10 @@ class RawFolder:
         return FileTree(self.spark, self.root)
 
 
+def is_hidden(path: Column) -> Column:
+    return path.rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?!=))")
+
+
 def is_page(path: Column) -> Column:
     return path.startswith(f"{PAGES_FOLDER}/")
 

@@ -61,7 +61,7 @@ def typed_fields(parsed: Column, fields: Mapping[str, str]) -> dict[str, Column]
     }
 
 
-def read_records(lines: DataFrame, **fields: str) -> DataFrame:
+def read_records(lines: DataFrame, /, **fields: str) -> DataFrame:
     """Keep the records, and add top-level fields as typed columns of the same name.
 
     For example ``read_records(lines, eventTime="timestamp", duration="bigint")``.
@@ -95,7 +95,7 @@ def line_digest() -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def distinct_events(lines: DataFrame, **fields: str) -> DataFrame:
+def distinct_events(lines: DataFrame, /, **fields: str) -> DataFrame:
     """``site_luid``, ``event_type`` and the fields of each event, however often it was sent.
 
     Copies of an event collapse within each task before the shuffle, so a flood of them is harmless.

@@ -12,14 +12,14 @@ from lakepipe.errors import LakepipeError
 from lakepipe.filesystem import Location
 from lakepipe.session import work_folder
 from lakepipe.sinks.table import Table
+from lakepipe.sources.folders import new_files_reader
 
 StreamJob = Callable[[DataFrame, Table, str], DataStreamWriter]
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the rows of all Parquet files that appear anywhere under ``folder``, each file once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
+    return new_files_reader(spark, batch_bytes).schema(schema).parquet(folder)
 
 
 def backfill(job: StreamJob, table: Table, rows: DataFrame, delivery: Column) -> int:

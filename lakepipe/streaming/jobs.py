@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakepipe.analytics.activity import is_failure
 from lakepipe.analytics.jobs import FINAL_WORDS, job_events
+from lakepipe.frames import with_columns_once
 from lakepipe.functions import paths
 from lakepipe.functions.paths import SITE_KEY
 from lakepipe.functions.text import mentions, or_empty
@@ -32,13 +33,14 @@ def ingest_events(
     lines: DataFrame, table: Table, checkpoint: str, mapping: EventMapping = builtin.EVENT_SUMMARY
 ) -> DataStreamWriter:
     """Append every record, mapped and with its path, line number and folder hour; set bad lines aside."""
-    folder_hour = paths.folder_hour("path").alias("folder_hour")
+    dated = with_columns_once(lines, {"date_tuple": paths.date_tuple("path")})
+    folder_hour = paths.hour_of(F.col("date_tuple")).alias("folder_hour")
 
     def append(batch: DataFrame, progress: Progress) -> None:
         write = table.commit_append(table.stage(batch), progress)
         log.info("ingested %d records and set %d bad lines aside", write.rows, write.rejected)
 
-    rows = MappedLines(lines, mapping).rows_and_rejects("path", "line_no", folder_hour)
+    rows = MappedLines(dated, mapping).rows_and_rejects("path", "line_no", folder_hour)
     return into_table(rows, table, checkpoint, append)
 
 

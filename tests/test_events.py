@@ -1,6 +1,7 @@
 """From log lines to typed tables. The broken lines here are made up for the tests."""
 
 import csv
+import os
 from dataclasses import replace
 
 import pytest
@@ -10,13 +11,13 @@ from lakepipe.errors import BadLinesError, SettingsError
 from lakepipe.mappings import EventMapping, Field, FilePattern, Input, builtin
 from lakepipe.mappings.stored import mapping_from_document, mapping_to_document
 from lakepipe.operators.mapping import map_events
-from lakepipe.plans.events import transform_events
+from lakepipe.plans.events import profile_columns, transform_events, transform_new_files
 from lakepipe.sinks.documents import Register
 from lakepipe.sinks.table import Table
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.records import read_records
 from tests import plain
-from tests.helpers import assert_rows, log_lines, rows, time
+from tests.helpers import assert_rows, log_lines, rows, time, write_tree
 
 FIELDS = (Field("kind", is_file_type=True), Field.parse("n", "int", "n"))
 NUMBERS = EventMapping("numbers", (Input(fields=FIELDS),))
@@ -61,6 +62,26 @@ def test_a_rerun_replaces_only_the_partitions_that_it_has_rows_for(spark, tmp_pa
     assert_rows(result.table.read(), [("a b%", 4), ("007", 2), (None, 3)])
 
 
+def test_an_incremental_transform_reads_each_file_once_until_the_mapping_changes(spark, tmp_path):
+    table, written = Table(spark, str(tmp_path / "table")), []
+    narrower = replace(NUMBERS, inputs=(Input(fields=FIELDS[1:]),))
+    for number, mapping in enumerate([NUMBERS, NUMBERS, narrower]):
+        root = write_tree(tmp_path / "logs", {f"{number}.txt": f'{{"n": {number}}}\n'})
+        # Each file seems a year older than the one before.
+        os.utime(f"{root}/{number}.txt", (0, 1_790_000_000 - number * 32_000_000))
+        written.append(transform_new_files(root, mapping, table).counts["rows_written"])
+    assert written == [1, 1, 3]
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
+def test_any_key_can_be_a_stored_column(spark, tmp_path):
+    keys = sorted(["", " ", "a b", "a,b;{}()=", "a\nb", "path", "line", "record", "_type", "*", "ü"])
+    table = transform_events(log_lines(spark, {"a": [dict(zip(keys, keys))]}), AUTO, str(tmp_path)).table
+    assert_rows(table.read(), [("", *keys)])
+    profile = profile_columns(table.read()).select("column_name", "filled_rows")
+    assert_rows(profile, [(key, 1) for key in ["eventType", *keys]])
+
+
 def test_any_csv_reader_gets_the_cells_back(spark, tmp_path):
     note = ' a,"b"\\\r\nc '
     event = {"eventTime": "2026-10-01T00:00:00.123456789-05:00", "duration": 3.9, "notes": note}

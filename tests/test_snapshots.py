@@ -2,7 +2,9 @@
 
 import json
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DataType
 
@@ -13,6 +15,7 @@ from lakepipe.plans.lists import refresh_lists
 from lakepipe.plans.manifest import Manifest
 from lakepipe.plans.snapshots import union_snapshots
 from lakepipe.sinks.table import Table
+from lakepipe.sources.blobs import WHOLE_FILE_BYTES, inspect_files, read_files
 from lakepipe.sources.landing import SCHEMAS
 from lakepipe.sources.pages import SITES
 from tests.helpers import assert_rows, parquet_bytes, time
@@ -68,6 +71,16 @@ def test_each_type_is_written_whatever_becomes_of_the_others(spark, tmp_path, ca
     assert Table(spark, entry.source_files).read().where("type_name = 'users'").count() == 2
 
 
+def test_a_large_file_is_taken_or_skipped_whole(spark):
+    good = parquet_bytes(id=np.random.default_rng(1).integers(2**62, size=2_200_000))
+    last_group = pq.ParquetFile(pa.BufferReader(good)).metadata.row_group(2).column(0).data_page_offset
+    damaged = good[:last_group] + bytes(100) + good[last_group + 100 :]
+    assert len(good) > WHOLE_FILE_BYTES
+    files = snapshot_files(spark, ("a", 1, "users", good), ("b", 1, "users", damaged))
+    assert_rows(inspect_files(files).select("verdict", "row_count"), [("ok", 2_200_000), ("unreadable", None)])
+    assert_rows(read_files(files, "id bigint").selectExpr("count(id)", "count(_rejected)"), [(2_200_000, 1)])
+
+
 def site_pages(spark, pulled, *bodies):
     paths = (f"reference/tenant_sites/pulled={pulled}/page-{number}.json" for number in range(len(bodies)))
     return local_frame(spark, zip(paths, bodies), SCHEMAS["reference_pages"])
