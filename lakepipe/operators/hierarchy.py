@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakepipe.frames import lookup, store
 
 HOPS_PER_PASS = 3
+NODE = ["site", "id"]
 
 
 def resolve_chains(nodes: DataFrame, label: Column | None = None, separator: str = "/") -> DataFrame:
@@ -69,54 +70,50 @@ def _extend(walk: Column, ahead: Column, separator: str) -> Column:
 def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Per node, each of the ``amounts`` summed over itself and all nodes below it, each once.
 
-    A loop is cut at its least id, which leaves a tree. Nodes off the loop keep their totals in that
-    tree, and every node on the loop lies above all of it. ``nodes`` is read twice.
+    Sums are handed upwards until every chain has ended or is known to end in a loop. A node on a loop
+    lies above everything that ends there, and gets that total in place of what circled past it.
+    ``nodes`` is read twice.
     """
-    chains = resolve_chains(nodes)
-    looped = chains.where(F.col("status") == "loop")
-    cuts = looped.where(F.col("id") == F.col("top"))
-    # The node that a cut pointed to carries a token, which adds up along exactly the loop's nodes.
-    forest = (
-        nodes.join(cuts.select("site", "id", F.lit(True).alias("is_cut")), ["site", "id"], "left")
-        .join(cuts.select("site", F.col("parent").alias("id"), F.lit(1).alias("token")), ["site", "id"], "left")
-        .select(
-            "site",
-            "id",
-            F.when(F.col("is_cut").isNull(), F.col("parent")).alias("jump"),
-            F.zeroifnull("token").alias("token"),
-            *amounts,
-        )
-    )
-    totals = _sum_upwards(forest, [*amounts, "token"])
-    on_loop = totals.where(F.col("token") > 0)
-    whole = on_loop.join(cuts, ["site", "id"], "left_semi").select("site", F.col("id").alias("top"), *amounts)
-    members = looped.select("site", "id", "top").join(on_loop, ["site", "id"], "left_semi")
-    loop_totals = members.join(lookup(whole, "loop-totals"), ["site", "top"])
-    columns = ["site", "id", *amounts]
-    return totals.where(F.col("token") == 0).select(columns).unionByName(loop_totals.select(columns))
+    start = {"jump": F.col("parent"), "least": F.col("id"), "loop": F.lit(None).cast(nodes.schema["id"].dataType)}
+    sums = nodes.withColumns(start).select(*NODE, *start, *amounts)
+    while True:
+        sums, figures = store(sums, "subtrees", open=F.count("jump") - F.count("loop"))
+        if not figures["open"]:
+            break
+        sums = _hand_upwards(sums, amounts)
 
+    looped = sums.where(F.col("loop").isNotNull())
+    on_loop = looped.select("site", F.col("jump").alias("id"), "loop").distinct()
+    ending_there = nodes.join(looped.select(*NODE, "loop"), NODE).groupBy("site", "loop")
+    loop_totals = lookup(ending_there.agg(*(F.sum(amount).alias(amount) for amount in amounts)), "loop-totals")
+    off_loop = sums.join(on_loop, NODE, "left_anti").select(*NODE, *amounts)
+    return off_loop.unionByName(on_loop.join(loop_totals, ["site", "loop"]).drop("loop"))
 
-def _sum_upwards(forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Subtree sums in a forest whose ``jump`` column starts as the parent.
 
-    If each node holds the sum of everything less than k levels below it and ``jump`` is k levels up,
-    then handing that sum to the next three jumps makes both statements true for 4k.
+def _hand_upwards(sums: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One pass of :func:`subtree_totals`.
+
+    Before it, each node holds the sums of everything less than k levels below it, ``jump`` is k levels
+    up, and ``least`` is the least id on the way there. Handing the sums to the next three jumps makes
+    all of that true for 4k.
     """
-    while True:
-        forest, figures = store(forest, "subtrees", jumps=F.count("jump"))
-        if not figures["jumps"]:
-            return forest.drop("jump")
-        reached, stops = forest.withColumnRenamed("jump", "stop0"), [f"stop{hop}" for hop in range(HOPS_PER_PASS + 1)]
-        for stop, following in zip(stops, stops[1:]):
-            onward = forest.select("site", F.col("id").alias(stop), F.col("jump").alias(following)).dropna()
-            reached = reached.join(onward, ["site", stop], "left")
-        handed = reached.select(
-            "site", F.posexplode(F.array("id", *stops[:-1])).alias("hop", "id"), stops[-1], *amounts
-        ).where(F.col("id").isNotNull())
-        is_own = F.col("hop") == 0
-        summed = handed.groupBy("site", "id").agg(
-            F.bool_or(is_own).alias("is_node"),
-            F.max(F.when(is_own, F.col(stops[-1]))).alias("jump"),
-            *(F.sum(amount).alias(amount) for amount in amounts),
-        )
-        forest = summed.where("is_node").drop("is_node")
+    stops = [f"stop{hop}" for hop in range(HOPS_PER_PASS + 1)]
+    leasts = [f"least{hop}" for hop in range(HOPS_PER_PASS)]
+    is_moving = F.col("jump").isNotNull()
+    reached = sums.where(is_moving).withColumnRenamed("jump", stops[0])
+    for stop, following, least in zip(stops, stops[1:], leasts):
+        onward = sums.where(is_moving).select(*NODE, "jump", "least").toDF("site", stop, following, least)
+        reached = reached.join(onward, ["site", stop], "left")
+    reached = reached.unionByName(sums.where(~is_moving), allowMissingColumns=True)
+
+    # Two stretches have the same least id only if that node comes twice, and is the least of a loop.
+    loop = F.when(F.col(leasts[-2]) == F.col(leasts[-1]), F.col(leasts[-1]))
+    own = {"jump": F.col(stops[-1]), "least": F.least("least", *leasts), "loop": loop}
+    receivers = F.posexplode(F.array_compact(F.array("id", *stops[:-1]))).alias("hop", "id")
+    handed = reached.withColumns(own).select("site", receivers, *own, *amounts)
+    summed = handed.groupBy(NODE).agg(
+        *(F.max(F.when(F.col("hop") == 0, F.col(name))).alias(name) for name in own),
+        *(F.try_sum(amount).alias(amount) for amount in amounts),
+    )
+    # A parent that is no node has received sums too, but has no row of its own.
+    return summed.where(F.col("least").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.errors import JobFailedError, require_choice
-from lakepipe.frames import Stored, local_frame, lookup, store
+from lakepipe.frames import Stored, local_frame, lookup, store, with_columns_once
 from lakepipe.functions import paths
 from lakepipe.functions.paths import DATE_FIRST, TYPE_FIRST
 from lakepipe.functions.text import non_empty
@@ -218,13 +218,12 @@ def relayout(lines: DataFrame, root: str) -> DataFrame:
 
     A file that is unsafe or has no type-first form is 'rejected', any other 'moved'.
     """
-    new_path = F.when(paths.is_safe("path"), paths.type_first("path"))
-    counted = lines.groupBy("path").agg(F.count("*").alias("line_count"))
-    files = lookup(counted.select("path", new_path.alias("new_path"), "line_count"), "relayout")
-    moves = lines.join(files.select("path", "new_path").dropna(), "path").withColumn("path", F.col("new_path"))
+    place = {"new_path": F.when(paths.is_safe("path"), paths.type_first("path"))}
+    moves = with_columns_once(lines, place).dropna(subset=["new_path"]).withColumn("path", F.col("new_path"))
     written = write_line_files(moves, root)
     if written.figures["failed"]:
         example = written.frame.dropna().first()
         raise JobFailedError(f"could not write {written.figures['failed']} file(s); {example.path}: {example.error}")
+    files = with_columns_once(lines.groupBy("path").agg(F.count("*").alias("line_count")), place)
     status = F.when(F.col("new_path").isNull(), "rejected").otherwise("moved")
     return files.select("path", "new_path", status.alias("status"), "line_count")

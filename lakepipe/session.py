@@ -50,6 +50,8 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time it takes to plan a wide mapping.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Counts taken during a write come back as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # Each stream would otherwise get a class loader and Python workers of its own.
     "spark.sql.artifact.isolation.enabled": "false",
 }

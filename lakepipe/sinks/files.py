@@ -29,10 +29,14 @@ _ARROW_RECEIPT = pa.schema([("path", pa.string()), ("pieces", pa.int64()), ("err
 def write_line_files(lines: DataFrame, root: str) -> Stored:
     """Put ``path``, ``line_no`` and ``line`` back together as text files under ``root``.
 
-    A file's lines stream through Spark's external sort, so its size is not limited by memory.
+    A file can only have one writer. Its lines stream through Spark's external sort, so its size is
+    not limited by memory.
+
     Returns what :func:`write_binary_files` does; ``pieces`` is then a file's number of lines.
     """
-    ordered = lines.select("path", "line_no", "line").repartition("path").sortWithinPartitions("path", "line_no")
+    # After a join on the path, Spark would drop a plain repartition by it and might then split a large file.
+    gathered = lines.select(F.xxhash64("path").alias("file"), "path", "line_no", "line").repartition("file")
+    ordered = gathered.sortWithinPartitions("file", "path", "line_no")
     return write_binary_files(ordered.withColumn("content", F.concat("line", F.lit("\n")).cast("binary")), root)
 
 

@@ -64,15 +64,17 @@ def append_above_mark(rows: DataFrame, table: Table, checkpoint: str, field: str
 def hourly_activity(lines: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Keep events, failures and the last time per hour, site and type, counting a resent event once.
 
-    A copy may come any time later, so the state keeps a digest of every event. It is spread by that
-    digest; on a cluster, use Spark's RocksDB state store to keep it off the heap.
+    A copy may come any time later, so the state keeps a digest of every event, and is spread by it.
     """
     records = read_records(lines, eventTime="timestamp", eventOutcome="string").where(F.col("eventTime").isNotNull())
     events = records.withColumns({"event_type": event_type(), "digest": line_digest(), "failed": is_failure()})
-    identity = ["site_luid", "event_type", "digest"]
+    # Unlike a stream's dropDuplicates, an aggregation collapses a flood of copies before the shuffle.
+    # The time is that of the batch, also on a replay, so an event is new while it has only one.
     singles = (
-        events.select(*identity, "eventTime", "failed")
-        .dropDuplicates(identity)
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("site_luid", "event_type", "digest", "eventTime", "failed")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
         .select(
             F.to_date("eventTime").alias("day"),
             F.date_trunc("hour", "eventTime").alias("hour_start"),
@@ -92,7 +94,7 @@ def hourly_activity(lines: DataFrame, table: Table, checkpoint: str) -> DataStre
     def merge(batch: DataFrame, progress: Progress) -> None:
         merge_into(table, add_up(batch), "day", add_up, progress)
 
-    return into_table(singles, table, checkpoint, merge)
+    return into_table(singles, table, checkpoint, merge).outputMode("update")
 
 
 def job_status(lines: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:

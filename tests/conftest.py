@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "4g",
+        # The tests' plans are many and their data small, so the JVM's slower optimiser never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -41,11 +43,10 @@ def empty_tables(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["odd", "sf0.01"])
-def data_dir(request):
-    if request.param == "odd":
-        return request.getfixturevalue("odd_tables")
-    return str(request.getfixturevalue("data_root") / request.param)
+@pytest.fixture(scope="session")
+def tables_named(odd_tables, data_root):
+    """The folder of the 'odd' tables, or of a size of the sample tables."""
+    return lambda name: odd_tables if name == "odd" else str(data_root / name)
 
 
 @pytest.fixture

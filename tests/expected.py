@@ -354,7 +354,8 @@ def publish_data_source(tenant):
     has_extra = any('"extra"' in page.body for page in tenant.table("reference_pages"))
     fields["tenant_sites"] = (17, 6) if has_extra else (16, 5)
     for name, moment, size in _bundle_sources(tenant, None):
-        if counts := fields.get(name.partition(".")[2]):
+        was_never_pulled = name.startswith("reference.") and moment is None
+        if (counts := fields.get(name.partition(".")[2])) and not was_never_pulled:
             yield name, "created", size, moment, *counts
 
 

@@ -19,8 +19,8 @@ SPLIT = time("2026-10-02")
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
-def folder(request, odd_tables, data_root):
-    return odd_tables if request.param == "odd" else str(data_root / request.param)
+def folder(request, tables_named):
+    return tables_named(request.param)
 
 
 def is_close(estimate, exact):

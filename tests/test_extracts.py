@@ -91,6 +91,19 @@ def test_files_larger_than_a_batch_make_the_trip_in_order(spark, session_setting
         assert_rows(FileTree(spark, second).lines(whole_file_bytes), rows(lines))
 
 
+def test_a_large_file_stays_whole_when_spark_splits_a_skewed_join(spark, session_settings, tmp_path):
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    lines = spark.range(5_000).selectExpr("if(id = 0, 'small', 'hot') AS path", "id AS line_no", "string(id) AS line")
+    write_line_files(lines.join(local_frame(spark, [("hot",), ("other",)], "path string"), "path"), str(tmp_path))
+    assert read_tree(tmp_path) == {"hot": "".join(f"{number}\n" for number in range(1, 5_000)).encode()}
+
+
 def test_gaps_warn_fail_or_pass_by_setting(spark, odd_tables, caplog):
     queries.delivery_gaps(spark, odd_tables, action="ignore")
     assert "flows" not in caplog.text

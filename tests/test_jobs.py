@@ -1,5 +1,6 @@
 """Every ready-made job against an independent statement of its result, on odd rows and on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -40,9 +41,23 @@ def test_no_job_goes_unchecked():
     assert sorted([*STATEMENTS, *expected.RESULTS, *ESTIMATES, *MODELS]) == sorted(queries.__all__)
 
 
-@pytest.mark.parametrize("name", [*STATEMENTS, *expected.RESULTS])
-def test_result(spark, data_dir, name):
-    assert_right(spark, name, data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, tables_named):
+    """Starts the comparisons of all selected cases, a few at a time, as one small job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(assert_right, spark, case["name"], tables_named(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryJob:
+    @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+    @pytest.mark.parametrize("name", [*STATEMENTS, *expected.RESULTS])
+    def test_result(self, comparisons, name, tables):
+        comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(
