@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tables = commands.add_parser("tables", help="list the tables of a target with their rows and marks")
     tables.add_argument("target")
+    tables.add_argument("--unreferenced", action="store_true", help="list the folders that no table needs any more")
     tables.set_defaults(action=_tables)
     return parser
 
@@ -114,6 +115,12 @@ def _list_jobs() -> int:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> int:
-    for table in Target(spark, options.target).summaries():
-        print(table)
+    target = Target(spark, options.target)
+    if options.unreferenced:
+        tables = map(target.table, target.table_names())
+        lines = [(table.root / folder).uri for table in tables for folder in table.unreferenced()]
+    else:
+        lines = target.summaries()
+    for line in lines:
+        print(line)
     return EXIT_SUCCESS

@@ -23,7 +23,7 @@ from lakepipe.sinks.csv import write_csv
 from lakepipe.sinks.table import Table, Write
 from lakepipe.sources.folders import stream_lines
 from lakepipe.sources.records import is_record
-from lakepipe.streaming.batches import Progress, into_table
+from lakepipe.streaming.batches import Progress, catch_up, into_table
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,7 @@ def transform_new_files(root: str, mapping: EventMapping, table: Table, strict:
         counts.update(rows_written=write.rows, bad_lines=write.rejected)
 
     rows = MappedLines(stream_lines(table.spark, root), mapping).rows_and_rejects()
-    into_table(rows, table, (table.root / checkpoint).uri, add).trigger(availableNow=True).start().awaitTermination()
+    catch_up(into_table(rows, table, (table.root / checkpoint).uri, add))
     return report(f"transform {mapping.name}", DEGRADED if counts["bad_lines"] else SUCCESS, **counts)
 
 

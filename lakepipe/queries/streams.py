@@ -1,6 +1,7 @@
 """The continuous jobs, each filled from the landed tables in order of delivery.
 
-Every delivery is a batch of its own, and the job is stopped and resumed between them.
+Every delivery is a batch of its own, and the job is stopped and resumed between them. Given the
+same ``out`` again, a job goes on where it stopped and takes only the files that it has not seen.
 """
 
 from __future__ import annotations

@@ -44,6 +44,11 @@ def into_table(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run a continuous job until it has handled everything that is there now."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def merge_into(
     table: Table,
     changes: DataFrame,

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lakepipe.errors import LakepipeError
-from lakepipe.filesystem import Location
-from lakepipe.session import work_folder
 from lakepipe.sinks.table import Table
 from lakepipe.sources.folders import new_files_reader
+from lakepipe.streaming.batches import catch_up
 
 StreamJob = Callable[[DataFrame, Table, str], DataStreamWriter]
 
@@ -23,22 +24,30 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, batch
 
 
 def backfill(job: StreamJob, table: Table, rows: DataFrame, delivery: Column) -> int:
-    """Fill a continuous job's new table from stored rows, as if they arrived in order of ``delivery``.
+    """Feed stored rows to a continuous job in order of ``delivery``, and return the number of batches.
 
     The job is started for each delivery and resumes from its checkpoint, which makes every delivery
-    exactly one batch, of any size. Returns their number.
+    exactly one batch, of any size. Inbox and checkpoint lie with the table. A later call, be it after
+    a stop or with more rows, feeds only what the inbox lacks, going by ``path`` and delivery.
     """
-    if table.exists():
-        raise LakepipeError(f"a backfill would double the rows of {table.root.uri}")
-    spark = rows.sparkSession
-    folder = Location(spark, work_folder(spark, "backfill"))
-    backlog, inbox = folder / "backlog", folder / "inbox"
-    rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(backlog.uri)
+    spark, folder = table.spark, table.root / "_stream"
+    inbox, backlog = folder / "inbox", folder / f"backlog-{uuid.uuid4().hex}"
+    is_resumed = inbox.exists()
+    if table.exists() and not is_resumed:
+        raise LakepipeError(f"a backfill could double the rows of {table.root.uri}")
     inbox.make_folder()
     writer = job(read_inbox(spark, inbox.uri, rows.schema), table, (folder / "checkpoint").uri)
+    if is_resumed:
+        catch_up(writer)
+        parcel = F.struct("path", delivery.alias("delivery"))
+        fed = spark.read.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+        rows = rows.join(fed.select(parcel.alias("_fed")).distinct(), parcel == F.col("_fed"), "left_anti")
+
+    rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(backlog.uri)
     deliveries = [name for name in backlog.children() if name.startswith("_delivery=")]
     for name in deliveries:
-        if not (backlog / name).move_to(inbox / name):
+        if not (backlog / name).move_to(inbox / uuid.uuid4().hex):
             raise LakepipeError(f"could not move {name} into {inbox.uri}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        catch_up(writer)
+    backlog.remove()
     return len(deliveries)

@@ -80,6 +80,9 @@ def test_the_example_runs_and_a_rerun_adds_only_what_is_new(spark, project, caps
     assert_rows(history.where("job = 'extract site_logs' AND metric = 'copied'").select("value"), [(1,), (1,)])
     cli.main(["tables", published.root.uri], spark)
     assert "snapshots.users: 3 rows" in capsys.readouterr().out
+    cli.main(["tables", published.root.uri, "--unreferenced"], spark)
+    # The first write of each replaced table, and the second of the empty one, which needs no folder at all.
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["jobs", "jobs", "charges"]
 
 
 def test_each_phase_runs_alone(spark, project):

@@ -3,13 +3,16 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lakepipe.sinks.table import Table
 from lakepipe.sources.folders import stream_lines
 from lakepipe.sources.landing import SCHEMAS
 from lakepipe.sources.records import read_records
 from lakepipe.streaming import jobs
-from lakepipe.streaming.inbox import read_inbox
+from lakepipe.streaming.batches import catch_up
+from lakepipe.streaming.inbox import backfill, read_inbox
 from tests.helpers import assert_rows, log_lines, time, write_tree
 
 
@@ -21,10 +24,6 @@ class StopsAfterWriting(Table):
         raise OSError("stopped")
 
 
-def catch_up(writer):
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def event(state, at):
     return {"jobLuid": "j", "eventState": state, "eventTime": at}
 
@@ -53,7 +52,7 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, job, columns, expecte
     started = event("Started", "2026-10-02")
     catch_up(job(deliver("first", started), Table(spark, folder), checkpoint))
     stream = deliver("second", started, event("Success", "2026-10-02T00:05"), event("Queued", "2026-09-01"))
-    with pytest.raises(Exception, match="stopped"):
+    with pytest.raises(StreamingQueryException, match="stopped"):
         catch_up(job(stream, StopsAfterWriting(spark, folder), checkpoint))
     catch_up(job(stream, Table(spark, folder), checkpoint))
     assert_rows(Table(spark, folder).read().select(columns), expected)
@@ -67,3 +66,15 @@ def test_raw_log_files_are_ingested_once_as_they_land(spark, tmp_path):
         catch_up(jobs.ingest_events(stream_lines(spark, str(logs)), table, str(tmp_path / "checkpoint")))
     assert_rows(table.read().select("eventType", "siteLuid"), [("View", "a"), ("View", "b")])
     assert_rows(table.rejected(), [(f"eventType=View/{name}.txt", 2, "{") for name in "ab"])
+
+
+def test_a_backfill_goes_on_after_a_stop_and_takes_new_files(spark, tmp_path):
+    first, second, late = (
+        log_lines(spark, {name: [{}]}, delivered=day)
+        for name, day in (("first", "2026-10-01"), ("second", "2026-10-02"), ("late", "2026-10-01"))
+    )
+    table, day = Table(spark, str(tmp_path)), F.to_date("delivered_at")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        backfill(jobs.ingest_events, StopsAfterWriting(spark, str(tmp_path)), first.union(second), day)
+    assert [backfill(jobs.ingest_events, table, first.union(second).union(late), day) for _ in range(2)] == [2, 0]
+    assert_rows(table.read().select("path"), [("first",), ("second",), ("late",)])
