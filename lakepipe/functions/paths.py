@@ -56,7 +56,8 @@ def file_name(path: Column | str) -> Column:
 
 def is_safe(path: Column | str) -> Column:
     """False if the path is absolute or has a ``..`` piece, and so could leave its root."""
-    return ~clean_path(path).rlike(r"\A/|(?:\A|/)\.\.(?:/|\z)")
+    is_absolute = _slashed(path).startswith("/") & (clean_path(path) != "")
+    return ~is_absolute & ~F.concat(_rooted(path), F.lit("/")).contains("/../")
 
 
 def segment(path: Column | str, key: str) -> Column:

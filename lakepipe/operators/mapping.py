@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -33,6 +33,10 @@ class MappedLines:
         self._shape = _record_shape(self.mapping)
         self.parsed = with_record(selected, self._shape)
 
+    def observe(self, observation: Observation, *figures: Column) -> None:
+        """Have aggregates over ``parsed`` taken when the rows are computed."""
+        self.parsed = self.parsed.observe(observation, *figures)
+
     def rows(self, *keep: Column | str) -> DataFrame:
         """One row per record, with the ``keep`` columns of its line before the mapped ones."""
         return self.parsed.where(is_record()).select(*keep, *self.columns())
@@ -48,9 +52,21 @@ class MappedLines:
             values[self.mapping.snapshot_time_field] = iso_text(paths.folder_hour("path"))
         return [value.alias(name) for name, value in values.items()]
 
-    def read(self, field: Field, sql_type: str | None = None) -> Column:
-        """The field's source value, read as the field's own type or as ``sql_type``."""
-        sql_type = sql_type or self._written_type(field.type)
+    def is_sent(self, field: Field) -> Column:
+        """Whether the field's source has a value other than null, be it readable or not."""
+        if not field.keys:
+            return F.lit(field.is_file_type)
+        value = self._source(field)
+        return value.isNotNull() if self._is_text(field) else value.isNotNull() & ~F.is_variant_null(value)
+
+    def _source(self, field: Field) -> Column:
+        return member(F.col("record")[field.keys[0]], field.keys[1:])
+
+    def _is_text(self, field: Field) -> bool:
+        return self._shape[field.keys[0]].dataType == StringType()
+
+    def _read(self, field: Field) -> Column:
+        sql_type = self._written_type(field.type)
         if field.is_file_type:
             stand_ins = F.array(*(F.lit(source.event_type or "") for source in self.mapping.inputs))
             key = self.mapping.type_field
@@ -58,17 +74,14 @@ class MappedLines:
             return read_text(F.coalesce(in_path, stand_ins[F.col("input_no")]), sql_type)
         if not field.keys:
             return F.lit(None).cast(sql_type)
-        top = F.col("record")[field.keys[0]]
-        if self._shape[field.keys[0]].dataType == StringType():
-            return read_text(top, sql_type)
-        return read_value(member(top, field.keys[1:]), sql_type)
+        return (read_text if self._is_text(field) else read_value)(self._source(field), sql_type)
 
     def _column(self, name: str, kind: str) -> Column:
         ways = self.mapping.fields_named(name)
         if [len(numbers) for numbers in ways.values()] == [len(self.mapping.inputs)]:
-            return self.read(*ways)
+            return self._read(*ways)
         kind = self._written_type(kind)
-        cases = (F.when(_from_inputs(numbers), self.read(field).cast(kind)) for field, numbers in ways.items())
+        cases = (F.when(_from_inputs(numbers), self._read(field).cast(kind)) for field, numbers in ways.items())
         return F.coalesce(*cases, F.lit(None).cast(kind))
 
     def _written_type(self, sql_type: str) -> str:

@@ -47,13 +47,7 @@ class EventsResult(NamedTuple):
 
 
 def transform_events(
-    lines: DataFrame,
-    mapping: EventMapping,
-    path: str,
-    *,
-    strict: bool = False,
-    keep: Sequence[Column | str] = (),
-    count_fields: bool = False,
+    lines: DataFrame, mapping: EventMapping, path: str, *, strict: bool = False, count_fields: bool = False
 ) -> EventsResult:
     """Write the mapping's table at ``path``, in one pass that also takes all counts.
 
@@ -61,26 +55,29 @@ def transform_events(
     lines are set aside under ``table.rejected()``; if ``strict``, they fail the run instead and the
     old table stays. A CSV mapping is also exported to ``<path>/csv``.
     """
-    for message in mapping.warnings():
-        log.warning(message)
+    _warn_of_mixed_sources(mapping)
     mapped = MappedLines(lines, mapping)
     inputs = mapped.mapping.inputs
     counted = [(no, field) for no, source in enumerate(inputs) for field in source.fields] if count_fields else []
-    observation = Observation()
-    mapped.parsed = mapped.parsed.observe(observation, *_figures(mapped, counted))
+    on_read, on_write = Observation(), Observation()
+    mapped.observe(on_read, *_input_figures(mapped, counted))
+    if counted:
+        cells = (F.count(F.when(F.col("_input") == no, column(field.name))) for no, field in counted)
+        rows = mapped.rows_and_rejects(F.when(is_record(), F.col("input_no")).alias("_input"))
+        rows = rows.observe(on_write, F.array(*cells).alias("filled")).drop("_input")
+    else:
+        rows = mapped.rows_and_rejects()
 
     table = Table(lines.sparkSession, path)
-    write = table.stage(mapped.rows_and_rejects(*keep), mapping.partition_by)
+    write = table.stage(rows, mapping.partition_by)
     if strict:
         _refuse_bad_lines(mapping, table, write)
-    if mapping.partition_by:
-        table.commit_partitions(write)
-    else:
-        table.commit_replace(write)
+    commit = table.commit_partitions if mapping.partition_by else table.commit_replace
+    commit(write)
     if mapping.format == "csv":
         write_csv(table.read(), f"{path}/csv", mapping.partition_by)
 
-    seen = observation.get
+    seen = on_read.get | (on_write.get if counted else {})
     yields = [
         FieldYield(inputs[no].event_type, field.name, field.type, seen["records"][no], filled, sent - filled)
         for (no, field), filled, sent in zip(counted, seen.get("filled", ()), seen.get("sent", ()), strict=True)
@@ -122,14 +119,17 @@ def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None
         raise BadLinesError(f"{mapping.name}: {write.rejected} bad line(s), first at {first.path}:{first.line_no}")
 
 
-def _figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:
+def _warn_of_mixed_sources(mapping: EventMapping) -> None:
+    for message in mapping.warnings():
+        log.warning(message)
+
+
+def _input_figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:
+    """The ``files`` read, the ``records`` of each input, and the values ``sent`` for each counted field."""
     own = [is_record() & (F.col("input_no") == no) for no in range(len(mapped.mapping.inputs))]
     figures = [F.count_if(F.col("line_no") == 1).alias("files"), F.array(*map(F.count_if, own)).alias("records")]
-    if counted:
-        for name, sql_type in (("filled", None), ("sent", "string")):
-            counts = (F.count(F.when(own[no], mapped.read(field, sql_type))) for no, field in counted)
-            figures.append(F.array(*counts).alias(name))
-    return figures
+    sent = [F.count_if(own[no] & mapped.is_sent(field)) for no, field in counted]
+    return [*figures, F.array(*sent).alias("sent")] if sent else figures
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

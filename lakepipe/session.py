@@ -35,7 +35,7 @@ PREFERRED_SETTINGS = {
     # The JVM only interprets methods above this size, which a wide mapping's generated code would be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Log trees hold many small files. The default would give every 32 of them a task and an output file.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "128k",
     # Keeps the state of streams on disk, and saves only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
