@@ -12,11 +12,12 @@ from lakepipe.errors import LakepipeError
 from lakepipe.functions.text import column, or_empty
 from lakepipe.sinks.documents import Register
 
-# Spark's defaults escape with backslashes, trim cells and guess line ends, which all change text.
+# Spark's defaults escape with backslashes and NULs, trim cells and guess line ends, which all change text.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

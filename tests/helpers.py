@@ -27,7 +27,7 @@ def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     if isinstance(value, float):
-        return f"{value:.12g}"
+        return f"{value:z.12g}"
     return tuple(map(_comparable, value)) if isinstance(value, list | tuple) else value
 
 

@@ -5,12 +5,14 @@ import io
 import json
 import re
 from datetime import UTC, datetime
+from decimal import Decimal
 from functools import cache, cached_property
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+NUMBER = int | float | Decimal
 SPACE = " \t\r\n"
 
 
@@ -65,9 +67,14 @@ def greatest(values):
     return max((value for value in values if value is not None), default=None)
 
 
+def _fraction(text):
+    """Digits are exact, and a number with an exponent is a double."""
+    return float(text) if "e" in text.lower() else Decimal(text)
+
+
 def parse_object(text):
     try:
-        value = json.loads(text, parse_constant=int)
+        value = json.loads(text, parse_constant=int, parse_float=_fraction)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -78,29 +85,29 @@ def objects(value):
 
 
 def as_text(value):
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), default=float)
 
 
 def as_integer(value):
     if isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value.strip(SPACE)):
         value = int(value)
-    return int(value) if isinstance(value, int | float) and -(2**63) <= value < 2**63 else None
+    return int(value) if isinstance(value, NUMBER) and -(2**63) - 1 < value < 2**63 else None
 
 
 def as_double(value):
     if isinstance(value, str) and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value.strip(SPACE), re.ASCII):
         value = float(value)
-    return float(value) if isinstance(value, int | float) else None
+    return float(value) if isinstance(value, NUMBER) else None
 
 
 def as_boolean(value):
     if isinstance(value, str):
         return {"true": True, "1": True, "yes": True, "false": False, "0": False, "no": False}.get(value.lower())
-    return value != 0 if isinstance(value, int | float) else None
+    return value != 0 if isinstance(value, NUMBER) else None
 
 
 def as_time(value):
-    form = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?"
+    form = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
     if not isinstance(value, str) or not re.fullmatch(form, value.strip(SPACE), re.ASCII):
         return None
     try:
