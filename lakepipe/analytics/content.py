@@ -41,9 +41,8 @@ def _projects(rows: DataFrame) -> DataFrame:
 def project_tree(project_snapshots: DataFrame) -> DataFrame:
     """Every current project's ``status`` and, if it is 'rooted', its top project, depth and full path."""
     chains = resolve_chains(_projects(current_rows(project_snapshots)), label=or_empty("name"))
-    place = {"root_id": F.col("top"), "depth": (F.col("length") - 1).cast("int"), "full_path": F.col("label")}
-    if_rooted = (F.when(F.col("status") == "rooted", value).alias(name) for name, value in place.items())
-    return chains.select("site", "id", "status", *if_rooted)
+    named = chains.withColumnsRenamed({"top": "root_id", "route": "full_path"})
+    return named.withColumn("depth", F.col("depth").cast("int"))
 
 
 def project_storage(project_snapshots: DataFrame, workbook_snapshots: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from typing import Any
 
 import yaml
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lakepipe import queries
-from lakepipe.errors import LakepipeError, SettingsError
+from lakepipe.errors import LakepipeError, SettingsError, require_choice
 from lakepipe.functions.times import utc
 from lakepipe.plans.config import RunDocument
 from lakepipe.plans.load import Target
@@ -33,10 +34,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(options.log_level)
     if options.command == "jobs":
         return _list_jobs()
-    session = spark or build_session(options.master)
+    # At its own INFO level, Spark would bury the reports under a line for every file.
+    spark_level = "INFO" if options.log_level == "DEBUG" else "WARN"
+    session = spark or build_session(options.master, {"spark.log.level": spark_level})
     try:
         return options.action(session, options)
-    except LakepipeError as error:
+    except (LakepipeError, AnalysisException) as error:
         log.error("%s", error)
         return EXIT_BAD_SETTINGS if isinstance(error, SettingsError) else EXIT_FAILED
     finally:
@@ -95,11 +98,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = getattr(queries, options.name)
-    try:
-        call = inspect.signature(job).bind(spark, options.data_dir, **dict(options.keywords))
-    except TypeError as error:
-        raise SettingsError(f"{options.name} {error}") from error
-    result = job(*call.args, **call.kwargs)
+    defaults, keywords = job.__kwdefaults__ or {}, {}
+    for key, value in options.keywords:
+        require_choice(f"a setting of {options.name}", key, defaults)
+        is_one_of_many = isinstance(defaults[key], tuple) and not isinstance(value, list)
+        keywords[key] = [value] if is_one_of_many else value
+    result = job(spark, options.data_dir, **keywords)
     if options.save:
         Table(spark, options.save).replace(result)
     else:
@@ -116,6 +120,8 @@ def _list_jobs() -> int:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> int:
     target = Target(spark, options.target)
+    if not target.root.exists():
+        raise SettingsError(f"there is no target at {target.root.uri}")
     if options.unreferenced:
         tables = map(target.table, target.table_names())
         lines = [(table.root / folder).uri for table in tables for folder in table.unreferenced()]

@@ -12,56 +12,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import lookup, store
+from lakepipe.frames import Stored, lookup, store
 
 HOPS_PER_PASS = 3
+USUAL_DEPTH = 200
 NODE = ["site", "id"]
 
 
-def resolve_chains(nodes: DataFrame, label: Column | None = None, separator: str = "/") -> DataFrame:
-    """Follow every node's parents to the end. Returns the nodes with:
+def resolve_chains(nodes: DataFrame, label: Column, separator: str = "/", usual_depth: int = USUAL_DEPTH) -> DataFrame:
+    """Follow every node's parents to the end. Returns ``site``, ``id`` and:
 
     ``status``: 'rooted', 'orphan' if the chain names a parent that is no node, or 'loop'.
-    ``top``: the last node of the chain, or the least id on the loop that it ends in.
-    ``length`` and ``label``: for chains that end, their nodes and those nodes' labels from the top down.
+    ``top``, ``depth`` and ``route``: for rooted nodes, their top node, their distance from it, and
+    the labels from there down.
+
+    Labels are first carried only as far as ``usual_depth``, or a long loop would pile up text for
+    nothing. If there are deeper rooted chains, the rooted nodes are then walked again without that bound.
     """
-    walk = F.struct(
+    walks = _walk(nodes.select(*NODE, "parent", label.alias("label")), separator, usual_depth)
+    is_rooted = F.col("walk.status") == "rooted"
+    chains = walks.frame
+    if walks.figures["deepest"] > usual_depth:
+        rooted = _walk(chains.where(is_rooted).drop("walk"), separator, walks.figures["deepest"])
+        chains = rooted.frame.unionByName(chains.where(~is_rooted))
+    place = {"top": F.col("walk.top"), "depth": F.col("walk.length") - 1, "route": F.col("walk.route")}
+    return chains.select(*NODE, "walk.status", *(F.when(is_rooted, value).alias(name) for name, value in place.items()))
+
+
+def _walk(nodes: DataFrame, separator: str, longest_route: int) -> Stored:
+    """The nodes with their finished ``walk``, and the figure ``deepest``: the longest rooted one's length."""
+    first_step = F.struct(
         F.when(F.col("parent").isNull(), "rooted").alias("status"),
         F.col("parent").alias("next"),
         F.col("id").alias("top"),
         F.col("id").alias("least"),
         F.lit(1).cast("bigint").alias("length"),
-        (F.lit(None).cast("string") if label is None else label).alias("label"),
+        F.col("label").alias("route"),
     )
-    walks = nodes.select("site", "id", "parent", walk.alias("walk"))
-    is_open = F.col("walk.status").isNull()
+    walks, status = nodes.withColumn("walk", first_step), F.col("walk.status")
+    is_open, deepest = status.isNull(), F.zeroifnull(F.max(F.when(status == "rooted", F.col("walk.length"))))
+    longer_walk = _extend(F.col("walk"), F.col("ahead"), separator, longest_route).alias("walk")
+    # A walk that has just ended looks up its own node, so that such walks share no join key.
+    via = F.when(is_open, F.col("walk.next")).otherwise(F.col("id"))
     while True:
-        walks, figures = store(walks, "walks", open=F.count_if(is_open))
-        if not figures["open"]:
-            return walks.select("site", "id", "parent", "walk.status", "walk.top", "walk.length", "walk.label")
-        ahead = walks.select("site", F.col("id").alias("via"), F.col("walk").alias("ahead"))
-        extended, longer_walk = walks.where(is_open), _extend(F.col("walk"), F.col("ahead"), separator)
+        stored = store(walks, "walks", open=F.count_if(is_open), deepest=deepest)
+        if not stored.figures["open"]:
+            return stored
+        ahead = stored.frame.select(*NODE, "walk").toDF("site", "via", "ahead")
+        extended = stored.frame.where(is_open)
         for _ in range(HOPS_PER_PASS):
-            # A walk that has just ended looks up its own node, so that such walks share no join key.
-            joined = extended.withColumn("via", F.when(is_open, F.col("walk.next")).otherwise(F.col("id")))
-            extended = joined.join(ahead, ["site", "via"], "left").select(
-                "site", "id", "parent", longer_walk.alias("walk")
-            )
-        walks = extended.unionByName(walks.where(~is_open))
+            joined = extended.withColumn("via", via).join(ahead, ["site", "via"], "left")
+            extended = joined.select(*nodes.columns, longer_walk)
+        walks = extended.unionByName(stored.frame.where(~is_open))
 
 
-def _extend(walk: Column, ahead: Column, separator: str) -> Column:
+def _extend(walk: Column, ahead: Column, separator: str, longest_route: int) -> Column:
     """A walk followed by the walk of the node that it has come to."""
-    # Both stretches have the same least id only if that node comes twice. Then they cover the whole
-    # loop between them, and so it is the least id of the loop.
+    # Both stretches have the same least id only if that node comes twice.
     closes_loop = walk["least"] == ahead["least"]
+    length = walk["length"] + ahead["length"]
     longer = F.struct(
         F.when(closes_loop, "loop").otherwise(ahead["status"]).alias("status"),
         ahead["next"].alias("next"),
-        F.when(closes_loop, walk["least"]).otherwise(ahead["top"]).alias("top"),
+        ahead["top"].alias("top"),
         F.least(walk["least"], ahead["least"]).alias("least"),
-        (walk["length"] + ahead["length"]).alias("length"),
-        F.concat(ahead["label"], F.lit(separator), walk["label"]).alias("label"),
+        length.alias("length"),
+        F.when(length <= longest_route, F.concat(ahead["route"], F.lit(separator), walk["route"])).alias("route"),
     )
     orphaned = walk.withField("status", F.lit("orphan"))
     return F.when(walk["status"].isNotNull(), walk).when(ahead.isNull(), orphaned).otherwise(longer)

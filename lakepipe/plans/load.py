@@ -60,7 +60,8 @@ class TableSummary(NamedTuple):
 
     def __str__(self) -> str:
         columns = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-        return f"{self.name}: {self.row_count} rows, mark {self.mark} ({columns})"
+        reach = "" if self.mark is None else f" up to {self.mark}"
+        return f"{self.name}: {self.row_count} rows{reach} ({columns})"
 
 
 class Target:

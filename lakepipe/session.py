@@ -36,6 +36,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Log trees hold many small files. The default would give every 32 of them a task and an output file.
     "spark.sql.files.openCostInBytes": "128k",
+    # Spark would otherwise start a task for every single file of a stream's batch, just to look at it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # Keeps the state of streams on disk, and saves only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

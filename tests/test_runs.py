@@ -159,3 +159,12 @@ def test_single_jobs_run_from_the_command_line(spark, odd_tables, tmp_path, caps
     assert cli.main([*command, "minutes=5"], spark) == cli.EXIT_BAD_SETTINGS
     cli.main(["jobs"])
     assert "listing_chunks(start, end, hours)" in capsys.readouterr().out
+
+
+def test_the_command_line_says_what_went_wrong(spark, odd_tables, tmp_path, caplog):
+    gap_check = ["job", "delivery_gaps", odd_tables, "--set", "types=flows", "--set", "action=error"]
+    assert cli.main(gap_check, spark) == cli.EXIT_FAILED
+    assert cli.main(["job", "user_sessions", str(tmp_path)], spark) == cli.EXIT_FAILED
+    assert cli.main(["tables", str(tmp_path / "nowhere")], spark) == cli.EXIT_BAD_SETTINGS
+    for complaint in ("no site delivered flows", "activity_lines.parquet", "there is no target"):
+        assert complaint in caplog.text

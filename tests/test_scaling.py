@@ -61,8 +61,9 @@ def test_deep_chains_long_loops_and_wide_trees(spark):
 
     columns = "site string, id bigint, parent bigint, n bigint"
     nodes = local_frame(spark, [("s", *link, 1) for link in parents.items()], columns)
-    chains = resolve_chains(nodes, label=F.col("id").cast("string"))
-    assert_rows(chains.select("id", "status", F.when(F.col("status") == "rooted", F.col("label"))), expected)
+    for usual_depth in (10, 1_000):
+        chains = resolve_chains(nodes, F.col("id").cast("string"), usual_depth=usual_depth)
+        assert_rows(chains.select("id", "status", "route"), expected)
     assert_rows(subtree_totals(nodes, ["n"]).select("id", "n"), sizes.items())
 
 
