@@ -1,5 +1,5 @@
 """Turn raw platform logs, entity snapshots and paged lists into queryable tables with Spark."""
 
-from lakepipe.session import build_session, configure
+from lakepipe.session import build_session, configure, remove_work_folders
 
-__all__ = ["build_session", "configure"]
+__all__ = ["build_session", "configure", "remove_work_folders"]

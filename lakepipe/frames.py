@@ -44,6 +44,11 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     return frame.select("*", F.inline(F.array(F.struct(*values)))) if values else frame
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small but stand for much work. Adaptive execution would give them all to one task."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 

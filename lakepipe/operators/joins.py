@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakepipe.frames import lookup
+from lakepipe.frames import lookup, spread
 
 CELL_SIDE = 2_000
 
@@ -27,20 +27,18 @@ def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_si
     )
     grids = lookup(sizes.where(F.greatest("_height", "_width") > 1), "join-grids")
     cell = [*keys, "_row", "_column"]
-    # A fixed number of partitions, or the small inputs would be coalesced into one task again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(side: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+    def in_cells(side: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
         own_count, other_count = (F.coalesce(F.ceil(size), F.lit(1)) for size in (own_size, other_size))
         placed = side.join(grids, keys, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_count).alias(own),
             F.explode(F.sequence(F.lit(0).cast("bigint"), other_count - 1)).alias(other),
         )
-        return placed.repartition(tasks, *cell)
+        return spread(placed, *cell)
 
-    rows = spread(left, "_row", "_height", "_column", "_width")
-    columns = spread(right, "_column", "_width", "_row", "_height")
+    rows = in_cells(left, "_row", "_height", "_column", "_width")
+    columns = in_cells(right, "_column", "_width", "_row", "_height")
     return rows.join(columns, cell).drop("_row", "_column")
 
 

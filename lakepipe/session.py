@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Splits a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a stream's small cached batch have few partitions, whatever the number for shuffles.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keeps a task's sketches, a few kilobytes each, in a hash table instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM only interprets methods above this size, which a wide mapping's generated code would be.

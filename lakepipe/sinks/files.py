@@ -19,25 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.filesystem import Location, task_filesystem
-from lakepipe.frames import Stored, store
+from lakepipe.frames import Stored, lookup, spread, store
 from lakepipe.operators.schema import conform
+from lakepipe.session import work_folder
 
+PART_LINES = 100_000
 _RECEIPT = "path string, pieces bigint, error string"
 _ARROW_RECEIPT = pa.schema([("path", pa.string()), ("pieces", pa.int64()), ("error", pa.string())])
 
 
-def write_line_files(lines: DataFrame, root: str) -> Stored:
+def write_line_files(lines: DataFrame, root: str, part_lines: int = PART_LINES) -> Stored:
     """Put ``path``, ``line_no`` and ``line`` back together as text files under ``root``.
 
-    A file can only have one writer. Its lines stream through Spark's external sort, so its size is
-    not limited by memory.
+    No task sorts more than ``part_lines`` of one file. A longer file is written in parts by many tasks,
+    which leaves its single writer only their bytes to copy.
 
     Returns what :func:`write_binary_files` does; ``pieces`` is then a file's number of lines.
     """
-    # After a join on the path, Spark would drop a plain repartition by it and might then split a large file.
-    gathered = lines.select(F.xxhash64("path").alias("file"), "path", "line_no", "line").repartition("file")
-    ordered = gathered.sortWithinPartitions("file", "path", "line_no")
-    return write_binary_files(ordered.withColumn("content", F.concat("line", F.lit("\n")).cast("binary")), root)
+    beyond = lines.where(F.col("line_no") > part_lines).select("path").distinct()
+    if not beyond.count():
+        return write_binary_files(_as_contents(lines), root)
+
+    long_files = lookup(beyond, "long-files")
+    staging = Location(lines.sparkSession, work_folder(lines.sparkSession, "parts"))
+    part = F.format_string("%s/%019d", "path", F.floor(F.greatest("line_no", F.lit(0)) / part_lines))
+    parts = _write(_as_contents(lines.join(long_files, "path", "left_semi").withColumn("path", part)), staging.uri)
+    whole = _write(_as_contents(lines.join(long_files, "path", "left_anti")), root)
+    try:
+        return _tally(whole.unionByName(_join_parts(parts, staging.uri, root)))
+    finally:
+        staging.remove()
 
 
 def write_binary_files(files: DataFrame, root: str) -> Stored:
@@ -47,6 +58,21 @@ def write_binary_files(files: DataFrame, root: str) -> Stored:
     and ``failed``. A path that would leave the root is an error of that file, and a file that comes
     with an ``error`` only gets its receipt.
     """
+    return _tally(_write(files, root))
+
+
+def _tally(receipts: DataFrame) -> Stored:
+    return store(receipts, "receipts", written=F.count_if(F.col("error").isNull()), failed=F.count("error"))
+
+
+def _as_contents(lines: DataFrame) -> DataFrame:
+    # After a join on the path, Spark would drop a plain repartition by it and might then split a file.
+    gathered = lines.select(F.xxhash64("path").alias("file"), "path", "line_no", "line").repartition("file")
+    ordered = gathered.sortWithinPartitions("file", "path", "line_no")
+    return ordered.select("path", F.concat("line", F.lit("\n")).cast("binary").alias("content"))
+
+
+def _write(files: DataFrame, root: str) -> DataFrame:
     uri = Location(files.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +84,27 @@ def write_binary_files(files: DataFrame, root: str) -> Stored:
         while chunk := list(itertools.islice(receipts, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk, _ARROW_RECEIPT)
 
-    receipts = conform(files, "path string, content binary, error string").mapInArrow(write, _RECEIPT)
-    return store(receipts, "receipts", written=F.count_if(F.col("error").isNull()), failed=F.count("error"))
+    return conform(files, "path string, content binary, error string").mapInArrow(write, _RECEIPT)
+
+
+def _join_parts(receipts: DataFrame, staging: str, root: str) -> DataFrame:
+    """From the receipts of parts that lie at ``<staging>/<path>/<number>``, write each ``path`` whole."""
+    uri = Location(receipts.sparkSession, root).uri
+
+    def read(parts: list[dict]) -> Iterator[_Run]:
+        filesystem, base = task_filesystem(staging)
+        for part in parts:
+            with filesystem.open_input_file(f"{base}/{part['path']}") as file:
+                yield _Run(**part, content=file.read_buffer())
+
+    def join(table: pa.Table) -> pa.Table:
+        path, parts = table["file"][0].as_py(), table.drop_columns("file").sort_by("path").to_pylist()
+        errors = [part["error"] for part in parts if part["error"]]
+        receipt = _failure(path, errors[0]) if errors else _write_file(*task_filesystem(uri), path, read(parts))
+        return pa.Table.from_pylist([receipt], _ARROW_RECEIPT)
+
+    files = spread(receipts.withColumn("file", F.regexp_replace("path", r"/\d+\z", "")), "file")
+    return files.groupBy("file").applyInArrow(join, _RECEIPT)
 
 
 class _Run(NamedTuple):

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lakepipe.filesystem import Location, task_filesystem
-from lakepipe.frames import collect_at_most, local_frame, lookup, materialize
+from lakepipe.frames import collect_at_most, local_frame, lookup, materialize, spread
 from lakepipe.functions import paths
 from lakepipe.session import configure
 from lakepipe.sources.landing import LOGS, SCHEMAS, SNAPSHOTS
@@ -111,10 +111,8 @@ def with_content(files: DataFrame, root: str, piece_bytes: int | None = None) ->
         for batch in batches:
             yield from _read_contents(filesystem, base, batch, piece_bytes)
 
-    # A list of paths is tiny next to their contents, so Spark would leave it all to one task.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return files.repartition(tasks, "path").mapInArrow(read, schema)
+    return spread(files, "path").mapInArrow(read, schema)
 
 
 def _read_contents(

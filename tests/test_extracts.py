@@ -91,6 +91,15 @@ def test_files_larger_than_a_batch_make_the_trip_in_order(spark, session_setting
         assert_rows(FileTree(spark, second).lines(whole_file_bytes), rows(lines))
 
 
+def test_long_files_are_written_in_parts_and_come_out_whole(spark, tmp_path):
+    files = {"a/long": [str(number) for number in range(120)], "a/short": ["x"] * 10, "../long": ["x"] * 11}
+    receipts, figures = write_line_files(log_lines(spark, files).orderBy("line"), str(tmp_path / "root"), part_lines=10)
+    assert_rows(receipts.drop("error"), [("a/long", 120), ("a/short", 10), ("../long", 0)])
+    assert figures == {"written": 2, "failed": 1}
+    texts = {f"root/{path}": "".join(f"{line}\n" for line in files[path]).encode() for path in ("a/long", "a/short")}
+    assert read_tree(tmp_path) == texts
+
+
 def test_a_large_file_stays_whole_when_spark_splits_a_skewed_join(spark, session_settings, tmp_path):
     session_settings(
         {
