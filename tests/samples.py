@@ -254,7 +254,8 @@ class _Tenant:
         sites += [sites[0] | {"name": "again"}, sites[1] | {"suspendedDateTime": "2026"}, {"siteLuid": "x"}]
         sites += [{}, 5, None]
         for pulled in ("2026-09-24T06-30-00Z", "2026-10-01T06-30-00Z", "2026-10-06T06-30-00Z"):
-            users = [self.user(name) for name in [*USERS, "u5", "u6"]]
+            idle = {"userId": "idle", "siteRoles": [{"siteId": SITES[0], "siteRole": "Viewer"}]}
+            users = [idle, *(self.user(name) for name in [*USERS, "u5", "u6"])]
             for entity, key, items in (("tenant_sites", "sites", sites), ("tenant_users", "users", users)):
                 good = [json.dumps({key: part}) for part in (items[:3], items[3 : self.pick(8, 20)], [], None, "x")]
                 for number, body in enumerate([*good, "", '{"error": 1}', good[0][:-3], "[]"]):
@@ -304,6 +305,12 @@ class _Tenant:
         for path in (None, "", "/", f"/etc/{dated}/eventType=tenant_login/a.txt", f"a/../{dated}/entityType=tasks/b"):
             for site, dataset in ((SITES[0], "activitylog"), (None, "activitylog"), (SITES[0], "snapshots")):
                 self.add("source_listing", path, site, dataset, None, when)
+        for site, dataset, kind in (
+            (SITES[0], "activitylog", "eventType=Login"),
+            (None, "activitylog", "eventType=tenant_login"),
+            (SITES[0], "snapshots", "entityType=tasks"),
+        ):
+            self.add("source_listing", f"siteLuid={site or ''}/{dated}/{kind}/never-delivered", site, dataset, 1, when)
         self.add("activity_lines", f"../{dated}/eventType=View/up.txt", 1, None, when, "{}")
         page = "reference/tenant_sites/page-0001.json"
         for path in (f"eventType=Login/{dated}/.a.crc", "a.txt.part", "b.parquet", page):

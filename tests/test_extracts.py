@@ -13,7 +13,7 @@ from lakepipe.sinks.files import write_binary_files, write_line_files
 from lakepipe.sources.folders import FileTree, RawFolder, with_content
 from lakepipe.sources.landing import Landing
 from tests import plain, samples
-from tests.helpers import assert_rows, log_lines, parquet_bytes, read_tree, rows, write_tree
+from tests.helpers import assert_rows, log_lines, parquet_bytes, read_tree, rows, time, write_tree
 
 DATED = "siteLuid=s/y=2026/m=10/d=06/h=23"
 LOGS = ExtractJob("logs")
@@ -71,6 +71,18 @@ def test_a_file_that_fails_once_is_tried_again(spark, tmp_path):
     assert result.report.status == "success" and read_tree(tmp_path / "extract") == files
 
 
+def test_copying_a_file_that_transforms_cannot_see_degrades_the_extract(spark, tmp_path):
+    files = [{"path": path, "site_luid": "s"} for path in ("a/_b.txt", ".a/b.txt", "_k=1/b_.txt")]
+    tables = {
+        "source_listing": [file | {"dataset": "activitylog"} for file in files],
+        "activity_lines": [file | {"line_no": 1, "line": "{}", "delivered_at": time("2026-10-01")} for file in files],
+    }
+    folder = str(tmp_path / "extract")
+    report = run_extract(Landing(spark, samples.write_tables(tmp_path, tables)), LOGS, folder).report
+    assert (report.status, report.counts["copied"], report.counts["hidden"]) == ("degraded", 3, 2)
+    assert_rows(FileTree(spark, folder).files().select("path"), [("_k=1/b_.txt",)])
+
+
 def test_nothing_is_written_outside_the_root_or_left_half_done(spark, tmp_path):
     write_tree(tmp_path, {"root/taken/x": "x"})
     paths = ["ok", "../escaped", f"{tmp_path}/absolute", "taken", "taken/x/below"]
