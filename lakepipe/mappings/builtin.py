@@ -142,7 +142,11 @@ ACTIVITY_LOG_AUTO = EventMapping("activity_log_auto", (Input(files=TEXT_FILES),)
 
 # For loads: one unreadable value must not turn the column that holds the mark into text.
 ACTIVITY_LOG = EventMapping(
-    "activity_log", (Input(files=TEXT_FILES),), discover="all", time_fields=("eventTime", "eventProcessedTime")
+    "activity_log",
+    (Input(files=TEXT_FILES),),
+    discover="all",
+    time_fields=("eventTime", "eventProcessedTime"),
+    incremental=True,
 )
 
 BUILTIN = {

@@ -115,8 +115,9 @@ class EventMapping:
         require_choice(f"format of mapping {self.name}", self.format, ("parquet", "csv"))
         if not self.inputs:
             raise SettingsError(f"mapping {self.name} has no input")
-        if self.incremental and (self.discover or self.partition_by or self.select != "all" or self.format == "csv"):
-            raise SettingsError(f"incremental mapping {self.name} must read all files into declared, plain Parquet")
+        types_are_fixed = not self.discover or (self.discover == "all" and self.time_fields is not None)
+        if self.incremental and not (types_are_fixed and self.select == "all"):
+            raise SettingsError(f"incremental mapping {self.name} must read all records, and name its time fields")
         if not self.discover and not self.columns:
             raise SettingsError(f"mapping {self.name} neither declares nor discovers columns")
         if not self.discover and (unknown := set(self.partition_by) - {*self.columns, self.snapshot_time_field}):

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from lakepipe.errors import SettingsError, require_choice
 from lakepipe.filesystem import Location, folder_name, resolve
+from lakepipe.functions.paths import DATE_FIRST, TYPE_FIRST
 from lakepipe.functions.times import Moment
 from lakepipe.mappings import AnyMapping, EventMapping
 from lakepipe.mappings.builtin import BUILTIN
@@ -31,10 +32,11 @@ Entry = Mapping[str, Any]
 
 SECTIONS = ("version", "source", "storage", "strict", "extraction", "transform", "load", "destinations")
 SOURCE_KINDS = {"folder": RawFolder, "tables": Landing}
+LAYOUTS = {"date-first": DATE_FIRST, "type-first": TYPE_FIRST, "schema-first": TYPE_FIRST}
 TABLE_SOURCES = ("transformer_mappings", "source_file_path", "snapshot_source_dir")
 
 # The keys of a document's entries, each with the setting that it fills.
-_EXTRACT_KEYS = {"scope": "scope", "layout": "layout", "overwrite": "overwrite"}
+_EXTRACT_KEYS = {"scope": "scope", "overwrite": "overwrite"}
 _LOG_KEYS = _EXTRACT_KEYS | {"lookback_days": "days"}
 _SNAPSHOT_KEYS = _EXTRACT_KEYS | {
     "lookback_intervals": "intervals",
@@ -89,7 +91,10 @@ class RunDocument:
             recent, keys, types_key = ExtractJob.recent_logs, _LOG_KEYS, "event_types"
         else:
             recent, keys, types_key = ExtractJob.recent_snapshots, _SNAPSHOT_KEYS, "entity_types"
-        settings = _settings(entry, keys, ["data", "sites", "start_time", "end_time", types_key], f"extraction {name}")
+        other_keys = ["data", "sites", "start_time", "end_time", "folder_layout", types_key]
+        layout = entry.get("folder_layout") or "date-first"
+        require_choice(f"folder_layout of extraction {name}", layout, LAYOUTS)
+        settings = _settings(entry, keys, other_keys, f"extraction {name}") | {"layout": LAYOUTS[layout]}
         needed = required_types(spec for load in loads for spec in load.tables)
         types = needed if entry.get(types_key) == "needed" else _names(entry.get(types_key))
         job = recent(name, entry.get("end_time") or self.now, sites=_names(entry.get("sites")), types=types, **settings)

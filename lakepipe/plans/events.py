@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,14 +15,14 @@ from pyspark.sql.types import TimestampType
 from lakepipe.errors import BadLinesError
 from lakepipe.frames import local_frame
 from lakepipe.functions.text import column
+from lakepipe.functions.times import from_micros
 from lakepipe.mappings import EventMapping, Field
 from lakepipe.operators.mapping import MappedLines
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.csv import write_csv
 from lakepipe.sinks.table import Table, Write
-from lakepipe.sources.folders import stream_lines
+from lakepipe.sources.folders import FileTree, is_log
 from lakepipe.sources.records import is_record
-from lakepipe.streaming.batches import Progress, catch_up, into_table
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +46,22 @@ class EventsResult(NamedTuple):
 
 
 def transform_events(
-    lines: DataFrame, mapping: EventMapping, path: str, *, strict: bool = False, count_fields: bool = False
+    lines: DataFrame,
+    mapping: EventMapping,
+    path: str,
+    *,
+    strict: bool = False,
+    count_fields: bool = False,
+    commit: Callable[[Table, Write], Write] | None = None,
 ) -> EventsResult:
     """Write the mapping's table at ``path``, in one pass that also takes all counts.
 
-    A rerun replaces the table, or of a partitioned one the partitions that it has rows for. Bad
-    lines are set aside under ``table.rejected()``; if ``strict``, they fail the run instead and the
-    old table stays. A CSV mapping is also exported to ``<path>/csv``.
+    Unless ``commit`` does otherwise, a rerun replaces the table, or of a partitioned one the partitions
+    that it has rows for. Bad lines are set aside under ``table.rejected()``; if ``strict``, they fail
+    the run instead and the old table stays. A CSV mapping is also exported to ``<path>/csv``.
     """
-    _warn_of_mixed_sources(mapping)
+    for message in mapping.warnings():
+        log.warning(message)
     mapped = MappedLines(lines, mapping)
     inputs = mapped.mapping.inputs
     counted = [(no, field) for no, source in enumerate(inputs) for field in source.fields] if count_fields else []
@@ -72,8 +78,8 @@ def transform_events(
     write = table.stage(rows, mapping.partition_by)
     if strict:
         _refuse_bad_lines(mapping, table, write)
-    commit = table.commit_partitions if mapping.partition_by else table.commit_replace
-    commit(write)
+    commit = commit or (Table.commit_partitions if mapping.partition_by else Table.commit_replace)
+    commit(table, write)
     if mapping.format == "csv":
         write_csv(table.read(), f"{path}/csv", mapping.partition_by)
 
@@ -87,29 +93,29 @@ def transform_events(
     return EventsResult(table, report(f"transform {mapping.name}", status, **counts), list(seen["records"]), yields)
 
 
-def transform_new_files(root: str, mapping: EventMapping, table: Table, strict: bool = False) -> JobReport:
-    """Append the records of those log files under ``root`` that the table does not hold yet.
+def transform_new_files(tree: FileTree, mapping: EventMapping, path: str, *, strict: bool = False) -> JobReport:
+    """:func:`transform_events` for a tree of log files, reading only those modified since the last call.
 
-    The work grows with the new files rather than with the history. A stream's checkpoint remembers
-    the files. A table that was written another way, or by a mapping that has since changed, is rebuilt.
+    The table remembers the newest time that it covers, and a fingerprint of the files up to then. If
+    one of those was since changed, removed or slipped in, or the mapping is another, all are read again.
     """
-    declared = hashlib.sha256(repr(mapping).encode()).hexdigest()
-    stored = table.version().properties
-    checkpoint = stored["checkpoint"] if stored.get("mapping") == declared else f"_checkpoints/{uuid.uuid4().hex}"
-    counts = Counter(rows_written=0, bad_lines=0)
-
-    def add(batch: DataFrame, progress: Progress) -> None:
-        write = table.stage(batch)
-        if strict:
-            _refuse_bad_lines(mapping, table, write)
-        is_continued = table.version().properties.get("checkpoint") == checkpoint
-        commit = table.commit_append if is_continued else table.commit_replace
-        commit(write, progress | {"mapping": declared, "checkpoint": checkpoint})
-        counts.update(rows_written=write.rows, bad_lines=write.rejected)
-
-    rows = MappedLines(stream_lines(table.spark, root), mapping).rows_and_rejects()
-    catch_up(into_table(rows, table, (table.root / checkpoint).uri, add))
-    return report(f"transform {mapping.name}", DEGRADED if counts["bad_lines"] else SUCCESS, **counts)
+    covered = Table(tree.spark, path).version().properties
+    modified, fingerprint = F.unix_micros("modified_at"), F.xxhash64("path", "size_bytes", "modified_at")
+    is_covered = modified <= F.lit(covered.get("through"))
+    logs = tree.files().where(is_log(F.col("path")))
+    through, files, earlier_files = logs.agg(
+        F.max(modified), F.bit_xor(fingerprint), F.bit_xor(F.when(is_covered, fingerprint))
+    ).first()
+    coverage = {"mapping": hashlib.sha256(repr(mapping).encode()).hexdigest(), "through": through, "files": files}
+    if coverage == covered:
+        return report(f"transform {mapping.name}", files_read=0, rows_written=0, bad_lines=0)
+
+    if (coverage["mapping"], earlier_files) == (covered.get("mapping"), covered.get("files")):
+        lines = tree.lines(modified_after=from_micros(covered["through"]))
+        commit = partial(Table.commit_append, properties=coverage, merge_columns=True)
+    else:
+        lines, commit = tree.lines(), partial(Table.commit_replace, properties=coverage)
+    return transform_events(lines, mapping, path, strict=strict, commit=commit).report
 
 
 def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None:
@@ -119,11 +125,6 @@ def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None
         raise BadLinesError(f"{mapping.name}: {write.rejected} bad line(s), first at {first.path}:{first.line_no}")
 
 
-def _warn_of_mixed_sources(mapping: EventMapping) -> None:
-    for message in mapping.warnings():
-        log.warning(message)
-
-
 def _input_figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:
     """The ``files`` read, the ``records`` of each input, and the values ``sent`` for each counted field."""
     own = [is_record() & (F.col("input_no") == no) for no in range(len(mapped.mapping.inputs))]

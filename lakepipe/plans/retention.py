@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.sql.types import StructField, TimestampType
+
+from lakepipe.errors import SettingsError
 from lakepipe.functions.text import column
 from lakepipe.functions.times import at, from_micros
 from lakepipe.sinks.table import Segment, Table
@@ -21,6 +24,8 @@ def expire_rows(table: Table, time_column: str, oldest: datetime) -> int:
     while those of earlier processes are only named in the log.
     """
     version, rows_before = table.version(), table.row_count()
+    if version.number and StructField(time_column, TimestampType()) not in version.schema:
+        raise SettingsError(f"rows of {table.root.uri} cannot expire by {time_column}, which is no time")
 
     def bounds(segment: Segment) -> list[datetime | None]:
         return [from_micros(micros) for micros in segment.bounds.get(time_column, (None, None))]

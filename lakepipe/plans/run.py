@@ -127,8 +127,8 @@ class Run:
         if isinstance(mapping, SnapshotMapping):
             files = with_content(self._snapshot_paths(tree, mapping), self.storage.extract)
             return [unite_files(files, output, are_latest=mapping.select == "latest", need_every_type=strict).report]
-        if mapping.incremental and tree.root.exists():
-            return [transform_new_files(tree.root.uri, mapping, Table(self.spark, output), strict)]
+        if mapping.incremental:
+            return [transform_new_files(tree, mapping, output, strict=strict)]
         self.transformed[mapping.name] = transform_events(tree.lines(), mapping, output, strict=strict)
         return [self.transformed[mapping.name].report]
 

@@ -24,7 +24,7 @@ from lakepipe.filesystem import Location
 from lakepipe.frames import local_frame
 from lakepipe.functions.text import column
 from lakepipe.functions.times import from_micros
-from lakepipe.operators.schema import diff_schemas
+from lakepipe.operators.schema import common_schema, diff_schemas
 from lakepipe.sinks.documents import Document
 from lakepipe.sources.rejects import REJECTED, REJECTED_TYPE, is_rejected
 
@@ -185,18 +185,27 @@ class Table:
         return write
 
     def commit_append(
-        self, write: Write, properties: Mapping[str, Any] | None = None, instead_of: Collection[Segment] = ()
+        self,
+        write: Write,
+        properties: Mapping[str, Any] | None = None,
+        instead_of: Collection[Segment] = (),
+        merge_columns: bool = False,
     ) -> Write:
-        """Add a staged write with the table's columns, dropping the segments that it supersedes."""
+        """Add a staged write with the table's columns, dropping the segments that it supersedes.
+
+        With ``merge_columns``, either side may lack columns of the other, which then read as null.
+        """
         base = self.version()
         if not base.number:
             return self.commit_replace(write, properties)
-        if changes := diff_schemas(base.schema, write.schema):
+        changes = diff_schemas(base.schema, write.schema)
+        if any(change.change == "retyped" or not merge_columns for change in changes):
             self.discard(write)
             raise SchemaDriftError(self.root.uri, changes)
         superseded = {segment.folder for segment in instead_of}
         self._commit(
             base,
+            schema=common_schema([*base.schema, *write.schema]),
             segments=[segment for segment in base.segments if segment.folder not in superseded] + write.segments,
             rejected=base.rejected + write.rejected_folders,
             marks={name: _greatest(base.marks[name], high) for name, high in write.marks.items() if name in base.marks},

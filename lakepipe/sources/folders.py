@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from lakepipe.filesystem import Location, task_filesystem
 from lakepipe.frames import collect_at_most, local_frame, lookup, materialize, spread
 from lakepipe.functions import paths
+from lakepipe.functions.times import Moment, at
 from lakepipe.session import configure
 from lakepipe.sources.landing import LOGS, SCHEMAS, SNAPSHOTS
 from lakepipe.sources.pages import PAGES_FOLDER
@@ -50,7 +51,7 @@ class FileTree:
         # Spark plans its tasks as if they had to read the files.
         return self._scan.select(_relative_path(self.root), *facts).coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def lines(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    def lines(self, modified_after: Moment | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """``path``, ``line_no`` and ``line`` of every log file. Only LF ends a line.
 
         Files above ``whole_file_bytes`` are read in blocks by many tasks.
@@ -58,6 +59,8 @@ class FileTree:
         if self._scan is None:
             return local_frame(self.spark, [], "path string, line_no bigint, line string")
         logs = self._scan.where(is_log(_relative_path(self.root)))
+        if modified_after is not None:
+            logs = logs.where(F.col("_metadata.file_modification_time") > at(modified_after))
         is_large = F.col("_metadata.file_size") > whole_file_bytes
         lines = _split_lines(logs.where(~is_large), self.root)
         large = collect_at_most(logs.where(is_large).select("path"), MAX_SPLIT_FILES, "large files")

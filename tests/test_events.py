@@ -14,6 +14,7 @@ from lakepipe.operators.mapping import map_events
 from lakepipe.plans.events import profile_columns, transform_events, transform_new_files
 from lakepipe.sinks.documents import Register
 from lakepipe.sinks.table import Table
+from lakepipe.sources.folders import FileTree
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.records import read_records
 from tests import plain
@@ -62,16 +63,22 @@ def test_a_rerun_replaces_only_the_partitions_that_it_has_rows_for(spark, tmp_pa
     assert_rows(result.table.read(), [("a b%", 4), ("007", 2), (None, 3)])
 
 
-def test_an_incremental_transform_reads_each_file_once_until_the_mapping_changes(spark, tmp_path):
-    table, written = Table(spark, str(tmp_path / "table")), []
-    narrower = replace(NUMBERS, inputs=(Input(fields=FIELDS[1:]),))
-    for number, mapping in enumerate([NUMBERS, NUMBERS, narrower]):
-        root = write_tree(tmp_path / "logs", {f"{number}.txt": f'{{"n": {number}}}\n'})
-        # Each file seems a year older than the one before.
-        os.utime(f"{root}/{number}.txt", (0, 1_790_000_000 - number * 32_000_000))
-        written.append(transform_new_files(root, mapping, table).counts["rows_written"])
-    assert written == [1, 1, 3]
-    assert_rows(table.read(), [(0,), (1,), (2,)])
+def test_an_incremental_transform_reads_only_new_files_while_the_earlier_ones_stay_the_same(spark, tmp_path):
+    mapping, path = replace(AUTO, time_fields=(), incremental=True), str(tmp_path / "table")
+
+    def files_read_after(name, line, second, mapping=mapping):
+        root = write_tree(tmp_path / "logs", {name: line})
+        os.utime(f"{root}/{name}", (second, second))
+        return transform_new_files(FileTree(spark, root), mapping, path).counts["files_read"]
+
+    assert files_read_after("first", '{"a": 1}', second=10) == 1
+    assert files_read_after("first", '{"a": 1}', second=10) == 0
+    assert files_read_after("with a new field", '{"b": 2}', second=20) == 1
+    assert_rows(Table(spark, path).read().select("a", "b"), [("1", None), (None, "2")])
+    assert files_read_after("back-dated", '{"a": 3}', second=20) == 3
+    assert files_read_after("first", '{"a": 4}', second=30) == 3
+    assert files_read_after("last", '{"a": 5}', second=40, mapping=replace(mapping, type_field="kind")) == 4
+    assert_rows(Table(spark, path).read().select("a"), [("4",), (None,), ("3",), ("5",)])
 
 
 def test_any_key_can_be_a_stored_column(spark, tmp_path):
@@ -116,7 +123,16 @@ def test_typed_columns_with_different_sources_are_warned_of():
     assert builtin.BACKGROUND_JOBS.warnings() == []
 
 
-@pytest.mark.parametrize("change", [{"inputs": ()}, {"format": "xml"}, {"select": "x"}, {"partition_by": ("x",)}])
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"inputs": ()},
+        {"format": "xml"},
+        {"select": "x"},
+        {"partition_by": ("x",)},
+        {"incremental": True, "discover": "all"},
+    ],
+)
 def test_unusable_mappings_are_refused(change):
     with pytest.raises(SettingsError):
         replace(NUMBERS, **change)

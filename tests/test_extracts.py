@@ -100,7 +100,7 @@ def test_files_larger_than_a_batch_make_the_trip_in_order(spark, session_setting
     write_binary_files(with_content(FileTree(spark, first).files(), first, piece_bytes=64), second)
     assert read_tree(first) == read_tree(second)
     for whole_file_bytes in (100, 10_000):
-        assert_rows(FileTree(spark, second).lines(whole_file_bytes), rows(lines))
+        assert_rows(FileTree(spark, second).lines(whole_file_bytes=whole_file_bytes), rows(lines))
 
 
 def test_long_files_are_written_in_parts_and_come_out_whole(spark, tmp_path):

@@ -139,6 +139,11 @@ def test_expired_rows_leave_storage_and_never_return(spark, target, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_rows_only_expire_by_a_time(spark, target):
+    result = target.attempt(replace(APPEND, retention_days=1), Incoming(spark.range(3)))
+    assert (result.outcome, result.row_count) == ("failed", 3)
+
+
 def test_a_load_knows_the_event_types_that_it_needs():
     def fed_by(*mappings):
         return [TableSpec("t", source=FromMappings("folder", mappings))]

@@ -150,6 +150,7 @@ def test_a_second_full_run_changes_nothing(spark, odd_tables, tmp_path):
     first = rows(queries.full_run(spark, odd_tables, out=str(tmp_path)))
     assert_rows(queries.full_run(spark, odd_tables, out=str(tmp_path)), first)
     assert not list(tmp_path.glob("target/*/*/*/_versions/*2.json"))
+    assert Table(spark, str(tmp_path / "transform/events/activity_log")).version().number == 1
 
 
 def test_single_jobs_run_from_the_command_line(spark, odd_tables, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Continuous jobs across stops and replays."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,6 +64,8 @@ def test_raw_log_files_are_ingested_once_as_they_land(spark, tmp_path):
     for name in ("a", "b"):
         # The second line is broken on purpose.
         write_tree(logs, {f"eventType=View/{name}.txt": json.dumps({"siteLuid": name}) + "\n{", f"{name}.parquet": "x"})
+        # The second file seems years older than the first.
+        os.utime(logs / f"eventType=View/{name}.txt", (0, {"a": 1e9, "b": 1e8}[name]))
         catch_up(jobs.ingest_events(stream_lines(spark, str(logs)), table, str(tmp_path / "checkpoint")))
     assert_rows(table.read().select("eventType", "siteLuid"), [("View", "a"), ("View", "b")])
     assert_rows(table.rejected(), [(f"eventType=View/{name}.txt", 2, "{") for name in "ab"])
