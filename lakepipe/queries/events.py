@@ -76,9 +76,7 @@ def activity_log_auto_table(
     return profile_columns(_table(spark, data_dir, builtin.ACTIVITY_LOG_AUTO, strict, out).read())
 
 
-def events_csv_export(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None
-) -> DataFrame:
+def events_csv_export(spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None) -> DataFrame:
     """Export job events as CSV, one folder per type, and return the cells as they read back."""
     return read_csv(spark, f"{_table(spark, data_dir, builtin.JOB_EVENTS_CSV, strict, out).root.uri}/csv")
 
