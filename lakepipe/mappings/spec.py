@@ -133,22 +133,19 @@ class EventMapping:
     def path_under(self, root: str) -> str:
         return f"{resolve(root, self.folder)}/{folder_name(self.name)}"
 
-    def fields_named(self, name: str) -> dict[Field, list[int]]:
-        """The different ways in which a column is filled, each with the inputs that use it."""
-        ways: dict[Field, list[int]] = {}
+    @functools.cached_property
+    def fields_by_column(self) -> dict[str, dict[Field, list[int]]]:
+        """Per column, the different ways in which it is filled, each with the inputs that use it."""
+        ways: dict[str, dict[Field, list[int]]] = {name: {} for name in self.column_order}
         for number, source in enumerate(self.inputs):
             for field in source.fields:
-                if field.name == name:
-                    ways.setdefault(field, []).append(number)
+                ways.setdefault(field.name, {}).setdefault(field, []).append(number)
         return ways
 
     @property
     def columns(self) -> dict[str, str]:
         """Name and type of each column. Where inputs disagree, the type is one that holds both."""
-        types: dict[str, set[str]] = {name: set() for name in self.column_order}
-        for source in self.inputs:
-            for field in source.fields:
-                types.setdefault(field.name, set()).add(field.type)
+        types = {name: {field.type for field in fields} for name, fields in self.fields_by_column.items()}
         return {
             name: min(kinds) if len(kinds) == 1 else "double" if kinds == {"bigint", "double"} else "string"
             for name, kinds in types.items()
@@ -163,8 +160,8 @@ class EventMapping:
     def warnings(self) -> list[str]:
         """Typed columns fed by different source fields, whose values may not all be readable."""
         messages = []
-        for name in self.columns:
-            fields = [field for field in self.fields_named(name) if field.keys]
+        for name, ways in self.fields_by_column.items():
+            fields = [field for field in ways if field.keys]
             sources = sorted({field.source for field in fields})
             if len(sources) > 1 and any(field.type != "string" for field in fields):
                 messages.append(f"{self.name}.{name} is not text, yet is fed by different fields: {', '.join(sources)}")

@@ -85,7 +85,10 @@ def _list_from_document(entry: Mapping[str, Any]) -> PagedList:
 def _input_from_document(entry: Mapping[str, Any], types: Mapping[str, str | None], type_field: str) -> Input:
     sources = entry.get("mappings") or {}
     fields = tuple(Field.parse(name, kind, sources.get(name), type_field) for name, kind in types.items())
-    return Input(entry.get(type_field) or entry.get("eventType") or None, fields, _file_pattern(entry, "*.json"))
+    event_type, files = entry.get(type_field) or entry.get("eventType") or None, _file_pattern(entry, "*.json")
+    only_names_the_type = event_type and files.recursive and files.folder == f"**/eventType={event_type}"
+    is_by_type = only_names_the_type and "*" not in event_type
+    return Input(event_type, fields, replace(files, folder=None) if is_by_type else files)
 
 
 def _file_pattern(entry: Mapping[str, Any], default_name: str) -> FilePattern:

@@ -13,7 +13,7 @@ from lakepipe.frames import lookup
 from lakepipe.functions import paths
 from lakepipe.functions.times import iso_text
 from lakepipe.functions.values import is_read_from_text, member, read_text, read_value
-from lakepipe.mappings import EventMapping, Field
+from lakepipe.mappings import EventMapping, Field, FilePattern
 from lakepipe.operators.discovery import discover_columns, first_records
 from lakepipe.operators.selection import latest_per_type
 from lakepipe.sources.records import is_bad_line, is_record, with_record
@@ -77,7 +77,7 @@ class MappedLines:
         return (read_text if self._is_text(field) else read_value)(self._source(field), sql_type)
 
     def _column(self, name: str, kind: str) -> Column:
-        ways = self.mapping.fields_named(name)
+        ways = self.mapping.fields_by_column[name]
         if [len(numbers) for numbers in ways.values()] == [len(self.mapping.inputs)]:
             return self._read(*ways)
         kind = self._written_type(kind)
@@ -99,19 +99,32 @@ def _from_inputs(numbers: Sequence[int]) -> Column:
 
 
 def _select(lines: DataFrame, mapping: EventMapping) -> DataFrame:
-    tests = [source.matches("path") for source in mapping.inputs]
-    if len(tests) == 1:
-        selected = lines.where(tests[0]).withColumn("input_no", F.lit(0))
+    if len(mapping.inputs) == 1:
+        selected = lines.where(mapping.inputs[0].matches("path")).withColumn("input_no", F.lit(0))
     else:
         candidates = lines.where(paths.might_contain("path", (source.clue for source in mapping.inputs)))
-        numbers = F.array(*(F.when(test, number) for number, test in enumerate(tests)))
-        selected = candidates.withColumn("input_no", F.explode(numbers)).where(F.col("input_no").isNotNull())
+        selected = candidates.withColumn("input_no", F.explode(_matching_inputs(mapping)))
     if mapping.select == "all":
         return selected
     newest = latest_per_type(selected.select("path", "input_no").distinct(), "input_no")
     return selected.join(lookup(newest, "latest-files"), ["path", "input_no"], "left_semi")
 
 
+def _matching_inputs(mapping: EventMapping) -> Column:
+    """The numbers of the inputs that select a line. Those that go by type, often hundreds, share one lookup."""
+    by_type: dict[FilePattern, dict[str, list[int]]] = {}
+    matches = []
+    for number, source in enumerate(mapping.inputs):
+        if source.is_by_type:
+            by_type.setdefault(source.files, {}).setdefault(source.event_type, []).append(number)
+        else:
+            matches.append(F.when(source.matches("path"), F.lit([number])))
+    for files, numbers in by_type.items():
+        of_type = F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry))
+        matches.append(F.when(files.matches("path"), F.try_element_at(of_type, paths.file_type("path"))))
+    return F.concat(*(F.coalesce(match, F.array()) for match in matches))
+
+
 def _with_discovered_columns(selected: DataFrame, mapping: EventMapping) -> EventMapping:
     """The type from the path comes first, then every other key of the records, taken literally."""
     found = discover_columns(first_records(selected) if mapping.discover == "first" else selected, mapping.time_fields)

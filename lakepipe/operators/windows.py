@@ -94,17 +94,20 @@ def delivery_gaps(
 ) -> DataFrame:
     """The snapshots that are overdue at the window's end.
 
-    A site's type is 'stale' if its newest hour is more than two deliveries old. A requested type is
-    'missing' if no site delivered it within the window. Without ``types``, all are looked at.
+    A site's type is 'stale' if its newest hour is more than two deliveries old. A type is 'missing' if
+    no site delivered it within the window. Without ``types``, all that came before its end are expected.
     """
     require_choice("cadence", cadence, CADENCES)
-    listed = listing.where((F.col("dataset") == SNAPSHOTS) & window.holds("delivered_at"))
     wanted = paths.file_type("path").isNotNull() if types is None else paths.has_type("path", types)
-    listed = describe_files(listed.where(wanted)).withColumnRenamed("type_name", "entity_type")
-    newest = listed.groupBy("entity_type", "site_luid").agg(F.max("hour").alias("newest_hour"))
+    offered = listing.where((F.col("dataset") == SNAPSHOTS) & (F.col("delivered_at") < at(window.end)) & wanted)
+    if types is None:
+        expected = offered.select(paths.file_type("path").alias("entity_type")).distinct()
+    else:
+        expected = local_frame(listing.sparkSession, [(name,) for name in sorted(set(types))], "entity_type string")
+    recent = describe_files(offered.where(window.holds("delivered_at"))).withColumnRenamed("type_name", "entity_type")
+    newest = recent.groupBy("entity_type", "site_luid").agg(F.max("hour").alias("newest_hour"))
     stale = newest.where(F.col("newest_hour") < at(window.end - STALE_INTERVALS * CADENCES[cadence]))
-    requested = local_frame(listing.sparkSession, [(name,) for name in sorted(set(types or ()))], "entity_type string")
-    missing = requested.join(listed.select("entity_type").distinct(), "entity_type", "left_anti")
+    missing = expected.join(recent.select("entity_type").distinct(), "entity_type", "left_anti")
     return stale.select(F.lit("stale").alias("gap"), "*").unionByName(
         missing.withColumn("gap", F.lit("missing")), allowMissingColumns=True
     )

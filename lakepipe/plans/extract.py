@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -145,11 +145,12 @@ def run_extract(
     Files that fail are tried once more; if any still does, the run is degraded. So it is when a copied
     file has a hidden name, which transforms pass over.
     """
-    listed = listed_for(source.listing, job, sites)
+    offered = listed_for(source.listing, replace(job, window=None), sites)
+    listed = offered.where(job.window.holds("delivered_at")) if job.window else offered
     spark = listed.sparkSession
     checks = {}
     if job.dataset == SNAPSHOTS and job.window:
-        checks["gaps"] = act_on_gaps(delivery_gaps(listed, job.window, job.types, job.cadence), job.gap_action)
+        checks["gaps"] = act_on_gaps(delivery_gaps(offered, job.window, job.types, job.cadence), job.gap_action)
 
     status = F.col("status")
     plan, planned = store(

@@ -117,6 +117,15 @@ def test_the_type_of_an_input_stands_in_where_the_path_has_none(spark):
     assert_rows(map_events(lines, mapping), [("Assumed", 1), ("T", 2)])
 
 
+def test_a_line_gives_a_row_for_every_input_that_selects_it(spark):
+    many = [Input(f"T{number}", FIELDS) for number in range(50)]
+    others = [Input("T1", FIELDS), Input("T1", FIELDS, FilePattern(name="b")), Input(None, FIELDS, FilePattern("x"))]
+    files = ["eventType=T1/a", "x/eventType=T1/b", "eventType=T49/a", "eventType=T50/a"]
+    lines = log_lines(spark, {path: [{"n": number}] for number, path in enumerate(files)})
+    mapped = map_events(lines, EventMapping("m", (*many, *others)))
+    assert_rows(mapped, [("T1", 0)] * 2 + [("T1", 1)] * 4 + [("T49", 2)])
+
+
 def test_typed_columns_with_different_sources_are_warned_of():
     (warning,) = builtin.AUDIT_EVENTS.warnings()
     assert "event_time" in warning and "created_at, eventTime, timestamp" in warning

@@ -135,6 +135,18 @@ def test_gaps_warn_fail_or_pass_by_setting(spark, odd_tables, caplog):
         queries.delivery_gaps(spark, odd_tables, action="error")
 
 
+def test_an_extract_of_all_types_misses_one_that_stopped_coming(spark, tmp_path):
+    deliveries = {"users": "2026-10-06T23:10", "flows": "2026-10-01", "future": "2026-10-08"}
+    listing = [
+        {"path": f"{DATED}/entityType={kind}/f", "site_luid": "s", "dataset": "snapshots", "delivered_at": time(when)}
+        for kind, when in deliveries.items()
+    ]
+    source = Landing(spark, samples.write_tables(tmp_path, {"source_listing": listing}))
+    job = ExtractJob.recent_snapshots("snapshots", "2026-10-07", gap_action="error")
+    with pytest.raises(DeliveryGapError, match="^no site delivered flows$"):
+        run_extract(source, job, str(tmp_path / "extract"))
+
+
 def test_requested_sites_must_exist_but_may_be_inactive(spark, odd_tables):
     pages = Landing(spark, odd_tables).pages
     assert_rows(named_sites(pages, ["central", "team-3"]), [(samples.SITES[0],)])
