@@ -22,6 +22,8 @@ BROADCAST_LIMIT_SETTING = "spark.lakepipe.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
 MAX_PARALLEL_JOBS = 8
+# Parquet looks at the size of a row group only every hundred rows or more, which whole files would make gigabytes.
+_HUGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,14 +51,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame, name: str, partition_by: Sequence[str] = (), huge_rows: bool = False) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     The result has no lineage, is computed once however often it is used, and outlives any executor.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, name)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    options = _HUGE_ROW_OPTIONS if huge_rows else {}
+    frame.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

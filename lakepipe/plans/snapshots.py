@@ -73,8 +73,9 @@ def unite_files(
     """
     spark = files.sparkSession
     typed = describe_files(files.select("path", "content")).where(F.col("type_name").isNotNull())
+    inspected = _with_site_column(inspect_files(typed, keep_content=True))
     # Stored by type, so that each table's job reads its own contents and not everyone's.
-    inspected = materialize(_with_site_column(inspect_files(typed, keep_content=True)), "snapshots", ["type_name"])
+    inspected = materialize(inspected, "snapshots", partition_by=["type_name"], huge_rows=True)
     manifest, sources = Manifest(spark, folder), Table(spark, f"{folder}/_source_files")
     types, variants, _ = run_together(
         spark,
