@@ -18,10 +18,10 @@ from lakepipe.operators.increments import is_new
 from lakepipe.operators.joins import many_to_many
 from lakepipe.operators.mapping import map_events
 from lakepipe.operators.running import running_total
-from lakepipe.session import work_folder
+from lakepipe.session import remove_work_folders, work_folder
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.records import read_records
-from tests.helpers import assert_rows, physical_plan, rows
+from tests.helpers import assert_rows, physical_plan, read_tree, rows, write_tree
 
 
 def test_a_running_total_carries_a_hot_group_across_tasks(spark, session_settings):
@@ -84,6 +84,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_clean_up_leaves_alone_what_others_keep_in_the_shared_folder(spark):
+    theirs = {"lakepipe-of-another-process/file": b"x"}
+    shared = write_tree(spark.conf.get("spark.checkpoint.dir"), theirs)
+    materialize(spark.range(3), "numbers")
+    remove_work_folders(spark)
+    assert read_tree(shared) == theirs
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
