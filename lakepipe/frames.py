@@ -36,6 +36,14 @@ class Stored(NamedTuple):
     figures: dict[str, Any]
 
 
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that is none of the ``taken`` names, in any case."""
+    taken = {name.lower() for name in taken}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly new columns in a way that computes each of them once per row.
 
@@ -70,16 +78,17 @@ def store(frame: DataFrame, name: str, **aggregates: Column) -> Stored:
     return Stored(materialize(observed, name), observation.get)
 
 
-def store_lookup(frame: DataFrame, name: str, **aggregates: Column) -> Stored:
+def store_lookup(frame: DataFrame, name: str, limit: int = DEFAULT_BROADCAST_LIMIT, **aggregates: Column) -> Stored:
     """Store the smaller side of a join, and mark it for broadcast only if it measures small.
 
     A larger side is joined by shuffle. Being a plain scan by then, it lets adaptive execution split
-    hot keys, which it cannot do for a side that comes straight out of an aggregation.
+    hot keys, which it cannot do for a side that comes straight out of an aggregation. ``limit`` is
+    in bytes, and holds unless the session sets another.
     """
     cells = [column(cell).cast("string") for cell in frame.columns]
     row_bytes = F.octet_length(F.concat_ws("", *cells)) + BYTES_PER_CELL * len(cells)
     stored = store(frame, name, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **aggregates)
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(limit)))
     return Stored(F.broadcast(stored.frame), stored.figures) if stored.figures["bytes"] <= limit else stored
 
 
