@@ -91,6 +91,11 @@ def side(frame: DataFrame, name: str) -> DataFrame:
     return keep_side(frame, name).frame
 
 
+def large_side(frame: DataFrame, name: str) -> DataFrame:
+    """Store a side of a join that is a fixed share of the corpus. It is never broadcast, and hot keys can be split."""
+    return stored(frame, name).hint("merge")
+
+
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Join at most one finding per document to all of its rows.
 

@@ -62,7 +62,7 @@ def _verify(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = texts.join(routed, list(KEY)).withColumn("text", F.arrow_udf(_lower, "binary")("text"))
     rows = corpus.stored(rows.withColumns({"doc_id": doc_id, "row": F.monotonically_increasing_id()}), "routed-texts")
     best = F.max(F.struct("doc_id", "row")).alias("best")
-    groups = corpus.side(rows.groupBy("text").agg(best, F.count("*").alias("group_size")), "groups")
+    groups = corpus.large_side(rows.groupBy("text").agg(best, F.count("*").alias("group_size")), "groups")
     verdicts = {"keep_id": F.col("best.doc_id"), "kept": F.col("best.row") == F.col("row")}
     return digests, suspects, rows.join(groups, "text").withColumns(verdicts)
 

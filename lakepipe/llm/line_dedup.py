@@ -30,12 +30,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     corpus.prepare(docs)
     positions = corpus.stored(_fingerprints(docs, min_lines, min_bytes), "fingerprints")
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    matches = positions.join(corpus.side(shared, "shared"), "fingerprint")
+    matches = positions.join(corpus.large_side(shared, "shared"), "fingerprint")
     windows = corpus.stored(_extended(matches, min_lines, min_bytes), "windows")
 
     place = F.struct(*KEY, "first")
     originals = windows.groupBy("run").agg(F.min(place).alias("original"), F.count("*").alias("count"))
-    originals = corpus.side(originals.where(F.col("count") > 1).drop("count"), "originals")
+    originals = corpus.large_side(originals.where(F.col("count") > 1).drop("count"), "originals")
     repeats = windows.join(originals, "run").where(place != F.col("original"))
     doomed = repeats.select(*KEY, F.explode(F.sequence("first", "last")).alias("number"))
     marked, found = corpus.attach(docs, doomed.groupBy(*KEY).agg(F.collect_set("number").alias("lines")), "lines")
