@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from lakepipe.frames import in_parallel, lookup, materialize
 from lakepipe.functions.text import non_empty, or_empty
 from lakepipe.mappings.builtin import VIEW_REQUEST
-from lakepipe.operators.joins import hour_in_force
+from lakepipe.operators.joins import hour_in_force, with_details
 from lakepipe.operators.running import running_total
 from lakepipe.operators.selection import dated_rows
 from lakepipe.sources.pages import SITES, USERS, read_items, read_memberships
 from lakepipe.sources.records import distinct_events, event_type, line_digest, of_type, read_records
 
 INTERACTIVE_TYPES = ("Login", "Logout", "View", "Download", VIEW_REQUEST)
+_LINE = ("path", "line_no")
 
 
 def is_failure() -> Column:
@@ -41,13 +42,10 @@ def enrich_events(lines: DataFrame, pages: DataFrame) -> DataFrame:
     records = read_records(lines, eventTime="timestamp", siteLuid="string", actorUserLuid="string")
     events = records.withColumn("eventType", event_type())
     columns = ["path", "line_no", "eventType", "eventTime", "siteLuid", "actorUserLuid"]
-    return (
-        events.join(sites, "siteLuid", "left")
-        .join(users, "actorUserLuid", "left")
-        .join(members, ["actorUserLuid", "siteLuid"], "left")
-        .select(*columns, "site_name", "site_status", "user_name", "site_role", "is_member")
-        .fillna(False, ["is_member"])
-    )
+    for side, keys in ((sites, ["siteLuid"]), (users, ["actorUserLuid"]), (members, ["actorUserLuid", "siteLuid"])):
+        events = with_details(events, side, keys, _LINE)
+    enriched = events.select(*columns, "site_name", "site_status", "user_name", "site_role", "is_member")
+    return enriched.fillna(False, ["is_member"])
 
 
 def roles_as_of(lines: DataFrame, user_snapshots: DataFrame) -> DataFrame:
@@ -63,12 +61,10 @@ def roles_as_of(lines: DataFrame, user_snapshots: DataFrame) -> DataFrame:
     )
     sides = [hour_in_force(events, users), roles]
     calendar, roles = in_parallel(lines.sparkSession, lambda side: lookup(side, "as-of"), sides)
-    return (
-        events.join(calendar, ["site", "hour"], "left")
-        .join(roles, ["site", "in_force", "luid"], "left")
-        .select(*columns, F.col("in_force").alias("snapshot_hour"), "in_snapshot", "site_role")
-        .fillna(False, ["in_snapshot"])
-    )
+    for side, keys in ((calendar, ["site", "hour"]), (roles, ["site", "in_force", "luid"])):
+        events = with_details(events, side, keys, _LINE)
+    dated = events.select(*columns, F.col("in_force").alias("snapshot_hour"), "in_snapshot", "site_role")
+    return dated.fillna(False, ["in_snapshot"])
 
 
 def activity_rollup(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,14 @@ from lakepipe.frames import lookup, spread
 CELL_SIDE = 2_000
 
 
+def with_details(rows: DataFrame, details: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """A left join in which rows with a null key, which match nothing, are spread by their ``identity`` columns."""
+    lacks_key = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
+    salt = F.when(lacks_key, F.xxhash64(*identity)).otherwise(0)
+    details = details.withColumn("_salt", lacks_key.cast("long"))
+    return rows.withColumn("_salt", salt).join(details, [*keys, "_salt"], "left").drop("_salt")
+
+
 def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_side: int = CELL_SIDE) -> DataFrame:
     """An inner join for keys whose result is far larger than their input.
 
