@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import in_parallel, materialize
+from lakepipe.frames import in_parallel, lookup, materialize
+from lakepipe.functions.paths import folder_hour
 from lakepipe.functions.text import mentions
 from lakepipe.functions.times import Moment, at, utc
 from lakepipe.operators.joins import many_to_many
-from lakepipe.operators.selection import current_rows
+from lakepipe.operators.selection import current_rows, current_snapshot
 from lakepipe.sources.pages import SITES, read_items, read_memberships
 from lakepipe.sources.records import read_records
 
@@ -59,6 +60,28 @@ def _named_memberships(pages: DataFrame) -> DataFrame:
     return memberships.where((F.col("user_luid") != "") & (F.col("site_luid") != ""))
 
 
+def membership_differences(pages: DataFrame, user_snapshots: DataFrame) -> DataFrame:
+    """The users that only the tenant's list or only a site's snapshot has, or that the two give different roles.
+
+    Sites without a snapshot are not compared.
+    """
+    keys = ["site_luid", "user_luid"]
+    current = current_snapshot(user_snapshots, site="site_luid")
+    hours = current.files.select("site_luid", folder_hour("path").alias("snapshot_hour")).distinct()
+    users = current.rows.withColumnRenamed("luid", "user_luid").where("user_luid != '' AND site_luid != ''")
+    in_snapshot = users.groupBy(keys).agg(F.min("site_role").alias("snapshot_role"), F.lit(True).alias("in_snapshot"))
+    memberships = _named_memberships(pages)
+    listed = memberships.groupBy(keys).agg(F.min("siteRole").alias("list_role"), F.lit(True).alias("listed"))
+    finding = (
+        F.when(F.col("in_snapshot").isNull(), "list_only")
+        .when(F.col("listed").isNull(), "snapshot_only")
+        .when(~F.col("list_role").eqNullSafe(F.col("snapshot_role")), "role_differs")
+    )
+    compared = listed.join(in_snapshot, keys, "full").withColumn("finding", finding).dropna(subset=["finding"])
+    dated = compared.join(lookup(hours, "snapshot-hours"), "site_luid")
+    return dated.select(*keys, "finding", "list_role", "snapshot_role", "snapshot_hour")
+
+
 def inactive_members(pages: DataFrame, lines: DataFrame, now: Moment, idle_days: float = 14) -> DataFrame:
     """The licensed members who did nothing in their site for ``idle_days``, with when they last did."""
     keys = ["user_luid", "site_luid"]

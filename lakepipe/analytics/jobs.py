@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import store
+from lakepipe.frames import materialize, store
 from lakepipe.functions.text import mentions, non_empty, or_empty
 from lakepipe.mappings.builtin import JOB_TYPES
 from lakepipe.operators.running import running_total
-from lakepipe.sources.records import of_type, read_records
+from lakepipe.sources.records import event_type, of_type, read_records
 
+BACKGROUND_JOB = "background_job"
 # States are told by the words that they contain, in any case.
 FINAL_WORDS = ("succe", "fail", "cancel")
 PENDING_WORDS = ("queued", "promoted", "started")
@@ -98,6 +99,58 @@ def job_items(lines: DataFrame) -> DataFrame:
     )
 
 
+def job_owners(lines: DataFrame) -> DataFrame:
+    """Per job: who owns its item, the item's address, and its project with that one's owner.
+
+    Bridge jobs use these field names for other things, so only the address is taken from them.
+    """
+    names = ("objOwnerName", "objRepositoryUrl", "projectLuid", "projectOwnerLuid")
+    records = job_records(lines, **dict.fromkeys(names, "string")).where(F.col("job_luid").isNotNull())
+    records = records.withColumn("is_background", event_type() == BACKGROUND_JOB)
+
+    def stated(name: str) -> Column:
+        return F.max(F.when(F.col("is_background"), F.col(name)))
+
+    return records.groupBy("job_luid").agg(
+        stated("objOwnerName").alias("item_owner_name"),
+        F.max("objRepositoryUrl").alias("item_content_url"),
+        stated("projectLuid").alias("project_luid"),
+        stated("projectOwnerLuid").alias("project_owner_luid"),
+    )
+
+
+def failure_streaks(lines: DataFrame) -> DataFrame:
+    """Per scheduled task that ever failed: its longest and current run of failures, and its last success.
+
+    The number of successes so far numbers a task's streaks. Jobs that neither failed nor succeeded break none.
+    """
+    failed = F.when(mentions("eventState", "failed"), True).when(mentions("eventState", "succe"), False)
+    events = job_events(of_type(lines, BACKGROUND_JOB), taskLuid="string")
+    jobs = events.groupBy("job_luid").agg(
+        or_empty(F.max("site_luid")).alias("site_luid"),
+        F.max(non_empty("taskLuid")).alias("task_luid"),
+        F.max("eventTime").alias("end"),
+        at_last_event(failed).alias("failed"),
+    )
+    jobs, task, failed = materialize(jobs.dropna(), "task-jobs"), ["site_luid", "task_luid"], F.col("failed")
+    numbered = running_total(jobs, task, ["end", "job_luid"], (~failed).cast("int"), "n")
+    streaks = numbered.groupBy(*task, "n").agg(
+        F.count("*").alias("jobs"),
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, F.col("end"))).alias("failing_since"),
+        F.max(F.when(~failed, F.col("end"))).alias("success"),
+    )
+    tasks = streaks.groupBy(task).agg(
+        F.sum("jobs").alias("jobs"),
+        F.sum("failures").alias("failures"),
+        F.max("failures").alias("longest_streak"),
+        F.max_by("failures", "n").alias("current_streak"),
+        F.max_by("failing_since", "n").alias("failing_since"),
+        F.max("success").alias("last_success"),
+    )
+    return tasks.where(F.col("failures") > 0)
+
+
 def job_health(lines: DataFrame) -> DataFrame:
     """Per site, day of the last event and job type: jobs by their last state, and the share that failed."""
     jobs = job_events(lines, jobType="string").groupBy("job_luid")
