@@ -17,7 +17,8 @@ from lakepipe.errors import LakepipeError, SettingsError, require_choice
 from lakepipe.functions.times import utc
 from lakepipe.plans.config import RunDocument
 from lakepipe.plans.load import Target
-from lakepipe.plans.report import SUCCESS, record_reports
+from lakepipe.plans.monitoring import record_run
+from lakepipe.plans.report import SUCCESS
 from lakepipe.plans.run import PHASES, Run
 from lakepipe.session import build_session, remove_work_folders
 from lakepipe.sinks.table import Table
@@ -92,7 +93,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     try:
         run.run(options.phase or PHASES)
     finally:
-        record_reports(Table(spark, settings.storage.reports), run.reports)
+        record_run(run)
     return EXIT_SUCCESS if all(job.status == SUCCESS for job in run.reports) else EXIT_DEGRADED
 
 

@@ -5,12 +5,40 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from dataclasses import dataclass, field
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Files have names that start so until they are complete.
+DRAFT_PREFIX = ".draft-"
 # URI schemes that Hadoop and Arrow spell differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's S3 settings, each with the option of Arrow's S3 file system that means the same.
+S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as Python tasks reach it, which is through Arrow's file systems."""
+
+    uri: str
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        scheme, _, rest = self.uri.partition(":")
+        if scheme == "file":
+            return arrow_fs.LocalFileSystem(), rest
+        if self.options:
+            return arrow_fs.S3FileSystem(**self.options), rest.lstrip("/")
+        return arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
 class Location:
@@ -38,6 +66,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The names and lengths of the files directly inside this folder; none if it does not exist."""
+        listed = self._filesystem.listStatus(self._path) if self.exists() else []
+        return {status.getPath().getName(): status.getLen() for status in listed if status.isFile()}
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 
@@ -49,8 +82,11 @@ class Location:
             stream.close()
 
     def create(self, content: bytes) -> bool:
-        """Make this file appear with its whole content at once. False if it exists already."""
-        draft = self.parent / f".draft-{uuid.uuid4().hex}"
+        """Make this file appear with its whole content at once. False if it exists already.
+
+        Looking and renaming are two steps, so of two calls at the very same time, both may succeed.
+        """
+        draft = self.parent / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
         stream = self._filesystem.create(draft._path, False)
         try:
             stream.write(content)
@@ -65,6 +101,12 @@ class Location:
         """Rename, unless ``other`` exists."""
         return not other.exists() and self._filesystem.rename(self._path, other._path)
 
+    def move(self, other: Location) -> None:
+        """Rename, making the folder for the new name. It is an error if that is taken."""
+        other.parent.make_folder()
+        if not self.move_to(other):
+            raise OSError(f"could not move {self.uri} to {other.uri}")
+
     def remove(self) -> None:
         """Delete a draft or staging folder that the caller made under a name of its own."""
         self._filesystem.delete(self._path, True)
@@ -79,12 +121,14 @@ class Location:
         return other
 
 
-def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path of a :attr:`Location.uri`, for use inside a Python task."""
+def task_folder(spark: SparkSession, uri: str) -> TaskFolder:
+    """A :attr:`Location.uri` with the endpoint and keys that the session has for its bucket, if it lies in S3."""
     scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    if ARROW_SCHEMES.get(scheme, scheme) != "s3":
+        return TaskFolder(uri)
+    settings, bucket = spark._jsc.hadoopConfiguration(), rest.lstrip("/").partition("/")[0]
+    values = {key: settings.get(f"fs.s3a.bucket.{bucket}.{key}") or settings.get(f"fs.s3a.{key}") for key in S3_OPTIONS}
+    return TaskFolder(uri, {S3_OPTIONS[key]: value for key, value in values.items() if value})
 
 
 def resolve(base: str, path: str) -> str:

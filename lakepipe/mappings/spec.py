@@ -170,12 +170,16 @@ class EventMapping:
 
 @dataclass(frozen=True)
 class SnapshotMapping:
-    """A ``folder`` with one table per entity type, from each site's 'latest' matching files or from 'all'."""
+    """A ``folder`` with one table per entity type, from each site's 'latest' matching files or from 'all'.
+
+    With ``split_by``, there is instead one table per value of that path segment.
+    """
 
     name: str = "snapshots"
     select: str = "latest"
     files: tuple[FilePattern, ...] = (FilePattern(),)
     folder: str = "snapshots"
+    split_by: str | None = None
 
     def __post_init__(self) -> None:
         require_choice(f"select of mapping {self.name}", self.select, SELECTIONS)

@@ -56,7 +56,8 @@ def mapping_from_document(document: Mapping[str, Any]) -> AnyMapping:
     select, inputs = _SELECT_MODES.get(stated, "all"), keys.get("inputs") or ()
     if keys.get("passthrough"):
         patterns = tuple(_file_pattern(entry, "*.parquet") for entry in inputs)
-        return SnapshotMapping(select=select, files=patterns, **naming)
+        split_by = keys.get("split_by") or keys.get("partition_field") or None
+        return SnapshotMapping(select=select, files=patterns, split_by=split_by, **naming)
 
     is_auto = keys.get("schema", "auto") == "auto"
     types = {} if is_auto else {entry["field"]: entry.get("type") for entry in keys["schema"]}

@@ -25,6 +25,7 @@ class MappedLines:
 
     ``parsed`` has the lines' columns, ``input_no`` and ``record``. A line that several inputs select
     is there once for each. ``mapping`` has all its columns declared, also if they were discovered.
+    ``paths`` has the path of each selected file.
     """
 
     def __init__(self, lines: DataFrame, mapping: EventMapping) -> None:
@@ -32,6 +33,7 @@ class MappedLines:
         self.mapping = _with_discovered_columns(selected, mapping) if mapping.discover else mapping
         self._shape = _record_shape(self.mapping)
         self.parsed = with_record(selected, self._shape)
+        self.paths = selected.select("path").distinct()
 
     def observe(self, observation: Observation, *figures: Column) -> None:
         """Have aggregates over ``parsed`` taken when the rows are computed."""
@@ -43,7 +45,7 @@ class MappedLines:
 
     def rows_and_rejects(self, *keep: Column | str) -> DataFrame:
         """:meth:`rows`, plus a rejected row for each bad line."""
-        rejected = rejection(~is_record(), F.col("line"), F.col("line_no"))
+        rejected = rejection(~is_record(), F.col("line"), F.col("line_no"), beside=self.mapping.columns)
         return self.parsed.where(is_record() | is_bad_line()).select(*keep, *self.columns(), rejected)
 
     def columns(self) -> list[Column]:
@@ -94,6 +96,11 @@ def map_events(lines: DataFrame, mapping: EventMapping, *keep: Column | str) ->
     return MappedLines(lines, mapping).rows(*keep)
 
 
+def selected_files(files: DataFrame, mapping: EventMapping) -> DataFrame:
+    """Those of the files that the mapping reads, so that no other need be opened."""
+    return _select(files, mapping).select(files.columns).distinct()
+
+
 def _from_inputs(numbers: Sequence[int]) -> Column:
     return F.col("input_no").isin(list(numbers))
 

@@ -35,9 +35,13 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.join(winners, F.struct(*keys, order) == F.col("winner"), "left_semi")
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add what each ``path`` tells: ``type_name``, ``site``, ``date_tuple`` and the folder's ``hour``."""
-    facts = {"type_name": paths.file_type("path"), "site": paths.site("path"), "date_tuple": paths.date_tuple("path")}
+def describe_files(files: DataFrame, type_key: str | None = None) -> DataFrame:
+    """Add what each ``path`` tells: ``type_name``, ``site``, ``date_tuple`` and the folder's ``hour``.
+
+    With ``type_key``, that segment stands for the type.
+    """
+    type_name = paths.segment("path", type_key) if type_key else paths.file_type("path")
+    facts = {"type_name": type_name, "site": paths.site("path"), "date_tuple": paths.date_tuple("path")}
     return with_columns_once(files, facts).withColumn("hour", paths.hour_of(F.col("date_tuple")))
 
 
@@ -46,21 +50,24 @@ def dated_files(rows: DataFrame) -> DataFrame:
     return describe_files(rows.select("path").distinct()).select("path", "site", "hour").dropna()
 
 
-def current_files(files: DataFrame, before: Moment | None = None, per_type: bool = True) -> DataFrame:
+def current_files(
+    files: DataFrame, before: Moment | None = None, per_type: bool = True, type_key: str | None = None
+) -> DataFrame:
     """The distinct paths of each site's newest snapshot, described.
 
     Every site has a newest hour of its own, so one that lags behind is not lost. With ``before``,
     only files with a folder hour before it are considered.
     """
-    described = describe_files(files.select("path").distinct())
+    described = describe_files(files.select("path").distinct(), type_key)
     if before is not None:
         described = described.where(F.col("hour") < at(before))
     return keep_greatest(described, ["type_name", "site"] if per_type else ["site"], "date_tuple")
 
 
-def only_current(files: DataFrame, before: Moment | None = None) -> DataFrame:
+def only_current(files: DataFrame, before: Moment | None = None, type_key: str | None = None) -> DataFrame:
     """The rows of ``files`` that belong to the newest snapshot of their type and site."""
-    return files.join(lookup(current_files(files, before).select("path"), "current-files"), "path", "left_semi")
+    chosen = current_files(files, before, type_key=type_key).select("path")
+    return files.join(lookup(chosen, "current-files"), "path", "left_semi")
 
 
 def current_snapshot(rows: DataFrame, before: Moment | None = None, site: str = paths.SITE_KEY) -> Current:

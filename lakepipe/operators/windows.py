@@ -48,8 +48,9 @@ class TimeWindow:
     def ending(cls, end: Moment, length: timedelta) -> TimeWindow:
         return cls.between(utc(end) - length, end)
 
-    def holds(self, time: str) -> Column:
-        return (F.col(time) >= at(self.start)) & (F.col(time) < at(self.end))
+    def holds(self, time: Column | str) -> Column:
+        time = F.col(time) if isinstance(time, str) else time
+        return (time >= at(self.start)) & (time < at(self.end))
 
 
 def time_chunks(spark: SparkSession, window: TimeWindow, hours: int = MAX_CHUNK_HOURS) -> DataFrame:

@@ -49,6 +49,7 @@ _TABLE_KEYS = {
     "write_mode": "mode",
     "increment_field": "increment_field",
     "retention_days": "retention_days",
+    "keep_late_rows": "keep_late_rows",
 }
 _EXPORT_KEYS = {"mode": "mode", "database": "database"}
 

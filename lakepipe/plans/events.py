@@ -8,20 +8,20 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lakepipe.errors import BadLinesError
-from lakepipe.frames import local_frame
+from lakepipe.frames import local_frame, materialize, run_together, unused_name
 from lakepipe.functions.text import column
-from lakepipe.functions.times import from_micros
 from lakepipe.mappings import EventMapping, Field
-from lakepipe.operators.mapping import MappedLines
+from lakepipe.operators.mapping import MappedLines, selected_files
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.csv import write_csv
-from lakepipe.sinks.table import Table, Write
-from lakepipe.sources.folders import FileTree, is_log
+from lakepipe.sinks.plain_table import PlainTable
+from lakepipe.sinks.table import Segment, Table, Write, write_id
+from lakepipe.sources.landing import LogFiles
 from lakepipe.sources.records import is_record
 
 log = logging.getLogger(__name__)
@@ -39,12 +39,25 @@ class FieldYield(NamedTuple):
 
 
 class EventsResult(NamedTuple):
-    table: Table
+    table: Table | PlainTable
     report: JobReport
     records_per_input: list[int]
     yields: list[FieldYield]
 
 
+class IncrementResult(NamedTuple):
+    """``action`` is 'rebuild', 'append' or 'skip'."""
+
+    action: str
+    report: JobReport
+
+
+def table_of(spark: SparkSession, mapping: EventMapping, path: str) -> Table | PlainTable:
+    """A mapping's table. A partitioned one that is refreshed folder by folder is plain Parquet for any reader."""
+    is_plain = mapping.partition_by and not mapping.incremental
+    return PlainTable(spark, path, mapping.partition_by) if is_plain and mapping.format != "csv" else Table(spark, path)
+
+
 def transform_events(
     lines: DataFrame,
     mapping: EventMapping,
@@ -52,13 +65,16 @@ def transform_events(
     *,
     strict: bool = False,
     count_fields: bool = False,
+    keep: Sequence[str] = (),
     commit: Callable[[Table, Write], Write] | None = None,
+    files: DataFrame | None = None,
 ) -> EventsResult:
-    """Write the mapping's table at ``path``, in one pass that also takes all counts.
+    """Write the mapping's table at ``path``, with the ``keep`` columns of the lines, in one pass over their text.
 
     Unless ``commit`` does otherwise, a rerun replaces the table, or of a partitioned one the partitions
     that it has rows for. Bad lines are set aside under ``table.rejected()``; if ``strict``, they fail
     the run instead and the old table stays. A CSV mapping is also exported to ``<path>/csv``.
+    ``files`` has a row for each file that is read; without it, they are counted by the lines' paths.
     """
     for message in mapping.warnings():
         log.warning(message)
@@ -68,18 +84,25 @@ def transform_events(
     on_read, on_write = Observation(), Observation()
     mapped.observe(on_read, *_input_figures(mapped, counted))
     if counted:
-        cells = (F.count(F.when(F.col("_input") == no, column(field.name))) for no, field in counted)
-        rows = mapped.rows_and_rejects(F.when(is_record(), F.col("input_no")).alias("_input"))
-        rows = rows.observe(on_write, F.array(*cells).alias("filled")).drop("_input")
+        origin = unused_name("_input", mapped.mapping.columns)
+        cells = (F.count(F.when(F.col(origin) == no, column(field.name))) for no, field in counted)
+        rows = mapped.rows_and_rejects(*keep, F.when(is_record(), F.col("input_no")).alias(origin))
+        rows = rows.observe(on_write, F.array(*cells).alias("filled")).drop(origin)
     else:
-        rows = mapped.rows_and_rejects()
+        rows = mapped.rows_and_rejects(*keep)
 
-    table = Table(lines.sparkSession, path)
-    write = table.stage(rows, mapping.partition_by)
+    table = table_of(lines.sparkSession, mapping, path)
+    stage = table.stage if isinstance(table, PlainTable) else partial(table.stage, partition_by=mapping.partition_by)
+    files = mapped.paths if files is None else files
+    write, files_read = run_together(lines.sparkSession, lambda: stage(rows), files.count)
     if strict:
         _refuse_bad_lines(mapping, table, write)
-    commit = commit or (Table.commit_partitions if mapping.partition_by else Table.commit_replace)
-    commit(table, write)
+    if commit:
+        commit(table, write)
+    elif mapping.partition_by:
+        table.commit_partitions(write)
+    else:
+        table.commit_replace(write)
     if mapping.format == "csv":
         write_csv(table.read(), f"{path}/csv", mapping.partition_by)
 
@@ -89,36 +112,65 @@ def transform_events(
         for (no, field), filled, sent in zip(counted, seen.get("filled", ()), seen.get("sent", ()), strict=True)
     ]
     status = DEGRADED if write.rejected else SUCCESS
-    counts = {"files_read": seen["files"], "rows_written": write.rows, "bad_lines": write.rejected}
+    counts = {"files_read": files_read, "rows_written": write.rows, "bad_lines": write.rejected}
     return EventsResult(table, report(f"transform {mapping.name}", status, **counts), list(seen["records"]), yields)
 
 
-def transform_new_files(tree: FileTree, mapping: EventMapping, path: str, *, strict: bool = False) -> JobReport:
-    """:func:`transform_events` for a tree of log files, reading only those modified since the last call.
+def transform_all_files(logs: LogFiles, mapping: EventMapping, path: str, *, strict: bool = False) -> EventsResult:
+    """:func:`transform_events` for log files, opening only those that the mapping selects."""
+    files = _selected(logs, mapping)
+    return transform_events(logs.lines(files), mapping, path, strict=strict, files=files)
 
-    The table remembers the newest time that it covers, and a fingerprint of the files up to then. If
-    one of those was since changed, removed or slipped in, or the mapping is another, all are read again.
-    """
-    covered = Table(tree.spark, path).version().properties
-    modified, fingerprint = F.unix_micros("modified_at"), F.xxhash64("path", "size_bytes", "modified_at")
-    is_covered = modified <= F.lit(covered.get("through"))
-    logs = tree.files().where(is_log(F.col("path")))
-    through, files, earlier_files = logs.agg(
-        F.max(modified), F.bit_xor(fingerprint), F.bit_xor(F.when(is_covered, fingerprint))
-    ).first()
-    coverage = {"mapping": hashlib.sha256(repr(mapping).encode()).hexdigest(), "through": through, "files": files}
-    if coverage == covered:
-        return report(f"transform {mapping.name}", files_read=0, rows_written=0, bad_lines=0)
-
-    if (coverage["mapping"], earlier_files) == (covered.get("mapping"), covered.get("files")):
-        lines = tree.lines(modified_after=from_micros(covered["through"]))
-        commit = partial(Table.commit_append, properties=coverage, merge_columns=True)
-    else:
-        lines, commit = tree.lines(), partial(Table.commit_replace, properties=coverage)
-    return transform_events(lines, mapping, path, strict=strict, commit=commit).report
 
+def transform_new_files(
+    logs: LogFiles, mapping: EventMapping, path: str, *, strict: bool = False, keep: Sequence[str] = ()
+) -> IncrementResult:
+    """Bring a table up to date by reading only the files that it has not read, however old they look.
 
-def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None:
+    Each write is committed together with a ledger of its files. If one of these was since changed or removed, just
+    that write is retracted and its files are read again. Another mapping rebuilds the table.
+    """
+    files = _selected(logs, mapping)
+    table, ledgers = Table(files.sparkSession, path), Table(files.sparkSession, f"{path}/_files_read")
+    fingerprint, state = hashlib.sha256(repr((mapping, tuple(keep))).encode()).hexdigest(), table.version().properties
+    is_rebuild = state.get("mapping") != fingerprint
+    # The folder of each ledger, with that of its write.
+    writes = {} if is_rebuild else state["writes"]
+    stale = _stale_ledgers(ledgers, list(writes), files)
+    kept = {ledger: write for ledger, write in writes.items() if ledger not in stale}
+    ledger = ledgers.stage(files.subtract(ledgers.read_segments(files.schema, list(map(Segment, kept)))))
+    if not (ledger.rows or stale or is_rebuild):
+        ledgers.discard(ledger)
+        return IncrementResult("skip", report(f"transform {mapping.name}", files_read=0, rows_written=0, bad_lines=0))
+
+    def commit(table: Table, write: Write) -> Write:
+        state = {"mapping": fingerprint, "writes": kept | {ledger.folder: write.folder}}
+        if is_rebuild:
+            return table.commit_replace(write, state)
+        return table.commit_append(write, state, merge_columns=True, retract=[writes[folder] for folder in stale])
+
+    new = ledgers.read_segments(files.schema, [Segment(ledger.folder)])
+    result = transform_events(logs.lines(new), mapping, path, strict=strict, keep=keep, commit=commit, files=new)
+    return IncrementResult("rebuild" if is_rebuild else "append", result.report)
+
+
+def _selected(logs: LogFiles, mapping: EventMapping) -> DataFrame:
+    return materialize(selected_files(logs.log_files(), mapping), "selected-files")
+
+
+def _stale_ledgers(ledgers: Table, folders: list[str], files: DataFrame) -> list[str]:
+    """Those that hold a file which is no longer there as it was read."""
+    if not folders:
+        return []
+    read = ledgers.read_segments(files.schema, list(map(Segment, folders)))
+    ledger = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    read = read.select(ledger.alias("ledger"), F.struct(*files.columns).alias("file"))
+    gone = read.join(files.select(F.struct("*").alias("file")), "file", "left_anti")
+    stale = {write_id(row.ledger) for row in gone.select("ledger").distinct().collect()}
+    return [folder for folder in folders if write_id(folder) in stale]
+
+
+def _refuse_bad_lines(mapping: EventMapping, table: Table | PlainTable, write: Write) -> None:
     if write.rejected:
         first = table.rejected(write).agg(F.min(F.struct("path", "line_no"))).first()[0]
         table.discard(write)
@@ -126,9 +178,9 @@ def _refuse_bad_lines(mapping: EventMapping, table: Table, write: Write) -> None
 
 
 def _input_figures(mapped: MappedLines, counted: Sequence[tuple[int, Field]]) -> list[Column]:
-    """The ``files`` read, the ``records`` of each input, and the values ``sent`` for each counted field."""
+    """The ``records`` of each input, and the values ``sent`` for each counted field."""
     own = [is_record() & (F.col("input_no") == no) for no in range(len(mapped.mapping.inputs))]
-    figures = [F.count_if(F.col("line_no") == 1).alias("files"), F.array(*map(F.count_if, own)).alias("records")]
+    figures = [F.array(*map(F.count_if, own)).alias("records")]
     sent = [F.count_if(own[no] & mapped.is_sent(field)) for no, field in counted]
     return [*figures, F.array(*sent).alias("sent")] if sent else figures
 

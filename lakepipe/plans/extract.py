@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.errors import JobFailedError, require_choice
-from lakepipe.frames import Stored, local_frame, lookup, store, with_columns_once
+from lakepipe.frames import Stored, local_frame, lookup, materialize, store, with_columns_once
 from lakepipe.functions import paths
 from lakepipe.functions.paths import DATE_FIRST, TYPE_FIRST
 from lakepipe.functions.text import non_empty
@@ -21,7 +21,7 @@ from lakepipe.operators.windows import CADENCES, GAP_ACTIONS, LOOKBACK_INTERVALS
 from lakepipe.plans.report import DEGRADED, SUCCESS, JobReport, report
 from lakepipe.sinks.files import write_binary_files, write_line_files
 from lakepipe.sources.blobs import mark_problem
-from lakepipe.sources.folders import FileTree, is_hidden
+from lakepipe.sources.folders import FileTree
 from lakepipe.sources.landing import LOGS, SNAPSHOTS, Source
 
 ATTEMPTS = 2
@@ -130,31 +130,34 @@ def fetch_plan(listed: DataFrame, stored: DataFrame, job: ExtractJob) -> DataFra
     return files.select(*columns, status.alias("status"))
 
 
-def stored_inventory(spark: SparkSession, folder: str, elsewhere: DataFrame | None = None) -> DataFrame:
-    """The files in the extract folder, along with those that an inventory knows to be kept ``elsewhere``."""
-    here = FileTree(spark, folder).files()
+def stored_among(listed: DataFrame, folder: str, elsewhere: DataFrame | None = None) -> DataFrame:
+    """Which of the listed files the folder has in either layout, along with all that are kept ``elsewhere``.
+
+    Only those paths are looked at, so the work does not grow with the folder's history.
+    """
+    places = listed.select(F.explode(F.array(paths.clean_path("path"), paths.type_first("path"))).alias("path"))
+    tree = FileTree(listed.sparkSession, folder)
+    here = materialize(tree.look_up(places), "stored") if tree.root.exists() else tree.look_up(places)
     return here if elsewhere is None else here.unionByName(elsewhere.join(here, "path", "left_anti"))
 
 
 def run_extract(
-    source: Source, job: ExtractJob, folder: str, sites: DataFrame | None = None, stored: DataFrame | None = None
+    source: Source, job: ExtractJob, folder: str, sites: DataFrame | None = None, elsewhere: DataFrame | None = None
 ) -> ExtractResult:
-    """Copy the files that the job wants and ``stored`` (by default the folder itself) lacks.
+    """Copy the files that the job wants, unless the folder has them or an inventory knows them to be ``elsewhere``.
 
     Snapshots are first checked for gaps, and each must have its announced length and Parquet's marks.
-    Files that fail are tried once more; if any still does, the run is degraded. So it is when a copied
-    file has a hidden name, which transforms pass over.
+    Files that fail are tried once more; if any still does, the run is degraded.
     """
     offered = listed_for(source.listing, replace(job, window=None), sites)
     listed = offered.where(job.window.holds("delivered_at")) if job.window else offered
-    spark = listed.sparkSession
     checks = {}
     if job.dataset == SNAPSHOTS and job.window:
         checks["gaps"] = act_on_gaps(delivery_gaps(offered, job.window, job.types, job.cadence), job.gap_action)
 
     status = F.col("status")
     plan, planned = store(
-        fetch_plan(listed, stored_inventory(spark, folder) if stored is None else stored, job),
+        fetch_plan(listed, stored_among(listed, folder, elsewhere), job),
         "fetch-plan",
         wanted=F.count_if(status == "wanted"),
         rows_without_path=F.zeroifnull(F.sum(F.when(status == "no_path", F.col("times_listed")))),
@@ -177,9 +180,8 @@ def run_extract(
         present=F.count_if(status == "present"),
         refused=F.count_if(status.isin("unsafe", "rejected")),
         failed=F.count_if(status.isin(*FAILURES)),
-        hidden=F.count_if((status == "copied") & is_hidden(F.col("local_path"))),
     )
-    health = DEGRADED if counts["failed"] or counts["hidden"] else SUCCESS
+    health = DEGRADED if counts["failed"] else SUCCESS
     return ExtractResult(files, report(f"extract {job.name}", health, **counts, **planned, **checks))
 
 
@@ -207,11 +209,16 @@ def _write(files: DataFrame, dataset: str, folder: str) -> Stored:
     return write_binary_files(files, folder)
 
 
-def copy_pages(pages: DataFrame, folder: str, name: str = "extract lists") -> JobReport:
-    """Write list pages at their paths under the extract folder."""
+def copy_pages(pages: DataFrame, folder: str, name: str = "extract lists") -> ExtractResult:
+    """Write the list pages that are not yet at their paths under the extract folder. A pull's pages never change."""
     files = pages.select(paths.clean_path("path").alias("path"), F.col("body").cast("binary").alias("content"))
-    figures = write_binary_files(files, folder).figures
-    return report(name, DEGRADED if figures["failed"] else SUCCESS, copied=figures["written"], failed=figures["failed"])
+    present, counts = store(FileTree(pages.sparkSession, folder).look_up(files), "stored", present=F.count("*"))
+    receipts, figures = write_binary_files(files.join(present, "path", "left_anti"), folder)
+    copied = receipts.select("path", F.when(F.col("error").isNull(), "copied").otherwise("failed").alias("status"))
+    settled = copied.unionByName(present.select("path", F.lit("present").alias("status")))
+    health = DEGRADED if figures["failed"] else SUCCESS
+    outcome = report(name, health, copied=figures["written"], failed=figures["failed"], **counts)
+    return ExtractResult(settled.withColumn("local_path", F.col("path")), outcome)
 
 
 def relayout(lines: DataFrame, root: str) -> DataFrame:

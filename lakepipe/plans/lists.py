@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.frames import collect_at_most, in_parallel
+from lakepipe.frames import collect_at_most, in_parallel, unused_name
 from lakepipe.functions import paths
 from lakepipe.functions.values import json_type, read_value
 from lakepipe.operators.discovery import MAX_COLUMNS
@@ -78,7 +78,8 @@ def _site_rows(pages: DataFrame, entity: PagedList) -> DataFrame:
     types = documented | _further_attributes(sites, [*documented, *entity.id_keys])
     item = F.col("item")
     attributes = (read_value(item[name], kind).alias(name) for name, kind in types.items())
-    return sites.select(item_id(entity, item).alias(paths.SITE_KEY), *attributes, REJECTED)
+    rejects = F.col(REJECTED).alias(unused_name(REJECTED, types))
+    return sites.select(item_id(entity, item).alias(paths.SITE_KEY), *attributes, rejects)
 
 
 def _further_attributes(items: DataFrame, known: list[str]) -> dict[str, str]:
@@ -119,7 +120,7 @@ def refresh_lists(
         warn_of_skipped_files(table.rejected(write), write.rejected)
         counts = {"rows_written": write.rows, "pages_skipped": write.rejected}
         if not write.rows:
-            table.discard(write)
+            table.keep_only_rejects(write)
             return report(job, DEGRADED, [f"pull {flat.pulled} has no items"], **counts)
         table.commit_replace(write)
         entry = ManifestEntry(table.version().number, flat.snapshot_time, write.rows, None, flat.pulled, run)

@@ -21,10 +21,10 @@ from lakepipe.operators.increments import is_new
 from lakepipe.operators.schema import ColumnChange, diff_schemas, normalize
 from lakepipe.plans.report import DEGRADED, FAILED, SUCCESS, JobReport, report
 from lakepipe.plans.retention import expire_rows
-from lakepipe.plans.tables import Incoming, TableSpec
+from lakepipe.plans.tables import Incoming, Parts, TableSpec
 from lakepipe.sinks.documents import Register
 from lakepipe.sinks.table import Table, Write
-from lakepipe.sources.rejects import REJECTED, is_rejected, warn_of_skipped_files
+from lakepipe.sources.rejects import is_rejected, reject_columns, warn_of_skipped_files
 
 log = logging.getLogger(__name__)
 
@@ -101,31 +101,41 @@ class Target:
     def drift(self, spec: TableSpec, rows: DataFrame) -> tuple[ColumnChange, ...]:
         """How the columns of ``rows``, once normalised, differ from those of the stored table."""
         version = self.table(spec.full_name).version()
-        return diff_schemas(version.schema, normalize(rows.drop(REJECTED)).schema) if version.number else ()
+        offered = normalize(rows.drop(*reject_columns(rows))).schema
+        return diff_schemas(version.schema, offered) if version.number else ()
 
     def load(
-        self, spec: TableSpec, rows: DataFrame, snapshot_time: datetime | None = None, now: Moment | None = None
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        snapshot_time: datetime | None = None,
+        now: Moment | None = None,
+        parts: Parts | None = None,
     ) -> LoadResult:
         """Write ``rows`` as the table's mode says. Raises :class:`SchemaDriftError` on a refusal.
 
         However this ends, the table is whole, and a mark moves only after its rows are in place.
         """
-        rows = normalize(rows, leave=[REJECTED])
-        if spec.strategy == "append":
+        rows = normalize(rows, leave=reject_columns(rows))
+        if spec.keep_late_rows:
+            outcome, write = self._follow(spec, rows, parts)
+        elif spec.strategy == "append":
             outcome, write = self._append(spec, rows)
         else:
             outcome, write = self._replace(spec, rows, snapshot_time if spec.strategy == "snapshot" else None)
         counts = {}
         if spec.retention_days is not None:
             oldest = utc(now or datetime.now(UTC)) - timedelta(days=spec.retention_days)
-            counts["rows_removed"] = expire_rows(self.table(spec.full_name), spec.increment_field, oldest)
+            counts = expire_rows(self.table(spec.full_name), spec.increment_field, oldest)._asdict()
         return self._result(spec, outcome, write, **counts)
 
     def attempt(self, spec: TableSpec, incoming: Incoming | None = None, now: Moment | None = None) -> LoadResult:
         """:meth:`load` from ``incoming`` or the table's source, reporting an error instead of raising it."""
         try:
             incoming = incoming or spec.source.open(self.spark, spec.name)
-            return self.load(spec, *incoming, now) if incoming else self._result(spec, "skipped")
+            if not incoming:
+                return self._result(spec, "skipped")
+            return self.load(spec, incoming.rows, incoming.time, now, incoming.parts)
         except SchemaDriftError as error:
             return self._result(spec, "refused", error=error)
         except JOB_ERRORS as error:
@@ -144,11 +154,11 @@ class Target:
             return "skipped", None
         if spec.is_strict and (changes := self.drift(spec, rows)):
             if spec.keep_when_empty and _is_empty(rows):
-                return "skipped", None
+                return "skipped", self._set_aside(spec, rows)
             raise SchemaDriftError(spec.full_name, changes)
         table, write = self._stage(spec, rows)
         if spec.keep_when_empty and not write.rows:
-            table.discard(write)
+            table.keep_only_rejects(write)
             return "skipped", write
         table.commit_replace(write)
         if time:
@@ -161,17 +171,41 @@ class Target:
         outcome = "first_load" if mark is None else "appended"
         if mark is not None and (changes := self.drift(spec, rows)):
             if _is_empty(new):
-                return "unchanged", None
+                return "unchanged", self._set_aside(spec, new)
             if spec.is_strict:
                 raise SchemaDriftError(spec.full_name, changes)
             log.warning("rebuilding %s, as its columns changed: %s", spec.full_name, ", ".join(map(str, changes)))
             new, outcome = rows, "rebuilt"
         table, write = self._stage(spec, new)
         if not write.rows:
-            table.discard(write)
+            table.keep_only_rejects(write)
             return "unchanged", write
         return outcome, table.commit_append(write) if outcome == "appended" else table.commit_replace(write)
 
+    def _follow(self, spec: TableSpec, rows: DataFrame, parts: Parts) -> tuple[str, Write | None]:
+        """Append the parts of the source that the table has not taken. It records them along with their rows."""
+        version = self.table(spec.full_name).version()
+        taken, names = version.properties.get("parts"), set(parts.names)
+        if taken is not None and set(taken) == names:
+            return "unchanged", None
+        if (changes := self.drift(spec, rows)) and spec.is_strict:
+            raise SchemaDriftError(spec.full_name, changes)
+        if taken is not None and set(taken) <= names and not changes:
+            table, write = self._stage(spec, normalize(parts.read(names - set(taken))))
+            return "appended", table.commit_append(write, {"parts": parts.names})
+        if not version.number and not names:
+            return "unchanged", None
+        table, write = self._stage(spec, rows)
+        return "rebuilt" if version.number else "first_load", table.commit_replace(write, {"parts": parts.names})
+
+    def _set_aside(self, spec: TableSpec, rows: DataFrame) -> Write | None:
+        """Name and keep the rejects of a source that has no rows for the table."""
+        if not reject_columns(rows):
+            return None
+        table, write = self._stage(spec, rows)
+        table.keep_only_rejects(write)
+        return write
+
     def _stage(self, spec: TableSpec, rows: DataFrame) -> tuple[Table, Write]:
         table = self.table(spec.full_name)
         write = table.stage(rows, track=spec.increment_field)
@@ -184,7 +218,7 @@ class Target:
     ) -> LoadResult:
         name = spec.full_name
         written, skipped = (write.rows, write.rejected) if write else (0, 0)
-        status = FAILED if error else DEGRADED if skipped else SUCCESS
+        status = FAILED if error else DEGRADED if skipped or counts.get("rows_left_behind") else SUCCESS
         problems = [str(error).strip().partition("\n\tat ")[0]] if error else []
         summary = report(f"load {name}", status, problems, rows_written=written, files_skipped=skipped, **counts)
         changes = error.changes if isinstance(error, SchemaDriftError) else ()

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lakepipe.errors import SettingsError
 from lakepipe.functions.text import column
 from lakepipe.functions.times import at, from_micros
-from lakepipe.sinks.table import Segment, Table
+from lakepipe.sinks.table import Segment, Table, is_own
 
 log = logging.getLogger(__name__)
 
 
-def expire_rows(table: Table, time_column: str, oldest: datetime) -> int:
-    """Delete the rows from before ``oldest``, and return how many there were.
+class Expiry(NamedTuple):
+    """The rows that left the table; those of them that also left storage; all expired rows that are still stored."""
+
+    rows_expired: int
+    rows_removed: int
+    rows_left_behind: int
+
+
+def expire_rows(table: Table, time_column: str, oldest: datetime) -> Expiry:
+    """Take the rows from before ``oldest`` out of the table.
 
     Appends come in order of time, so whole segments are dropped unread and at most one is rewritten;
     rows without a time go when the oldest rows that came with them do. The table's mark stays, which
-    keeps deleted rows from being loaded again. Folders that this ``table`` object wrote are removed,
-    while those of earlier processes are only named in the log.
+    keeps deleted rows from being loaded again. Folders that this process wrote are removed. Those of
+    earlier processes are named in the log, and their expired rows counted, until someone removes them.
     """
     version, rows_before = table.version(), table.row_count()
     if version.number and StructField(time_column, TimestampType()) not in version.schema:
@@ -30,12 +39,19 @@ def expire_rows(table: Table, time_column: str, oldest: datetime) -> int:
     def bounds(segment: Segment) -> list[datetime | None]:
         return [from_micros(micros) for micros in segment.bounds.get(time_column, (None, None))]
 
+    def count_expired(folders: list[str]) -> int:
+        reader = table.spark.read.schema(StructType().add(time_column, TimestampType()))
+        uris = [(table.root / folder).uri for folder in folders]
+        return reader.parquet(*uris, recursiveFileLookup=True).where(is_expired).count() if uris else 0
+
+    is_expired = column(time_column) < at(oldest)
     touched = [segment for segment in version.segments if not (low := bounds(segment)[0]) or low < oldest]
-    if not touched:
-        return 0
-    mixed = [segment for segment in touched if not (high := bounds(segment)[1]) or high >= oldest]
-    survivors = table.read_segments(version.schema, mixed).where(column(time_column) >= at(oldest))
-    table.commit_append(table.stage(survivors, track=time_column), instead_of=touched)
+    if touched:
+        mixed = [segment for segment in touched if not (high := bounds(segment)[1]) or high >= oldest]
+        survivors = table.read_segments(version.schema, mixed).where(~is_expired)
+        table.commit_append(table.stage(survivors, track=time_column), instead_of=touched)
     if left_over := table.purge():
         log.warning("%s no longer needs these folders of earlier runs: %s", table.root.uri, ", ".join(left_over))
-    return rows_before - table.row_count()
+    expired = rows_before - table.row_count()
+    stuck = count_expired([segment.folder for segment in touched if not is_own(segment.folder)])
+    return Expiry(expired, expired - stuck, count_expired(left_over))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from lakepipe.mappings import AnyMapping, ListMapping, SnapshotMapping
 from lakepipe.operators.layout import require_layout
 from lakepipe.operators.selection import describe_files, keep_greatest
 from lakepipe.operators.sites import active_sites, named_sites
-from lakepipe.plans.events import EventsResult, transform_events, transform_new_files
+from lakepipe.plans.events import EventsResult, transform_all_files, transform_new_files
 from lakepipe.plans.export import Destination
 from lakepipe.plans.extract import ExtractJob, copy_pages, run_extract
+from lakepipe.plans.inventory import Inventory
 from lakepipe.plans.lists import refresh_lists
 from lakepipe.plans.load import JOB_ERRORS, LoadResult, Target, run_load
 from lakepipe.plans.manifest import Manifest
@@ -30,70 +33,102 @@ from lakepipe.plans.snapshots import unite_files
 from lakepipe.session import configure
 from lakepipe.sinks.documents import Register
 from lakepipe.sinks.table import Table
-from lakepipe.sources.folders import FileTree, is_snapshot, with_content
+from lakepipe.sources.folders import FileTree, is_snapshot
 from lakepipe.sources.landing import SNAPSHOTS, Source
-from lakepipe.sources.pages import SITES, newest_pull
+from lakepipe.sources.pages import LISTS, SITES, newest_pull
 
 PHASES = ("extract", "transform", "load")
+LISTS_EXTRACT = "lists"
 
 Job = Callable[[], list[JobReport]]
 
 
+class JobOutcome(NamedTuple):
+    phase: str
+    name: str
+    seconds: float
+    reports: list[JobReport]
+
+
 class Run:
     """One execution of some settings. Its attributes collect what the jobs reported.
 
     The jobs of a phase run side by side. A failed job lets its phase finish and then stops the run;
     a degraded one does not. Running again, also after a stop, doubles and loses nothing.
+
+    Transforms go by the stored ``inventory``, to which extracts add their files. The extract folder is listed only
+    to start that, after a stopped extract, and by runs without a source, whose folder someone else fills.
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, source: Source | None = None) -> None:
         self.spark = configure(spark)
         self.settings, self.storage, self.source = settings, settings.storage, source
         self.targets = {load.name: Target(spark, self.storage.target(load.name)) for load in settings.loads}
-        self.reports: list[JobReport] = []
+        self.inventory = Inventory(spark, self.storage.inventory, FileTree(spark, self.storage.extract))
+        self.jobs: list[JobOutcome] = []
         self.extracted: dict[str, DataFrame] = {}
         self.transformed: dict[str, EventsResult] = {}
         self.loaded: dict[str, list[LoadResult]] = {}
         self._layouts = Register(spark, self.storage.layouts)
+        self._inventory_state = Register(spark, f"{self.storage.inventory}/_state")
+
+    @property
+    def reports(self) -> list[JobReport]:
+        return [outcome for job in self.jobs for outcome in job.reports]
 
     def run(self, phases: Sequence[str] = PHASES) -> Run:
         """Run the given phases in their natural order. Raises :class:`JobFailedError` on a stop."""
         for phase in phases:
             require_choice("phase", phase, PHASES)
         mappings, loads = self.settings.mappings, self.settings.loads
+        is_recorded = self._inventory_state.get("is_complete") and self.source is not None
+        if {"extract", "transform"} & set(phases) and not is_recorded and self.inventory.tree.root.exists():
+            self.inventory.refresh()
         if "extract" in phases:
-            self._run_jobs(self._extract_jobs())
+            jobs = self._extract_jobs()
+            # If the run stops between copying and recording, the next one lists the folder.
+            self._inventory_state.replace({"is_complete": False})
+            self._run_jobs("extract", jobs)
+            self._record_extracted()
         if "transform" in phases:
-            tree = FileTree(self.spark, self.storage.extract)
-            self._run_jobs({f"transform {each.name}": partial(self._transform, tree, each) for each in mappings})
+            self._run_jobs("transform", {mapping.name: partial(self._transform, mapping) for mapping in mappings})
         if "load" in phases:
-            self._run_jobs({f"load {load.name}": partial(self._load, load) for load in loads})
+            self._run_jobs("load", {load.name: partial(self._load, load) for load in loads})
             exports = [(load, export) for load in loads for export in load.exports]
-            self._run_jobs({_export_name(*pair): partial(self._publish, *pair) for pair in exports})
+            self._run_jobs("export", {_export_name(*pair): partial(self._publish, *pair) for pair in exports})
         return self
 
-    def _run_jobs(self, jobs: Mapping[str, Job]) -> None:
-        def guarded(name: str) -> list[JobReport]:
+    def _run_jobs(self, phase: str, jobs: Mapping[str, Job]) -> None:
+        def guarded(name: str) -> JobOutcome:
+            start = time.monotonic()
             try:
-                return jobs[name]()
+                reports = jobs[name]()
             except JOB_ERRORS as error:
-                return [report(name, FAILED, [str(error)])]
+                reports = [report(f"{phase} {name}", FAILED, [str(error)])]
+            return JobOutcome(phase, name, time.monotonic() - start, reports)
 
-        reports = [outcome for outcomes in in_parallel(self.spark, guarded, jobs) for outcome in outcomes]
-        self.reports += reports
-        raise_on_failure(reports)
+        outcomes = in_parallel(self.spark, guarded, jobs)
+        self.jobs += outcomes
+        raise_on_failure(outcome for job in outcomes for outcome in job.reports)
 
     def _extract_jobs(self) -> dict[str, Job]:
         settings = self.settings
         if self.source is None:
             raise SettingsError("the extract phase needs a source")
-        stored = FileTree(self.spark, self.storage.extract).files()
         sites = {names: self._sites(names) for names in {job.sites for job in settings.extracts}}
-        jobs = {f"extract {j.name}": partial(self._extract, j, sites[j.sites], stored) for j in settings.extracts}
-        if settings.pulls:
-            pages = union_all(newest_pull(self.source.pages, entity) for entity in settings.pulls)
-            jobs["extract lists"] = lambda: [copy_pages(pages, self.storage.extract)]
-        return jobs
+        jobs = {job.name: partial(self._extract, job, sites[job.sites]) for job in settings.extracts}
+        return jobs | ({LISTS_EXTRACT: self._extract_lists} if settings.pulls else {})
+
+    def _extract_lists(self) -> list[JobReport]:
+        pages = union_all(newest_pull(self.source.pages, entity) for entity in self.settings.pulls)
+        self.extracted[LISTS_EXTRACT], outcome = copy_pages(pages, self.storage.extract)
+        return [outcome]
+
+    def _record_extracted(self) -> None:
+        is_stored, path = F.col("status").isin("copied", "present"), F.col("local_path").alias("path")
+        if self.extracted:
+            self.inventory.record(union_all(files.where(is_stored).select(path) for files in self.extracted.values()))
+        self._inventory_state.replace({"is_complete": True})
 
     def _sites(self, names: Sequence[str] | None) -> DataFrame | None:
         """A run that does not pull the site list cannot tell inactive sites, and takes all that are listed."""
@@ -101,12 +136,13 @@ class Run:
             return named_sites(self.source.pages, names)
         return materialize(active_sites(self.source.pages), "active-sites") if SITES in self.settings.pulls else None
 
-    def _extract(self, job: ExtractJob, sites: DataFrame | None, stored: DataFrame) -> list[JobReport]:
+    def _extract(self, job: ExtractJob, sites: DataFrame | None) -> list[JobReport]:
         # The folder is only examined when a layout is first chosen. From then on, all files come from runs.
         if self._layouts.get(job.dataset) != job.layout:
-            require_layout(stored, job.layout, "entityType" if job.dataset == SNAPSHOTS else "eventType")
+            key = "entityType" if job.dataset == SNAPSHOTS else "eventType"
+            require_layout(self.inventory.files(), job.layout, key)
             self._layouts.merge({job.dataset: job.layout})
-        files, outcome = run_extract(self.source, job, self.storage.extract, sites, stored)
+        files, outcome = run_extract(self.source, job, self.storage.extract, sites)
         self.extracted[job.name] = files
         if job.dataset == SNAPSHOTS:
             kept = files.where(F.col("status").isin("copied", "present"))
@@ -120,21 +156,25 @@ class Run:
         """The snapshot files whose path does not name the site that they were fetched for."""
         return Table(self.spark, f"{self.storage.foreign_snapshots}/{folder_name(job.name)}")
 
-    def _transform(self, tree: FileTree, mapping: AnyMapping) -> list[JobReport]:
-        output, strict = self.storage.output_of(mapping), self.settings.strict
+    def _transform(self, mapping: AnyMapping) -> list[JobReport]:
+        output, strict, inventory = self.storage.output_of(mapping), self.settings.strict, self.inventory
         if isinstance(mapping, ListMapping):
-            return refresh_lists(tree.pages(), Manifest(self.spark, output), mapping.lists)
+            newest = union_all(newest_pull(inventory.files(), entity) for entity in LISTS.values())
+            pages = materialize(inventory.tree.pages(newest), "pages")
+            return refresh_lists(pages, Manifest(self.spark, output), mapping.lists)
         if isinstance(mapping, SnapshotMapping):
-            files = with_content(self._snapshot_paths(tree, mapping), self.storage.extract)
-            return [unite_files(files, output, are_latest=mapping.select == "latest", need_every_type=strict).report]
+            files, are_latest = self._snapshot_paths(mapping), mapping.select == "latest"
+            strict = strict or self.settings.strict_snapshots
+            return [unite_files(files, output, are_latest, strict, mapping.split_by, inventory.tree).report]
         if mapping.incremental:
-            return [transform_new_files(tree, mapping, output, strict=strict)]
-        self.transformed[mapping.name] = transform_events(tree.lines(), mapping, output, strict=strict)
+            return [transform_new_files(inventory, mapping, output, strict=strict).report]
+        self.transformed[mapping.name] = transform_all_files(inventory, mapping, output, strict=strict)
         return [self.transformed[mapping.name].report]
 
-    def _snapshot_paths(self, tree: FileTree, mapping: SnapshotMapping) -> DataFrame:
+    def _snapshot_paths(self, mapping: SnapshotMapping) -> DataFrame:
         """The latest files are picked by path alone, so that older ones are never opened."""
-        files = describe_files(tree.files().where(is_snapshot(F.col("path")) & mapping.matches("path")))
+        files = self.inventory.files().where(is_snapshot(F.col("path")) & mapping.matches("path"))
+        files = describe_files(files, mapping.split_by)
         if mapping.select == "latest":
             tables = map(self._foreign_snapshots, self.settings.extracts)
             if foreign := [table.read() for table in tables if table.exists()]:
@@ -155,8 +195,8 @@ class Run:
     def _publish(self, load: LoadSettings, export: ExportSettings) -> list[JobReport]:
         destination = Destination(self.spark, export.name, export.path)
         published = publish(self.targets[load.name], destination, export.mode, export.database)
-        return [report(_export_name(load, export), rows_sent=published.export.rows_sent)]
+        return [report(f"export {_export_name(load, export)}", rows_sent=published.export.rows_sent)]
 
 
 def _export_name(load: LoadSettings, export: ExportSettings) -> str:
-    return f"export {load.name} to {export.name}"
+    return f"{load.name} to {export.name}"

@@ -26,6 +26,9 @@ class Storage:
         self.extract = f"{self.root}/extract"
         self.transform = f"{self.root}/transform"
         self.reports = f"{self.root}/state/reports"
+        self.jobs = f"{self.root}/state/jobs"
+        self.problem_files = f"{self.root}/state/problem_files"
+        self.inventory = f"{self.root}/state/inventory"
         self.layouts = f"{self.root}/state/layouts"
         self.foreign_snapshots = f"{self.root}/state/foreign_snapshots"
 
@@ -72,7 +75,7 @@ class RunSettings:
 
     ``pulls`` are the paged lists to extract. The mappings that feed the tables of ``loads`` are
     transformed whether or not they are among ``transforms``. If ``strict``, a bad line or a snapshot
-    type without a readable file fails the run instead of degrading it.
+    type without a readable file fails the run instead of degrading it; with ``strict_snapshots``, only the latter.
     """
 
     storage: Storage
@@ -82,6 +85,7 @@ class RunSettings:
     transforms: tuple[AnyMapping, ...] = ()
     loads: tuple[LoadSettings, ...] = ()
     strict: bool = False
+    strict_snapshots: bool = False
 
     def __post_init__(self) -> None:
         for kind, items in {"extract": self.extracts, "mapping": self.mappings, "load": self.loads}.items():
@@ -114,7 +118,7 @@ class RunSettings:
         snapshots, lists = SnapshotMapping(), ListMapping()
         events = FromMappings(storage.transform, (builtin.ACTIVITY_LOG,))
         tables = (
-            TableSpec("ActivityLog", "append", events, increment_field="eventTime"),
+            TableSpec("ActivityLog", "append", events, increment_field="eventTime", keep_late_rows=True),
             TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.output_of(snapshots)), "snapshots"),
             TableSpec(EVERY_TABLE, "snapshot", FromManifest(storage.output_of(lists)), "reference"),
         )

@@ -7,23 +7,28 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lakepipe.errors import SchemaConflictError, require_choice
-from lakepipe.frames import collect_at_most, in_parallel, materialize, run_together
+from lakepipe.frames import collect_at_most, in_parallel, materialize, run_together, union_all
 from lakepipe.functions import paths
 from lakepipe.functions.paths import SITE_KEY
 from lakepipe.functions.times import Moment, at, from_micros, iso
 from lakepipe.mappings.spec import SELECTIONS
+from lakepipe.operators.schema import conform
 from lakepipe.operators.selection import MAX_TYPES, current_snapshot, describe_files, only_current
 from lakepipe.plans.manifest import Manifest, ManifestEntry
 from lakepipe.plans.report import DEGRADED, FAILED, SUCCESS, JobReport, report
 from lakepipe.sinks.table import Table
 from lakepipe.sources.blobs import column_variants, inspect_files, read_files, united_schema
+from lakepipe.sources.folders import FileTree, spark_can_open, with_content
 from lakepipe.sources.rejects import warn_of_skipped_files
 
+# Spark's reader needs all paths in one process. The files of a type that has more are all decoded by Arrow.
+MAX_SPARK_FILES = 200_000
+
 
 @dataclass(frozen=True)
 class EntityResult:
@@ -45,13 +50,13 @@ class SnapshotsResult(NamedTuple):
     report: JobReport
 
 
-def read_snapshot_files(files: DataFrame, schema: StructType | str) -> DataFrame:
+def read_snapshot_files(files: DataFrame, schema: StructType | str, are_readable: bool = False) -> DataFrame:
     """The rows of Parquet snapshot files; a file without a ``siteLuid`` column gets its path's site."""
-    return read_files(files.withColumn(SITE_KEY, paths.site("path")), schema, fill=[SITE_KEY])
+    return read_files(files.withColumn(SITE_KEY, paths.site("path")), schema, [SITE_KEY], are_readable=are_readable)
 
 
 def union_snapshots(
-    files: DataFrame, folder: str, selection: str = "latest", before: Moment | None = None
+    files: DataFrame, folder: str, selection: str = "latest", before: Moment | None = None, split_by: str | None = None
 ) -> SnapshotsResult:
     """:func:`unite_files` for each site's 'latest' files, or for 'all'; with ``before``, only of earlier hours.
 
@@ -59,24 +64,32 @@ def union_snapshots(
     """
     require_choice("snapshot selection", selection, SELECTIONS)
     if selection == "latest":
-        return unite_files(only_current(files, before), folder, are_latest=True, need_every_type=True)
-    return unite_files(files if before is None else files.where(paths.folder_hour("path") < at(before)), folder)
+        return unite_files(only_current(files, before, split_by), folder, True, True, split_by)
+    retained = files if before is None else files.where(paths.folder_hour("path") < at(before))
+    return unite_files(retained, folder, split_by=split_by)
 
 
 def unite_files(
-    files: DataFrame, folder: str, are_latest: bool = False, need_every_type: bool = False
+    files: DataFrame,
+    folder: str,
+    are_latest: bool = False,
+    need_every_type: bool = False,
+    split_by: str | None = None,
+    tree: FileTree | None = None,
 ) -> SnapshotsResult:
-    """Write one table per entity type under ``folder``, and their manifest. ``files`` is read once.
+    """Write one table per entity type, or per value of the segment ``split_by``, under ``folder``, and their manifest.
 
+    ``files`` has each ``path`` with its ``content``, or without if the files lie in a ``tree``. It is read once.
     Columns are united by name and numbers widened. Unreadable files are skipped, and a type whose
     files disagree on a column gets no table; both degrade the run. The other types are written in any case.
     """
     spark = files.sparkSession
-    typed = describe_files(files.select("path", "content")).where(F.col("type_name").isNotNull())
-    inspected = _with_site_column(inspect_files(typed, keep_content=True))
+    typed = describe_files(files.select("path") if tree else files.select("path", "content"), split_by)
+    typed = typed.where(F.col("type_name").isNotNull())
+    inspected = inspect_files(with_content(typed, tree.root.uri)) if tree else inspect_files(typed, keep_content=True)
     # Stored by type, so that each table's job reads its own contents and not everyone's.
-    inspected = materialize(inspected, "snapshots", partition_by=["type_name"], huge_rows=True)
-    manifest, sources = Manifest(spark, folder), Table(spark, f"{folder}/_source_files")
+    inspected = materialize(_with_site_column(inspected), "snapshots", partition_by=["type_name"], huge_rows=True)
+    manifest, sources = Manifest(spark, folder), source_files(spark, folder)
     types, variants, _ = run_together(
         spark,
         lambda: sorted(collect_at_most(_type_totals(inspected, are_latest), MAX_TYPES, "entity types")),
@@ -88,11 +101,16 @@ def unite_files(
     warn_of_skipped_files(skipped, sum(found.skipped for found in types))
 
     readable = inspected.where(is_ok)
-    entities = in_parallel(spark, lambda found: _unite(readable, found, variants, manifest, sources), types)
+    entities = in_parallel(spark, lambda found: _unite(readable, found, variants, manifest, sources, tree), types)
     manifest.replace({entity.entity_type: entity.entry for entity in entities if entity.entry})
     return SnapshotsResult(manifest, entities, _report(entities, need_every_type))
 
 
+def source_files(spark: SparkSession, folder: str) -> Table:
+    """Every file that the last :func:`unite_files` into a folder looked at, with its verdict."""
+    return Table(spark, f"{folder}/_source_files")
+
+
 def _type_totals(inspected: DataFrame, are_latest: bool) -> DataFrame:
     is_ok = F.col("verdict") == "ok"
     # A broken newest file still dates the latest snapshot, as no older one may stand in for it.
@@ -106,14 +124,17 @@ def _type_totals(inspected: DataFrame, are_latest: bool) -> DataFrame:
 
 
 def _with_site_column(inspected: DataFrame) -> DataFrame:
+    """The added column is told from a file's own by having no ``target_type``."""
     site = F.struct(
-        F.lit(SITE_KEY).alias("name"), F.lit(StringType().json()).alias("type"), F.lit("string").alias("target_type")
+        F.lit(SITE_KEY).alias("name"), F.lit(StringType().json()).alias("type"), F.lit(None).alias("target_type")
     )
     has_own = F.array_contains("columns.name", SITE_KEY)
     return inspected.withColumn("columns", F.when(has_own, F.col("columns")).otherwise(F.array_append("columns", site)))
 
 
-def _unite(files: DataFrame, found: Row, variants: Sequence[Row], manifest: Manifest, sources: Table) -> EntityResult:
+def _unite(
+    files: DataFrame, found: Row, variants: Sequence[Row], manifest: Manifest, sources: Table, tree: FileTree | None
+) -> EntityResult:
     name = found.type_name
     if not found.readable:
         return EntityResult(name, "no_valid_file", 0, found.skipped, f"{name} has no readable file")
@@ -121,11 +142,33 @@ def _unite(files: DataFrame, found: Row, variants: Sequence[Row], manifest: Mani
         schema = united_schema(variant for variant in variants if variant.type_name == name)
     except SchemaConflictError as error:
         return EntityResult(name, "conflict", found.readable, found.skipped, f"the files of {name} disagree on {error}")
-    table = manifest.table(name)
-    write = table.replace(read_snapshot_files(files.where(F.col("type_name") == name), schema))
+    table, files = manifest.table(name), files.where(F.col("type_name") == name)
+    rows = _read_stored(tree, files, found.readable, schema) if tree else read_snapshot_files(files, schema, True)
+    write = table.replace(rows)
     entry = ManifestEntry(table.version().number, iso(from_micros(found.greatest)), write.rows, sources.root.uri)
-    read, skipped = found.readable - write.rejected, found.skipped + write.rejected
-    return EntityResult(name, "ok", read, skipped, None, sorted(schema.names), from_micros(found.newest), entry)
+    newest = from_micros(found.newest)
+    return EntityResult(name, "ok", found.readable, found.skipped, None, sorted(schema.names), newest, entry)
+
+
+def _read_stored(tree: FileTree, files: DataFrame, count: int, schema: StructType) -> DataFrame:
+    """Files of one layout go through Spark's Parquet reader together; what that cannot take, through Arrow."""
+    for_spark = F.col("is_plain") & spark_can_open(F.col("path")) & F.lit(count <= MAX_SPARK_FILES)
+    layouts = files.groupBy(F.when(for_spark, F.col("columns")).alias("columns"))
+    frames = []
+    for columns, members in layouts.agg(F.collect_list(F.when(for_spark, F.col("path")))).collect():
+        if columns is None:
+            others = with_content(files.where(~for_spark).select("path"), tree.root.uri)
+            rows = read_snapshot_files(others, schema, are_readable=True)
+        else:
+            rows = _read_layout(tree, columns, members)
+        frames.append(conform(rows, schema))
+    return union_all(frames)
+
+
+def _read_layout(tree: FileTree, columns: Sequence[Row], members: Sequence[str]) -> DataFrame:
+    own = united_schema(described for described in columns if described.target_type)
+    rows, path = tree.read_parquet(members, own)
+    return rows if SITE_KEY in own.names else rows.withColumn(SITE_KEY, paths.site(path))
 
 
 def _report(entities: Sequence[EntityResult], need_every_type: bool) -> JobReport:
@@ -138,6 +181,7 @@ def _report(entities: Sequence[EntityResult], need_every_type: bool) -> JobRepor
         problems,
         files_read=sum(entity.files_read for entity in entities),
         files_skipped=skipped,
+        conflicts=sum(entity.status == "conflict" for entity in entities),
         rows_written=sum(entity.entry.row_count for entity in entities if entity.entry),
     )
 

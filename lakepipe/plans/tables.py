@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple, Protocol
@@ -15,6 +15,7 @@ from lakepipe.functions.times import Moment, utc_or_none
 from lakepipe.mappings import EventMapping
 from lakepipe.operators.schema import union_permissive
 from lakepipe.operators.selection import current_snapshot
+from lakepipe.plans.events import table_of
 from lakepipe.plans.lists import flatten_list
 from lakepipe.plans.manifest import Manifest
 from lakepipe.sinks.table import Table
@@ -28,11 +29,19 @@ WRITE_MODES = ("replace", "strict_replace", "append", "strict_append", "snapshot
 DEFAULT_SCHEMA = "Extract"
 
 
+class Parts(NamedTuple):
+    """The unchanging pieces that a source consists of: their ``names``, and how to ``read`` some of them."""
+
+    names: list[str]
+    read: Callable[[Collection[str]], DataFrame]
+
+
 class Incoming(NamedTuple):
     """Rows to load and, for a snapshot, the moment that they show. It can be a source by itself."""
 
     rows: DataFrame
     time: datetime | None = None
+    parts: Parts | None = None
 
     def open(self, spark: SparkSession, table_name: str) -> Incoming:
         return self
@@ -51,6 +60,7 @@ class TableSpec:
     ``increment_field`` and rebuilds it when the columns change; 'snapshot' rewrites it when the
     source shows a later moment. Each has a 'strict_' form that refuses changed columns.
     ``keep_when_empty``: a source without rows leaves the table as it is, as it always does on append.
+    ``keep_late_rows``: an append adds whatever its mappings' tables have gained since, however old it is.
     ``retention_days``: after an append, rows older than this are deleted.
     """
 
@@ -61,6 +71,7 @@ class TableSpec:
     increment_field: str | None = None
     keep_when_empty: bool = False
     retention_days: float | None = None
+    keep_late_rows: bool = False
 
     def __post_init__(self) -> None:
         require_choice(f"the write mode of {self.name}", self.mode, WRITE_MODES)
@@ -70,6 +81,8 @@ class TableSpec:
             raise SettingsError(f"{self.name} is appended to and so needs an increment_field")
         if self.strategy != "append" and self.retention_days is not None:
             raise SettingsError(f"{self.name} is not appended to and so cannot have retention_days")
+        if self.keep_late_rows and not (self.strategy == "append" and _only_grows(self.source)):
+            raise SettingsError(f"{self.name} can only keep late rows if it is appended to from incremental mappings")
 
     @property
     def full_name(self) -> str:
@@ -92,12 +105,25 @@ class FromMappings:
     mappings: tuple[EventMapping, ...]
 
     def open(self, spark: SparkSession, table_name: str) -> Incoming | None:
-        tables = [Table(spark, mapping.path_under(self.folder)) for mapping in self.mappings]
+        tables = [table_of(spark, mapping, mapping.path_under(self.folder)) for mapping in self.mappings]
         for table in tables:
             if not table.exists():
                 log.warning("%s is skipped: nothing was transformed to %s", table_name, table.root.uri)
                 return None
-        return Incoming(union_permissive([table.read() for table in tables]))
+        if not _only_grows(self):
+            return Incoming(union_permissive([table.read() for table in tables]))
+        versions = [table.version() for table in tables]
+
+        def read(names: Collection[str]) -> DataFrame:
+            chosen = ([segment for segment in version.segments if segment.folder in names] for version in versions)
+            return union_permissive(list(map(Table.read_segments, tables, (v.schema for v in versions), chosen)))
+
+        names = [segment.folder for version in versions for segment in version.segments]
+        return Incoming(read(set(names)), parts=Parts(names, read))
+
+
+def _only_grows(source: TableSource | None) -> bool:
+    return isinstance(source, FromMappings) and all(mapping.incremental for mapping in source.mappings)
 
 
 @dataclass(frozen=True)
@@ -127,7 +153,7 @@ class FromDropFolder:
     columns: str | None = None
 
     def open(self, spark: SparkSession, table_name: str) -> Incoming | None:
-        files = dropped_files(FileTree(spark, self.folder).files())
+        files = dropped_files(FileTree(spark, self.folder).files(enter=lambda folder: False))
         if files.isEmpty():
             log.warning("%s is skipped: there is no file in %s", table_name, self.folder)
             return None

@@ -12,14 +12,14 @@ from lakepipe.functions.paths import TYPE_FIRST
 from lakepipe.functions.times import Moment
 from lakepipe.operators import sites
 from lakepipe.operators.windows import TimeWindow
-from lakepipe.plans.extract import ExtractJob, fetch_plan, listed_for, relayout, run_extract, stored_inventory
+from lakepipe.plans.extract import ExtractJob, fetch_plan, listed_for, relayout, run_extract
 from lakepipe.queries.common import AS_OF, output_folder
 from lakepipe.sources.landing import Landing
 
 
 def _extract(landing: Landing, job: ExtractJob, out: str | None, only_sites: DataFrame | None = None) -> DataFrame:
     folder = output_folder(landing.spark, out, "extract")
-    return run_extract(landing, job, folder, only_sites, stored_inventory(landing.spark, folder, landing.stored)).files
+    return run_extract(landing, job, folder, only_sites, landing.stored).files
 
 
 def resolve_sites(

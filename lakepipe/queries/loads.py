@@ -7,13 +7,13 @@ then. With a single moment and a fixed ``out``, each is a job to schedule.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.frames import in_parallel, local_frame, materialize
+from lakepipe.frames import in_parallel, local_frame, materialize, unused_name
 from lakepipe.functions import paths
 from lakepipe.functions.text import column
 from lakepipe.functions.times import END_OF_TIME, Moment, at, utc
@@ -53,16 +53,24 @@ def _target(spark: SparkSession, out: str | None) -> Target:
     return Target(spark, output_folder(spark, out, "target"))
 
 
-def _wide_sources(lines: DataFrame, runs: Sequence[Moment], time_fields: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """For each run, the records delivered before it with a column for every key that they have so far."""
-    first_delivered = fields_first_delivered(lines)
-    fields = {key: "timestamp" if key in time_fields else "string" for key in first_delivered}
-    values = [value.alias(key) for key, value in typed_fields(F.col("record"), fields).items()]
-    origin = [F.col(name).alias(f"_{name}") for name in ("path", "line_no", "delivered_at")]
-    records = materialize(with_record(lines, shape_for(fields)).where(is_record()).select(*origin, *values), "records")
-    for cutoff in runs:
-        known = [column(key) for key, first in first_delivered.items() if first < utc(cutoff)]
-        yield seen_before(records, cutoff).select("_path", "_line_no", *known)
+class _WideRecords:
+    """Records with a column for every key, parsed once for all runs. ``helpers`` are names that no key has."""
+
+    def __init__(self, lines: DataFrame, time_fields: Sequence[str] = ()) -> None:
+        self.first_delivered = fields_first_delivered(lines)
+        fields = {key: "timestamp" if key in time_fields else "string" for key in self.first_delivered}
+        origin = ("path", "line_no", "delivered_at")
+        self.helpers = {name: unused_name(f"_{name}", fields) for name in (*origin, "loaded_by_run")}
+        values = {self.helpers[name]: F.col(name) for name in origin} | typed_fields(F.col("record"), fields)
+        records = with_record(lines, shape_for(fields)).where(is_record())
+        self.records = materialize(records.select(*(value.alias(name) for name, value in values.items())), "records")
+
+    def before(self, cutoff: Moment, *origin: str) -> DataFrame:
+        """The records delivered before a moment, with the keys that they have so far and these helper columns."""
+        known = [column(key) for key, first in self.first_delivered.items() if first < utc(cutoff)]
+        # Parquet cannot hold rows without any column.
+        columns = [*(self.helpers[name] for name in origin), *known] or [self.helpers["line_no"]]
+        return self.records.where(F.col(self.helpers["delivered_at"]) < at(cutoff)).select(columns)
 
 
 def _settled(result: LoadResult) -> LoadResult:
@@ -106,11 +114,12 @@ def load_strict_replace(
     """Rewrite the sign-in table on each run, but refuse once the source's fields have changed."""
     logins = of_type(Landing(spark, data_dir).lines, "Login")
     target, spec = _target(spark, out), TableSpec("logins", "strict_replace", keep_when_empty=True)
-    rows = []
-    for run, source in enumerate(_wide_sources(logins, runs), 1):
-        result = _settled(target.attempt(spec, Incoming(source)))
+    records, rows = _WideRecords(logins), []
+    for run, cutoff in enumerate(runs, 1):
+        result = _settled(target.attempt(spec, Incoming(records.before(cutoff))))
         outcome = "written" if result.outcome == "replaced" else result.outcome
-        rows.append((run, outcome, _changed(result, "added"), _changed(result, "removed"), result.row_count))
+        removed = [key for key in _changed(result, "removed") if key in records.first_delivered]
+        rows.append((run, outcome, _changed(result, "added"), removed, result.row_count))
     columns = "run int, outcome string, added array<string>, removed array<string>, row_count bigint"
     return local_frame(spark, rows, columns)
 
@@ -162,11 +171,13 @@ def load_append_rebuild(
     """Append view requests with all their fields, rebuilding the table when the source gains one."""
     requests = of_type(Landing(spark, data_dir).lines, VIEW_REQUEST)
     target, spec = _target(spark, out), TableSpec("view_requests", "append", increment_field="eventTime")
-    for run, source in enumerate(_wide_sources(requests, runs, ["eventTime"]), 1):
-        target.load(spec, source.withColumn("_run", F.lit(run)))
-    columns = "_path string, _line_no bigint, eventTime timestamp, clientRegion string, _run int"
+    records = _WideRecords(requests, ["eventTime"])
+    path, line_no, loaded_by = (records.helpers[name] for name in ("path", "line_no", "loaded_by_run"))
+    for run, cutoff in enumerate(runs, 1):
+        target.load(spec, records.before(cutoff, "path", "line_no").withColumn(loaded_by, F.lit(run)))
+    columns = f"{path} string, {line_no} bigint, eventTime timestamp, clientRegion string, {loaded_by} int"
     rows = conform(target.table(spec.full_name).read(if_missing=columns), columns)
-    return rows.withColumnsRenamed({"_path": "path", "_line_no": "line_no", "_run": "loaded_by_run"})
+    return rows.toDF("path", "line_no", "eventTime", "clientRegion", "loaded_by_run")
 
 
 def load_strict_append(
@@ -179,7 +190,7 @@ def load_strict_append(
     """Append sign-ins, but refuse, with the mark unmoved, once the source's fields have changed."""
     logins = of_type(Landing(spark, data_dir).lines, "Login")
     target, spec = _target(spark, out), TableSpec("logins", "strict_append", increment_field="eventTime")
-    sources = _wide_sources(logins, runs, ["eventTime"])
+    sources = map(_WideRecords(logins, ["eventTime"]).before, runs)
     results = [_settled(target.attempt(spec, Incoming(source))) for source in sources]
     rows = [(run, r.outcome, r.rows_written, r.row_count, r.mark) for run, r in enumerate(results, 1)]
     return local_frame(spark, rows, "run int, outcome string, rows_written bigint, row_count bigint, mark timestamp")
@@ -195,13 +206,13 @@ def retention_window(
 ) -> DataFrame:
     """Append view requests and delete those that are more than ``days`` old at each run."""
     requests = delivered_records(of_type(Landing(spark, data_dir).lines, VIEW_REQUEST), eventTime="timestamp")
-    target = _target(spark, out)
+    folder = output_folder(spark, out, "target")
     spec = TableSpec("recent_requests", "append", increment_field="eventTime", retention_days=days)
     for run, now in enumerate(runs, 1):
         timed = seen_before(requests, now).where(F.col("eventTime").isNotNull())
-        target.load(spec, timed.withColumn("loaded_by_run", F.lit(run)), now=now)
+        Target(spark, folder).load(spec, timed.withColumn("loaded_by_run", F.lit(run)), now=now)
     columns = "path string, line_no bigint, eventTime timestamp, loaded_by_run int"
-    return conform(target.table(spec.full_name).read(if_missing=columns), columns)
+    return conform(Target(spark, folder).table(spec.full_name).read(if_missing=columns), columns)
 
 
 def load_snapshot(

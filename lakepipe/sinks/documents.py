@@ -22,7 +22,7 @@ class Document:
     """A folder of numbered JSON files, of which the highest counts.
 
     A change adds a file and never touches an older one, so readers see the old or the new content
-    and nothing in between, also on object stores.
+    and nothing in between. It is no lock: a second writer is noticed only if it comes after the first.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepipe.filesystem import Location, task_filesystem
+from lakepipe.filesystem import DRAFT_PREFIX, Location, task_folder
 from lakepipe.frames import Stored, lookup, spread, store
 from lakepipe.operators.schema import conform
 from lakepipe.session import work_folder
@@ -73,10 +73,10 @@ def _as_contents(lines: DataFrame) -> DataFrame:
 
 
 def _write(files: DataFrame, root: str) -> DataFrame:
-    uri = Location(files.sparkSession, root).uri
+    folder = task_folder(files.sparkSession, Location(files.sparkSession, root).uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = task_filesystem(uri)
+        filesystem, base = folder.open()
         receipts = (
             _failure(path, error) if error else _write_file(filesystem, base, path, runs)
             for (path, error), runs in itertools.groupby(_runs(batches), key=lambda run: (run.path, run.error))
@@ -89,10 +89,11 @@ def _write(files: DataFrame, root: str) -> DataFrame:
 
 def _join_parts(receipts: DataFrame, staging: str, root: str) -> DataFrame:
     """From the receipts of parts that lie at ``<staging>/<path>/<number>``, write each ``path`` whole."""
-    uri = Location(receipts.sparkSession, root).uri
+    spark = receipts.sparkSession
+    source, target = task_folder(spark, staging), task_folder(spark, Location(spark, root).uri)
 
     def read(parts: list[dict]) -> Iterator[_Run]:
-        filesystem, base = task_filesystem(staging)
+        filesystem, base = source.open()
         for part in parts:
             with filesystem.open_input_file(f"{base}/{part['path']}") as file:
                 yield _Run(**part, content=file.read_buffer())
@@ -100,7 +101,7 @@ def _join_parts(receipts: DataFrame, staging: str, root: str) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         path, parts = table["file"][0].as_py(), table.drop_columns("file").sort_by("path").to_pylist()
         errors = [part["error"] for part in parts if part["error"]]
-        receipt = _failure(path, errors[0]) if errors else _write_file(*task_filesystem(uri), path, read(parts))
+        receipt = _failure(path, errors[0]) if errors else _write_file(*target.open(), path, read(parts))
         return pa.Table.from_pylist([receipt], _ARROW_RECEIPT)
 
     files = spread(receipts.withColumn("file", F.regexp_replace("path", r"/\d+\z", "")), "file")
@@ -129,7 +130,7 @@ def _write_file(filesystem: FileSystem, base: str, path: str, runs: Iterable[_Ru
     if not path or path.startswith("/") or ".." in path.split("/"):
         return _failure(path, "the path leaves the root")
     folder = f"{base}/{path}".rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
     pieces = 0
     try:
         filesystem.create_dir(folder)

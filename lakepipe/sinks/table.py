@@ -5,12 +5,16 @@ that make up the table, so a write becomes visible in one step or, if it fails,
 
     <table>/_versions/0000000002.json
     <table>/_write=w3f9a.../part-00000.parquet
+    <table>/_rejected/w3f9a...-_rejected/part-00000.parquet
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -21,16 +25,28 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lakepipe.errors import LakepipeError, SchemaDriftError
 from lakepipe.filesystem import Location
-from lakepipe.frames import local_frame
+from lakepipe.frames import collect_at_most, local_frame, union_all, unused_name
 from lakepipe.functions.text import column
 from lakepipe.functions.times import from_micros
 from lakepipe.operators.schema import common_schema, diff_schemas
-from lakepipe.sinks.documents import Document
-from lakepipe.sources.rejects import REJECTED, REJECTED_TYPE, is_rejected
+from lakepipe.sinks.documents import Document, Register
+from lakepipe.sources.rejects import REJECTED, REJECTED_TYPE, is_rejected, reject_columns
 
 SMALL_SEGMENT_ROWS = 1_000_000
-_KEPT = "_kept"
+MAX_PARTITIONS = 100_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_ID = re.compile("w[0-9a-f]{32}")
+# The writes of this process. Nothing else is ever deleted.
+_own_writes: set[str] = set()
+
+
+def write_id(folder: str) -> str | None:
+    """The write that a folder or file, given by its path within a table, came from."""
+    return (found := _WRITE_ID.search(folder)) and found[0]
+
+
+def is_own(folder: str) -> bool:
+    return write_id(folder) in _own_writes
 
 
 @dataclass(frozen=True)
@@ -69,10 +85,7 @@ class Write:
     rows: int
     rejected: int
     marks: dict[str, Any]
-
-    @property
-    def rejected_folders(self) -> list[str]:
-        return [f"{self.folder}/{_KEPT}=false"] if self.rejected else []
+    rejected_folders: list[str]
 
 
 class Table:
@@ -82,7 +95,7 @@ class Table:
         self.spark = spark
         self.root = Location(spark, path)
         self._versions = Document(spark, f"{self.root.uri}/_versions")
-        self._own_folders: set[str] = set()
+        self._last_attempt = Register(spark, f"{self.root.uri}/_last_attempt")
 
     def exists(self) -> bool:
         return self._versions.latest_number() > 0
@@ -115,10 +128,19 @@ class Table:
         return reader.option("basePath", self.root.uri).parquet(*folders).select(*map(column, schema.names))
 
     def rejected(self, write: Write | None = None) -> DataFrame:
-        """The lines and files that were set aside while the table, or one write, was built."""
-        folders = write.rejected_folders if write else self.version().rejected
-        schema = StructType().add(REJECTED, REJECTED_TYPE)
-        return self.read_segments(schema, [Segment(folder) for folder in folders]).select(f"{REJECTED}.*")
+        """The lines and files that were set aside by one write, or by the table's and any attempt since."""
+        if write:
+            return self.read_rejects(write.rejected_folders)
+        version = self.version()
+        return self.read_rejects(version.rejected + self._attempted(version))
+
+    def read_rejects(self, folders: Sequence[str]) -> DataFrame:
+        """The name of a folder of rejects ends in that of their column."""
+        frames = [local_frame(self.spark, [], REJECTED_TYPE)]
+        for name, alike in itertools.groupby(sorted(folders, key=_reject_column), _reject_column):
+            rejects = self.read_segments(StructType().add(name, REJECTED_TYPE), list(map(Segment, alike)))
+            frames.append(rejects.select(f"{name}.*"))
+        return union_all(frames)
 
     def row_count(self) -> int:
         counts = [segment.rows for segment in self.version().segments]
@@ -144,33 +166,38 @@ class Table:
 
         Rejected rows (see :mod:`lakepipe.sources.rejects`) go to a folder of their own.
         """
-        folder = f"_write=w{uuid.uuid4().hex}"
-        schema = rows.drop(REJECTED).schema.toNullable()
-        rejected = is_rejected(rows)
+        identity = f"w{uuid.uuid4().hex}"
+        folder, kept = f"{unused_name('_write', rows.columns)}={identity}", unused_name("_kept", rows.columns)
+        rejects, rejected = reject_columns(rows), is_rejected(rows)
+        schema = rows.drop(*rejects).schema.toNullable()
         figures = [F.count_if(~rejected).alias("rows"), F.count_if(rejected).alias("rejected")]
         if track in schema.names:
             figures += [F.min(_portable(schema[track])).alias("low"), F.max(_portable(schema[track])).alias("high")]
         observation = Observation()
-        is_split = bool(partition_by) or REJECTED in rows.columns
+        is_split = bool(partition_by or rejects)
         if is_split:
-            rows = rows.withColumn(_KEPT, ~rejected)
-        writer = rows.observe(observation, *figures).write.partitionBy([_KEPT, *partition_by] if is_split else [])
-        self._own_folders.add(folder)
+            rows = rows.withColumn(kept, ~rejected)
+        writer = rows.observe(observation, *figures).write.partitionBy([kept, *partition_by] if is_split else [])
+        _own_writes.add(identity)
         try:
             writer.parquet(f"{self.root.uri}/{folder}")
         except Exception:
-            self._remove_own({folder})
+            self._remove_own([folder])
             raise
 
         seen = observation.get
+        # Rejects lie where a plain scan of the table's folder does not look.
+        rejected_folders = [f"{REJECTED}/{identity}-{name}" for name in rejects if seen["rejected"]]
+        for hidden in rejected_folders:
+            (self.root / f"{folder}/{kept}=false").move(self.root / hidden)
         bounds = {track: [seen["low"], seen["high"]]} if "high" in seen else {}
-        data = f"{folder}/{_KEPT}=true" if is_split else folder
+        data = f"{folder}/{kept}=true" if is_split else folder
         if partition_by:
             segments = self._partitions(data, len(partition_by))
         else:
             segments = [Segment(data, seen["rows"], bounds)] if seen["rows"] else []
         marks = {name: high for name, (_, high) in bounds.items()}
-        return Write(folder, schema, segments, seen["rows"], seen["rejected"], marks)
+        return Write(folder, schema, segments, seen["rows"], seen["rejected"], marks, rejected_folders)
 
     def commit_replace(self, write: Write, properties: Mapping[str, Any] | None = None) -> Write:
         """Make a staged write the whole table, whatever columns the table had."""
@@ -190,10 +217,12 @@ class Table:
         properties: Mapping[str, Any] | None = None,
         instead_of: Collection[Segment] = (),
         merge_columns: bool = False,
+        retract: Collection[str] = (),
     ) -> Write:
         """Add a staged write with the table's columns, dropping the segments that it supersedes.
 
         With ``merge_columns``, either side may lack columns of the other, which then read as null.
+        ``retract`` names earlier writes, by their folders, whose rows and rejects all go.
         """
         base = self.version()
         if not base.number:
@@ -202,12 +231,14 @@ class Table:
         if any(change.change == "retyped" or not merge_columns for change in changes):
             self.discard(write)
             raise SchemaDriftError(self.root.uri, changes)
+        retracted = set(map(write_id, retract))
         superseded = {segment.folder for segment in instead_of}
+        superseded |= {segment.folder for segment in base.segments if write_id(segment.folder) in retracted}
         self._commit(
             base,
             schema=common_schema([*base.schema, *write.schema]),
             segments=[segment for segment in base.segments if segment.folder not in superseded] + write.segments,
-            rejected=base.rejected + write.rejected_folders,
+            rejected=[folder for folder in base.rejected if write_id(folder) not in retracted] + write.rejected_folders,
             marks={name: _greatest(base.marks[name], high) for name, high in write.marks.items() if name in base.marks},
             properties=base.properties | dict(properties or {}),
         )
@@ -222,36 +253,85 @@ class Table:
             return self.commit_replace(write)
         return self.commit_append(write, instead_of=superseded)
 
-    def compact(self, small_rows: int = SMALL_SEGMENT_ROWS) -> None:
-        """Merge the small segments that frequent appends leave. Rows, marks and properties stay the same."""
+    def merge(
+        self,
+        changes: DataFrame,
+        partition: str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        properties: Mapping[str, Any] | None = None,
+        touched: DataFrame | None = None,
+    ) -> Write:
+        """Rewrite some partitions as ``combine`` of their rows and the changes, and neither read nor write the rest.
+
+        These are the partitions of the changes, or those in the only column of ``touched``.
+        """
+        touched = changes.select(partition) if touched is None else touched
+        superseded = self.segments_in(touched)
+        combined = combine(self.read_segments(changes.schema, superseded), changes)
+        # Rebalancing gives a small partition one file and still splits a large one over many tasks.
+        write = self.stage(combined.hint("rebalance", partition), [partition])
+        return self.commit_append(write, properties, superseded)
+
+    def segments_in(self, partitions: DataFrame) -> list[Segment]:
+        """The segments of the partitions whose values stand in the frame's only column."""
+        if not (segments := self.version().segments):
+            return []
+        names = partitions.select(partitions[0].cast("string")).distinct()
+        values = {row[0] for row in collect_at_most(names, MAX_PARTITIONS, "partitions")}
+        return [segment for segment in segments if segment.partition[0] in values]
+
+    def compact(self, small_rows: int = SMALL_SEGMENT_ROWS, at_least: int = 2) -> None:
+        """Merge the segments that frequent appends leave, where a table or partition has ``at_least`` small ones.
+
+        Rows, marks and properties stay the same.
+        """
         version = self.version()
-        small = [segment for segment in version.segments if not segment.partition and segment.rows < small_rows]
-        if len(small) > 1:
-            merged = self.stage(self.read_segments(version.schema, small), track=next(iter(version.marks), None))
-            self.commit_append(merged, instead_of=small)
+        small = [segment for segment in version.segments if segment.partition or segment.rows < small_rows]
+        counts = Counter(tuple(segment.partition) for segment in small)
+        if small := [segment for segment in small if counts[tuple(segment.partition)] >= at_least]:
+            keys = [unquote(piece.partition("=")[0]) for piece in small[0].folder.split("/")[2:]]
+            rows = self.read_segments(version.schema, small).hint("rebalance", *keys)
+            self.commit_append(self.stage(rows, keys, next(iter(version.marks), None)), instead_of=small)
 
     def discard(self, write: Write) -> None:
         """Remove a staged write that will not be committed."""
-        self._remove_own({write.folder})
+        self._remove_own([write.folder, *write.rejected_folders])
 
-    def unreferenced(self) -> list[str]:
-        """Folders that the current version does not need, for the storage's own clean-up."""
+    def keep_only_rejects(self, write: Write) -> None:
+        """Leave the table as it is, but have :meth:`rejected` show this write's rejects until it changes."""
+        self._remove_own([write.folder])
         version = self.version()
-        needed = [segment.folder for segment in version.segments] + version.rejected
-        writes = {name for name in self.root.children() if name.startswith("_write=")}
-        return sorted(writes - {folder.partition("/")[0] for folder in needed})
-
-    def purge(self) -> list[str]:
-        """Remove the unreferenced folders that this object wrote, and return those it did not."""
-        unreferenced = set(self.unreferenced())
-        foreign = sorted(unreferenced - self._own_folders)
+        if write.rejected or self._attempted(version):
+            self._last_attempt.replace({str(version.number): write.rejected_folders})
+
+    def unreferenced(self, versions: int = 1) -> list[str]:
+        """The writes, or single partitions of them, that the latest ``versions`` do not need."""
+        latest = self.version()
+        recent = [latest, *map(self.version, range(max(latest.number - versions + 1, 1), latest.number))]
+        rejects = {*self._attempted(latest), *(folder for version in recent for folder in version.rejected)}
+        needed = rejects | {segment.folder for version in recent for segment in version.segments}
+        above = {folder[: slash.start()] for folder in needed for slash in re.finditer("/", folder)}
+        unneeded = {f"{REJECTED}/{name}" for name in (self.root / REJECTED).children()} - needed
+        waiting = [name for name in self.root.children() if name.startswith("_write") and write_id(name)]
+        for folder in waiting:
+            if folder in above:
+                waiting += [f"{folder}/{name}" for name in (self.root / folder).children() if "=" in name]
+            elif folder not in needed:
+                unneeded.add(folder)
+        return sorted(unneeded)
+
+    def purge(self, versions: int = 1) -> list[str]:
+        """Remove the :meth:`unreferenced` folders that this process wrote, and return those it did not."""
+        unreferenced = self.unreferenced(versions)
         self._remove_own(unreferenced)
-        return foreign
+        return [folder for folder in unreferenced if not is_own(folder)]
+
+    def _attempted(self, version: Version) -> list[str]:
+        return self._last_attempt.get(str(version.number)) or []
 
-    def _remove_own(self, folders: set[str]) -> None:
-        for folder in self._own_folders & folders:
+    def _remove_own(self, folders: Collection[str]) -> None:
+        for folder in filter(is_own, folders):
             (self.root / folder).remove()
-        self._own_folders -= folders
 
     def _partitions(self, folder: str, depth: int) -> list[Segment]:
         segments = [Segment(folder)]
@@ -270,6 +350,10 @@ class Table:
         self._versions.write(content["number"], content)
 
 
+def _reject_column(folder: str) -> str:
+    return folder.rpartition("-")[2] if folder.startswith(f"{REJECTED}/") else REJECTED
+
+
 def _is_time(field: StructField) -> bool:
     return isinstance(field.dataType, TimestampType)
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,8 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _DECODING_ERRORS = (ValueError, TypeError, LookupError, NotImplementedError, OSError)
 _COLUMN = T.StructType().add("name", T.StringType()).add("type", T.StringType()).add("target_type", T.StringType())
 _FINDINGS = T.StructType().add("row_count", T.LongType()).add("columns", T.ArrayType(_COLUMN))
+_FINDINGS = _FINDINGS.add("is_plain", T.BooleanType())
+_PLAIN_TYPES = [pa.type_for_alias(name) for name in "bool i1 i2 i4 i8 f4 f8 string binary date32".split()]
 
 
 def mark_problem(content: str = "content") -> Column:
@@ -50,7 +54,7 @@ def inspect_files(files: DataFrame, is_csv: Column | None = None, keep_content:
     """Decode every file, and add what that showed in place of ``content`` or beside it.
 
     ``verdict`` is a :func:`mark_problem`, 'unreadable' or 'ok'. Files that are 'ok' have a
-    ``row_count`` and their ``columns``. No content makes this fail.
+    ``row_count``, their ``columns``, and ``is_plain`` if Spark could read them itself. No content makes this fail.
     """
     is_csv = F.lit(False) if is_csv is None else is_csv
     prepared = files.withColumns(
@@ -93,12 +97,17 @@ def united_schema(variants: Iterable[Row]) -> T.StructType:
 
 
 def read_files(
-    files: DataFrame, schema: T.StructType | str | None = None, fill: Sequence[str] = (), is_csv: Column | None = None
+    files: DataFrame,
+    schema: T.StructType | str | None = None,
+    fill: Sequence[str] = (),
+    is_csv: Column | None = None,
+    are_readable: bool = False,
 ) -> DataFrame:
     """The rows of all files, matched to ``schema`` by column name, plus a rejected row per broken file.
 
     Without a schema, a first pass over the files finds one. A column that a file lacks is null,
-    unless it is named in ``fill``: then the column of that name in ``files`` supplies it.
+    unless it is named in ``fill``: then the column of that name in ``files`` supplies it. A cell that does
+    not fit its column's type is null, and its file stays. Files known to be readable are decoded only once.
     """
     if schema is None:
         schema = united_schema(column_variants(inspect_files(files.select("path", "content"), is_csv)))
@@ -110,14 +119,16 @@ def read_files(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content, csv, values in zip(*batch.columns):
-                yield from _file_rows(path.as_py(), content.as_buffer(), csv.as_py(), values.as_py(), arrow_schema)
+                rows = partial(_file_rows, content.as_buffer(), csv.as_py(), values.as_py(), arrow_schema)
+                is_small = content.as_buffer().size <= WHOLE_FILE_BYTES
+                yield from rows() if are_readable else _whole_or_problem(rows, is_small, path.as_py(), arrow_schema)
 
     inputs = files.select(
         "path", "content", (F.lit(False) if is_csv is None else is_csv).alias("csv"), F.struct(*fill).alias("fill")
     )
-    columns = ["typed.*"] if is_csv is None else [_cell(field).alias(field.name) for field in typed]
     problem = F.col("problem")
-    return inputs.mapInArrow(decode, output).select(*columns, rejection(problem.isNotNull(), problem))
+    rejects = rejection(problem.isNotNull(), problem, beside=typed.names)
+    return inputs.mapInArrow(decode, output).select(*(_cell(field).alias(field.name) for field in typed), rejects)
 
 
 def dropped_files(files: DataFrame, folder: str = "") -> DataFrame:
@@ -134,7 +145,7 @@ def read_drop_folder(files: DataFrame, folder: str = "", schema: T.StructType |
 
 
 def _cell(field: T.StructField) -> Column:
-    """A Parquet value as it is, or a CSV cell read by the same rules as any other text."""
+    """A value that has its column's type as it is, and any other read by the same rules as all text."""
     kind, text = field.dataType.simpleString(), F.col("text")[field.name]
     typed = F.col("typed")[field.name]
     if kind in COLUMN_TYPES:
@@ -151,25 +162,31 @@ def _findings(content: pa.Buffer, is_csv: bool) -> dict | None:
         return None
     types = {field.name: _spark_type(field.type) for field in table.schema}
     columns = [(name, kind.json(), target_type(kind).simpleString()) for name, kind in types.items()]
-    return {"row_count": row_count, "columns": columns}
-
-
-def _file_rows(path: str, content: pa.Buffer, is_csv: bool, fill: dict, schema: pa.Schema) -> Iterable[pa.RecordBatch]:
-    """One file as batches: its rows under ``text`` (CSV) or ``typed``, or one row with its problem."""
-    slot = schema.field("text" if is_csv else "typed")
-
-    def batches() -> Iterator[pa.RecordBatch]:
-        for table in _pieces(content, is_csv, [field.name for field in slot.type]):
-            members = [_fitted(table, field, fill.get(field.name)) for field in slot.type]
-            rows = pa.table(members, pa.schema(list(slot.type))).to_struct_array()
-            yield from _padded({slot.name: rows}, len(rows), schema)
-
+    is_plain = 0 < len(types) == table.num_columns and all(map(_is_plain, table.schema.types))
+    return {"row_count": row_count, "columns": columns, "is_plain": is_plain}
+
+
+def _file_rows(content: pa.Buffer, is_csv: bool, fill: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One file as batches. Each column is under ``typed`` if it has or widens to the type, and else under ``text``."""
+    wanted = schema.field("typed").type
+    for table in _pieces(content, is_csv, wanted.names):
+        columns = [_fitted(table, field, fill.get(field.name)) for field in wanted]
+        slots = {
+            name: pa.table(list(members), pa.schema(list(schema.field(name).type))).to_struct_array()
+            for name, members in zip(("typed", "text"), zip(*columns))
+        }
+        yield from _padded(slots, len(slots["typed"]), schema)
+
+
+def _whole_or_problem(
+    rows: Callable[[], Iterator[pa.RecordBatch]], is_small: bool, path: str, schema: pa.Schema
+) -> Iterable[pa.RecordBatch]:
+    """No row may be handed on before all of the file is known to be readable. A large one gets a dry run."""
     try:
-        if content.size <= WHOLE_FILE_BYTES:
-            return list(batches())
-        # A dry run, as no row may be handed on before all of the file is known to be readable.
-        deque(batches(), maxlen=0)
-        return batches()
+        if is_small:
+            return list(rows())
+        deque(rows(), maxlen=0)
+        return rows()
     except _DECODING_ERRORS as error:
         return _padded({"path": pa.array([path]), "problem": pa.array([str(error)])}, 1, schema)
 
@@ -200,11 +217,24 @@ def _read_csv(content: pa.Buffer, text_columns: Sequence[str]) -> pa.Table:
     )
 
 
-def _fitted(table: pa.Table, field: pa.Field, fill: object) -> pa.Array | pa.ChunkedArray:
+def _fitted(table: pa.Table, field: pa.Field, fill: object) -> tuple[pa.Array | pa.ChunkedArray, ...]:
+    """A file's column as the field's type and as text. One of the two is all null."""
+    no_values, no_text = pa.nulls(table.num_rows, field.type), pa.nulls(table.num_rows, pa.string())
     if field.name not in table.column_names:
-        return pa.repeat(pa.scalar(fill, field.type), table.num_rows)
-    options = pc.CastOptions(field.type, allow_time_truncate=True, allow_float_truncate=True)
-    return pc.cast(table.column(table.column_names.index(field.name)), options=options)
+        return pa.repeat(pa.scalar(fill, field.type), table.num_rows), no_text
+    values = table.column(table.column_names.index(field.name))
+    if _spark_type(values.type) != T.StringType():
+        with suppress(*_DECODING_ERRORS):
+            options = pc.CastOptions(field.type, allow_time_truncate=True, allow_float_truncate=True)
+            return pc.cast(values, options=options), no_text
+    with suppress(*_DECODING_ERRORS):
+        return no_values, pc.cast(values, pa.string())
+    return no_values, no_text
+
+
+def _is_plain(kind: pa.DataType) -> bool:
+    """Whether Spark's own Parquet reader is sure to read a column of this type as Arrow does."""
+    return kind in _PLAIN_TYPES or (pa.types.is_timestamp(kind) and kind.unit in ("ms", "us"))
 
 
 def _spark_type(kind: pa.DataType) -> T.DataType:

@@ -1,91 +1,138 @@
 """Real folder trees as DataFrames, with paths relative to the tree's root.
 
-As everywhere in Spark, empty files and names that start with a dot or underscore are not seen.
+Tasks list the folders and read the files. Spark's own file sources would hold the whole listing in one process,
+pass over names that start with a dot or underscore, and fail on names with a colon.
 """
 
 from __future__ import annotations
 
+import errno
+import itertools
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from lakepipe.filesystem import Location, task_filesystem
-from lakepipe.frames import collect_at_most, local_frame, lookup, materialize, spread
+from lakepipe.filesystem import DRAFT_PREFIX, Location, task_folder
+from lakepipe.frames import local_frame, materialize, spread, store, union_all
 from lakepipe.functions import paths
-from lakepipe.functions.times import Moment, at
 from lakepipe.session import configure
 from lakepipe.sources.landing import LOGS, SCHEMAS, SNAPSHOTS
+from lakepipe.sources.line_files import read_lines
 from lakepipe.sources.pages import PAGES_FOLDER
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
-MAX_SPLIT_FILES = 2_000_000
+# A task lists this many folders, and leaves those that it has found beyond them to the tasks of a further job.
+FOLDERS_PER_TASK = 5_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 
 
 class FileTree:
-    """The files under a root, as they were when the tree was opened. A missing root is an empty tree.
-
-    In the frames below, a filter on ``path`` prunes files before they are opened.
-    """
+    """The files under a root. A missing root is an empty tree."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = Location(spark, root)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        self._scan = reader.load(_literal(self.root.uri)) if self.root.exists() else None
-
-    def files(self) -> DataFrame:
-        """``path``, ``size_bytes`` and ``modified_at`` of every file. No content is read."""
-        if self._scan is None:
-            return local_frame(self.spark, [], SCHEMAS["stored_files"])
-        facts = [F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")]
-        # Spark plans its tasks as if they had to read the files.
-        return self._scan.select(_relative_path(self.root), *facts).coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def lines(self, modified_after: Moment | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-        """``path``, ``line_no`` and ``line`` of every log file. Only LF ends a line.
+    def files(self, enter: Callable[[str], bool] = bool, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+        """``path``, ``size_bytes`` and ``modified_at`` of every file, as of now. No content is read.
 
-        Files above ``whole_file_bytes`` are read in blocks by many tasks.
+        A folder below the root is only listed if ``enter`` is true of its path.
         """
-        if self._scan is None:
-            return local_frame(self.spark, [], "path string, line_no bigint, line string")
-        logs = self._scan.where(is_log(_relative_path(self.root)))
-        if modified_after is not None:
-            logs = logs.where(F.col("_metadata.file_modification_time") > at(modified_after))
-        is_large = F.col("_metadata.file_size") > whole_file_bytes
-        lines = _split_lines(logs.where(~is_large), self.root)
-        large = collect_at_most(logs.where(is_large).select("path"), MAX_SPLIT_FILES, "large files")
-        return lines.unionByName(self._lines_in_blocks([file.path for file in large])) if large else lines
-
-    def pages(self) -> DataFrame:
-        """``path`` and ``body`` of every list page."""
-        if self._scan is None:
-            return local_frame(self.spark, [], SCHEMAS["reference_pages"])
-        bodies = self._scan.select(_relative_path(self.root), F.col("content").cast("string").alias("body"))
-        return bodies.where(is_page(F.col("path")))
-
-    def _lines_in_blocks(self, uris: list[str]) -> DataFrame:
-        """Number lines by their place in a block, after a first scan has counted the lines of each block."""
-        lines = self.spark.read.text([_literal(uri) for uri in uris], lineSep="\n").select(
-            _relative_path(self.root),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        blocks = lines.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-        shifts = lookup(blocks.select("path", "block", (lines_so_far - F.col("last")).alias("shift")), "line-blocks")
-        numbered = lines.join(shifts, ["path", "block"])
-        return numbered.select("path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+        if not self.root.exists():
+            return local_frame(self.spark, [], SCHEMAS["stored_files"])
+        root = task_folder(self.spark, self.root.uri)
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = root.open()
+            waiting = deque(f"{base}/{path}" for batch in batches for path in batch["path"].to_pylist())
+            found: list[FileInfo] = []
+            for _ in range(max(folders_per_task, len(waiting))):
+                if not waiting:
+                    break
+                for entry in filesystem.get_file_info(FileSelector(waiting.popleft(), allow_not_found=True)):
+                    if entry.type == FileType.Directory and enter(entry.path[len(base) + 1 :]):
+                        waiting.append(entry.path)
+                    elif entry.is_file and not entry.base_name.startswith(DRAFT_PREFIX):
+                        found.append(entry)
+                if len(found) >= 10_000:
+                    yield _described(found, base)
+                    found = []
+            yield _described([*found, *map(FileInfo, waiting)], base)
+
+        is_folder = F.col("size_bytes").isNull()
+        listings, folders = [], local_frame(self.spark, [("",)], "path string")
+        while True:
+            listed, left = store(folders.mapInArrow(walk, SCHEMAS["stored_files"]), "listing", n=F.count_if(is_folder))
+            listings.append(listed.where(~is_folder))
+            if not left["n"]:
+                return union_all(listings)
+            folders = spread(listed.where(is_folder).select("path"), "path")
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """:meth:`files` for those of the given ``path`` values that exist. Nothing is listed."""
+        if not self.root.exists():
+            return local_frame(self.spark, [], SCHEMAS["stored_files"])
+        root = task_folder(self.spark, self.root.uri)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = root.open()
+            for batch in batches:
+                entries = (_entry(filesystem, f"{base}/{path}") for path in batch["path"].to_pylist())
+                yield _described([entry for entry in entries if entry.is_file], base)
+
+        safe = spread(wanted.select("path").where(paths.is_safe("path")), "path").distinct()
+        return safe.mapInArrow(describe, SCHEMAS["stored_files"])
+
+    def log_files(self) -> DataFrame:
+        return self.files().where(is_log(F.col("path")))
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """``path``, ``line_no`` and ``line`` of some of the tree's :meth:`files`; by default, of all logs."""
+        return read_lines(self.log_files() if files is None else files, self.root.uri)
+
+    def pages(self, files: DataFrame | None = None) -> DataFrame:
+        """``path`` and ``body`` of the list pages among some of the tree's :meth:`files`; by default, of all."""
+        if files is None:
+            files = self.files(lambda folder: folder.partition("/")[0] == PAGES_FOLDER)
+        contents = with_content(files.where(is_page(F.col("path"))).select("path"), self.root.uri)
+        return contents.select("path", F.col("content").cast("string").alias("body"))
+
+    def read_parquet(self, files: Sequence[str], schema: StructType) -> tuple[DataFrame, Column]:
+        """The rows of Parquet files that :func:`spark_can_open`, and an expression for each row's path."""
+        uris = [_literal((self.root / path).uri) for path in files]
+        return self.spark.read.schema(schema).parquet(*uris), _relative_path(self.root)
+
+
+def _entry(filesystem: FileSystem, path: str) -> FileInfo:
+    """No file has a path that the file system refuses, such as one that is too long."""
+    try:
+        return filesystem.get_file_info(path)
+    except pa.ArrowInvalid:
+        return FileInfo(path)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return FileInfo(path)
+
+
+def _described(entries: list[FileInfo], base: str) -> pa.RecordBatch:
+    times = [entry.mtime_ns and entry.mtime_ns // 1000 for entry in entries]
+    return pa.record_batch(
+        {
+            "path": pa.array([entry.path[len(base) + 1 :] for entry in entries], pa.string()),
+            "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+        }
+    )
 
 
 def new_files_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -96,7 +143,10 @@ def new_files_reader(spark: SparkSession, batch_bytes: int | None = None) -> Dat
 
 
 def stream_lines(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
-    """:meth:`FileTree.lines` as a stream that reads each log file once, whole, when it appears."""
+    """:meth:`FileTree.lines` as a stream that reads each log file once, whole, when it appears.
+
+    It uses Spark's file source, so names that start with a dot or underscore count as unfinished and are not read.
+    """
     folder = Location(spark, root)
     files = new_files_reader(spark, batch_bytes).load(_literal(folder.uri), "binaryFile", _BINARY_FILES)
     return _split_lines(files.where(is_log(_relative_path(folder))), folder)
@@ -107,10 +157,10 @@ def with_content(files: DataFrame, root: str, piece_bytes: int | None = None) ->
 
     With ``piece_bytes``, a file of any size comes as adjacent rows that hold at most that much each.
     """
-    uri = Location(files.sparkSession, root).uri
+    folder = task_folder(files.sparkSession, Location(files.sparkSession, root).uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = task_filesystem(uri)
+        filesystem, base = folder.open()
         for batch in batches:
             yield from _read_contents(filesystem, base, batch, piece_bytes)
 
@@ -125,7 +175,8 @@ def _read_contents(
     rows, pieces, size = [], [], 0
     for row, path in enumerate(files["path"].to_pylist()):
         with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
-            while piece := stream.read(piece_bytes):
+            # An empty file is one empty piece.
+            for piece in itertools.chain([stream.read(piece_bytes)], iter(lambda: stream.read(piece_bytes), b"")):
                 rows.append(row)
                 pieces.append(piece)
                 size += len(piece)
@@ -145,35 +196,31 @@ class RawFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = str(root)
+        self._tree = FileTree(spark, root)
 
     @cached_property
     def listing(self) -> DataFrame:
         path = F.col("path")
         files = self._tree.files().where(~is_page(path))
-        described = files.select(
+        return files.select(
             "path",
             paths.segment("path", paths.SITE_KEY).alias("site_luid"),
             F.when(is_snapshot(path), SNAPSHOTS).otherwise(LOGS).alias("dataset"),
             "size_bytes",
             F.col("modified_at").alias("delivered_at"),
         )
-        return materialize(described, "listing")
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
-        return self._tree.pages()
+        return materialize(self._tree.pages(), "pages")
 
     def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame:
         sizes = self.listing.select("path", F.col("size_bytes").alias("declared_bytes"))
         return with_content(wanted.join(sizes, "path"), self.root, BATCH_BYTES if dataset == LOGS else None)
 
-    @cached_property
-    def _tree(self) -> FileTree:
-        return FileTree(self.spark, self.root)
-
 
-def is_hidden(path: Column) -> Column:
-    return path.rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?!=))")
+def spark_can_open(path: Column) -> Column:
+    return ~path.rlike(r"(?:\A|/)[._]|:|\._COPYING_\z")
 
 
 def is_page(path: Column) -> Column:

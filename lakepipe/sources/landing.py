@@ -7,8 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.frames import store_lookup
-from lakepipe.functions.times import at, from_micros
+from lakepipe.frames import lookup
+from lakepipe.functions.times import Moment, at, from_micros
 from lakepipe.session import configure
 
 LOGS = "activitylog"
@@ -41,6 +41,16 @@ class Source(Protocol):
         """
 
 
+class LogFiles(Protocol):
+    """What a transform reads."""
+
+    def log_files(self) -> DataFrame:
+        """``path``, ``size_bytes`` and ``modified_at`` of each log. A file that changes, changes one of these."""
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """``path``, ``line_no`` and ``line`` of some of those files."""
+
+
 class Landing:
     """A :class:`Source` whose tables lie at ``<folder>/<name>.parquet``. Configures the session."""
 
@@ -58,13 +68,12 @@ class Landing:
     def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame | None:
         """A pass over the paths finds when the files were delivered, so only that span's contents are read."""
         files = self.snapshot_files if dataset == SNAPSHOTS else self.lines
-        time = F.unix_micros("delivered_at")
-        deliveries = files.groupBy("path").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        found, span = store_lookup(wanted.join(deliveries, "path"), "found", first=F.min("first"), last=F.max("last"))
-        if span["first"] is None:
+        wanted, time = lookup(wanted, "wanted"), F.unix_micros("delivered_at")
+        first, last = files.join(wanted, "path", "left_semi").agg(F.min(time), F.max(time)).first()
+        if first is None:
             return None
-        in_span = F.col("delivered_at").between(at(from_micros(span["first"])), at(from_micros(span["last"])))
-        return files.where(in_span).join(found.select(wanted.columns), "path")
+        in_span = F.col("delivered_at").between(at(from_micros(first)), at(from_micros(last)))
+        return files.where(in_span).join(wanted, "path")
 
     @property
     def lines(self) -> DataFrame:
@@ -104,3 +113,20 @@ class Landing:
     def snapshot_rows(self, entity: str) -> DataFrame:
         """The rows of all snapshots of an entity type, each with the ``path`` of its file."""
         return self.table(f"snap_{entity}")
+
+
+class LandedLogs:
+    """The landed log files that were complete ``before`` a moment, as :class:`LogFiles`."""
+
+    def __init__(self, landing: Landing, before: Moment) -> None:
+        self.landing, self.before = landing, before
+
+    def log_files(self) -> DataFrame:
+        """A file arrives with its last line. Sizes are not known without reading the lines, and are null."""
+        arrivals = self.landing.lines.groupBy("path").agg(F.max("delivered_at").alias("modified_at"))
+        complete = arrivals.where(F.col("modified_at") < at(self.before))
+        return complete.select("path", F.lit(None).cast("bigint").alias("size_bytes"), "modified_at")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        fetched = self.landing.fetch(LOGS, files.select("path"))
+        return self.landing.lines.limit(0) if fetched is None else fetched

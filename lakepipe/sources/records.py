@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
-from lakepipe.frames import with_columns_once
+from lakepipe.frames import unused_name, with_columns_once
 from lakepipe.functions.paths import file_type, has_type
 from lakepipe.functions.text import is_blank, or_empty, trimmed
 from lakepipe.functions.values import is_read_from_text, read_text, read_value
@@ -34,15 +34,17 @@ def with_record(frame: DataFrame, shape: StructType | MapType, text: str = "line
 
     Each text is parsed once, and fields outside ``shape`` are checked but never built.
     """
+    marker = _END_MARKER
     if isinstance(shape, StructType):
-        shape = StructType([*shape, StructField(_END_MARKER, StringType())])
+        marker = unused_name(marker, shape.names)
+        shape = StructType([*shape, StructField(marker, StringType())])
     # Spark stops reading after the first value, so it would accept '{"a":1} junk'. Inside an
     # array, the text is whole only if a marker placed behind it comes out as the second element.
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(f',{{"{_END_MARKER}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(f',{{"{marker}":""}}]}}'))
     envelope = StructType().add("values", ArrayType(shape)).add("unparsed", StringType())
     parsed = with_columns_once(frame, {"record": F.from_json(wrapped, envelope, _STRICT_JSON)})
     values = F.col("record.values")
-    is_whole = F.col("record.unparsed").isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARKER].isNotNull()
+    is_whole = F.col("record.unparsed").isNull() & (F.size(values) == 2) & F.get(values, 1)[marker].isNotNull()
     return parsed.withColumn("record", F.when(is_whole, F.get(values, 0)))
 
 

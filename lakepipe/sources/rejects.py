@@ -8,34 +8,43 @@ the table and its quarantine.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from lakepipe.frames import unused_name
+
 log = logging.getLogger(__name__)
 
 REJECTED = "_rejected"
 # ``detail`` is the text of a bad line, or the reason why a whole file was skipped.
 REJECTED_TYPE = StructType().add("path", StringType()).add("line_no", LongType()).add("detail", StringType())
-MAX_NAMED_FILES = 100
 
 
-def rejection(condition: Column, detail: Column, line_no: Column | None = None) -> Column:
-    """The ``_rejected`` column: filled, with the row's path, where ``condition`` holds."""
+def rejection(condition: Column, detail: Column, line_no: Column | None = None, beside: Iterable[str] = ()) -> Column:
+    """The column of rejects: filled, with the row's path, where ``condition`` holds.
+
+    It is named ``_rejected`` unless one of the columns that it will stand ``beside`` is.
+    """
     number = F.lit(None).cast("bigint") if line_no is None else line_no
-    return F.when(condition, F.struct("path", number.alias("line_no"), detail.alias("detail"))).alias(REJECTED)
+    described = F.struct("path", number.alias("line_no"), detail.alias("detail"))
+    return F.when(condition, described).alias(unused_name(REJECTED, beside))
+
+
+def reject_columns(rows: DataFrame) -> list[str]:
+    """The name of the column of rejects, if there is one. It is told from data of the same name by its type."""
+    named = (field for field in rows.schema.toNullable() if field.name.startswith(REJECTED))
+    return [field.name for field in named if field.dataType == REJECTED_TYPE]
 
 
 def is_rejected(rows: DataFrame) -> Column:
-    return F.col(REJECTED).isNotNull() if REJECTED in rows.columns else F.lit(False)
+    return next((F.col(name).isNotNull() for name in reject_columns(rows)), F.lit(False))
 
 
 def warn_of_skipped_files(skipped: DataFrame, count: int) -> None:
-    """Log a warning per skipped file. Past a screenful, only their number is added."""
-    if not count:
-        return
-    for file in skipped.select("path", "detail").take(MAX_NAMED_FILES):
-        log.warning("skipped %s: %s", file.path, file.detail)
-    if count > MAX_NAMED_FILES:
-        log.warning("skipped %d more files, which are all on record with the output", count - MAX_NAMED_FILES)
+    """Log a warning for every skipped file. They are fetched a partition at a time."""
+    if count:
+        for file in skipped.select("path", "detail").toLocalIterator(prefetchPartitions=True):
+            log.warning("skipped %s: %s", file.path, file.detail)

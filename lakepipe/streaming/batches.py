@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakepipe.filesystem import Location
-from lakepipe.frames import collect_at_most
 from lakepipe.sinks.table import Table
 
-MAX_PARTITIONS = 100_000
+# A table, or one of its partitions, is compacted when it has this many small segments.
+COMPACT_AT = 16
 
 Progress = dict[str, Any]
 
@@ -26,7 +26,7 @@ def into_table(
     """A writer that hands each batch to ``write_batch`` once, even if Spark replays it after a stop.
 
     ``write_batch`` must commit the given progress with its rows. The table thereby records which
-    batch it has seen in the same step in which that batch becomes visible.
+    batch it has seen in the same step in which that batch becomes visible. After each batch it is tidied.
     """
 
     @functools.cache
@@ -37,6 +37,7 @@ def into_table(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version().properties.get(progress_key(), -1):
             write_batch(batch, {progress_key(): batch_id})
+            tidy(table)
         else:
             # Stateful steps save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
@@ -44,34 +45,21 @@ def into_table(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Run a continuous job until it has handled everything that is there now."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def tidy(table: Table) -> None:
+    """Merge small segments, and remove what only readers of versions before the last but one could need."""
+    table.purge(versions=2)
+    table.compact(at_least=COMPACT_AT)
 
 
-def merge_into(
-    table: Table,
-    changes: DataFrame,
-    partition: str,
-    combine: Callable[[DataFrame], DataFrame],
-    progress: Progress,
-    key: str | None = None,
-) -> None:
-    """Rewrite only the partitions that ``changes`` touch, as ``combine`` of their old and new rows.
-
-    If combining can move a row to another partition, ``key`` finds the partition that holds it now.
-    """
-    changes.persist()
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """For a batch that is used several times."""
     try:
-        version = table.version()
-        touched = changes.select(partition)
-        if key and version.segments:
-            touched = table.read().join(changes, key, "left_semi").select(partition).unionByName(touched)
-        names = touched.select(F.col(partition).cast("string")).distinct()
-        values = {row[0] for row in collect_at_most(names, MAX_PARTITIONS, "partitions")}
-        superseded = [segment for segment in version.segments if segment.partition[0] in values]
-        combined = combine(table.read_segments(changes.schema, superseded).unionByName(changes))
-        # Rebalancing gives a small partition one file and still splits a large one over many tasks.
-        table.commit_append(table.stage(combined.hint("rebalance", partition), [partition]), progress, superseded)
+        yield frame.persist()
     finally:
-        changes.unpersist()
+        frame.unpersist()
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run a continuous job until it has handled everything that is there now."""
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lakepipe.errors import LakepipeError
+from lakepipe.filesystem import Location
 from lakepipe.sinks.table import Table
 from lakepipe.sources.folders import new_files_reader
 from lakepipe.streaming.batches import catch_up
@@ -27,27 +28,37 @@ def backfill(job: StreamJob, table: Table, rows: DataFrame, delivery: Column) ->
     """Feed stored rows to a continuous job in order of ``delivery``, and return the number of batches.
 
     The job is started for each delivery and resumes from its checkpoint, which makes every delivery
-    exactly one batch, of any size. Inbox and checkpoint lie with the table. A later call, be it after
-    a stop or with more rows, feeds only what the inbox lacks, going by ``path`` and delivery.
+    exactly one batch, of any size. Inbox and checkpoint lie with the table. In the end only the ``path``
+    and delivery of the fed rows are kept. By those, a later call, be it after a stop or with more rows,
+    feeds only what is new.
     """
     spark, folder = table.spark, table.root / "_stream"
     inbox, backlog = folder / "inbox", folder / f"backlog-{uuid.uuid4().hex}"
+    own, fed = inbox / uuid.uuid4().hex, Table(spark, (folder / "fed").uri)
+    parcel = F.struct("path", delivery.alias("delivery"))
+
+    def parcels_in(place: Location) -> DataFrame:
+        waiting = spark.read.schema(rows.schema).parquet(place.uri, recursiveFileLookup=True)
+        return waiting.select(parcel.alias("parcel")).distinct()
+
     is_resumed = inbox.exists()
     if table.exists() and not is_resumed:
         raise LakepipeError(f"a backfill could double the rows of {table.root.uri}")
-    inbox.make_folder()
+    own.make_folder()
     writer = job(read_inbox(spark, inbox.uri, rows.schema), table, (folder / "checkpoint").uri)
     if is_resumed:
         catch_up(writer)
-        parcel = F.struct("path", delivery.alias("delivery"))
-        fed = spark.read.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
-        rows = rows.join(fed.select(parcel.alias("_fed")).distinct(), parcel == F.col("_fed"), "left_anti")
+        left_over = parcels_in(inbox)
+        known = left_over.unionByName(fed.read(if_missing=left_over.schema))
+        rows = rows.join(known, parcel == known.parcel, "left_anti")
 
     rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(backlog.uri)
     deliveries = [name for name in backlog.children() if name.startswith("_delivery=")]
-    for name in deliveries:
-        if not (backlog / name).move_to(inbox / uuid.uuid4().hex):
-            raise LakepipeError(f"could not move {name} into {inbox.uri}")
+    for number, name in enumerate(deliveries):
+        (backlog / name).move(own / str(number))
         catch_up(writer)
-    backlog.remove()
+    fed.commit_append(fed.stage(parcels_in(own)))
+    for made in (own, backlog):
+        made.remove()
+    table.purge()
     return len(deliveries)

@@ -14,17 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakepipe.analytics.activity import is_failure
 from lakepipe.analytics.jobs import FINAL_WORDS, job_events
-from lakepipe.frames import with_columns_once
+from lakepipe.frames import collect_at_most, local_frame, union_all, with_columns_once
 from lakepipe.functions import paths
 from lakepipe.functions.paths import SITE_KEY
 from lakepipe.functions.text import mentions, or_empty
 from lakepipe.mappings import EventMapping, builtin
 from lakepipe.operators.increments import is_new
 from lakepipe.operators.mapping import MappedLines
-from lakepipe.operators.selection import keep_greatest
-from lakepipe.sinks.table import Table
+from lakepipe.sinks.table import MAX_PARTITIONS, Segment, Table
 from lakepipe.sources.records import event_type, line_digest, read_records
-from lakepipe.streaming.batches import Progress, into_table, merge_into
+from lakepipe.streaming.batches import Progress, cached, into_table, tidy
 
 log = logging.getLogger(__name__)
 
@@ -64,82 +63,94 @@ def append_above_mark(rows: DataFrame, table: Table, checkpoint: str, field: str
 def hourly_activity(lines: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Keep events, failures and the last time per hour, site and type, counting a resent event once.
 
-    A copy may come any time later, so the state keeps a digest of every event, and is spread by it.
+    A copy may come any time later, but has the time of its original. The digests of all events therefore lie in a
+    table of their own, by day, and a batch reads only the days that it has events of. The stream has no state.
     """
+    seen = Table(table.spark, f"{table.root.uri}/_seen")
     records = read_records(lines, eventTime="timestamp", eventOutcome="string").where(F.col("eventTime").isNotNull())
-    events = records.withColumns({"event_type": event_type(), "digest": line_digest(), "failed": is_failure()})
-    # Unlike a stream's dropDuplicates, an aggregation collapses a flood of copies before the shuffle.
-    # The time is that of the batch, also on a replay, so an event is new while it has only one.
-    singles = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("site_luid", "event_type", "digest", "eventTime", "failed")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(
-            F.to_date("eventTime").alias("day"),
-            F.date_trunc("hour", "eventTime").alias("hour_start"),
-            or_empty("site_luid").alias("site_luid"),
-            "event_type",
-            F.lit(1).alias("events"),
-            F.col("failed").cast("int").alias("failures"),
-            F.col("eventTime").alias("last_event"),
-        )
-    )
+    facts = {"event_type": event_type(), "digest": line_digest(), "failed": is_failure(), "day": F.to_date("eventTime")}
+    events = records.withColumns(facts).select(F.struct("site_luid").alias("site"), "eventTime", *facts)
 
-    def add_up(counts: DataFrame) -> DataFrame:
+    def add_up(*counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("events", "failures"))
-        hours = counts.groupBy("day", "hour_start", "site_luid", "event_type")
+        hours = union_all(counts).groupBy("day", "hour_start", "site_luid", "event_type")
         return hours.agg(*sums, F.max("last_event").alias("last_event"))
 
+    def first_sightings(batch: DataFrame, progress: Progress) -> list[Segment]:
+        """Store the events that are new. If a stop came right after that, the stored ones are used again."""
+        if not progress.items() <= seen.version().properties.items():
+            tidy(seen)
+            with cached(batch.distinct()) as singles:
+                known = seen.read_segments(batch.schema, seen.segments_in(singles.select("day")))
+                new = singles.join(known, ["site", "event_type", "digest"], "left_anti")
+                write = seen.stage(new.hint("rebalance", "day"), ["day"])
+            seen.commit_append(write, progress | {"newest": write.folder})
+        version = seen.version()
+        return [segment for segment in version.segments if segment.folder.startswith(version.properties["newest"])]
+
     def merge(batch: DataFrame, progress: Progress) -> None:
-        merge_into(table, add_up(batch), "day", add_up, progress)
+        segments = first_sightings(batch, progress)
+        counts = seen.read_segments(batch.schema, segments).select(
+            "day",
+            F.date_trunc("hour", "eventTime").alias("hour_start"),
+            or_empty("site.site_luid").alias("site_luid"),
+            "event_type",
+            F.lit(1).cast("bigint").alias("events"),
+            F.col("failed").cast("bigint").alias("failures"),
+            F.col("eventTime").alias("last_event"),
+        )
+        days = local_frame(table.spark, [segment.partition for segment in segments], "day string")
+        table.merge(counts, "day", add_up, progress, days)
 
-    return into_table(singles, table, checkpoint, merge).outputMode("update")
+    return into_table(events, table, checkpoint, merge)
 
 
 def job_status(lines: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Keep one row per job: when it was first and last seen, its last state, and whether it is finished.
 
-    The table is the only state. It is split by the day on which a job was first seen, so a batch
-    rewrites the last few days and not the whole history.
+    The table is split by the day on which a job was first seen. Spark's keyed state knows all days that a job has
+    events on, and so where its row may lie: a batch reads and rewrites only those, never the whole history.
     """
-    sightings = job_events(lines).select(
-        "job_luid",
-        F.col("eventTime").alias("first_seen"),
-        F.col("eventTime").alias("last_seen"),
-        F.col("eventState").alias("last_state"),
+    last = F.max(F.struct("eventTime", "eventState"))
+    jobs = job_events(lines).groupBy("job_luid")
+    statuses = jobs.agg(
+        F.min("eventTime").alias("first_seen"),
+        last["eventTime"].alias("last_seen"),
+        last["eventState"].alias("last_state"),
+        mentions(or_empty(last["eventState"]), *FINAL_WORDS).alias("is_finished"),
+        F.to_date(F.min("eventTime")).alias("day"),
+        F.collect_set(F.to_date("eventTime")).alias("days"),
     )
 
-    def settle(jobs: DataFrame) -> DataFrame:
-        last = F.max(F.struct("last_seen", "last_state"))
-        return jobs.groupBy("job_luid").agg(
-            F.min("first_seen").alias("first_seen"),
-            last["last_seen"].alias("last_seen"),
-            last["last_state"].alias("last_state"),
-            mentions(or_empty(last["last_state"]), *FINAL_WORDS).alias("is_finished"),
-            F.to_date(F.min("first_seen")).alias("day"),
-        )
-
     def upsert(batch: DataFrame, progress: Progress) -> None:
-        merge_into(table, settle(batch), "day", settle, progress, key="job_luid")
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(new, "job_luid", "left_anti").unionByName(new)
+
+        with cached(batch):
+            table.merge(batch.drop("days"), "day", combine, progress, batch.select(F.explode("days")))
 
-    return into_table(sightings, table, checkpoint, upsert)
+    return into_table(statuses, table, checkpoint, upsert).outputMode("update")
 
 
-def refresh_snapshot(rows: DataFrame, table: Table, checkpoint: str, buckets: int = 16) -> DataStreamWriter:
+def refresh_snapshot(rows: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Keep each site's newest snapshot: newer rows replace a site's, equally new ones join them.
 
-    Sites are hashed into ``buckets`` partitions, and a batch rewrites only those of its own sites.
-    The number must stay the same for the life of the table.
+    Each snapshot is a partition, named by its site and date. The names alone thus tell which of a batch's rows to
+    write and which folders to drop: no stored row is read or joined, and a large site is written by many tasks.
     """
-    placed = (
-        rows.withColumns({SITE_KEY: paths.site("path"), "date_tuple": paths.date_tuple("path")})
-        .withColumn("snapshot_hour", paths.hour_of(F.col("date_tuple")))
-        .withColumn("bucket", F.pmod(F.xxhash64(SITE_KEY), F.lit(buckets)))
-        .drop("path")
-    )
+    dated = with_columns_once(rows, {SITE_KEY: paths.site("path"), "date_tuple": paths.date_tuple("path")})
+    date = F.format_string("%09d-%09d-%09d-%09d", *(F.col("date_tuple")[index] for index in range(4)))
+    placed = dated.withColumns(
+        {"snapshot_hour": paths.hour_of(F.col("date_tuple")), "snapshot": F.concat_ws("_", F.sha1(SITE_KEY), date)}
+    ).drop("path", "date_tuple")
 
     def refresh(batch: DataFrame, progress: Progress) -> None:
-        merge_into(table, batch, "bucket", lambda both: keep_greatest(both, [SITE_KEY], "date_tuple"), progress)
+        segments = table.version().segments
+        offered = collect_at_most(batch.groupBy(SITE_KEY).agg(F.max("snapshot")), MAX_PARTITIONS, "sites in a batch")
+        names = sorted([*(name for _, name in offered), *(segment.partition[0] for segment in segments)])
+        newest = set({name.partition("_")[0]: name for name in names}.values())
+        winners = batch.where(F.col("snapshot").isin([name for _, name in offered if name in newest]))
+        outdated = [segment for segment in segments if segment.partition[0] not in newest]
+        table.commit_append(table.stage(winners.hint("rebalance", "snapshot"), ["snapshot"]), progress, outdated)
 
     return into_table(placed, table, checkpoint, refresh)

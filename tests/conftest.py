@@ -65,3 +65,9 @@ def session_settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def new_process(monkeypatch):
+    """Calling it makes all tables written so far look like those of an earlier process."""
+    return lambda: monkeypatch.setattr("lakepipe.sinks.table._own_writes", set())

@@ -1,6 +1,7 @@
 """From log lines to typed tables. The broken lines here are made up for the tests."""
 
 import csv
+import json
 import os
 from dataclasses import replace
 
@@ -17,12 +18,13 @@ from lakepipe.sinks.table import Table
 from lakepipe.sources.folders import FileTree
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.records import read_records
-from tests import plain
+from tests import plain, samples
 from tests.helpers import assert_rows, log_lines, rows, time, write_tree
 
 FIELDS = (Field("kind", is_file_type=True), Field.parse("n", "int", "n"))
 NUMBERS = EventMapping("numbers", (Input(fields=FIELDS),))
 AUTO = EventMapping("auto", (Input(),), discover="all")
+HELPER_NAMES = ["_kept", "_rejected", "_write", "__end_of_text__", "_path", "_line_no", "_run", "_delivered_at"]
 
 
 def test_only_whole_objects_are_records(spark):
@@ -55,40 +57,62 @@ def test_a_strict_run_fails_on_a_bad_line_and_keeps_the_old_table(spark, tmp_pat
     assert table.unreferenced() == []
 
 
+def test_a_file_counts_as_read_even_without_its_first_line(spark, tmp_path):
+    lines = log_lines(spark, {"a": [{"n": 1}, {"n": 2}]}).where("line_no > 1")
+    assert transform_events(lines, NUMBERS, str(tmp_path)).report.counts["files_read"] == 1
+
+
 def test_a_rerun_replaces_only_the_partitions_that_it_has_rows_for(spark, tmp_path):
     mapping = replace(NUMBERS, partition_by=("kind",))
-    first = {"eventType=a b%/1": [{"n": 1}], "eventType=007/1": [{"n": 2}], "untyped": [{"n": 3}]}
+    first = {"eventType=a b%/1": [{"n": 1}, "{oops"], "eventType=007/1": [{"n": 2}], "untyped": [{"n": 3}]}
     transform_events(log_lines(spark, first), mapping, str(tmp_path))
     result = transform_events(log_lines(spark, {"eventType=a b%/2": [{"n": 4}]}), mapping, str(tmp_path))
-    assert_rows(result.table.read(), [("a b%", 4), ("007", 2), (None, 3)])
+    for reader in (result.table.read(), spark.read.parquet(str(tmp_path)).select("kind", "n")):
+        assert_rows(reader, [("a b%", 4), ("007", 2), (None, 3)])
 
 
-def test_an_incremental_transform_reads_only_new_files_while_the_earlier_ones_stay_the_same(spark, tmp_path):
+def test_an_incremental_transform_reads_only_new_files_and_those_written_with_a_changed_one(spark, tmp_path):
     mapping, path = replace(AUTO, time_fields=(), incremental=True), str(tmp_path / "table")
 
-    def files_read_after(name, line, second, mapping=mapping):
-        root = write_tree(tmp_path / "logs", {name: line})
-        os.utime(f"{root}/{name}", (second, second))
-        return transform_new_files(FileTree(spark, root), mapping, path).counts["files_read"]
+    def files_read_after(files, second, mapping=mapping):
+        root = write_tree(tmp_path / "logs", files)
+        for name in files:
+            os.utime(f"{root}/{name}", (second, second))
+        return transform_new_files(FileTree(spark, root), mapping, path).report.counts["files_read"]
 
-    assert files_read_after("first", '{"a": 1}', second=10) == 1
-    assert files_read_after("first", '{"a": 1}', second=10) == 0
-    assert files_read_after("with a new field", '{"b": 2}', second=20) == 1
-    assert_rows(Table(spark, path).read().select("a", "b"), [("1", None), (None, "2")])
-    assert files_read_after("back-dated", '{"a": 3}', second=20) == 3
-    assert files_read_after("first", '{"a": 4}', second=30) == 3
-    assert files_read_after("last", '{"a": 5}', second=40, mapping=replace(mapping, type_field="kind")) == 4
-    assert_rows(Table(spark, path).read().select("a"), [("4",), (None,), ("3",), ("5",)])
+    first = {"first": '{"a": 1}\n{oops', "beside it": "{}"}
+    assert [files_read_after(first, second=10) for _ in range(2)] == [2, 0]
+    assert files_read_after({"back-dated, with a new field": '{"b": 2}'}, second=5) == 1
+    assert_rows(Table(spark, path).read().select("a", "b"), [("1", None), (None, None), (None, "2")])
+    assert files_read_after({"first": '{"a": 4}'}, second=30) == 2
+    assert_rows(Table(spark, path).read().select("a"), [("4",), (None,), (None,)])
+    assert Table(spark, path).rejected().isEmpty()
+    assert files_read_after({"last": '{"a": 5}'}, second=40, mapping=replace(mapping, type_field="kind")) == 4
+    assert_rows(Table(spark, path).read().select("a"), [("4",), (None,), (None,), ("5",)])
 
 
 def test_any_key_can_be_a_stored_column(spark, tmp_path):
-    keys = sorted(["", " ", "a b", "a,b;{}()=", "a\nb", "path", "line", "record", "_type", "*", "ü"])
-    table = transform_events(log_lines(spark, {"a": [dict(zip(keys, keys))]}), AUTO, str(tmp_path)).table
+    keys = sorted(["", " ", "a b", "a,b;{}()=", "a\nb", "path", "line", "record", "_type", "*", "ü", *HELPER_NAMES])
+    table = transform_events(log_lines(spark, {"a": [dict(zip(keys, keys)), "{oops"]}), AUTO, str(tmp_path)).table
+    assert_rows(table.rejected(), [("a", 2, "{oops")])
     assert_rows(table.read(), [("", *keys)])
     profile = profile_columns(table.read()).select("column_name", "filled_rows")
     assert_rows(profile, [(key, 1) for key in ["eventType", *keys]])
 
 
+def test_wide_loads_store_exactly_the_keys_of_their_records(spark, tmp_path):
+    record = {name: name for name in HELPER_NAMES} | {"eventTime": "2026-09-25"}
+    line = {"line_no": 1, "line": json.dumps(record), "delivered_at": time("2026-09-25")}
+    lines = [line | {"path": f"eventType={kind}/a"} for kind in ("Login", "view_http_request")]
+    folder, runs = samples.write_tables(tmp_path, {"activity_lines": lines}), ["2026-09-26"]
+    for job in (queries.load_strict_replace, queries.load_strict_append):
+        job(spark, folder, runs=runs, out=str(tmp_path / job.__name__))
+        stored = Table(spark, str(tmp_path / job.__name__ / "Extract/logins")).read()
+        assert stored.drop("eventTime").first().asDict() == {name: name for name in HELPER_NAMES}
+    rebuilt = queries.load_append_rebuild(spark, folder, runs=runs)
+    assert_rows(rebuilt, [(lines[1]["path"], 1, time("2026-09-25"), None, 1)])
+
+
 def test_any_csv_reader_gets_the_cells_back(spark, tmp_path):
     note = ' a,"b"\\\r\nc '
     event = {"eventTime": "2026-10-01T00:00:00.123456789-05:00", "duration": 3.9, "notes": note}

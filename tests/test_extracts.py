@@ -1,17 +1,23 @@
 """Copying files, and reading folder trees. The damaged files here are made up for the tests."""
 
+import gzip
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
 from lakepipe import queries
 from lakepipe.errors import DeliveryGapError, SettingsError
+from lakepipe.filesystem import task_folder
 from lakepipe.frames import local_frame
 from lakepipe.operators.sites import named_sites
+from lakepipe.operators.windows import TimeWindow
 from lakepipe.plans.extract import ExtractJob, run_extract
+from lakepipe.plans.inventory import Inventory, Scope
 from lakepipe.sinks.files import write_binary_files, write_line_files
 from lakepipe.sources.folders import FileTree, RawFolder, with_content
 from lakepipe.sources.landing import Landing
+from lakepipe.sources.line_files import read_lines
 from tests import plain, samples
 from tests.helpers import assert_rows, log_lines, parquet_bytes, read_tree, rows, time, write_tree
 
@@ -71,18 +77,6 @@ def test_a_file_that_fails_once_is_tried_again(spark, tmp_path):
     assert result.report.status == "success" and read_tree(tmp_path / "extract") == files
 
 
-def test_copying_a_file_that_transforms_cannot_see_degrades_the_extract(spark, tmp_path):
-    files = [{"path": path, "site_luid": "s"} for path in ("a/_b.txt", ".a/b.txt", "_k=1/b_.txt")]
-    tables = {
-        "source_listing": [file | {"dataset": "activitylog"} for file in files],
-        "activity_lines": [file | {"line_no": 1, "line": "{}", "delivered_at": time("2026-10-01")} for file in files],
-    }
-    folder = str(tmp_path / "extract")
-    report = run_extract(Landing(spark, samples.write_tables(tmp_path, tables)), LOGS, folder).report
-    assert (report.status, report.counts["copied"], report.counts["hidden"]) == ("degraded", 3, 2)
-    assert_rows(FileTree(spark, folder).files().select("path"), [("_k=1/b_.txt",)])
-
-
 def test_nothing_is_written_outside_the_root_or_left_half_done(spark, tmp_path):
     write_tree(tmp_path, {"root/taken/x": "x"})
     paths = ["ok", "../escaped", f"{tmp_path}/absolute", "taken", "taken/x/below"]
@@ -99,8 +93,51 @@ def test_files_larger_than_a_batch_make_the_trip_in_order(spark, session_setting
     write_line_files(lines.orderBy("line"), first)
     write_binary_files(with_content(FileTree(spark, first).files(), first, piece_bytes=64), second)
     assert read_tree(first) == read_tree(second)
-    for whole_file_bytes in (100, 10_000):
-        assert_rows(FileTree(spark, second).lines(whole_file_bytes=whole_file_bytes), rows(lines))
+    assert_rows(FileTree(spark, second).lines(), rows(lines))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 100, 10**6])
+def test_lines_are_the_same_at_any_block_size_and_parallelism(spark, session_settings, tmp_path, block_bytes):
+    lines = ["first", "", "é" * 150, *(f"line {number}\r" for number in range(40)), "", "last"]
+    text = "\n".join(lines).encode()
+    files = {"plain": text, "ended": text + b"\n", "marked": b"\xef\xbb\xbf" + text, "packed.gz": gzip.compress(text)}
+    tree = FileTree(spark, write_tree(tmp_path, files | {"empty": b""}))
+    found = read_lines(tree.files(), tree.root.uri, block_bytes)
+    session_settings({"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "7"})
+    assert_rows(found, [(path, *line) for path in files for line in enumerate(lines, 1)])
+
+
+def test_a_tree_is_listed_whole_however_few_folders_a_task_takes(spark, tmp_path):
+    files = {f"{a}/{b}/{name}": b"x" for a in ("_a", ".b") for b in "cde" for name in ("f:1", "g/_h")}
+    tree = FileTree(spark, write_tree(tmp_path, files | {"_a/.draft-1": b"unfinished"}))
+    assert_rows(tree.files(folders_per_task=2).select("path", "size_bytes"), [(path, 1) for path in files])
+
+
+def test_a_refresh_lists_and_changes_only_its_scope(spark, tmp_path):
+    def path(kind, day, name):
+        return f"siteLuid=s/eventType={kind}/y=2026/m=10/d={day}/h=0/{name}"
+
+    class Watchful(Scope):
+        def may_hold(self, folder):
+            assert "eventType=B/" not in folder and "d=04/" not in folder
+            return Scope.may_hold(self, folder)
+
+    old = {path("A", 5, "stays"): "confirmed", path("A", "05", "goes"): "removed", path("B", 5, "goes"): "untouched"}
+    new = [path("A", "5", "stays"), path("A", "6", "deep/.comes"), path("A", "04", "comes"), path("B", "5", "comes")]
+    scope, state = Watchful(("A",), TimeWindow.between("2026-10-05", "2026-10-07")), str(tmp_path / "inventory")
+    Inventory(spark, state, FileTree(spark, write_tree(tmp_path / "old", dict.fromkeys(old, "x")))).refresh()
+    inventory = Inventory(spark, state, FileTree(spark, write_tree(tmp_path / "new", dict.fromkeys(new, "x"))))
+    assert_rows(inventory.refresh(scope).drop("size_bytes"), [*old.items(), (new[1], "added")])
+    inventory.refresh(scope)
+    assert_rows(inventory.files().select("path"), [(new[0],), (new[1],), (path("B", "5", "goes"),)])
+
+
+def test_tasks_get_the_endpoint_and_keys_of_their_bucket():
+    # Made-up settings.
+    stated = {"fs.s3a.endpoint": "store.test", "fs.s3a.access.key": "any", "fs.s3a.bucket.logs.access.key": "own"}
+    session = SimpleNamespace(_jsc=SimpleNamespace(hadoopConfiguration=lambda: stated))
+    assert task_folder(session, "s3a://logs/raw").options == {"endpoint_override": "store.test", "access_key": "own"}
+    assert task_folder(session, "hdfs://logs/raw").options == {}
 
 
 def test_long_files_are_written_in_parts_and_come_out_whole(spark, tmp_path):

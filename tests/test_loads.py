@@ -15,6 +15,7 @@ from lakepipe.plans.load import Target, run_load
 from lakepipe.plans.manifest import Manifest, ManifestEntry
 from lakepipe.plans.publish import publish
 from lakepipe.plans.tables import FromDropFolder, FromManifest, FromMappings, Incoming, TableSpec, required_types
+from lakepipe.sources.blobs import read_drop_folder
 from tests.helpers import assert_rows, parquet_bytes, time, write_tree
 
 APPEND = TableSpec("events", "append", increment_field="id")
@@ -124,6 +125,23 @@ def test_a_drop_folder_is_united_by_column_name(spark, target, tmp_path, caplog)
     assert result.report.status == "degraded" and "skipped short.csv" in caplog.text
 
 
+@pytest.mark.parametrize("spec", [TableSpec("charges", keep_when_empty=True), APPEND])
+def test_every_skipped_file_is_named_and_kept_even_if_no_row_is_loaded(spark, target, caplog, spec):
+    # Broken on purpose.
+    files = local_frame(spark, [(f"{n}.parquet", b"PAR1") for n in range(151)], "path string, content binary")
+    result = target.load(spec, read_drop_folder(files, schema="id bigint"))
+    assert all(f"skipped {n}.parquet" in caplog.text for n in range(151))
+    assert Target(spark, target.root.uri).table(result.table).rejected().count() == 151
+    assert target.table_names() == []
+
+
+def test_a_cell_that_does_not_fit_is_null_and_its_file_stays(spark):
+    content = parquet_bytes(id=["1", "x"], at=["2026-10-01 10:00:00", "soon"], amount=[[1], [2]], _rejected=[1, 2])
+    files = local_frame(spark, [("a.parquet", content)], "path string, content binary")
+    found = read_drop_folder(files, schema="id bigint, at timestamp, amount double, _rejected bigint")
+    assert_rows(found, [(1, time("2026-10-01T10"), None, 1, None), (None, None, None, 2, None)])
+
+
 def test_a_target_holds_only_scalar_types(spark, target):
     columns = "a tinyint, b decimal(20,10), c map<string, int>, d binary"
     result = target.load(TableSpec("t"), local_frame(spark, [(1, Decimal("1e-9"), [("k", 1)], b"x")], columns))
@@ -133,12 +151,23 @@ def test_a_target_holds_only_scalar_types(spark, target):
 def test_expired_rows_leave_storage_and_never_return(spark, target, tmp_path):
     spec = TableSpec("recent", "append", increment_field="at", retention_days=2)
     events = local_frame(spark, [(time(f"2026-10-0{day}"),) for day in (1, 2, 3)], "at timestamp")
-    results = [target.load(spec, events, now=now) for now in ("2026-10-04", "2026-10-09", "2026-10-01")]
+    moments = ("2026-10-04", "2026-10-09", "2026-10-01")
+    results = [Target(spark, target.root.uri).load(spec, events, now=now) for now in moments]
     counts = [(result.rows_written, result.report.counts["rows_removed"], result.row_count) for result in results]
     assert counts == [(3, 1, 2), (0, 2, 0), (0, 0, 0)]
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_expired_rows_that_an_earlier_process_stored_degrade_the_run(spark, target, new_process):
+    spec = TableSpec("recent", "append", increment_field="at", retention_days=2)
+    events = local_frame(spark, [(time(f"2026-10-0{day}"),) for day in (1, 2, 3)], "at timestamp")
+    target.load(spec, events, now="2026-10-03")
+    new_process()
+    result = target.load(spec, events, now="2026-10-05")
+    counts = [result.report.counts[f"rows_{name}"] for name in ("expired", "removed", "left_behind")]
+    assert (result.report.status, result.row_count, counts) == ("degraded", 1, [2, 0, 2])
+
+
 def test_rows_only_expire_by_a_time(spark, target):
     result = target.attempt(replace(APPEND, retention_days=1), Incoming(spark.range(3)))
     assert (result.outcome, result.row_count) == ("failed", 3)

@@ -12,7 +12,13 @@ from lakepipe import cli, queries
 from lakepipe.errors import SettingsError
 from lakepipe.plans.config import RunDocument
 from lakepipe.plans.load import Target
+from lakepipe.plans.monitoring import record_run
+from lakepipe.plans.run import PHASES, Run
+from lakepipe.plans.settings import RunSettings, Storage
 from lakepipe.sinks.table import Table
+from lakepipe.sources.folders import FileTree
+from lakepipe.sources.landing import Landing
+from tests import samples
 from tests.helpers import assert_rows, parquet_bytes, rows, time, write_tree
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -153,6 +159,37 @@ def test_a_second_full_run_changes_nothing(spark, odd_tables, tmp_path):
     assert Table(spark, str(tmp_path / "transform/events/activity_log")).version().number == 1
 
 
+def test_a_rerun_loads_files_of_any_name_that_failed_before_however_old(spark, tmp_path):
+    names = ["new.txt", "_log.txt", ".hidden/log.txt", "log-2026-10-06T10:00:00Z.txt"]
+    files = [{"path": f"eventType=Login/{name}", "delivered_at": time("2026-10-06")} for name in names]
+    lines = [file | {"line_no": 1, "line": f'{{"eventTime": "2026-10-0{6 - age}"}}'} for age, file in enumerate(files)]
+    listing, storage = [file | {"dataset": "activitylog"} for file in files], tmp_path / "storage"
+
+    def source_with(count):
+        (tmp_path / str(count)).mkdir()
+        return samples.write_tables(tmp_path / str(count), {"source_listing": listing, "activity_lines": lines[:count]})
+
+    assert_rows(queries.full_run(spark, source_with(1), out=storage), [("Extract.ActivityLog", 1, time("2026-10-06"))])
+    # This run stops before its load.
+    Run(spark, RunSettings.bundle(Storage(storage), "2026-10-07"), Landing(spark, source_with(2))).run(PHASES[:2])
+    queries.full_run(spark, source_with(4), out=storage)
+    table = Table(spark, str(storage / "target/bundle/Extract/ActivityLog"))
+    assert_rows(table.read(), [("Login", time(f"2026-10-0{day}")) for day in (3, 4, 5, 6)])
+    assert [segment.rows for segment in table.version().segments] == [1, 3]
+
+
+def test_a_rerun_does_not_list_the_extract_folder_and_both_runs_are_on_record(spark, odd_tables, tmp_path, monkeypatch):
+    storage = Storage(tmp_path)
+    for number in (1, 2):
+        run = Run(spark, RunSettings.bundle(storage, "2026-10-07"), Landing(spark, odd_tables)).run()
+        assert record_run(run) == number
+        monkeypatch.delattr(FileTree, "files", raising=False)
+    first, second = Table(spark, storage.jobs).read().where("job = 'logs'").orderBy("run").collect()
+    assert (first.files_present, second.files_present, second.files_copied) == (0, first.files_copied, 0)
+    failed = Table(spark, storage.problem_files).read().where("run = 2 AND job = 'extract logs'")
+    assert second.status == "degraded" and failed.select("path").distinct().count() == second.files_failed
+
+
 def test_single_jobs_run_from_the_command_line(spark, odd_tables, tmp_path, capsys):
     command = ["job", "listing_chunks", odd_tables, "--save", str(tmp_path), "--set"]
     assert cli.main([*command, "start=2026-10-05", "--set", "hours=12"], spark) == cli.EXIT_SUCCESS

@@ -10,15 +10,17 @@ from pyspark.sql.types import DataType
 
 from lakepipe.errors import SchemaConflictError
 from lakepipe.frames import local_frame
+from lakepipe.mappings.stored import mapping_from_document
 from lakepipe.operators.schema import union_permissive, widen
 from lakepipe.plans.lists import refresh_lists
 from lakepipe.plans.manifest import Manifest
-from lakepipe.plans.snapshots import union_snapshots
+from lakepipe.plans.snapshots import union_snapshots, unite_files
 from lakepipe.sinks.table import Table
 from lakepipe.sources.blobs import WHOLE_FILE_BYTES, inspect_files, read_files
+from lakepipe.sources.folders import FileTree
 from lakepipe.sources.landing import SCHEMAS
 from lakepipe.sources.pages import SITES
-from tests.helpers import assert_rows, parquet_bytes, time
+from tests.helpers import assert_rows, parquet_bytes, time, write_tree
 
 
 def snapshot_files(spark, *files):
@@ -71,6 +73,24 @@ def test_each_type_is_written_whatever_becomes_of_the_others(spark, tmp_path, ca
     assert Table(spark, entry.source_files).read().where("type_name = 'users'").count() == 2
 
 
+def test_files_in_storage_are_split_by_any_key_and_read_by_spark_where_it_can(spark, tmp_path, monkeypatch):
+    contents = {
+        "pod=1/siteLuid=a/narrow.parquet": parquet_bytes(id=pa.array([1], pa.int16()), at=[time("2026-10-01")]),
+        "pod=1/siteLuid=b/wide [1].parquet": parquet_bytes(id=[2.5], siteLuid=["own"]),
+        "pod=1/siteLuid=c/_hidden:1.parquet": parquet_bytes(id=[3]),
+        "pod=2/siteLuid=a/unsigned.parquet": parquet_bytes(id=pa.array([4], pa.uint8())),
+        "no pod.parquet": parquet_bytes(id=[5]),
+    }
+    tree, native = FileTree(spark, write_tree(tmp_path / "files", contents)), []
+    monkeypatch.setattr(tree, "read_parquet", lambda *a: native.extend(a[0]) or FileTree.read_parquet(tree, *a))
+    mapping = mapping_from_document({"output_filename": "m", "passthrough": True, "split_by": "pod", "inputs": [{}]})
+    manifest = unite_files(tree.files(), str(tmp_path / "out"), split_by=mapping.split_by, tree=tree).manifest
+    first = manifest.table("1").read().select("id", "siteLuid", "at")
+    assert_rows(first, [(1.0, "a", time("2026-10-01")), (2.5, "own", None), (3.0, "c", None)])
+    assert_rows(manifest.table("2").read(), [(4, "a")])
+    assert sorted(native) == list(contents)[:2]
+
+
 def test_a_large_file_is_taken_or_skipped_whole(spark):
     good = parquet_bytes(id=np.random.default_rng(1).integers(2**62, size=2_200_000))
     last_group = pq.ParquetFile(pa.BufferReader(good)).metadata.row_group(2).column(0).data_page_offset

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -81,3 +82,46 @@ def test_a_backfill_goes_on_after_a_stop_and_takes_new_files(spark, tmp_path):
         backfill(jobs.ingest_events, StopsAfterWriting(spark, str(tmp_path)), first.union(second), day)
     assert [backfill(jobs.ingest_events, table, first.union(second).union(late), day) for _ in range(2)] == [2, 0]
     assert_rows(table.read().select("path"), [("first",), ("second",), ("late",)])
+
+
+def feed(job, table, path, *events):
+    backfill(job, table, log_lines(table.spark, {path: events}), F.lit(1))
+
+
+def spoil(folder, pattern):
+    """Overwrite stored files, so that any attempt to read them fails."""
+    files = list(folder.rglob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt on purpose")
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "value"), [(jobs.hourly_activity, "events", 2), (jobs.job_status, "last_state", "B")]
+)
+def test_a_batch_reads_only_its_own_days_and_a_late_copy_counts_once(spark, tmp_path, job, column, value):
+    table, early = Table(spark, str(tmp_path)), event("A", "2026-09-01")
+    feed(job, table, "eventType=bridge_job/1", early, event("A", "2026-10-20") | {"jobLuid": "other"})
+    spoil(tmp_path, "day=2026-10-20/*.parquet")
+    feed(job, table, "eventType=bridge_job/2", early, event("B", "2026-09-01"))
+    assert_rows(table.read().where("day = '2026-09-01'").select(column), [(value,)])
+
+
+def test_a_newer_snapshot_replaces_its_site_and_reads_no_stored_row(spark, tmp_path):
+    table, first = Table(spark, str(tmp_path)), {f"siteLuid={site}/y=1/f": ["old"] for site in "ab"}
+    backfill(jobs.refresh_snapshot, table, log_lines(spark, first), F.lit(1))
+    before = table.version().segments
+    spoil(tmp_path, "snapshot=*/*.parquet")
+    feed(jobs.refresh_snapshot, table, "siteLuid=a/y=2/f", "new")
+    (written,) = (segment for segment in table.version().segments if segment not in before)
+    assert_rows(table.read_segments(table.version().schema, [written]).select("siteLuid", "line"), [("a", "new")])
+    assert len(table.version().segments) == len(list(tmp_path.rglob("snapshot=*"))) == 2
+
+
+def test_streams_compact_their_table_and_a_backfill_keeps_no_copy_of_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakepipe.streaming.batches.COMPACT_AT", 3)
+    table = Table(spark, str(tmp_path))
+    assert backfill(jobs.ingest_events, table, log_lines(spark, {"a": [{}] * 4}), F.col("line_no")) == 4
+    assert [segment.rows for segment in table.version().segments] == [3, 1]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("_write=*/**/*.parquet")) == 4
+    assert not list(tmp_path.glob("_stream/inbox/*"))

@@ -5,11 +5,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakepipe.errors import ConcurrentWriteError, LakepipeError, SchemaDriftError, UnreadableDocumentError
-from lakepipe.filesystem import folder_name
+from lakepipe.filesystem import Location, folder_name
 from lakepipe.plans.load import JOB_ERRORS
 from lakepipe.sinks.documents import Document, Register
+from lakepipe.sinks.plain_table import PlainTable
 from lakepipe.sinks.table import Table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, parquet_bytes, write_tree
 
 
 @pytest.fixture
@@ -72,13 +73,52 @@ def test_compaction_changes_nothing_but_the_segments(spark, table):
     assert_rows(table.read(), ids(*range(5)))
 
 
-def test_a_table_only_removes_folders_that_it_wrote_itself(spark, table):
-    foreign = Table(spark, table.root.uri).replace(spark.range(1))
+def test_only_folders_that_this_process_wrote_are_removed(spark, table, new_process):
+    foreign = table.replace(spark.range(1))
+    new_process()
     for size in (2, 3):
-        table.replace(spark.range(size))
+        Table(spark, table.root.uri).replace(spark.range(size))
     assert table.purge() == table.unreferenced() == [foreign.folder]
 
 
+def parity(spark, *span):
+    return spark.range(*span).withColumn("odd", F.col("id") % 2)
+
+
+def test_superseded_partitions_are_found_and_removed(spark, table):
+    first = table.replace(parity(spark, 4), ["odd"])
+    table.commit_partitions(table.stage(parity(spark, 5, 6), ["odd"]))
+    assert table.unreferenced() == [first.segments[1].folder]
+    table.purge()
+    assert_rows(spark.read.parquet(table.root.uri).select("id"), ids(0, 2, 5))
+
+
+def test_only_partitions_of_several_segments_are_compacted(spark, table):
+    writes = [table.commit_append(table.stage(parity(spark, *span), ["odd"])) for span in ((0, 2), (3, 4))]
+    table.compact()
+    assert len(table.version().segments) == 2 and writes[0].segments[0] in table.version().segments
+    assert_rows(table.read(), [(0, 0), (1, 1), (3, 1)])
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 1, 2])
+def test_a_stopped_compaction_is_finished_later_and_spares_other_files(
+    spark, tmp_path, monkeypatch, new_process, moves_before_stop
+):
+    plain = PlainTable(spark, str(tmp_path), ["odd"])
+    for span in ((0, 2), (3, 4)):
+        plain.commit_append(plain.stage(parity(spark, *span)))
+    write_tree(tmp_path, {"odd=1/theirs.parquet": parquet_bytes(id=[7])})
+    even = {file for file in plain.files() if file.startswith("odd=0")}
+    new_process()
+    moves = iter([Location.move] * moves_before_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move", lambda *places: next(moves)(*places))
+        plain.compact()
+    plain.compact()
+    assert_rows(spark.read.parquet(str(tmp_path)), [(0, 0), (1, 1), (3, 1), (7, 1)])
+    assert len(plain.files()) == len(list(tmp_path.glob("_retired/*/*.parquet"))) == 2 and even < set(plain.files())
+
+
 def test_a_damaged_version_is_an_error_and_not_an_empty_table(spark, table):
     table.replace(spark.range(1))
     # Cut off on purpose.
