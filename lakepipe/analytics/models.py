@@ -2,7 +2,7 @@
 
 Both are linear in the job's type, the logarithm of its item's size and a few flags, all of which
 are known when it is queued. Spark ML fits them in a few passes. A model is no more than its
-weights, so it is saved as a small document and applied as a column expression.
+weights, so it is saved as a table of them and applied by a join.
 """
 
 from __future__ import annotations
@@ -10,54 +10,62 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.analytics.jobs import at_last_event, job_events, time_of
 from lakepipe.errors import LakepipeError
-from lakepipe.frames import store
+from lakepipe.frames import local_frame, lookup, store
 from lakepipe.functions.text import mentions, or_empty
 from lakepipe.functions.times import Moment, at
-from lakepipe.sinks.documents import Register
+from lakepipe.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
-MAX_TRAITS = 1_000
 TYPICAL_ITEM_BYTES = 1e7
 REGULARIZATION = 0.005
 # Keeps the exponential of any score positive and finite.
 _LARGEST_SCORE = 30.0
 _JOB_FIELDS = {"jobType": "string", "objSize": "bigint", "isRunNow": "boolean"}
+_TRAITS = ("type", "run_now", "sized")
+_NO_LIMIT = 2**31 - 1
+
+
+def model_events(lines: DataFrame) -> DataFrame:
+    """The job events with all that the models read."""
+    return job_events(lines, **_JOB_FIELDS).select("job_luid", "eventTime", "eventState", *_JOB_FIELDS)
 
 
 def _features() -> list[Column]:
     """Aggregates over a job's events: its ``traits`` as words, and its ``log_size``."""
     # Sizes of 0 and 1 are placeholders, or booleans that were sent in place of a size.
     size = F.max(F.when(F.col("objSize") > 1, F.col("objSize")))
-    facts = {"type": F.max("jobType"), "run_now": F.max("isRunNow"), "sized": size.isNotNull()}
+    facts = dict(zip(_TRAITS, (F.max("jobType"), F.max("isRunNow"), size.isNotNull())))
     words = (F.concat(F.lit(f"{name}="), or_empty(value.cast("string"))) for name, value in facts.items())
     return [F.array(*words).alias("traits"), F.coalesce(F.ln(size / TYPICAL_ITEM_BYTES), F.lit(0.0)).alias("log_size")]
 
 
-def failure_examples(lines: DataFrame) -> DataFrame:
+def failure_examples(events: DataFrame) -> DataFrame:
     """Per job: its features, ``ended_at``, and ``failed``, which is null until it fails or succeeds."""
     verdict = F.when(mentions("eventState", "failed"), True).when(mentions("eventState", "succe"), False)
-    jobs = job_events(lines, **_JOB_FIELDS).groupBy("job_luid")
+    jobs = events.groupBy("job_luid")
     examples = jobs.agg(at_last_event(verdict).alias("failed"), F.max("eventTime").alias("ended_at"), *_features())
     return examples.withColumn("label", F.col("failed").cast("double"))
 
 
-def runtime_examples(lines: DataFrame) -> DataFrame:
+def runtime_examples(events: DataFrame) -> DataFrame:
     """Per job: its features, ``ended_at``, and ``actual_seconds``, which is null unless it succeeded."""
     start, end = F.min(time_of("started")), F.max(time_of("succe"))
     seconds = F.when(end > start, (F.unix_micros(end) - F.unix_micros(start)) / 1e6)
-    jobs = job_events(lines, **_JOB_FIELDS).groupBy("job_luid")
+    jobs = events.groupBy("job_luid")
     examples = jobs.agg(seconds.alias("actual_seconds"), end.alias("ended_at"), *_features())
     return examples.withColumn("label", F.ln("actual_seconds"))
 
@@ -70,16 +78,6 @@ class Weights:
     log_size: float = 0.0
     traits: dict[str, float] = field(default_factory=dict)
 
-    def score(self) -> Column:
-        known = F.create_map(*(F.lit(part) for entry in self.traits.items() for part in entry))
-        start = self.intercept + self.log_size * F.col("log_size")
-        score = F.aggregate("traits", start, lambda total, trait: total + _weight(known, trait))
-        return F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
-
-
-def _weight(known: Column, trait: Column) -> Column:
-    return F.coalesce(F.try_element_at(known.cast("map<string, double>"), trait), F.lit(0.0))
-
 
 @dataclass(frozen=True)
 class JobModel:
@@ -87,7 +85,7 @@ class JobModel:
 
     output: str
     examples: Callable[[DataFrame], DataFrame]
-    family: str
+    learner: Callable[..., Estimator]
     from_score: Callable[[Column], Column]
     prior: Weights
     quality_name: str
@@ -97,7 +95,7 @@ class JobModel:
 FAILURE = JobModel(
     output="risk",
     examples=failure_examples,
-    family="binomial",
+    learner=LogisticRegression,
     from_score=lambda score: 1 / (1 + F.exp(-score)),
     prior=Weights(0.0),
     quality_name="area under the ROC curve",
@@ -106,7 +104,7 @@ FAILURE = JobModel(
 RUNTIME = JobModel(
     output="predicted_seconds",
     examples=runtime_examples,
-    family="gaussian",
+    learner=LinearRegression,
     from_score=F.exp,
     prior=Weights(math.log(60)),
     quality_name="mean absolute log error",
@@ -122,33 +120,66 @@ class Backtest(NamedTuple):
 
 
 def fit(kind: JobModel, examples: DataFrame) -> Weights:
-    """Learn the weights from labelled examples, which are read several times."""
-    words = CountVectorizer(inputCol="traits", outputCol="flags", binary=True, vocabSize=MAX_TRAITS).fit(examples)
+    """Learn a weight for every trait of the labelled examples, which are read several times."""
+    words = CountVectorizer(inputCol="traits", outputCol="flags", binary=True, vocabSize=_NO_LIMIT).fit(examples)
     vectors = VectorAssembler(inputCols=["flags", "log_size"], outputCol="features")
-    learner = GeneralizedLinearRegression(family=kind.family, regParam=REGULARIZATION, tol=1e-4)
-    model = learner.fit(vectors.transform(words.transform(examples)))
+    model = kind.learner(regParam=REGULARIZATION, tol=1e-4).fit(vectors.transform(words.transform(examples)))
     *traits, log_size = model.coefficients.toArray().tolist()
-    return Weights(model.intercept, log_size, dict(sorted(zip(words.vocabulary, traits, strict=True))))
+    intercept = max(-_LARGEST_SCORE, min(model.intercept, _LARGEST_SCORE))
+    return Weights(intercept, log_size, dict(sorted(zip(words.vocabulary, traits, strict=True))))
+
+
+def train(kind: JobModel, events: DataFrame, path: str) -> None:
+    """Learn from the jobs whose outcome the :func:`model_events` show, and save the model under ``path``."""
+    examples, counts = store(kind.examples(events).dropna(subset=["label"]), "job-examples", jobs=F.count("*"))
+    _fit_and_save(kind, examples, counts["jobs"], path)
 
 
 def train_and_test(kind: JobModel, lines: DataFrame, split: Moment, path: str) -> Backtest:
-    """Learn from the jobs that ended before ``split``, save the model at ``path``, and predict the rest."""
+    """Learn from the jobs that ended before ``split``, save the model under ``path``, and predict the rest."""
     is_past = F.col("ended_at") < at(split)
-    labelled = kind.examples(lines).where(F.col("label").isNotNull())
+    labelled = kind.examples(model_events(lines)).dropna(subset=["label"])
     jobs, counts = store(labelled, "job-examples", past=F.count_if(is_past), held_out=F.count_if(~is_past))
-    if not counts["past"]:
-        log.warning("no job ended before %s, so %s is the same guess for all", split, kind.output)
-    weights = fit(kind, jobs.where(is_past)) if counts["past"] else kind.prior
-    Register(lines.sparkSession, path).merge({kind.output: asdict(weights)})
-    scored = jobs.where(~is_past).withColumn(kind.output, kind.from_score(weights.score()))
+    _fit_and_save(kind, jobs.where(is_past), counts["past"], path)
+    scored = predict(kind, jobs.where(~is_past), path)
     quality = kind.quality(scored) if counts["held_out"] else None
     log.info("%s on %d held-out jobs: %s = %s", kind.output, counts["held_out"], kind.quality_name, quality)
     return Backtest(scored, quality)
 
 
-def score_jobs(kind: JobModel, lines: DataFrame, path: str) -> DataFrame:
-    """A saved model's prediction for every job in the lines, also those that were only just queued."""
-    saved = Register(lines.sparkSession, path).get(kind.output)
-    if saved is None:
+def predict(kind: JobModel, jobs: DataFrame, path: str) -> DataFrame:
+    """Add the prediction of the model saved under ``path`` to jobs that have their features."""
+    saved = _model_table(jobs.sparkSession, kind, path)
+    if not saved.exists():
         raise LakepipeError(f"there is no model of {kind.output} at {path}")
-    return kind.examples(lines).select("job_luid", kind.from_score(Weights(**saved).score()).alias(kind.output))
+    terms, weights = saved.version().properties, lookup(saved.read(), "weights")
+    scored = jobs.withColumn("score", terms["intercept"] + terms["log_size"] * F.col("log_size"))
+    for place in range(len(_TRAITS)):
+        weighed = scored.withColumn("trait", F.col("traits")[place]).join(weights, "trait", "left")
+        scored = weighed.withColumn("score", F.col("score") + F.zeroifnull("weight")).drop("trait", "weight")
+    score = F.least(F.greatest("score", F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
+    return scored.withColumn(kind.output, kind.from_score(score)).drop("score")
+
+
+def queued_jobs(events: DataFrame, since: Moment | None = None) -> DataFrame:
+    """The jobs that were first queued at ``queued_at``, not before ``since``, with what was known of them by then.
+
+    The events are read twice.
+    """
+    queued = events.groupBy("job_luid").agg(F.min(time_of("queued")).alias("queued_at"))
+    queued = queued if since is None else queued.where(F.col("queued_at") >= at(since))
+    known = events.join(lookup(queued, "queued"), "job_luid").where(F.col("eventTime") <= F.col("queued_at"))
+    return known.groupBy("job_luid", "queued_at").agg(*_features())
+
+
+def _fit_and_save(kind: JobModel, examples: DataFrame, count: int, path: str) -> None:
+    if not count:
+        log.warning("there is no job to learn from, so %s is the same guess for all", kind.output)
+    weights = fit(kind, examples) if count else kind.prior
+    table = _model_table(examples.sparkSession, kind, path)
+    traits = local_frame(table.spark, weights.traits.items(), "trait string, weight double").coalesce(1)
+    table.commit_replace(table.stage(traits), {"intercept": weights.intercept, "log_size": weights.log_size})
+
+
+def _model_table(spark: SparkSession, kind: JobModel, path: str) -> Table:
+    return Table(spark, f"{path}/{kind.output}")

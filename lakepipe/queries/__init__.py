@@ -19,6 +19,8 @@ from lakepipe.queries.events import (
     login_analytics_table,
     nested_field_mapping,
     permission_changes_table,
+    table_compaction,
+    transform_incremental,
     unified_events_partitioned,
     view_requests_table,
 )
@@ -83,13 +85,17 @@ from lakepipe.queries.reports import (
     job_health_daily,
     job_items,
     job_lifecycle,
+    job_ownership,
     job_runtime_model,
+    membership_reconciliation,
     project_storage_rollup,
     project_tree,
+    queued_job_scores,
     request_latency_approx,
     site_capacity_usage,
     snapshot_broken_links,
     stale_workbooks,
+    task_failure_streaks,
     user_sessions,
     view_performance,
 )
@@ -99,6 +105,7 @@ from lakepipe.queries.snapshots import (
     parquet_integrity_check,
     snapshot_changes,
     snapshot_schema_drift,
+    snapshot_split_tables,
     snapshot_union_all,
     snapshot_union_latest,
     users_snapshot_table,
@@ -147,6 +154,7 @@ __all__ = [
     "job_health_daily",
     "job_items",
     "job_lifecycle",
+    "job_ownership",
     "job_runtime_model",
     "late_row_loss",
     "latest_hour_events",
@@ -168,6 +176,7 @@ __all__ = [
     "log_field_arrivals",
     "log_line_audit",
     "login_analytics_table",
+    "membership_reconciliation",
     "nested_field_mapping",
     "new_rows_since_mark",
     "normalize_for_target",
@@ -178,6 +187,7 @@ __all__ = [
     "project_storage_rollup",
     "project_tree",
     "publish_data_source",
+    "queued_job_scores",
     "reference_manifest_merge",
     "reference_pull_audit",
     "relayout_type_first",
@@ -189,6 +199,7 @@ __all__ = [
     "snapshot_changes",
     "snapshot_fallback_order",
     "snapshot_schema_drift",
+    "snapshot_split_tables",
     "snapshot_union_all",
     "snapshot_union_latest",
     "stale_workbooks",
@@ -199,9 +210,12 @@ __all__ = [
     "stream_hourly_activity",
     "stream_job_status",
     "stream_snapshot_refresh",
+    "table_compaction",
+    "task_failure_streaks",
     "tenant_sites_table",
     "tenant_users_table",
     "top_types_per_site",
+    "transform_incremental",
     "unified_events_partitioned",
     "user_sessions",
     "users_snapshot_table",

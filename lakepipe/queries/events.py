@@ -6,28 +6,39 @@ Jobs with a ``strict`` setting fail on a bad line if it is on, and otherwise set
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.analytics.sketches import field_cardinality
 from lakepipe.filesystem import folder_name
-from lakepipe.frames import in_parallel, local_frame
-from lakepipe.functions.times import Moment, at
-from lakepipe.mappings import EventMapping, builtin
+from lakepipe.frames import in_parallel, local_frame, materialize, union_all
+from lakepipe.functions.times import END_OF_TIME, Moment, at, from_micros
+from lakepipe.mappings import EventMapping, Field, Input, builtin
 from lakepipe.mappings.stored import mappings_from_table
 from lakepipe.operators import audits, discovery
 from lakepipe.operators.mapping import map_events
-from lakepipe.plans.events import profile_columns, transform_events
+from lakepipe.plans.daily_events import append_deliveries, describe_days
+from lakepipe.plans.events import profile_columns, transform_events, transform_new_files
 from lakepipe.queries.common import output_folder
 from lakepipe.session import work_folder
 from lakepipe.sinks.csv import read_csv
+from lakepipe.sinks.plain_table import SMALL_FILE_BYTES, PlainTable
 from lakepipe.sinks.table import Table
-from lakepipe.sources.landing import Landing
+from lakepipe.sources.landing import LandedLogs, Landing
 from lakepipe.sources.records import event_type, of_type
 
 log = logging.getLogger(__name__)
 
+USER_FIELD_RUNS = (
+    ("2026-09-26", "actorUserLuid"),
+    ("2026-10-01", "actorUserLuid"),
+    ("2026-10-01", "actorUserLuid"),
+    ("2026-10-03", "initiatingUserLuid"),
+    (END_OF_TIME, "initiatingUserLuid"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, mapping: EventMapping, strict: bool, out: str | None) -> Table:
     lines = Landing(spark, data_dir).lines
@@ -90,6 +101,54 @@ def unified_events_partitioned(
     return transform_events(of_type(lines, "View"), builtin.UNIFIED_EVENTS, folder).table.read()
 
 
+def transform_incremental(
+    spark: SparkSession, data_dir: str, *, runs: Sequence[tuple[Moment, str]] = USER_FIELD_RUNS, out: str | None = None
+) -> DataFrame:
+    """Map only the log files that no earlier run has read, and rebuild the table when its mapping changes.
+
+    Each run is the moment before which files have arrived, and the field that names an event's user.
+    """
+    landing, folder, rows = Landing(spark, data_dir), output_folder(spark, out, "user_events"), []
+    for run, (cutoff, user_field) in enumerate(runs, 1):
+        fields = (Field.parse("eventTime", "timestamp", "eventTime"), Field.parse("user_luid", "string", user_field))
+        mapping = EventMapping("user_events", (Input(fields=fields),), incremental=True)
+        action, done = transform_new_files(LandedLogs(landing, cutoff), mapping, folder, keep=["path", "line_no"])
+        figures = F.count("*"), F.count("user_luid"), F.unix_micros(F.max("eventTime"))
+        *counts, last = Table(spark, folder).read().agg(*figures).first()
+        work = (done.counts[name] for name in ("files_read", "bad_lines", "rows_written"))
+        rows.append((run, action, *work, *counts, from_micros(last)))
+    return local_frame(
+        spark,
+        rows,
+        "run int, action string, files_read bigint, bad_lines bigint, rows_written bigint, row_count bigint,"
+        " user_rows bigint, max_time timestamp",
+    )
+
+
+def table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[Moment] = ("2026-09-26", "2026-10-01", END_OF_TIME),
+    small_bytes: int = SMALL_FILE_BYTES,
+    out: str | None = None,
+) -> DataFrame:
+    """Append records to a plain Parquet table with a folder per day, then merge the small files that this left.
+
+    Each run adds what was delivered between the last run's moment and its own. Returns, for each run and for the
+    compaction, what a plain scan of the table finds for each day.
+    """
+    lines, folder, seen = Landing(spark, data_dir).lines, output_folder(spark, out, "events_by_day"), []
+    for run, cutoff in enumerate([*runs, None], 1):
+        table = PlainTable(spark, folder, ["event_day"])
+        if cutoff is None:
+            table.compact(small_bytes)
+        else:
+            append_deliveries(table, lines, cutoff)
+        seen.append(materialize(describe_days(table, small_bytes).select(F.lit(run).alias("run"), "*"), "days"))
+    return union_all(seen)
+
+
 def declared_mappings_run(
     spark: SparkSession, data_dir: str, *, strict: bool = False, out: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakepipe.analytics import access, activity, content, jobs, models, sketches
-from lakepipe.functions.times import Moment
+from lakepipe.frames import in_parallel, materialize
+from lakepipe.functions.times import Moment, at
 from lakepipe.queries.common import AS_OF, ROW_ENTITIES, output_folder
 from lakepipe.sinks.table import Table
 from lakepipe.sources.landing import Landing
@@ -71,6 +73,16 @@ def job_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.job_items(Landing(spark, data_dir).lines)
 
 
+def job_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owns the item of each job, where it is found, and its project and project owner."""
+    return jobs.job_owners(Landing(spark, data_dir).lines)
+
+
+def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled tasks that fail run after run, since when, and when they last succeeded."""
+    return jobs.failure_streaks(Landing(spark, data_dir).lines)
+
+
 def job_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs by their latest state per site, day and job type, with the share that failed."""
     return jobs.job_health(Landing(spark, data_dir).lines)
@@ -98,6 +110,32 @@ def job_runtime_model(
     return scored.select("job_luid", "actual_seconds", "predicted_seconds")
 
 
+def queued_job_scores(
+    spark: SparkSession, data_dir: str, *, since: Moment = TRAINED_UNTIL, train: bool = True, out: str | None = None
+) -> DataFrame:
+    """Write the risk and expected running time of the jobs queued ``since`` a moment, from the saved models.
+
+    If ``train``, both models are first learnt from the events before that moment, and saved under ``out``.
+    """
+    events, folder = models.model_events(Landing(spark, data_dir).lines), output_folder(spark, out, "job-scores")
+    events, kinds = materialize(events, "job-events"), (models.FAILURE, models.RUNTIME)
+    if train:
+        history = events.where(F.col("eventTime") < at(since))
+        in_parallel(spark, lambda kind: models.train(kind, history, folder), kinds)
+    queued = models.queued_jobs(events, since)
+    for kind in kinds:
+        queued = models.predict(kind, queued, folder)
+    scores = Table(spark, f"{folder}/scores")
+    scores.replace(queued.select("job_luid", "queued_at", "risk", F.col("predicted_seconds").alias("expected_seconds")))
+    return scores.read()
+
+
+def membership_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users on whose membership or role the tenant's list and a site's own snapshot disagree."""
+    landing = Landing(spark, data_dir)
+    return access.membership_differences(landing.pages, landing.snapshot_rows("users"))
+
+
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user may do with each workbook and project, once group rules are resolved."""
     landing = Landing(spark, data_dir)

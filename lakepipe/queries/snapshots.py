@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepipe.frames import local_frame, union_all
+from lakepipe.filesystem import folder_name
+from lakepipe.frames import in_parallel, local_frame, union_all
 from lakepipe.functions.times import iso
-from lakepipe.mappings import FilePattern
+from lakepipe.mappings import FilePattern, SnapshotMapping
+from lakepipe.mappings.stored import mapping_from_document
 from lakepipe.operators import history
 from lakepipe.operators.selection import only_current
 from lakepipe.plans import snapshots
@@ -24,6 +28,19 @@ DATASOURCE_COLUMNS = (
     "id bigint, luid string, name string, revision bigint, size_mb double, updated_at timestamp,"
     " db_class string, certified boolean, siteLuid string"
 )
+TABLES_BY_POD = tuple(
+    {
+        "output_filename": kind,
+        "passthrough": True,
+        "select": "latest_per_partition",
+        "inputs": [{"source": {"folder_pattern": f"**/entityType={kind}"}}],
+        **keys,
+    }
+    for kind, keys in {
+        "datasources": {"split_by": "pod", "partition_field": "entityType"},
+        "subscriptions": {"partition_field": "pod"},
+    }.items()
+)
 
 
 def parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +70,31 @@ def snapshot_union_latest(
     )
 
 
+def snapshot_split_tables(
+    spark: SparkSession, data_dir: str, *, mappings: Sequence[Mapping] = TABLES_BY_POD, out: str | None = None
+) -> DataFrame:
+    """Run snapshot mappings that name their own split key, writing a table per value of that folder key.
+
+    A value without a readable file fails its mapping's run, which is logged; the other tables are still written.
+    """
+    files, folder = Landing(spark, data_dir).snapshot_files, output_folder(spark, out, "split-snapshots")
+
+    def run(mapping: SnapshotMapping) -> list[tuple]:
+        own, place = files.where(mapping.matches("path")), f"{folder}/{folder_name(mapping.name)}"
+        return [
+            (mapping.name, group.entity_type, group.status, group.files_read)
+            + ((group.entry.row_count, group.column_names, group.newest_hour) if group.entry else (None,) * 3)
+            for group in snapshots.union_snapshots(own, place, mapping.select, split_by=mapping.split_by).entities
+        ]
+
+    return local_frame(
+        spark,
+        [row for rows in in_parallel(spark, run, map(mapping_from_document, mappings)) for row in rows],
+        "mapping_name string, split_value string, status string, files_read bigint, row_count bigint,"
+        " column_names array<string>, snapshot_time timestamp",
+    )
+
+
 def snapshot_union_all(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write a table per entity type from all retained snapshots, and count its rows and ids per site."""
     result = snapshots.union_snapshots(parquet_files(spark, data_dir), output_folder(spark, out, "snapshots"), "all")

@@ -398,3 +398,40 @@ def full_run(tenant):
     lists = (source for source in _bundle_sources(tenant, None) if source[0].startswith("reference."))
     tables += [(name, size, moment) for name, moment, size in lists]
     return [table for table in tables if table[1]]
+
+
+@result
+def snapshot_split_tables(tenant):
+    for kind in ("datasources", "subscriptions"):
+        for pod in {plain.segment(file.path, "pod") for file in tenant.files_of(kind)} - {None}:
+            files = current([file for file in tenant.files_of(kind) if plain.segment(file.path, "pod") == pod])
+            good = readable(files)
+            columns = plain.united_types(good)
+            status = "no_valid_file" if not good else "ok" if columns else "conflict"
+            table = len(plain.file_rows(good)), sorted(columns or ()), newest_hour(files)
+            yield kind, pod, status, len(good), *(table if status == "ok" else [None] * 3)
+
+
+@result
+def transform_incremental(tenant):
+    lines = tenant.table("activity_lines")
+    arrivals = {line.path: line.delivered_at for line in sorted(lines, key=lambda line: line.delivered_at)}
+    bad = [line.path for line in lines if line.line.strip(" \t\r\n") and plain.parse_object(line.line) is None]
+    seen = set()
+    for run, cutoff in runs("09-26", "10-01", "10-01", "10-03", None):
+        before, seen = set() if run in (1, 4) else seen, {path for path, moment in arrivals.items() if moment < cutoff}
+        new, table = seen - before, [record for record in tenant.records() if record.path in seen]
+        action = "rebuild" if run in (1, 4) else "append" if new else "skip"
+        users = sum(row.fields.get("actorUserLuid" if run < 4 else "initiatingUserLuid") is not None for row in table)
+        work = len(new), sum(path in new for path in bad), sum(row.path in new for row in table)
+        yield run, action, *work, len(table), users, greatest(row.time for row in table)
+
+
+@result
+def table_compaction(tenant):
+    for run, cutoff in runs("09-26", "10-01", None, None):
+        days = {}
+        for record in tenant.records(before=cutoff):
+            days.setdefault(record.time and record.time.date(), []).append(record)
+        for day, rows in days.items():
+            yield run, day, len(rows), len({row.path for row in rows}), greatest(row.time for row in rows)

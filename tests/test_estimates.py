@@ -110,6 +110,26 @@ def test_runtime_model(spark, folder):
         assert error <= 0.4 * statistics.mean(abs(math.log(median / actual)) for actual in held_out.values())
 
 
+def test_queued_jobs_are_scored_well_before_their_outcome_is_known(spark, folder):
+    jobs, risks, spans = job_states(folder), {True: [], False: []}, {}
+    queued = {job: min((at for at, state in events if "queued" in state), default=None) for job, events in jobs.items()}
+    scored = rows(queries.queued_job_scores(spark, folder))
+    assert sorted(row[:2] for row in scored) == sorted((job, at) for job, at in queued.items() if at and at >= SPLIT)
+    for job, _, risk, expected in scored:
+        assert 0 <= risk <= 1 and 0 < expected < math.inf
+        last = " ".join(state for at, state in jobs[job] if at == max(jobs[job])[0])
+        if "failed" in last or "succe" in last:
+            risks["failed" in last].append(risk)
+        start = min((at for at, state in jobs[job] if "started" in state), default=None)
+        if start and (end := plain.greatest(at for at, state in jobs[job] if "succe" in state)) and end > start:
+            spans[job] = math.log((end - start).total_seconds()), math.log(expected)
+    if len(jobs) - len(scored) >= 2_000:
+        assert statistics.mean((bad > good) + (bad == good) / 2 for bad in risks[True] for good in risks[False]) >= 0.7
+        median = statistics.median(actual for actual, _ in spans.values())
+        error = sum(abs(actual - expected) for actual, expected in spans.values())
+        assert error <= 0.5 * sum(abs(actual - median) for actual, _ in spans.values())
+
+
 def job_log(spark, *jobs):
     """Each job is given as its id, type and the minutes at which it reached each state."""
     events = [
@@ -120,21 +140,32 @@ def job_log(spark, *jobs):
     return log_lines(spark, {"eventType=background_job/a.txt": events})
 
 
+def score_jobs(kind, lines, path):
+    return models.predict(kind, models.queued_jobs(models.model_events(lines)), path).select("job_luid", kind.output)
+
+
+@pytest.mark.parametrize("kind", [models.FAILURE, models.RUNTIME])
+def test_every_job_type_gets_a_weight(spark, kind):
+    examples = spark.range(0, 5_000, 1, 1).selectExpr("array(string(id)) traits", "0d log_size", "id % 2d label")
+    weights = models.fit(kind, examples).traits
+    assert len(weights) == 5_000 and all((weight > 0) == int(trait) % 2 for trait, weight in weights.items())
+
+
 def test_a_saved_model_scores_jobs_that_were_only_just_queued(spark, tmp_path):
     quick = [(f"q{number}", "Quick", {"Started": 0, "Success": 1}) for number in range(5)]
     slow = [(f"s{number}", "Slow", {"Started": 0, "Success": 25}) for number in range(5)]
     models.train_and_test(models.RUNTIME, job_log(spark, *quick, *slow), SPLIT, str(tmp_path))
     queued = job_log(spark, *((kind, kind, {"Queued": 0}) for kind in ("Quick", "Slow", "Unheard")))
-    seconds = dict(rows(models.score_jobs(models.RUNTIME, queued, str(tmp_path))))
+    seconds = dict(rows(score_jobs(models.RUNTIME, queued, str(tmp_path))))
     assert seconds == pytest.approx({"quick": 60, "slow": 1500, "unheard": 300}, rel=0.05)
     with pytest.raises(LakepipeError, match="no model of risk"):
-        models.score_jobs(models.FAILURE, queued, str(tmp_path))
+        score_jobs(models.FAILURE, queued, str(tmp_path))
 
 
 @pytest.mark.parametrize("split", ["2026-01-01", SPLIT])
 def test_models_cope_with_no_history_and_with_one_that_never_varies(spark, tmp_path, split):
-    lines = job_log(spark, *((job, "Quick", {"Started": 0, "Success": 1}) for job in "ab"))
+    lines = job_log(spark, *((job, "Quick", {"Queued": 0, "Started": 0, "Success": 1}) for job in "ab"))
     for kind in (models.FAILURE, models.RUNTIME):
         models.train_and_test(kind, lines, split, str(tmp_path))
-    assert all(0 <= risk <= 0.5 for _, risk in rows(models.score_jobs(models.FAILURE, lines, str(tmp_path))))
-    assert dict(rows(models.score_jobs(models.RUNTIME, lines, str(tmp_path)))) == pytest.approx({"a": 60, "b": 60})
+    assert all(0 <= risk <= 0.5 for _, risk in rows(score_jobs(models.FAILURE, lines, str(tmp_path))))
+    assert dict(rows(score_jobs(models.RUNTIME, lines, str(tmp_path)))) == pytest.approx({"a": 60, "b": 60})

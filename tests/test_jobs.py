@@ -14,7 +14,9 @@ from tests.helpers import assert_rows
 
 STATEMENTS = sql.statements()
 ESTIMATES = {"active_users_approx", "field_cardinality_approx", "request_latency_approx"}
-MODELS = {"job_failure_model", "job_runtime_model"}
+MODELS = {"job_failure_model", "job_runtime_model", "queued_job_scores"}
+# How many files a write makes depends on its tasks.
+FILE_COUNTS = ("data_files", "small_files")
 SPARK_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
 
@@ -34,7 +36,7 @@ def assert_right(spark, name, folder):
         assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in zip(stated.columns, types)]
         assert_rows(result, stated.fetchall())
     else:
-        assert_rows(result, expected.RESULTS[name](plain.tenant(folder)))
+        assert_rows(result.drop(*FILE_COUNTS), expected.RESULTS[name](plain.tenant(folder)))
 
 
 def test_no_job_goes_unchecked():
@@ -65,7 +67,7 @@ class TestEveryJob:
     """
     activity_log_auto_table activity_rollup events_csv_export export_overwrite full_run job_lifecycle layout_conflicts
     listing_chunks load_bundle load_folder_replace load_strict_append login_analytics_table new_rows_since_mark
-    project_storage_rollup snapshot_union_all stream_job_status
+    project_storage_rollup snapshot_union_all stream_job_status table_compaction transform_incremental
     """.split(),
 )
 def test_result_without_any_data(spark, empty_tables, name):
