@@ -17,7 +17,7 @@ BINS = 64
 _PAIR_STEP = 4
 _TREE_DEPTH = 2
 # Added to a leaf's curvature, which holds back leaves with little evidence.
-_RIDGE = 3.0
+_RIDGE = 0.3
 
 
 class AdditiveModel(NamedTuple):
