@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 BINS = 64
+_GAP_EDGES = 8
 # A pair's table joins this many neighbouring bins of each feature.
 _PAIR_STEP = 4
 _TREE_DEPTH = 2
@@ -35,21 +36,20 @@ class AdditiveModel(NamedTuple):
 
 
 def fit_additive_model(
-    features: np.ndarray, labels: np.ndarray, rounds: int = 40, rate: float = 0.05, pairs: int = 8
+    features: np.ndarray, labels: np.ndarray, cycles: int = 40, rate: float = 0.05, pairs: int = 8
 ) -> AdditiveModel:
     """Fit the single features to labels from 0 to 1, then the ``pairs`` pairs that best explain what is left.
 
     Without rows, every probability is one half.
     """
-    quantiles = np.arange(1, BINS) / BINS
-    edges = [np.unique(np.quantile(values, quantiles)) if len(values) else values for values in features.T]
+    edges = [_edges(values) for values in features.T]
     bins = _binned(features, edges)
     intercept = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     odds = np.full(len(labels), intercept)
 
     def boost(terms: list[tuple[int, ...]], grow: Callable[..., np.ndarray]) -> dict[tuple[int, ...], np.ndarray]:
         cells, tables = {term: _cells(bins, term) for term in terms}, {term: np.zeros(_shape(term)) for term in terms}
-        for _, term in itertools.product(range(rounds), terms):
+        for _, term in itertools.product(range(cycles), terms):
             step = rate * grow(*_histograms(cells[term], _shape(term), _errors(labels, odds)))
             tables[term] += step
             odds[:] += step.ravel()[cells[term]]
@@ -103,6 +103,14 @@ def _histograms(cells: np.ndarray, shape: tuple[int, ...], errors: tuple[np.ndar
     return [np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in errors]
 
 
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Each edge lies midway between two values. Most give bins of equal count; the rest mark the widest gaps."""
+    levels, counts = np.unique(values, return_counts=True)
+    even = np.searchsorted(counts.cumsum(), np.arange(1, BINS - _GAP_EDGES) * len(values) / (BINS - _GAP_EDGES))
+    after = np.union1d(even[even < len(levels) - 1], np.argsort(np.diff(levels), kind="stable")[-_GAP_EDGES:])
+    return (levels[after] + levels[after + 1]) / 2
+
+
 def _binned(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)])
 
