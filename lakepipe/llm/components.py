@@ -14,8 +14,8 @@ from lakepipe.llm import corpus
 def components(links: DataFrame) -> DataFrame:
     """Label the nodes of the links ``(node, other)`` with a ``component``: some node that they are connected to.
 
-    Each round names every node after the least of itself and its neighbours, and drops the links that then lead
-    from a name to itself. A fresh random order in each later round shrinks any graph, long chains included, by
+    Each pass names every node after the least of itself and its neighbours, and drops the links that then lead
+    from a name to itself. A fresh random order in each later pass shrinks any graph, long chains included, by
     a constant share. A node with many links is only ever aggregated and joined, never held by one task.
     """
     renamings = []

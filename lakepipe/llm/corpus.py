@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import contextlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ KEY = ("id", "tag")
 NO_ID = 2**63 - 1
 # Texts take far more of a join's memory than ordinary rows, so its other side must be smaller than usual.
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+STEP_ATTEMPTS = 4
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {
     # Spark otherwise keeps a step's shuffle files until it happens to collect their garbage.
@@ -66,14 +68,9 @@ def shards_for(spark: SparkSession, size: float, shard_size: float) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / shard_size))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(frames.BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def keep(frame: DataFrame, name: str, **aggregates: Column) -> frames.Stored:
     """Store a result in the shared folder, counting its ``rows``, and free the shuffle files that led to it."""
-    with _as_step(frame.sparkSession):
-        return frames.store(frame, name, rows=F.count("*"), **aggregates)
+    return _step(frame.sparkSession, lambda: frames.store(frame, name, rows=F.count("*"), **aggregates))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -82,9 +79,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 def keep_side(frame: DataFrame, name: str, **aggregates: Column) -> frames.Stored:
     """Like :func:`keep`, for the smaller side of a join: it is broadcast only if it measures small."""
-    limit = broadcast_limit(frame.sparkSession)
-    with _as_step(frame.sparkSession):
-        return frames.store_lookup(frame, name, limit, rows=F.count("*"), **aggregates)
+    aggregates["rows"] = F.count("*")
+    return _step(frame.sparkSession, lambda: frames.store_lookup(frame, name, DEFAULT_BROADCAST_LIMIT, **aggregates))
 
 
 def side(frame: DataFrame, name: str) -> DataFrame:
@@ -127,13 +123,19 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return docs.withColumns({field: F.col(name)[field] for field in docs.schema[name].dataType.names}).drop(name)
 
 
-@contextlib.contextmanager
-def _as_step(spark: SparkSession) -> Iterator[None]:
+def _step(spark: SparkSession, write: Callable[[], frames.Stored]) -> frames.Stored:
+    """Where Spark gives up a job rather than mix the attempts of a task, the whole step is simply done again."""
     unset = [key for key in _STEP_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STEP_SETTINGS[key])
     try:
-        yield
+        for _ in range(STEP_ATTEMPTS - 1):
+            try:
+                return write()
+            except (Py4JJavaError, PySparkException) as error:
+                if "indeterminate" not in str(error):
+                    raise
+        return write()
     finally:
         for key in unset:
             spark.conf.unset(key)

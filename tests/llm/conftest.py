@@ -5,6 +5,12 @@ import pytest
 from lakepipe.frames import BROADCAST_LIMIT_SETTING
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(session_settings):
+    """The operators run many small jobs here, whose time goes into starting tasks."""
+    session_settings({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture
 def as_on_a_cluster(session_settings):
     """Nothing is small enough to broadcast, and equal texts seldom share a batch."""
