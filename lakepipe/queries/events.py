@@ -154,13 +154,17 @@ def declared_mappings_run(
 ) -> DataFrame:
     """Write a table for every user-written mapping, and show how many values each field keeps and loses."""
     landing, folder = Landing(spark, data_dir), output_folder(spark, out, "mappings")
+    mappings = mappings_from_table(landing.mapping_rows)
+    # The logs are scanned once. Each mapping then reads only the folders of its own types.
+    needed = of_type(landing.lines, *(kind for mapping in mappings for kind in mapping.event_types))
+    by_type = materialize(needed.select("path", "line_no", "line", event_type().alias("type")), "lines", ["type"])
 
     def run(mapping: EventMapping) -> list[tuple]:
-        path = f"{folder}/{folder_name(mapping.name)}"
-        result = transform_events(landing.lines, mapping, path, strict=strict, count_fields=True)
+        path, lines = f"{folder}/{folder_name(mapping.name)}", by_type.where(F.col("type").isin(mapping.event_types))
+        result = transform_events(lines, mapping, path, strict=strict, count_fields=True)
         return [(mapping.name, *counts) for counts in result.yields]
 
-    results = in_parallel(spark, run, mappings_from_table(landing.mapping_rows))
+    results = in_parallel(spark, run, mappings)
     return local_frame(
         spark,
         [row for rows in results for row in rows],
