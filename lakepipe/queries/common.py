@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.frames import in_parallel, materialize
-from lakepipe.functions.times import Moment, at
+from lakepipe.functions.times import Moment, at, utc
 from lakepipe.session import work_folder
 from lakepipe.sources.records import read_records
 
@@ -27,10 +27,11 @@ def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
     return str(out) if out else work_folder(spark, name)
 
 
-def delivered_records(lines: DataFrame, **fields: str) -> DataFrame:
-    """The records' path, line number and fields, parsed once for all the runs of a backfill."""
-    records = read_records(lines, **fields)
-    return materialize(records.select("path", "line_no", *fields, F.col("delivered_at").alias(DELIVERED)), "records")
+def delivered_records(lines: DataFrame, runs: Sequence[Moment], **fields: str) -> DataFrame:
+    """The path, line number and fields of the records that some run sees. For several runs, they are parsed once."""
+    records = read_records(lines.where(F.col("delivered_at") < at(max(map(utc, runs), default=AS_OF))), **fields)
+    records = records.select("path", "line_no", *fields, F.col("delivered_at").alias(DELIVERED))
+    return materialize(records, "records") if len(runs) > 1 else records
 
 
 def seen_before(records: DataFrame, cutoff: Moment) -> DataFrame:

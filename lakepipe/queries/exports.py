@@ -47,7 +47,7 @@ def export_delta_only(
     """Load downloads and projects, and build a copy of them from each run's change batch alone."""
     landing, folder = Landing(spark, data_dir), output_folder(spark, out, "export")
     target, copy = Target(spark, f"{folder}/target"), Destination(spark, "copy", f"{folder}/copy")
-    downloads = delivered_records(of_type(landing.lines, "Download"), **EVENT_FIELDS)
+    downloads = delivered_records(of_type(landing.lines, "Download"), runs, **EVENT_FIELDS)
     projects = landing.snapshot_rows("projects")
     snapshots = prepare_runs(spark, lambda cutoff: FromSnapshotRows(projects, cutoff).open(spark, "projects"), runs)
     rows = []
@@ -73,7 +73,7 @@ def export_overwrite(
 ) -> DataFrame:
     """Load views and send a full copy to each run's destinations, but only to those that are behind."""
     lines, folder = Landing(spark, data_dir).lines, output_folder(spark, out, "export")
-    views = delivered_records(of_type(lines, "View"), **EVENT_FIELDS)
+    views = delivered_records(of_type(lines, "View"), [cutoff for cutoff, _ in runs], **EVENT_FIELDS)
     target, spec = Target(spark, f"{folder}/target"), TableSpec("views", "append", increment_field="eventTime")
     rows = []
     for run, (cutoff, names) in enumerate(runs, 1):

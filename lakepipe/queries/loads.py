@@ -133,7 +133,7 @@ def load_append(
 ) -> DataFrame:
     """Append, run after run, the job events above the table's greatest event time."""
     jobs = of_type(Landing(spark, data_dir).lines, *JOB_TYPES)
-    records = delivered_records(jobs, eventTime="timestamp", jobLuid="string", eventState="string")
+    records = delivered_records(jobs, runs, eventTime="timestamp", jobLuid="string", eventState="string")
     target, spec = _target(spark, out), TableSpec("job_events", "append", increment_field="eventTime")
     for run, cutoff in enumerate(runs, 1):
         target.load(spec, seen_before(records, cutoff).withColumn("loaded_by_run", F.lit(run)))
@@ -205,7 +205,7 @@ def retention_window(
     out: str | None = None,
 ) -> DataFrame:
     """Append view requests and delete those that are more than ``days`` old at each run."""
-    requests = delivered_records(of_type(Landing(spark, data_dir).lines, VIEW_REQUEST), eventTime="timestamp")
+    requests = delivered_records(of_type(Landing(spark, data_dir).lines, VIEW_REQUEST), runs, eventTime="timestamp")
     folder = output_folder(spark, out, "target")
     spec = TableSpec("recent_requests", "append", increment_field="eventTime", retention_days=days)
     for run, now in enumerate(runs, 1):
