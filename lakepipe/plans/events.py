@@ -128,16 +128,19 @@ def transform_new_files(
     """Bring a table up to date by reading only the files that it has not read, however old they look.
 
     Each write is committed together with a ledger of its files. If one of these was since changed or removed, just
-    that write is retracted and its files are read again. Another mapping rebuilds the table.
+    that write is retracted and its files are read again, unless compaction has merged it with others. That, or
+    another mapping, rebuilds the table.
     """
     files = _selected(logs, mapping)
     table, ledgers = Table(files.sparkSession, path), Table(files.sparkSession, f"{path}/_files_read")
-    fingerprint, state = hashlib.sha256(repr((mapping, tuple(keep))).encode()).hexdigest(), table.version().properties
-    is_rebuild = state.get("mapping") != fingerprint
+    fingerprint, version = hashlib.sha256(repr((mapping, tuple(keep))).encode()).hexdigest(), table.version()
+    is_same_mapping = version.properties.get("mapping") == fingerprint
     # The folder of each ledger, with that of its write.
-    writes = {} if is_rebuild else state["writes"]
+    writes = version.properties["writes"] if is_same_mapping else {}
     stale = _stale_ledgers(ledgers, list(writes), files)
-    kept = {ledger: write for ledger, write in writes.items() if ledger not in stale}
+    is_compacted = {write_id(segment.folder) for segment in version.segments} - set(map(write_id, writes.values()))
+    is_rebuild = not is_same_mapping or bool(stale and is_compacted)
+    kept = {} if is_rebuild else {ledger: write for ledger, write in writes.items() if ledger not in stale}
     ledger = ledgers.stage(files.subtract(ledgers.read_segments(files.schema, list(map(Segment, kept)))))
     if not (ledger.rows or stale or is_rebuild):
         ledgers.discard(ledger)

@@ -12,6 +12,9 @@ from lakepipe.plans.export import Destination, ExportResult, export
 from lakepipe.plans.load import Target
 from lakepipe.sinks.table import Table
 
+# A view has an arm for each segment of its table, so this many small ones are merged.
+MAX_SMALL_SEGMENTS = 16
+
 
 class Publication(NamedTuple):
     """``outcome`` is 'created', 'updated' or 'unchanged'."""
@@ -42,6 +45,8 @@ def publish(target: Target, destination: Destination, mode: str = "upsert", data
     catalog = catalog_table(destination)
     is_new = not catalog.exists()
     result = export(target, destination, mode)
+    for name in destination.table_names():
+        destination.table(name).compact(at_least=MAX_SMALL_SEGMENTS)
     write_catalog(destination)
     if database:
         register_views(destination, database)
