@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +17,17 @@ from lakepipe.functions.values import json_type
 from lakepipe.sources.records import ALL_AS_JSON, ALL_AS_TEXT, is_record, read_records, with_record
 
 MAX_COLUMNS = 10_000
+_FIRST_LINES = 1_000
 
 
-def field_values(lines: DataFrame, *keep: Column | str, shape: MapType = ALL_AS_TEXT) -> DataFrame:
-    """One row per record and top-level key: ``field_name`` and its last ``value``."""
+def field_values(
+    lines: DataFrame, *keep: Column | str, shape: MapType = ALL_AS_TEXT, but: Collection[str] = ()
+) -> DataFrame:
+    """One row per record and top-level key, ``but`` the given ones: ``field_name`` and its last ``value``."""
     records = with_record(lines.select(*keep, "line"), shape)
+    fields = F.map_filter("record", lambda name, _: ~name.isin(list(but))) if but else F.col("record")
     # Concatenating a map on its own settles repeated keys, which the parser leaves in.
-    entries = F.explode(F.map_concat("record")).alias("field_name", "value")
+    entries = F.explode(F.map_concat(fields)).alias("field_name", "value")
     return records.select(*records.drop("line", "record").columns, entries)
 
 
@@ -60,31 +64,40 @@ def fields_first_delivered(lines: DataFrame) -> dict[str, datetime]:
     return {name: from_micros(first) for name, first in sorted(collect_at_most(firsts, MAX_COLUMNS, "fields"))}
 
 
-def field_types(lines: DataFrame) -> DataFrame:
+def field_types(lines: DataFrame, but: Collection[str] = ()) -> DataFrame:
     """Per ``field_name``: ``record_count``, and the ``column_type`` that its values allow.
 
     A field is a 'timestamp' if it has a non-blank value and all such values are times of day.
     Every other field is a 'string', so that discovery never loses a value.
     """
-    value = F.col("value")
-    only_times = F.bool_and(F.when(~is_blank(value), looks_like_time(value)))
-    column_type = F.when(only_times, "timestamp").otherwise("string")
+    column_type = F.when(F.bool_and(_is_time()), "timestamp").otherwise("string")
     return (
-        field_values(lines)
+        field_values(lines, but=but)
         .groupBy("field_name")
         .agg(F.count("*").alias("record_count"), column_type.alias("column_type"))
     )
 
 
+def _is_time() -> Column:
+    """Null for a blank ``value``."""
+    return F.when(~is_blank(F.col("value")), looks_like_time(F.col("value")))
+
+
 def discover_columns(lines: DataFrame, time_fields: Sequence[str] | None = None) -> dict[str, str]:
-    """Name and type of every top-level field, sorted by name. Naming the times saves reading values."""
+    """Name and type of every top-level field, sorted by name. Naming the times saves reading values.
+
+    One value that is no time settles a field, so those that the first lines settle are not tested in the rest.
+    """
+    settled = {}
     if time_fields is None:
-        fields = field_types(lines)
+        texts = field_values(lines.select("line").limit(_FIRST_LINES)).where(~_is_time()).select("field_name")
+        settled = {name: "string" for (name,) in collect_at_most(texts.distinct(), MAX_COLUMNS, "fields")}
+        fields = field_types(lines, but=settled)
     else:
         is_time = F.col("field_name").isin(list(time_fields))
         fields = field_counts(lines).withColumn("column_type", F.when(is_time, "timestamp").otherwise("string"))
     found = collect_at_most(fields, MAX_COLUMNS, "fields")
-    return dict(sorted((row.field_name, row.column_type) for row in found))
+    return dict(sorted([*settled.items(), *((row.field_name, row.column_type) for row in found)]))
 
 
 def first_records(lines: DataFrame) -> DataFrame:
