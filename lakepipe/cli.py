@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--phase", action="append", choices=PHASES, help="run only this phase; may be repeated")
     run.add_argument("--now", type=utc, help="the moment at which look-back windows end, for backfills")
     run.add_argument("--explain", action="store_true", help="check the document and list the jobs, running none")
+    run.add_argument("--relist", action="store_true", help="first list the extract folder, after changes by hand")
     run.set_defaults(action=_run)
 
     job = commands.add_parser("job", help="run one ready-made job on landed tables")
@@ -90,6 +91,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         print(*settings.steps(), sep="\n")
         return EXIT_SUCCESS
     run = Run(spark, settings, document.source())
+    if options.relist:
+        run.inventory.refresh()
     try:
         run.run(options.phase or PHASES)
     finally:

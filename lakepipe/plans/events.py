@@ -118,7 +118,7 @@ def transform_events(
 
 def transform_all_files(logs: LogFiles, mapping: EventMapping, path: str, *, strict: bool = False) -> EventsResult:
     """:func:`transform_events` for log files, opening only those that the mapping selects."""
-    files = _selected(logs, mapping)
+    files = materialize(selected_files(logs.log_files(), mapping), "selected-files")
     return transform_events(logs.lines(files), mapping, path, strict=strict, files=files)
 
 
@@ -131,7 +131,7 @@ def transform_new_files(
     that write is retracted and its files are read again, unless compaction has merged it with others. That, or
     another mapping, rebuilds the table.
     """
-    files = _selected(logs, mapping)
+    files = selected_files(logs.log_files(), mapping)
     table, ledgers = Table(files.sparkSession, path), Table(files.sparkSession, f"{path}/_files_read")
     fingerprint, version = hashlib.sha256(repr((mapping, tuple(keep))).encode()).hexdigest(), table.version()
     is_same_mapping = version.properties.get("mapping") == fingerprint
@@ -157,10 +157,6 @@ def transform_new_files(
     return IncrementResult("rebuild" if is_rebuild else "append", result.report)
 
 
-def _selected(logs: LogFiles, mapping: EventMapping) -> DataFrame:
-    return materialize(selected_files(logs.log_files(), mapping), "selected-files")
-
-
 def _stale_ledgers(ledgers: Table, folders: list[str], files: DataFrame) -> list[str]:
     """Those that hold a file which is no longer there as it was read."""
     if not folders:

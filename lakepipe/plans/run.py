@@ -28,7 +28,7 @@ from lakepipe.plans.load import JOB_ERRORS, LoadResult, Target, run_load
 from lakepipe.plans.manifest import Manifest
 from lakepipe.plans.publish import publish
 from lakepipe.plans.report import FAILED, JobReport, raise_on_failure, report
-from lakepipe.plans.settings import EVERY_TABLE, ExportSettings, LoadSettings, RunSettings
+from lakepipe.plans.settings import EVERY_TABLE, LISTS_EXTRACT, ExportSettings, LoadSettings, RunSettings
 from lakepipe.plans.snapshots import unite_files
 from lakepipe.session import configure
 from lakepipe.sinks.documents import Register
@@ -38,7 +38,6 @@ from lakepipe.sources.landing import SNAPSHOTS, Source
 from lakepipe.sources.pages import LISTS, SITES, newest_pull
 
 PHASES = ("extract", "transform", "load")
-LISTS_EXTRACT = "lists"
 
 Job = Callable[[], list[JobReport]]
 

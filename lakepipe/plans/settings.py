@@ -16,6 +16,8 @@ from lakepipe.plans.tables import FromManifest, FromMappings, TableSpec, require
 from lakepipe.sources.pages import SITES, USERS, PagedList
 
 EVERY_TABLE = "*"
+# The name of the job that extracts the paged lists.
+LISTS_EXTRACT = "lists"
 
 
 class Storage:
@@ -90,6 +92,8 @@ class RunSettings:
     def __post_init__(self) -> None:
         for kind, items in {"extract": self.extracts, "mapping": self.mappings, "load": self.loads}.items():
             _require_distinct(f"{kind} name", (item.name for item in items))
+        if self.pulls:
+            _require_distinct("extract name", [LISTS_EXTRACT, *(job.name for job in self.extracts)])
         _require_distinct("output", map(self.storage.output_of, self.mappings))
         _require_distinct("export path", (export.path for load in self.loads for export in load.exports))
         if len({(job.dataset, job.layout) for job in self.extracts}) > len({job.dataset for job in self.extracts}):

@@ -97,6 +97,9 @@ def test_each_phase_runs_alone(spark, project):
         assert not (project / "storage" / folder).exists()
         assert cli.main(["run", path, "--phase", phase], spark) == cli.EXIT_SUCCESS
     assert Target(spark, str(project / "storage/target/main")).table("Extract.audit").row_count() == 3
+    write_tree(project / "storage/extract", {"eventType=Login/by hand.txt": login("di", 4)})
+    cli.main(["run", path, "--phase", "transform", "--relist"], spark)
+    assert Table(spark, str(project / "storage/transform/events/audit_events")).row_count() == 4
 
 
 def test_a_failed_job_stops_the_run_before_the_next_phase(spark, project):
