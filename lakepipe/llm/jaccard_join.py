@@ -43,7 +43,7 @@ from lakepipe.llm.arrays import (
 from lakepipe.llm.components import components, local_roots
 from lakepipe.llm.corpus import KEY, NO_ID
 from lakepipe.llm.count_tree import CountTree, Overlaps, count_vectors, reaches
-from lakepipe.llm.parcels import PARCEL, map_batches, pack, per_shard, records_of, shard_of, unpack
+from lakepipe.llm.parcels import PARCEL, map_batches, pack, pack_by_document, per_shard, records_of, shard_of, unpack
 from lakepipe.llm.texts import Block, blocks, window_hashes
 
 # So many bytes of text give about two million shingles.
@@ -134,8 +134,8 @@ def _sizes(texts: DataFrame, words: int, shards: int) -> DataFrame:
     """The ``size`` of each set that is not empty, and at least how many of its shingles are ``shared``."""
     pack_shingles = functools.partial(_pack_shingles, words=words, shards=shards)
     parcels = map_batches(texts, pack_shingles, f"{PARCEL}, holders binary")
-    counts = per_shard(parcels, _count_shared, "id long, tag int, size int, shared long")
-    sizes = counts.groupBy(*KEY).agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
+    counts = per_shard(parcels, functools.partial(_count_shared, shards=shards), PARCEL)
+    sizes = per_shard(counts, _add_up_shared, "id long, tag int, size int, shared long")
     return corpus.stored(sizes.where(F.col("size") > 0), "sizes")
 
 
@@ -227,15 +227,22 @@ def _pack_shingles(batch: pa.RecordBatch, words: int, shards: int) -> Iterator[p
     yield pack(tokens, shard).append_column("holders", pack(holders, shard[runs[:-1]])["records"])
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
+def _count_shared(parcels: pa.Table, shards: int) -> pa.Table:
     """Shingles are cut to 32 bits within their shard, which can only make more of them seem shared."""
     holders = unpack(parcels, _HOLDER, "holders")
     postings = unpack(parcels, np.dtype(np.uint32)).astype(np.uint64) << 32
     postings |= np.repeat(np.arange(len(holders), dtype=np.uint64), holders["count"])
     postings.sort()
     shared = np.bincount(postings[is_repeated(postings >> 32)].astype(np.uint32), minlength=len(holders))
-    told = (shared > 0) | (holders["size"] > 0)
-    return pa.table({**{name: holders[name][told] for name in (*KEY, "size")}, "shared": shared[told]})
+    replies = records_of(_HOLDER, holders["id"], holders["tag"], holders["size"], shared)
+    return pack_by_document(replies[(shared > 0) | (holders["size"] > 0)], shards)
+
+
+def _add_up_shared(parcels: pa.Table) -> pa.Table:
+    replies = unpack(parcels, _HOLDER)
+    documents = pa.table({name: replies[name] for name in _HOLDER.names}).group_by(list(KEY), use_threads=False)
+    totals = documents.aggregate([("size", "max"), ("count", "sum")])
+    return totals.rename_columns({"size_max": "size", "count_sum": "shared"})
 
 
 def _list_sets(batch: pa.RecordBatch, words: int) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakepipe.llm.arrays import run_offsets, sums_between
+from lakepipe.llm.arrays import chain, run_offsets, sums_between
 from lakepipe.llm.texts import Block, blocks
 
 PARCEL = "shard int, records binary"
@@ -33,6 +33,12 @@ def pack(records: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shard[edges[:-1]].astype(np.int32), "records": pa.array(parcels, pa.binary())})
 
 
+def pack_by_document(records: np.ndarray, shards: int) -> pa.Table:
+    """Parcels in which all records with the same ``id`` and ``tag`` are bound for one shard."""
+    documents = chain(records["id"].astype(np.uint64), records["tag"].astype(np.uint64))
+    return pa.table(pack(records, shard_of(documents, shards)))
+
+
 def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype, column: str = "records") -> np.ndarray:
     return np.frombuffer(b"".join(parcels[column].to_pylist()), dtype)
 
