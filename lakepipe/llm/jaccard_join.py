@@ -5,7 +5,8 @@ as all long texts of one size have much the same counts. So three steps, none of
 the sets out to many small trees:
 
 1. A document with too many shingles that occur nowhere else links with nothing, and is set aside.
-2. Documents with equal sets become one node.
+2. Documents with equal sets become one node. Of nodes that differ only in shingles of their own, such as one
+   template filled with different ids, one stands for all.
 3. With shingles ordered from rare to common, two similar sets share one among the first of each. Every shingle
    belongs to a cell, and a node joins the cells of its first shingles. Large cells are cut into tiles.
 
@@ -139,27 +140,56 @@ def _sizes(texts: DataFrame, words: int, shards: int) -> DataFrame:
     return corpus.stored(sizes.where(F.col("size") > 0), "sizes")
 
 
-def _cells(sets: DataFrame, least: Fraction) -> DataFrame:
-    """A row for each ``cell`` that a ``node`` joins, with the node's ``size`` and its ``earlier`` cells.
+def _profiles(sets: DataFrame, least: Fraction) -> DataFrame:
+    """For each ``node`` that may link: its ``copies``, the ``cells`` that it joins, and its ``kind``.
 
     A shingle's cell is named after the least node that holds it. Near copies thus meet in a few cells, rather
-    than once for every shingle that they share.
+    than once for every shingle that they share. The kind is the set's ``size`` and its ``shared`` shingles.
     """
     size = F.size("shingles").cast("long").alias("size")
     holdings = sets.select("node", size, "shingles").select("node", "size", F.explode("shingles").alias("shingle"))
     usage = holdings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("cell"))
-    shared = holdings.join(corpus.side(usage.where(F.col("holders") > 1), "shingles"), "shingle")
-    kinds = shared.groupBy("node", "size", "holders", "cell").count()
-    from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("cell")))
-    leading = kinds.withColumn("rest", from_here_on).where(reaches(F.col("rest"), F.expr("size + rest"), least))
-    joined = leading.groupBy("node", "size").agg(F.array_sort(F.collect_set("cell")).alias("cells"))
-    joined = joined.select("*", F.posexplode("cells").alias("place", "cell"))
-    return corpus.stored(joined.select("cell", "node", "size", F.slice("cells", 1, "place").alias("earlier")), "cells")
+    shared = holdings.join(corpus.large_side(usage.where(F.col("holders") > 1), "shingles"), "shingle")
+    groups = shared.groupBy("node", "size", "holders", "cell")
+    groups = groups.agg(F.count("*").alias("count"), F.bit_xor("shingle").alias("digest"))
+    rest = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("cell")))
+    is_leading = reaches(F.col("rest"), F.col("size") + F.col("rest"), least)
+    nodes = groups.withColumn("rest", rest).groupBy("node", "size")
+    profiles = nodes.agg(
+        F.array_sort(F.collect_set(F.when(is_leading, F.col("cell")))).alias("cells"),
+        F.struct("size", F.sum("count").alias("shared"), F.bit_xor("digest").alias("digest")).alias("kind"),
+    )
+    return corpus.stored(profiles.where(F.size("cells") > 0).join(sets.drop("shingles"), "node"), "profiles")
 
 
 def _links(sets: DataFrame, least: Fraction, tile: int, count_links: bool) -> DataFrame:
-    """Edges ``(node, other)`` that span all components, each with a part of its node's number of ``links``."""
-    members = _cells(sets, least)
+    """Edges ``(node, other)`` that span all components, each with a part of its node's number of ``links``.
+
+    Nodes of one kind have the same links to all others, so only the first of them is compared. Among themselves,
+    they link either all or not at all.
+    """
+    profiles = _profiles(sets, least)
+    kinds = profiles.groupBy("kind", "cells").agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
+    kinds = corpus.stored(kinds, "kinds")
+    members = kinds.select("node", "kind.size", "cells", F.posexplode("cells").alias("place", "cell"))
+    members = members.select("cell", "node", "size", F.slice("cells", 1, "place").alias("earlier"))
+    firsts = sets.drop("copies").join(corpus.side(kinds.select("node", "copies"), "copies"), "node")
+    found = _links_in_cells(members, firsts, least, tile, count_links)
+
+    ends = F.array(F.struct(F.col("node").alias("other"), "links"), F.struct("other", F.lit(0).alias("links")))
+    outside = found.where("node != other OR links > 0").select(F.inline(ends))
+    outside = corpus.side(outside.groupBy("other").agg(F.sum("links").alias("outside")), "outside")
+    alike = profiles.join(kinds.withColumnsRenamed({"node": "other", "copies": "total"}), ["kind", "cells"])
+    alike = alike.where(F.col("copies") < F.col("total")).join(outside, "other", "left")
+    mutual = reaches(F.col("kind.shared"), 2 * F.col("size"), least)
+    inherited = F.zeroifnull(F.when(F.col("node") != F.col("other"), F.col("outside")))
+    links = inherited + F.when(mutual, F.col("total") - F.col("copies")).otherwise(0)
+    alike = alike.where(mutual | F.col("outside").isNotNull()).select("node", "other", links.alias("links"))
+    return found.unionByName(corpus.stored(alike, "links"))
+
+
+def _links_in_cells(members: DataFrame, sets: DataFrame, least: Fraction, tile: int, count_links: bool) -> DataFrame:
+    """:func:`_links` among the members of each ``cell``, which come with their ``size`` and ``earlier`` cells."""
     members = _unsettled(members) if count_links else _settle(members, sets, least, tile)
     settled = F.col("other").isNotNull()
 

@@ -63,12 +63,14 @@ def test_winnowing_finds_every_repeated_run(spark, as_on_a_cluster, min_lines, m
 
 
 def near_copies():
-    """A large group, a long chain, pairs around the threshold, and short texts that share most of a common line."""
+    """A large group, a long chain, pairs around the threshold, and texts that differ only in words of their own."""
     texts = [edited(prose("group", 120), seed, 1 + seed % 4) for seed in range(70)]
     chain = prose("chain", 400).split(" ")
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [prose("edge", 4 + size) for size in (29, 30, 40)] + [prose("short of it", 4 + size) for size in (29, 40)]
     texts += [f"{prose('footer', 20)} {prose(seed, seed % 5)}" for seed in range(40)]
+    texts += [f"{prose('too little', 20)} {prose(-seed - 50, 4)}" for seed in range(3)]
+    texts += [f"{prose('template', 60)} id{number % 15}" for number in range(20)]
     texts += ["a b", "A  b", "a b c", "a b c d e", "a b c d e", "w " * 50, "w " * 9]
     ids = random.Random(0).sample(range(1000), len(texts))
     return [*zip(ids, texts), *odd_documents(), (None, prose("edge", 44))]
