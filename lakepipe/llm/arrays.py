@@ -96,5 +96,5 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

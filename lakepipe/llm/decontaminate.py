@@ -20,7 +20,7 @@ from lakepipe.errors import SettingsError
 from lakepipe.frames import unused_name, with_columns_once
 from lakepipe.llm import corpus
 from lakepipe.llm.arrays import find, ranges
-from lakepipe.llm.texts import LETTER_OR_DIGIT, Block, Words, blocks, merge_spans, window_hashes, without_spans
+from lakepipe.llm.texts import LETTER_OR_DIGIT, Block, Words, blocks, cut_spans, merge_spans, window_hashes
 
 # The table of a part of the benchmark takes about five times its text, and at most twelve times.
 PART_BYTES = 8 * 1024 * 1024
@@ -62,7 +62,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """All rows, with the spans of :func:`find_contamination` cut out of ``text``. A null text stays null."""
     scanned, found = _scanned(docs, benchmark, window, PART_BYTES)
-    cut = F.arrow_udf(_cut, "binary")(F.col("text").cast("binary"), F.col(found)["hit_spans"])
+    cut = F.arrow_udf(cut_spans, "binary")(F.col("text").cast("binary"), F.col(found)["hit_spans"])
     return scanned.withColumn("text", cut.cast("string")).drop(found)
 
 
@@ -168,8 +168,3 @@ def _scan(table: dict, texts: pa.Array, earlier: pa.Array) -> pa.Array:
             n_hit = int(np.diff(words.starts.searchsorted(merged)).sum()) if merged else 0
             results.append((n_words, n_hit, sorted(items[row]), merged))
     return pa.array(results, _RESULT_TYPE)
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cuts = ([(span["start"], span["end"]) for span in hits] for hits in spans.to_pylist())
-    return pa.array([text and without_spans(text, hits) for text, hits in zip(texts.to_pylist(), cuts)], pa.binary())

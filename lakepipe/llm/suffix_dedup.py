@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,21 @@ from pyspark.sql import functions as F
 from lakepipe.errors import SettingsError
 from lakepipe.frames import union_all
 from lakepipe.llm import corpus
-from lakepipe.llm.arrays import GOLDEN, chain, distinct, find, from_lists, is_repeated, mix, owners_of
+from lakepipe.llm.arrays import (
+    GOLDEN,
+    chain,
+    distinct,
+    find,
+    from_lists,
+    is_repeated,
+    mix,
+    owners_of,
+    run_offsets,
+    to_lists,
+)
 from lakepipe.llm.corpus import KEY
-from lakepipe.llm.parcels import PARCEL, map_batches, pack, per_shard, records_of, shard_of, unpack
-from lakepipe.llm.texts import Block, blocks, merge_spans, without_spans
+from lakepipe.llm.parcels import PARCEL, map_batches, pack, pack_by_document, per_shard, records_of, shard_of, unpack
+from lakepipe.llm.texts import Block, blocks, cut_spans, merge_spans
 
 # Suffixes are ordered by this many of their bytes.
 DEPTH = 32
@@ -37,7 +48,7 @@ _LOW_HALF = np.uint64(2**32 - 1)
 _PLACE = [("id", "i8"), ("tag", "i4"), ("start", "i4")]
 _SUFFIX = np.dtype([("prefix", f"S{DEPTH}"), *_PLACE])
 _WINDOW = np.dtype([("prefix", "S16"), *_PLACE])
-_SPANS = "id long, tag int, start int, end int"
+_SPAN = np.dtype([*_PLACE, ("end", "i4")])
 # Parcels that belong to no level: a batch on its way in, and the matches that it led to.
 _INCOMING, _MATCHES = -1, -2
 
@@ -89,47 +100,49 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4, crow
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     matches = union_all([index.add(docs.where(batch == number)) for number in range(batches)])
 
-    spans = repeated_spans(docs, matches, min_bytes, crowd)
-    findings = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    marked, found = corpus.attach(docs, findings, "spans")
-    cut = F.arrow_udf(_cut, "removed_spans array<struct<start: int, end: int>>, kept_bytes binary")
-    return corpus.with_fields(marked, cut(corpus.text_bytes(), found)).drop(found)
+    marked, found = corpus.attach(docs, repeated_spans(docs, matches, min_bytes, crowd), "spans")
+    spans = F.coalesce(found, F.array())
+    kept = F.arrow_udf(cut_spans, "binary")(corpus.text_bytes(), spans)
+    return marked.withColumns({"removed_spans": spans, "kept_bytes": kept}).drop(found)
 
 
 def repeated_spans(docs: DataFrame, matches: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
-    """Extend the matches of a :class:`SuffixIndex` to the spans that repeat. These may overlap.
+    """Extend the matches of a :class:`SuffixIndex` to the sorted maximal ``spans`` of each document that repeat.
 
     The suffixes of a match are compared byte by byte in one task. Beyond ``crowd`` suffixes that task would
     be too large, so each window around them travels alone, as a 128-bit digest.
     """
-    matches = corpus.keep(matches, "matches")
+    spark, matches = docs.sparkSession, corpus.keep(matches, "matches")
     counts = matches.frame.groupBy("seed").count().where(F.col("count") > crowd)
     crowds = corpus.keep_side(counts, "crowds", members=F.coalesce(F.sum("count"), F.lit(0)))
+    contexts, windows = matches.figures["rows"], crowds.figures["members"] * min_bytes
+    span_shards = corpus.shards_for(spark, (contexts + windows) * _SPAN.itemsize, SHARD_BYTES)
 
-    def send(how: str, work, size: int) -> DataFrame:
-        starts = matches.frame.join(crowds.frame, "seed", how).groupBy(*KEY)
-        starts = corpus.side(starts.agg(F.collect_set("start").alias("starts")), "starts")
-        shards = corpus.shards_for(docs.sparkSession, size, SHARD_BYTES)
-        work = functools.partial(work, min_bytes=min_bytes, shards=shards)
-        return map_batches(corpus.keyed_texts(docs).join(starts, list(KEY)), work, PARCEL)
+    def starts(how: str) -> DataFrame:
+        return matches.frame.join(crowds.frame, "seed", how).groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
 
-    contexts = send("left_anti", _pack_contexts, matches.figures["rows"] * _context_type(min_bytes).itemsize)
-    spans = per_shard(contexts, functools.partial(_compare_contexts, min_bytes=min_bytes), _SPANS)
-    if not crowds.figures["rows"]:
-        return spans
-    windows = send("left_semi", _pack_windows, crowds.figures["members"] * min_bytes * _WINDOW.itemsize)
-    return spans.unionByName(per_shard(windows, functools.partial(_compare_windows, min_bytes=min_bytes), _SPANS))
+    def extend(starts: DataFrame, send: Callable, size: int, compare: Callable) -> DataFrame:
+        send = functools.partial(send, min_bytes=min_bytes, shards=corpus.shards_for(spark, size, SHARD_BYTES))
+        parcels = map_batches(corpus.keyed_texts(docs).join(starts, list(KEY)), send, PARCEL)
+        return per_shard(parcels, lambda met: pack_by_document(_merged(compare(met, min_bytes)), span_shards), PARCEL)
+
+    few = corpus.large_side(starts("left_anti"), "starts")
+    spans = extend(few, _pack_contexts, contexts * _context_type(min_bytes).itemsize, _compare_contexts)
+    if windows:
+        many = corpus.side(starts("left_semi"), "starts")
+        spans = spans.unionByName(extend(many, _pack_windows, windows * _WINDOW.itemsize, _compare_windows))
+    return per_shard(spans, _list_spans, "id long, tag int, spans array<struct<start: int, end: int>>")
 
 
 def sampled_starts(block: Block, min_bytes: int) -> np.ndarray:
-    """For every ``min_bytes`` bytes of a text, the leftmost lowest-hashing suffix that has ``DEPTH`` bytes in them."""
+    """For every ``min_bytes`` bytes of a text, the leftmost lowest-ranking suffix that has ``DEPTH`` bytes in them."""
     width = min_bytes - DEPTH + 1
     windows = np.maximum(block.lengths - min_bytes + 1, 0)
     whole = np.repeat(np.tile([True, False], len(block)), np.stack([windows, block.lengths + 1 - windows], 1).ravel())
     octets, chosen = block.octets(), [np.empty(0, np.uint64)]
     for first in range(0, len(whole) - min_bytes, _STRETCH):
-        end = min(first + _STRETCH + width - 1, len(whole))
-        least = (octets[first:end] * GOLDEN & ~_LOW_HALF) | np.arange(first, end, dtype=np.uint64)
+        end = min(first + _STRETCH + width - 1, len(whole) - DEPTH)
+        least = _ranks(octets[first : end + DEPTH - 8]) | np.arange(first, end, dtype=np.uint64)
         covered = 1
         while covered < width:
             step = min(covered, width - covered)
@@ -140,6 +153,22 @@ def sampled_starts(block: Block, min_bytes: int) -> np.ndarray:
     return distinct(np.concatenate(chosen) & _LOW_HALF).astype(np.int64)
 
 
+def _ranks(octets: np.ndarray) -> np.ndarray:
+    """In the upper half of a word, a hash of each suffix that has all its ``DEPTH`` bytes among the octets.
+
+    A suffix whose first bytes recur within those ranks last. Otherwise, where one word is written many times over,
+    each of them would be indexed, and all would match.
+    """
+    hashes = octets * GOLDEN
+    marks, count = (hashes >> 48).astype(np.uint16), len(octets) - DEPTH + 8
+    loops = np.zeros(count, bool)
+    for period in range(1, DEPTH - 7):
+        loops |= marks[:count] == marks[period : period + count]
+    ranks = hashes[:count] >> 33 << 32
+    ranks[loops] |= np.uint64(1 << 63)
+    return ranks
+
+
 def _sample_batch(batch: pa.RecordBatch, min_bytes: int, shards: int) -> Iterator[pa.RecordBatch]:
     suffixes = []
     for block in blocks(batch["text"]):
@@ -200,7 +229,7 @@ def _pack_contexts(batch: pa.RecordBatch, min_bytes: int, shards: int) -> Iterat
             yield pack(contexts, shard_of(block.hashes(starts, starts + DEPTH), shards))
 
 
-def _compare_contexts(parcels: pa.Table, min_bytes: int) -> pa.Table:
+def _compare_contexts(parcels: pa.Table, min_bytes: int) -> np.ndarray:
     """A window repeats if two suffixes agree in both the bytes it has before them and the bytes it has of them."""
     reach = min_bytes - DEPTH
     contexts = unpack(parcels, _context_type(min_bytes))
@@ -219,7 +248,7 @@ def _compare_contexts(parcels: pa.Table, min_bytes: int) -> pa.Table:
         first[hit] = start[hit] - before
         end[hit] = np.maximum(end[hit], first[hit] + min_bytes)
     hit = end > first
-    return _span_table(contexts["id"][hit], contexts["tag"][hit], first[hit], end[hit])
+    return records_of(_SPAN, contexts["id"][hit], contexts["tag"][hit], first[hit], end[hit])
 
 
 def _order_and_common_lengths(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,27 +270,29 @@ def _pack_windows(batch: pa.RecordBatch, min_bytes: int, shards: int) -> Iterato
             yield _pack_to_meet(records_of(_WINDOW, np.frombuffer(digests, _WINDOW["prefix"]), *places), shards)
 
 
-def _compare_windows(parcels: pa.Table, min_bytes: int) -> pa.Table:
+def _compare_windows(parcels: pa.Table, min_bytes: int) -> np.ndarray:
     windows = _sorted(unpack(parcels, _WINDOW))
     windows = windows[is_repeated(windows["prefix"])]
-    return _span_table(windows["id"], windows["tag"], windows["start"], windows["start"] + min_bytes)
-
-
-def _span_table(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """Spans as rows, where one that continues the span before it is joined to it."""
-    order = np.lexsort((ends, starts, tags, ids))
-    ids, tags, starts, ends = ids[order], tags[order], starts[order], ends[order]
-    apart = np.ones(len(ids) + 1, bool)
-    apart[1:-1] = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1]) | (starts[1:] > ends[:-1]) | (ends[1:] < ends[:-1])
-    opens, closes = apart[:-1], apart[1:]
-    return pa.table({"id": ids[opens], "tag": tags[opens], "start": starts[opens], "end": ends[closes]})
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed = [merge_spans(map(tuple, found or ())) for found in spans.to_pylist()]
-    kept = pa.array(map(without_spans, texts.to_pylist(), removed), pa.binary())
-    removed = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-    return pa.StructArray.from_arrays([removed, kept], ["removed_spans", "kept_bytes"])
+    return records_of(_SPAN, windows["id"], windows["tag"], windows["start"], windows["start"] + min_bytes)
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """The spans in order, with those of a document that touch or overlap made one."""
+    spans = spans.take(np.lexsort((spans["start"], spans["tag"], spans["id"])))
+    base = owners_of(run_offsets(spans["id"], spans["tag"])) << 32
+    reached = np.maximum.accumulate(base + spans["end"])
+    apart = np.ones(len(spans) + 1, bool)
+    apart[1:-1] = (base + spans["start"])[1:] > reached[:-1]
+    merged = spans[apart[:-1]]
+    merged["end"] = (reached - base)[apart[1:]]
+    return merged
+
+
+def _list_spans(parcels: pa.Table) -> pa.Table:
+    spans = _merged(unpack(parcels, _SPAN))
+    documents = run_offsets(spans["id"], spans["tag"])
+    edges = pa.StructArray.from_arrays([spans["start"], spans["end"]], ["start", "end"])
+    return pa.table({**{name: spans[name][documents[:-1]] for name in KEY}, "spans": to_lists(edges, documents)})
 
 
 def _matched_blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:

@@ -109,7 +109,12 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """What is left of a text around sorted spans that do not overlap."""
-    edges = [0, *itertools.chain.from_iterable(spans), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
+def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What is left of each binary text around its sorted spans (``start``, ``end``), which must not overlap."""
+
+    def rest(text: bytes, cuts: list[dict]) -> bytes:
+        edges = [0, *(cut[edge] for cut in cuts for edge in ("start", "end")), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
+
+    pairs = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([rest(text, cuts) if cuts else text for text, cuts in pairs], pa.binary())
