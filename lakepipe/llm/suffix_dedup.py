@@ -112,7 +112,7 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, min_bytes: int, crowd: i
     The suffixes of a match are compared byte by byte in one task. Beyond ``crowd`` suffixes that task would
     be too large, so each window around them travels alone, as a 128-bit digest.
     """
-    spark, matches = docs.sparkSession, corpus.keep(matches, "matches")
+    spark, matches = docs.sparkSession, corpus.keep(matches.distinct(), "matches")
     counts = matches.frame.groupBy("seed").count().where(F.col("count") > crowd)
     crowds = corpus.keep_side(counts, "crowds", members=F.coalesce(F.sum("count"), F.lit(0)))
     contexts, windows = matches.figures["rows"], crowds.figures["members"] * min_bytes
@@ -150,7 +150,24 @@ def sampled_starts(block: Block, min_bytes: int) -> np.ndarray:
             covered += step
         least = least[whole[first : first + len(least)]]
         chosen += [least[:1], least[1:][least[1:] != least[:-1]]]
-    return distinct(np.concatenate(chosen) & _LOW_HALF).astype(np.int64)
+    starts = distinct(np.concatenate(chosen) & _LOW_HALF).astype(np.int64)
+    return starts[~_inside_loops(block, starts, whole[starts], min_bytes)]
+
+
+def _inside_loops(block: Block, starts: np.ndarray, is_long: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The sampled suffixes that need no entry, as they lie well inside a loop of more than ``min_bytes``.
+
+    There each turn is sampled, yet its windows only repeat those of the turn before. The first turns stand for all
+    against other texts. The last one, and one in every half window, suffice to find that the loop repeats itself.
+    """
+    gaps, stride, data = np.diff(starts, prepend=-min_bytes), min_bytes // 2, block.data
+    near = np.flatnonzero((gaps < stride) & is_long)
+    near = near[block.octets()[starts[near]] == block.octets()[starts[near - 1]]]
+    as_before = np.zeros(len(starts), bool)
+    pairs = zip(starts[near - 1].tolist(), starts[near].tolist())
+    as_before[near] = [data[last : last + min_bytes] == data[start : start + min_bytes] for last, start in pairs]
+    repeats = as_before & np.roll(as_before, 1) & (gaps == np.roll(gaps, 1))
+    return repeats & np.roll(repeats, -1) & (starts // stride == np.roll(starts, 1) // stride)
 
 
 def _ranks(octets: np.ndarray) -> np.ndarray:

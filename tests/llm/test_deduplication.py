@@ -16,7 +16,8 @@ from lakepipe.llm.exact_dedup import drop_copies, find_copies
 from lakepipe.llm.jaccard_join import drop_similar, link_similar
 from lakepipe.llm.line_dedup import remove_repeated_lines
 from lakepipe.llm.quotient_filter import FINGERPRINT_BITS, QuotientFilter
-from lakepipe.llm.suffix_dedup import SuffixIndex, remove_repeats
+from lakepipe.llm.suffix_dedup import SuffixIndex, remove_repeats, sampled_starts
+from lakepipe.llm.texts import Block
 from tests.helpers import assert_rows, physical_plan, rows
 from tests.llm import plain
 from tests.llm.corpora import edited, odd_documents, prose, table
@@ -118,6 +119,10 @@ def repeats(length):
         texts += [f"{filler(f'before {size}')}<{passage}>", f"[{passage}]{filler(f'after {size}')}"]
     texts += [filler(1) + "|" + filler(1), "ab" * length, "c" * length, "d" * (length + 1), "é" * length + "è"]
     texts += [filler(2)[: length - 5], filler(2)[length - 5 : length + 20], filler(2)]
+    draw = random.Random(length)
+    for _ in range(30):
+        turns = (draw.choice(["e", "fg ", "hij k "]) * length for _ in range(3))
+        texts.append("".join(turn[draw.randrange(3) : draw.randrange(len(turn))] for turn in turns))
     texts += [edited(prose("shared", 250), seed, 3) for seed in range(25)]
     return [*enumerate(texts), *odd_documents()]
 
@@ -130,6 +135,11 @@ def test_exactly_the_repeated_bytes_go(spark, as_on_a_cluster, length, batches,
     assert_rows(cut.select("doc_id", spans, "kept_bytes"), plain.without_repeats(docs, length))
 
 
+def test_a_long_loop_needs_no_more_index_entries_than_prose():
+    loop, text = b"the " * 10_000, prose("text", 8_000).encode()[:40_000]
+    assert len(sampled_starts(Block([loop]), 400)) <= 1.2 * len(sampled_starts(Block([text]), 400))
+
+
 def test_levels_merge_like_a_binary_counter_and_match_later_batches(spark):
     index, seen = SuffixIndex(shards=4), []
     for doc_id, seed in enumerate("abcda"):
