@@ -11,14 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lakepipe.llm.arrays import GOLDEN, mix
+from lakepipe.llm.arrays import mix
 from lakepipe.llm.parcels import shard_of
 
 MAX_LEVEL = 63
 # The count that each level stands for: the geometric middle of its range.
 COUNTS = np.array([0, *((2.0 ** (q - 1) * (2.0**q - 1)) ** 0.5 for q in range(1, MAX_LEVEL + 1))])
-# All bits of an entry lie in one 64-bit word, so that a probe reads memory once.
-_BITS_SET = 6
+# All six bits of an entry lie in one 64-bit word, so that a probe reads memory once. These are the ways to set two.
+_BIT_PAIRS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -49,10 +49,11 @@ class LogFrequencyFilter(NamedTuple):
         starts, sizes = self.offsets[segments], np.diff(self.offsets).astype(np.uint64)[segments]
         alive = np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):
-            places, masks = _entries(keys[alive], level, sizes[alive])
-            alive = alive[self.words[starts[alive] + places] & masks == masks]
-            if not len(alive):
+            places, masks = _entries(keys, level, sizes)
+            present = np.flatnonzero(self.words.take(starts + places) & masks == masks)
+            if not len(present):
                 break
+            alive, keys, starts, sizes = (values.take(present) for values in (alive, keys, starts, sizes))
             found[alive] = level
         return found
 
@@ -60,7 +61,6 @@ class LogFrequencyFilter(NamedTuple):
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits of each entry (key, level), in segments of these sizes."""
     hashes = mix(keys + np.uint64(level))
-    choices, masks = hashes * GOLDEN, np.zeros_like(hashes)
-    for bit in range(1, _BITS_SET + 1):
-        masks |= np.uint64(1) << ((choices >> (64 - 6 * bit)) & 63)
+    choices = hashes.view(np.int64)
+    masks = _BIT_PAIRS[choices & 4095] | _BIT_PAIRS[choices >> 12 & 4095] | _BIT_PAIRS[choices >> 24 & 4095]
     return (((hashes >> 32) * sizes) >> 32).view(np.int64), masks

@@ -143,7 +143,8 @@ def _ngram_facts(parcels: pa.Table, shards: int) -> pa.Table:
 def _build_segment(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
     facts = unpack(parcels, _FACT)
     firsts, counts, kept = _sum_by(facts["key"], facts["count"], facts["kept"])
-    statistics = {_WEIGHT: counts - 1, _KEPT: kept, _FREED: np.where(kept > 0, counts - kept, 0)}
+    # A context that keeps any mass frees some, so the first level of that goes without saying. Halving drops it.
+    statistics = {_WEIGHT: counts - 1, _KEPT: kept, _FREED: np.where(kept > 0, (counts - kept) // 2, 0)}
     keys = np.concatenate([chain(facts["key"][firsts], np.uint64(statistic)) for statistic in statistics])
     words = bloom.build_segment(keys, bloom.levels_of(np.concatenate(list(statistics.values()))), bits_per_entry)
     return pa.table({"shard": parcels["shard"][:1], "words": [words.tobytes()]})
@@ -166,7 +167,7 @@ def _probe(counts: bloom.LogFrequencyFilter, keys: np.ndarray) -> np.ndarray:
     levels, alive, segments = np.zeros((len(keys), 3), np.uint8), np.arange(len(keys)), counts.segments_of(keys)
     for statistic in (_WEIGHT, _KEPT, _FREED):
         found = counts.levels(chain(keys[alive], np.uint64(statistic)), segments[alive])
-        levels[alive, statistic] = found
+        levels[alive, statistic] = found + (statistic == _FREED)
         alive = alive[found > 0]
     return levels
 
