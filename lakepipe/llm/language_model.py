@@ -15,14 +15,17 @@ import functools
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.errors import SettingsError
+from lakepipe.filesystem import Location, task_folder
 from lakepipe.frames import union_all
 from lakepipe.llm import bloom, corpus
 from lakepipe.llm.arrays import chain, distinct, offsets_of, ranges, run_offsets, sums_between
@@ -73,18 +76,20 @@ def train_language_model(docs: DataFrame, order: int = 3, bits_per_entry: int =
 def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Add ``score``, the log10 probability of the whole text with its end. A null or empty text is only its end.
 
-    A filter of up to ``broadcast_bytes`` goes to every worker. A larger one stays in its shards and the probes
-    travel to it, which gives the same scores.
+    A filter of up to ``broadcast_bytes`` is broadcast through the shared folder: each worker fetches its own copy,
+    so that no single process has to serve it. A larger one stays in its shards and the probes travel to it, which
+    gives the same scores.
     """
     spark = corpus.prepare(docs)
     score = functools.partial(_score, order=model.order, tokens=model.vocabulary.tokens, size=model.vocabulary.size)
     if model.filter_bytes > broadcast_bytes:
         scored, found = corpus.attach(docs, _score_by_shuffle(docs, model, score), "score")
         return scored.withColumn("score", F.col(found)).drop(found)
-    shared = spark.sparkContext.broadcast(tuple(_assemble(model)))
+    load_filter = _filter_loader(spark, model)
 
-    def score_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(score(texts, functools.partial(_probe, bloom.LogFrequencyFilter(*shared.value))))
+    def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        probe = functools.partial(_probe, load_filter())
+        return (pa.array(score(texts, probe)) for texts in batches)
 
     return docs.withColumn("score", F.arrow_udf(score_texts, "double")(corpus.text_bytes()))
 
@@ -150,16 +155,24 @@ def _build_segment(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
     return pa.table({"shard": parcels["shard"][:1], "words": [words.tobytes()]})
 
 
-def _assemble(model: LanguageModel) -> bloom.LogFrequencyFilter:
-    """The whole filter, fetched a part at a time. A shard without entries gets one empty word."""
+def _filter_loader(spark: SparkSession, model: LanguageModel) -> Callable[[], bloom.LogFrequencyFilter]:
+    """A function with which a task fetches the whole filter. A shard without entries gets one empty word."""
     sizes = np.ones(model.shards, np.int64)
     for shard, size in model.segments.select("shard", F.length("words")).collect():
         sizes[shard] = size // 8
     offsets = offsets_of(sizes)
-    words = np.zeros(offsets[-1], np.uint64)
-    for shard, segment in model.segments.toLocalIterator(prefetchPartitions=True):
-        words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(segment, np.uint64)
-    return bloom.LogFrequencyFilter(words, offsets)
+    files = [task_folder(spark, Location(spark, unquote(uri)).uri) for uri in model.segments.inputFiles()]
+
+    def load() -> bloom.LogFrequencyFilter:
+        words = np.zeros(offsets[-1], np.uint64)
+        for filesystem, path in (file.open() for file in files):
+            with pq.ParquetFile(path, filesystem=filesystem) as segments:
+                for segment in segments.iter_batches(1, use_threads=False):
+                    shard = segment["shard"][0].as_py()
+                    words[offsets[shard] : offsets[shard + 1]] = unpack(segment, words.dtype, "words")
+        return bloom.LogFrequencyFilter(words, offsets)
+
+    return load
 
 
 def _probe(counts: bloom.LogFrequencyFilter, keys: np.ndarray) -> np.ndarray:
