@@ -39,6 +39,7 @@ _WEIGHT, _KEPT, _FREED = range(3)
 _NGRAM = np.dtype([("context", "u8"), ("word", "u4"), ("count", "u4")])
 _FACT = np.dtype([("key", "u8"), ("count", "i8"), ("kept", "i8")])
 _ANSWER = np.dtype([("key", "u8"), ("levels", "u1", 3)])
+_MEMORY_BITS = 20
 
 
 class LanguageModel(NamedTuple):
@@ -88,7 +89,7 @@ def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     load_filter = _filter_loader(spark, model)
 
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        probe = functools.partial(_probe, load_filter())
+        probe = _remembering(functools.partial(_probe, load_filter()))
         return (pa.array(score(texts, probe)) for texts in batches)
 
     return docs.withColumn("score", F.arrow_udf(score_texts, "double")(corpus.text_bytes()))
@@ -185,6 +186,21 @@ def _probe(counts: bloom.LogFrequencyFilter, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
+def _remembering(probe: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """The same probe with a fixed-size memory of frequent n-grams, which recur most and take the most probes."""
+    known, answers = np.zeros(1 << _MEMORY_BITS, np.uint64), np.zeros((1 << _MEMORY_BITS, 3), np.uint8)
+
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        slots = (keys >> (64 - _MEMORY_BITS)).view(np.int64)
+        levels, new = answers.take(slots, axis=0), np.flatnonzero(known[slots] != keys)
+        levels[new] = found = probe(keys[new])
+        frequent = new[found[:, _WEIGHT] > 2]
+        known[slots[frequent]], answers[slots[frequent]] = keys[frequent], levels[frequent]
+        return levels
+
+    return look_up
+
+
 def _score(texts: pa.Array, probe: Callable, order: int, tokens: int, size: int) -> np.ndarray:
     scores = []
     for block in blocks(texts, lower=True):
