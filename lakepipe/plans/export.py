@@ -44,7 +44,7 @@ class Change(NamedTuple):
 
 
 class ExportResult(NamedTuple):
-    """``kind`` is 'none', 'delta', or 'full' if every table was sent whole."""
+    """``kind`` is 'none', 'delta', or 'full' if every table was sent whole. ``batch`` names a kept batch."""
 
     kind: str
     actions: Sequence[Action] = ()
@@ -105,16 +105,14 @@ def pending_changes(target: Target, exported: dict[str, list]) -> list[Change]:
     return changes
 
 
-def write_batch(target: Target, changes: Sequence[Change]) -> str:
+def write_batch(spark: SparkSession, folder: str, changes: Sequence[Change]) -> None:
     """Store changes as a batch that stands alone. Its list of actions is written last and completes it."""
-    spark, folder = target.spark, f"{target.root.uri}/_batches/{uuid.uuid4().hex}"
 
     def write(change: Change) -> dict:
         stored = Table(spark, f"{folder}/{folder_name(change.action.table)}").replace(change.rows)
         return asdict(replace(change.action, rows=stored.rows))
 
     Document(spark, f"{folder}/_actions").write(1, {"actions": in_parallel(spark, write, changes)})
-    return folder
 
 
 def export(target: Target, destination: Destination, mode: str = "upsert") -> ExportResult:
@@ -122,6 +120,7 @@ def export(target: Target, destination: Destination, mode: str = "upsert") -> Ex
 
     'delta' sends a change batch, 'overwrite' a full copy. 'upsert' sends a batch, but a full copy
     at first and whenever the batch fails. Raises :class:`ExportError`, leaving the mark as it was.
+    Only 'delta' keeps its batches, under ``<target>/_batches``, so that further copies can be built from them.
     """
     require_choice("export mode", mode, EXPORT_MODES)
     key = f"export:{destination.name}"
@@ -142,11 +141,15 @@ def export(target: Target, destination: Destination, mode: str = "upsert") -> Ex
 def _send(target: Target, destination: Destination, mode: str, changes: Sequence[Change]) -> ExportResult:
     replaced = [change.action.table for change in changes if change.action.action == "replace"]
     if mode == "delta" or (mode == "upsert" and replaced != target.table_names()):
+        batch = target.root / f"_batches/{uuid.uuid4().hex}"
         try:
-            batch = write_batch(target, changes)
-            return ExportResult("delta", destination.apply_batch(batch), batch)
+            write_batch(target.spark, batch.uri, changes)
+            return ExportResult("delta", destination.apply_batch(batch.uri), batch.uri if mode == "delta" else None)
         except JOB_ERRORS as error:
             if mode == "delta":
                 raise
             log.warning("sending %s a full copy, as the change batch failed: %s", destination.name, error)
+        finally:
+            if mode == "upsert":
+                batch.remove()
     return ExportResult("full", destination.copy_in_full(pending_changes(target, {})))
