@@ -24,7 +24,13 @@ from lakepipe.queries.events import (
     unified_events_partitioned,
     view_requests_table,
 )
-from lakepipe.queries.exports import export_delta_only, export_overwrite, field_catalog, publish_data_source
+from lakepipe.queries.exports import (
+    export_delta_only,
+    export_overwrite,
+    export_verification,
+    field_catalog,
+    publish_data_source,
+)
 from lakepipe.queries.extracts import (
     extract_preview,
     extract_site_logs,
@@ -137,6 +143,7 @@ __all__ = [
     "events_csv_export",
     "export_delta_only",
     "export_overwrite",
+    "export_verification",
     "extract_preview",
     "extract_site_logs",
     "extract_snapshots",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.filesystem import folder_name
-from lakepipe.frames import local_frame
+from lakepipe.frames import local_frame, union_all
 from lakepipe.functions.times import END_OF_TIME, Moment
 from lakepipe.mappings import Input, builtin
 from lakepipe.operators.mapping import map_events
@@ -18,12 +18,14 @@ from lakepipe.plans.load import Target, run_load
 from lakepipe.plans.publish import publish, write_catalog
 from lakepipe.plans.report import raise_on_failure
 from lakepipe.plans.tables import FromPages, FromSnapshotRows, Incoming, TableSpec
+from lakepipe.plans.verify import compare_copy
 from lakepipe.queries.common import delivered_records, output_folder, prepare_runs, seen_before
 from lakepipe.sources.landing import Landing
 from lakepipe.sources.pages import SITES, USERS
 from lakepipe.sources.records import of_type
 
 EVENT_FIELDS = {"eventTime": "timestamp", "siteLuid": "string", "actorUserLuid": "string"}
+VIEWS = TableSpec("views", "append", increment_field="eventTime")
 OVERWRITE_RUNS = (
     ("2026-09-28", ("main",)),
     ("2026-09-28", ("main",)),
@@ -37,6 +39,10 @@ def _load(target: Target, *specs: TableSpec) -> None:
     raise_on_failure(result.report for result in run_load(target, specs))
 
 
+def _destination(spark: SparkSession, folder: str, name: str) -> Destination:
+    return Destination(spark, name, f"{folder}/copies/{folder_name(name)}")
+
+
 def export_delta_only(
     spark: SparkSession,
     data_dir: str,
@@ -74,17 +80,36 @@ def export_overwrite(
     """Load views and send a full copy to each run's destinations, but only to those that are behind."""
     lines, folder = Landing(spark, data_dir).lines, output_folder(spark, out, "export")
     views = delivered_records(of_type(lines, "View"), [cutoff for cutoff, _ in runs], **EVENT_FIELDS)
-    target, spec = Target(spark, f"{folder}/target"), TableSpec("views", "append", increment_field="eventTime")
+    target = Target(spark, f"{folder}/target")
     rows = []
     for run, (cutoff, names) in enumerate(runs, 1):
-        target.load(spec, seen_before(views, cutoff))
+        target.load(VIEWS, seen_before(views, cutoff))
         for name in names:
-            destination = Destination(spark, name, f"{folder}/copies/{folder_name(name)}")
+            destination = _destination(spark, folder, name)
             exported = export(target, destination, "overwrite").kind != "none"
-            rows.append((run, name, exported, destination.table(spec.full_name).row_count()))
+            rows.append((run, name, exported, destination.table(VIEWS.full_name).row_count()))
     return local_frame(spark, rows, "run int, destination string, exported boolean, destination_rows bigint")
 
 
+def export_verification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[tuple[Moment, Sequence[str]]] = (("2026-09-28", ("main", "audit")), (END_OF_TIME, ("main",))),
+    out: str | None = None,
+) -> DataFrame:
+    """Load and export views, then compare each destination with the target by the counts and checksums of every day."""
+    folder = output_folder(spark, out, "export")
+    export_overwrite(spark, data_dir, runs=runs, out=folder)
+    target = Target(spark, f"{folder}/target")
+
+    def compared(name: str) -> DataFrame:
+        days = compare_copy(target, _destination(spark, folder, name), {VIEWS.full_name: VIEWS.increment_field})
+        return days.select(F.lit(name).alias("destination"), "*")
+
+    return union_all(map(compared, sorted({name for _, names in runs for name in names})))
+
+
 def field_catalog(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Load all events and the current workbooks, and describe their columns for analysts."""
     landing = Landing(spark, data_dir)

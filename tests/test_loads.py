@@ -15,6 +15,7 @@ from lakepipe.plans.load import Target, run_load
 from lakepipe.plans.manifest import Manifest, ManifestEntry
 from lakepipe.plans.publish import publish
 from lakepipe.plans.tables import FromDropFolder, FromManifest, FromMappings, Incoming, TableSpec, required_types
+from lakepipe.plans.verify import compare_copy
 from lakepipe.sources.blobs import read_drop_folder
 from tests.helpers import assert_rows, parquet_bytes, time, write_tree
 
@@ -203,6 +204,35 @@ def test_a_lost_copy_fails_a_delta_export_and_is_sent_whole_by_an_upsert(spark,
     assert [(result.kind, result.rows_sent) for result in results] == [("full", 5), ("none", 0)]
 
 
+def test_an_upsert_leaves_no_batch_behind_and_spares_those_of_others(spark, target, copy, tmp_path):
+    emptied = Destination(spark, copy.name, str(tmp_path / "emptied"))
+    results = []
+    for size, destination, mode in [(2, copy, "delta"), (3, copy, "upsert"), (4, emptied, "upsert")]:
+        target.load(APPEND, spark.range(size))
+        results.append(export(target, destination, mode))
+    assert [result.kind for result in results] == ["delta", "delta", "full"]
+    assert (target.root / "_batches").children() == [results[0].batch.rpartition("/")[2]]
+    assert_rows(copy.table(APPEND.full_name).read(), [(0,), (1,), (2,)])
+
+
+def test_a_copy_is_compared_by_its_rows_day_by_day(spark, target, copy):
+    assert_rows(compare_copy(target, copy), [])
+    cases = [
+        (None, [("a", "b"), ("c", None)], [("c", None), ("a", "b")], "equal"),
+        (time("2026-10-01"), [("a", "b")], [("a", "B")], "different"),
+        (time("2026-10-02"), [("a", None)], [(None, "a")], "different"),
+        (time("2026-10-03"), [("a", "a")] * 2, [("b", "b")] * 2, "different"),
+        (time("2026-10-04"), [("a", "b")], [], "missing"),
+        (time("2026-10-05"), [], [("a", "b")], "extra"),
+    ]
+    for side, place, order in [(target, 1, ["at", "day", "hash"]), (copy, 2, ["hash", "at", "day"])]:
+        held = [(case[0], *row) for case in cases for row in case[place]]
+        side.table("s.t").replace(local_frame(spark, held, "at timestamp, day string, hash string").select(order))
+        side.table("s.renamed").replace(spark.range(2).toDF(order[0]))
+    expected = [("s.t", at and at.date(), len(ours), len(theirs), status) for at, ours, theirs, status in cases]
+    assert_rows(compare_copy(target, copy, {"s.t": "at"}), [*expected, ("s.renamed", None, 2, 2, "different")])
+
+
 def test_published_tables_can_be_queried_by_name_and_are_updated_in_place(spark, target, copy):
     outcomes = []
     for size in (2, 3, 3):
