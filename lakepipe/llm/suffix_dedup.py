@@ -129,7 +129,8 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, min_bytes: int, crowd: i
     few = corpus.large_side(starts("left_anti"), "starts")
     spans = extend(few, _pack_contexts, contexts * _context_type(min_bytes).itemsize, _compare_contexts)
     if windows:
-        many = corpus.side(starts("left_semi"), "starts")
+        # Stored first, so that the disks never hold two shuffles of the texts.
+        spans, many = corpus.stored(spans, "spans"), corpus.side(starts("left_semi"), "starts")
         spans = spans.unionByName(extend(many, _pack_windows, windows * _WINDOW.itemsize, _compare_windows))
     return per_shard(spans, _list_spans, "id long, tag int, spans array<struct<start: int, end: int>>")
 
