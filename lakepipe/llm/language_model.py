@@ -12,6 +12,7 @@ An n-gram that was seen once thus has no weight: it is counted, but needs no roo
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -38,7 +39,7 @@ _WEIGHT, _KEPT, _FREED = range(3)
 # Half of a word's hash is enough to tell apart the continuations of one context.
 _NGRAM = np.dtype([("context", "u8"), ("word", "u4"), ("count", "u4")])
 _FACT = np.dtype([("key", "u8"), ("count", "i8"), ("kept", "i8")])
-_ANSWER = np.dtype([("key", "u8"), ("levels", "u1", 3)])
+_LEVELS = np.dtype((np.uint8, 3))
 _MEMORY_BITS = 20
 
 
@@ -90,7 +91,9 @@ def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
 
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         probe = _remembering(functools.partial(_probe, load_filter()))
-        return (pa.array(score(texts, probe)) for texts in batches)
+        for texts in batches:
+            scores = [score(block, lambda _, keys: probe(keys)) for block in blocks(texts, lower=True)]
+            yield pa.array(np.concatenate(scores))
 
     return docs.withColumn("score", F.arrow_udf(score_texts, "double")(corpus.text_bytes()))
 
@@ -201,57 +204,69 @@ def _remembering(probe: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndar
     return look_up
 
 
-def _score(texts: pa.Array, probe: Callable, order: int, tokens: int, size: int) -> np.ndarray:
-    scores = []
-    for block in blocks(texts, lower=True):
-        keys, places, offsets = _ngram_keys(block, order)
-        probability = np.full(len(places), 1 / (size + 1))
-        kept, freed = np.full(len(places), float(tokens - size)), np.full(len(places), float(size))
-        weight = kept
-        for length, ngrams in enumerate(keys, 1):
-            kinds, kind = np.unique(ngrams, return_inverse=True)
-            counts = bloom.COUNTS[probe(kinds).take(kind, axis=0).T]
-            # No n-gram outweighs its own ending or its context, which rules out most false positives.
-            weight = np.minimum(counts[_WEIGHT], np.minimum(weight, kept))
-            known = (freed > 0) & (places >= length - 2)
-            np.divide(weight + freed * probability, kept + freed, out=probability, where=known)
-            kept, freed = np.roll(counts[_KEPT], 1), np.roll(counts[_FREED], 1)
-        scores.append(sums_between(np.log10(probability), offsets))
-    return np.concatenate(scores)
+def _score(block: Block, probe: Callable, order: int, tokens: int, size: int) -> np.ndarray:
+    """The score of each text. ``probe`` takes a length and the sorted distinct keys of the n-grams that have it."""
+    keys, places, offsets = _ngram_keys(block, order)
+    probability = np.full(len(places), 1 / (size + 1))
+    kept, freed = np.full(len(places), float(tokens - size)), np.full(len(places), float(size))
+    weight = kept
+    for length, ngrams in enumerate(keys, 1):
+        kinds, kind = np.unique(ngrams, return_inverse=True)
+        counts = bloom.COUNTS[probe(length, kinds).take(kind, axis=0).T]
+        # No n-gram outweighs its own ending or its context, which rules out most false positives.
+        weight = np.minimum(counts[_WEIGHT], np.minimum(weight, kept))
+        known = (freed > 0) & (places >= length - 2)
+        np.divide(weight + freed * probability, kept + freed, out=probability, where=known)
+        kept, freed = np.roll(counts[_KEPT], 1), np.roll(counts[_FREED], 1)
+    return sums_between(np.log10(probability), offsets)
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
     """Deal the documents into lots. Each asks the filter's shards about its n-grams, and scores with the answers."""
-    order, shards = model.order, model.shards
-    lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * order, SHARD_TEXT_BYTES)
-    # With a copy of each segment for so many lots, no task gets more questions than a lot has.
-    copies = math.ceil(lots / shards)
+    lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * model.order, SHARD_TEXT_BYTES)
+    texts = corpus.keyed_texts(docs).dropDuplicates(KEY)
+    texts = corpus.stored(texts.withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int")), "lots")
+    # One length at a time, so that the disks hold only one large shuffle.
+    answers = union_all([_answers(texts, lots, model, length) for length in range(1, model.order + 1)])
+
+    def score_lot(lot: pa.Table, parcels: pa.Table) -> pa.Table:
+        def answered(length: int, _: np.ndarray) -> np.ndarray:
+            return unpack(parcels.filter(pc.field("length") == length).sort_by("shard"), _LEVELS)
+
+        return lot.select(KEY).append_column("score", pa.array(score(_block_of(lot), answered)))
+
+    paired = texts.groupBy("lot").cogroup(answers.groupBy("lot"))
+    return paired.applyInArrow(score_lot, "id long, tag int, score double")
+
+
+def _answers(texts: DataFrame, lots: int, model: LanguageModel, length: int) -> DataFrame:
+    """The levels of each lot's distinct n-grams of one length, in a parcel from each shard.
+
+    Shard after shard, they come in the order of the n-grams' keys, which therefore need not travel back.
+    """
+    shards = model.shards
 
     def ask(lot: pa.Table) -> pa.Table:
-        keys = [_ngram_keys(block, order)[0].ravel() for block in blocks(lot["text"], lower=True)]
-        keys = distinct(np.concatenate(keys))
+        keys = distinct(_ngram_keys(_block_of(lot), length)[0][-1])
         parcels = pack(keys, shard_of(keys, shards))
         return pa.table(parcels).append_column("lot", pa.repeat(lot["lot"][0], len(parcels)))
 
     def answer(questions: pa.Table, segment: pa.Table) -> pa.Table:
         words = unpack(segment, np.dtype(np.uint64), "words") if len(segment) else np.zeros(1, np.uint64)
-        keys = unpack(questions, np.dtype(np.uint64))
-        answers = records_of(_ANSWER, keys, _probe(bloom.LogFrequencyFilter(words, np.array([0, len(words)])), keys))
-        askers = np.repeat(questions["lot"].to_numpy(), pc.binary_length(questions["records"]).to_numpy() // 8)
-        return pa.table(pack(answers, askers)).rename_columns(["lot", "records"])
-
-    def score_lot(lot: pa.Table, parcels: pa.Table) -> pa.Table:
-        answers = unpack(parcels, _ANSWER)
-        answers = answers.take(np.argsort(answers["key"]))
-        asked = answers["key"].copy()
-        scores = score(lot["text"], lambda keys: answers["levels"][np.searchsorted(asked, keys)])
-        return lot.select(KEY).append_column("score", pa.array(scores))
-
-    texts = corpus.keyed_texts(docs).dropDuplicates(KEY)
-    texts = corpus.stored(texts.withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int")), "lots")
+        counts = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
+        levels = _probe(counts, unpack(questions, np.dtype(np.uint64)))
+        edges = offsets_of(pc.binary_length(questions["records"]).to_numpy() // 8)
+        records = [levels[start:end].tobytes() for start, end in itertools.pairwise(edges)]
+        return questions.select(["lot", "shard"]).append_column("records", pa.array(records, pa.binary()))
+
+    # With a copy of each segment for so many lots, no task gets more questions than a lot has of all lengths.
+    copies = math.ceil(lots / (shards * model.order))
     questions = texts.groupBy("lot").applyInArrow(ask, f"{PARCEL}, lot int").withColumn("copy", F.col("lot") % copies)
     segments = model.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     asked = questions.groupBy("shard", "copy").cogroup(segments.groupBy("shard", "copy"))
-    answers = corpus.stored(asked.applyInArrow(answer, "lot int, records binary"), "answers")
-    answered = texts.groupBy("lot").cogroup(answers.groupBy("lot"))
-    return answered.applyInArrow(score_lot, "id long, tag int, score double")
+    answers = asked.applyInArrow(answer, f"lot int, {PARCEL}")
+    return corpus.stored(answers.withColumn("length", F.lit(length)), "answers")
+
+
+def _block_of(lot: pa.Table) -> Block:
+    return Block(lot["text"].to_pylist(), lower=True)

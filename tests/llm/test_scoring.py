@@ -52,6 +52,15 @@ def test_scores_are_those_of_the_quantised_counts(spark, order, broadcast_bytes)
     assert scores == pytest.approx(list(expected))
 
 
+@pytest.mark.parametrize("trained_on, scored", [(30, 60), (0, 3), (3, 0)])
+def test_a_sharded_filter_errs_exactly_as_a_broadcast_one(spark, as_on_a_cluster, trained_on, scored):
+    docs = [(n, sentences(n % 50, 8) + prose(n, 30)) for n in range(60)]
+    # So narrow a filter gives many false positives.
+    model = train_language_model(table(spark, docs[:trained_on]), order=2, bits_per_entry=4)
+    broadcast, sharded = (with_model_score(table(spark, docs[:scored]), model, limit) for limit in (10**8, -1))
+    assert_rows(sharded, rows(broadcast))
+
+
 def test_unseen_text_is_likelier_in_its_order_than_shuffled(spark):
     model = train_language_model(table(spark, [(n, sentences(n, 20)) for n in range(50)]))
     words = sentences("unseen", 20).split()
