@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data, after Sanchez and Batet (2016).
 
-Masking an identifier is not enough if a word beside it, such as a surname, occurs with no other. With chances
+Masking an identifier is not enough if a word of its text, such as a surname, occurs with no other. With chances
 estimated as shares of the corpus's documents, an entity carries the information -log p(entity), and a term gives
 away log p(entity | term) - log p(entity) of it. The ratio of the two is the term's *disclosure*: 1 if the term
 always comes with the entity, and 0 if the two are independent.
@@ -8,19 +8,19 @@ always comes with the entity, and 0 if the two are independent.
 
 from __future__ import annotations
 
-import functools
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepipe.errors import SettingsError
 from lakepipe.llm import corpus
-from lakepipe.llm.arrays import GOLDEN, ranges, tally_pieces
+from lakepipe.llm.arrays import GOLDEN, owners_of, ranges, tally_pieces
 from lakepipe.llm.corpus import KEY
 from lakepipe.llm.identifiers import canonical, find_identifiers
 from lakepipe.llm.parcels import count_hashes, map_batches
@@ -32,53 +32,65 @@ STEM_LENGTH = 3
 SHARD_TEXT_BYTES = 32 * 1024 * 1024
 # The length of a UTF-8 character, by its first byte.
 _CHARACTER_BYTES = np.array([1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256)])
-_NEIGHBOURS = "id long, tag int, entity long, term long, stem long, start long, stem_end long, end long"
+_PERSONAL = "id long, tag int, text binary, entities array<long>"
 _RESULT = "pii_spans array<struct<kind: string, start: int, end: int>>, sanitised_text string"
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.95, min_documents: int = 3, reach: int = 10) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.95, min_documents: int = 3) -> DataFrame:
     """Add ``pii_spans`` and a ``sanitised_text`` in which they are replaced.
 
     The protected entities are the emails, IP addresses, card and phone numbers of each text; they become
-    ``[email]`` and so on. A term within ``reach`` words of one is risky if its disclosure is at least
-    ``threshold``, as judged from at least ``min_documents`` documents that have the two that close. It is
-    generalised to its stem, as in ``Sch*``, or removed if the stem is risky too.
+    ``[email]`` and so on. A term anywhere in the text of one is risky if its disclosure is at least ``threshold``,
+    as judged from at least ``min_documents`` documents that have both.
+    Every occurrence of it in a text with that entity is generalised to its stem, as in ``Sch*``, or removed if the
+    stem is risky there too. Repeated rows each count as a document.
 
     Spans count code points and are ordered by kind (email, ip, card, phone, generalised, removed), then by start.
     Those of different kinds may overlap. A text without identifiers stays as it is, and null becomes empty.
     """
-    if not 0 < threshold <= 1 or reach < 0:
-        raise SettingsError("threshold must be above 0 and at most 1, and reach not negative")
-    risky = _risky_terms(docs, threshold, min_documents, reach)
-    findings = risky.groupBy(*KEY).agg(F.collect_list(F.array("start", "kept_end", "end")).alias("terms"))
-    marked, found = corpus.attach(docs, findings, "terms")
+    if not 0 < threshold <= 1:
+        raise SettingsError("threshold must be above 0 and at most 1")
+    risky = _risky_terms(docs, threshold, min_documents)
+    marked, found = corpus.attach(docs, risky.groupBy(*KEY).agg(F.collect_set("hash").alias("terms")), "terms")
     return corpus.with_fields(marked, F.arrow_udf(_rewrite, _RESULT)(corpus.text_bytes(), found)).drop(found)
 
 
-def _risky_terms(docs: DataFrame, threshold: float, min_documents: int, reach: int) -> DataFrame:
-    """The byte span of each risky occurrence of a term, and where the part of it that may stay ends."""
+def _risky_terms(docs: DataFrame, threshold: float, min_documents: int) -> DataFrame:
+    """For each document, the ``hash`` of every term and stem that gives away one of its entities."""
     spark = corpus.prepare(docs)
     texts = corpus.keyed_texts(docs)
     documents, text_bytes = docs.count(), corpus.total_bytes(docs)
-    holders = count_hashes(texts, _terms_and_stems, corpus.shards_for(spark, text_bytes, SHARD_TEXT_BYTES))
-    near = corpus.stored(map_batches(texts, functools.partial(_neighbours, reach=reach), _NEIGHBOURS), "neighbours")
-
-    # An entity's pair with no term at all counts the documents that have the entity.
-    sightings = near.select(*KEY, "entity", F.explode(F.array("term", "stem")).alias("hash")).distinct()
-    pairs = sightings.groupBy("entity", "hash").agg(F.count("*").alias("together"))
-    pairs = corpus.side(pairs.where(F.col("together") >= min_documents), "pairs")
-    entities = pairs.where(F.col("hash").isNull()).select("entity", F.col("together").alias("mentions"))
-    information = F.log(documents / F.col("mentions"))
-    revealed = F.log(F.col("together") / F.col("count")) + information
-    judged = holders.join(pairs, "hash").join(entities, "entity")
-    risky = judged.where((information > 0) & (revealed >= threshold * information))
-    risky = corpus.side(risky.select("entity", "hash"), "risky")
-
-    terms = near.join(risky.withColumnRenamed("hash", "term"), ["entity", "term"])
-    terms = terms.join(risky.selectExpr("entity", "hash AS stem", "true AS risky_stem"), ["entity", "stem"], "left")
-    hidden_by_stem = F.col("risky_stem").isNull() & (F.col("stem_end") < F.col("end"))
-    kept_end = F.when(hidden_by_stem, F.col("stem_end")).otherwise(F.col("start"))
-    return terms.groupBy(*KEY, "start", "end").agg(F.min(kept_end).alias("kept_end"))
+    personal = corpus.stored(map_batches(texts, _with_entities, _PERSONAL), "personal")
+    entities = corpus.keep_side(_entity_groups(personal), "entities", most=F.coalesce(F.max("mentions"), F.lit(0)))
+
+    def discloses(together: Column) -> Column:
+        information = F.log(documents / F.col("mentions"))
+        revealed = F.log(together / F.col("count")) + information
+        return (together >= min_documents) & (information > 0) & (revealed >= threshold * information)
+
+    # Terms and pairs are left out only if they would miss the threshold even with all their documents in common.
+    most_holders = math.ceil(entities.figures["most"] ** threshold * documents ** (1 - threshold))
+    holders = count_hashes(texts, _held_hashes, corpus.shards_for(spark, text_bytes, SHARD_TEXT_BYTES))
+    terms = map_batches(personal.drop("entities"), _terms_by_document, "id long, tag int, hash long")
+    terms = terms.join(holders.where(F.col("count") <= most_holders).hint("merge"), "hash")
+    pairs = terms.join(entities.frame, list(KEY)).where(discloses(F.least("mentions", "count")))
+    pairs = corpus.stored(pairs, "pairs")
+
+    judged = pairs.groupBy("group", "mentions", "hash", "count").agg(F.count("*").alias("together"))
+    risky = corpus.side(judged.where(discloses(F.col("together"))).select("group", "hash"), "risky")
+    return pairs.join(risky, ["group", "hash"]).select(*KEY, "hash")
+
+
+def _entity_groups(personal: DataFrame) -> DataFrame:
+    """Each ``group`` of entities that a document has, and how many documents' ``mentions`` it gets.
+
+    Entities that occur in just the same documents are given away by the same terms, and so form one group. A long
+    address list then costs a pair for each of its terms, not one for each term and address.
+    """
+    sightings = personal.select(*KEY, F.explode("entities").alias("entity"))
+    group = F.xxhash64(F.sum(F.xxhash64(*KEY).cast("decimal(20, 0)")))
+    groups = sightings.groupBy("entity").agg(group.alias("group"), F.count("*").alias("mentions"))
+    return sightings.join(corpus.large_side(groups, "groups"), "entity").drop("entity").distinct()
 
 
 def _stems(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,48 +101,57 @@ def _stems(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarr
     return block.hashes(starts, stem_ends) ^ GOLDEN, stem_ends
 
 
-def _terms_and_stems(block: Block) -> np.ndarray:
-    """Each term and each stem, once for every text that has it."""
+def _terms_and_stems(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct terms of each text with their offsets, and then the same for stems."""
     words = block.words(LETTER_OR_DIGIT)
-    both = block.hashes(words.starts, words.ends), _stems(block, words.starts, words.ends)[0]
-    return np.concatenate([tally_pieces(hashes, words.offsets)[0] for hashes in both])
+    for hashes in block.hashes(words.starts, words.ends), _stems(block, words.starts, words.ends)[0]:
+        yield tally_pieces(hashes, words.offsets)[:2]
+
+
+def _held_hashes(block: Block) -> np.ndarray:
+    """Each term and each stem, once for every text that has it."""
+    return np.concatenate([hashes for hashes, _ in _terms_and_stems(block)])
 
 
-def _neighbours(batch: pa.RecordBatch, reach: int) -> Iterator[pa.RecordBatch]:
-    """A row for each mention of an entity, and one for each word near it that is not part of an identifier."""
+def _terms_by_document(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for block in blocks(batch["text"], lower=True):
-        mentions = [
-            (row, offset + start, offset + end, xxhash.xxh3_64_intdigest(canonical(kind, text[start:end])) - 2**63)
-            for row, (text, offset) in enumerate(zip(block.texts, block.offsets.tolist()))
-            for kind, start, end in find_identifiers(text)
-        ]
-        if not mentions:
-            continue
-        rows, starts, ends, entities = np.array(mentions, np.int64).T.copy()
-        words = block.words(LETTER_OR_DIGIT)
-        first, end = np.searchsorted(words.ends, starts, "right"), np.searchsorted(words.starts, ends)
-        masked = np.zeros(len(words.starts), bool)
-        masked[ranges(first, end - first)] = True
-        first, end = np.maximum(first - reach, words.offsets[rows]), np.minimum(end + reach, words.offsets[rows + 1])
-        word, mention = ranges(first, end - first), np.repeat(np.arange(len(rows)), end - first)
-        word, mention = word[~masked[word]], mention[~masked[word]]
-
-        starts, ends = words.starts[word], words.ends[word]
-        terms, (stems, stem_ends) = block.hashes(starts, ends), _stems(block, starts, ends)
-        details = {"term": terms, "stem": stems, "start": starts, "stem_end": stem_ends, "end": ends}
-        keys = batch.select(KEY)[block.rows].take(rows).append_column("entity", pa.array(entities))
-        names = [*keys.column_names, *details]
-        yield pa.record_batch([*keys.columns, *(pa.nulls(len(keys), pa.int64()) for _ in details)], names)
-        yield pa.record_batch([*keys.take(mention).columns, *(part.view(np.int64) for part in details.values())], names)
+        for hashes, offsets in _terms_and_stems(block):
+            keys = batch.select(KEY)[block.rows].take(owners_of(offsets))
+            yield keys.append_column("hash", pa.array(hashes.view(np.int64)))
+
+
+def _with_entities(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The documents that have identifiers, with the hashes of their distinct ``entities``."""
+    entities = []
+    for text in batch["text"].to_pylist():
+        names = {canonical(kind, text[start:end]) for kind, start, end in find_identifiers(text)}
+        entities.append(sorted(xxhash.xxh3_64_intdigest(name) - 2**63 for name in names))
+    batch = batch.append_column("entities", pa.array(entities, pa.list_(pa.int64())))
+    yield batch.filter(pa.array(map(bool, entities), pa.bool_()))
+
+
+def _risky_words(text: bytes, identifiers: list[tuple[str, int, int]], risky: list[int]) -> list[list[int]]:
+    """For each risky word outside the identifiers: its start, the end of the part that may stay, and its end."""
+    block, hashes = Block([text], lower=True), np.array(risky, np.int64).view(np.uint64)
+    starts, ends, _ = block.words(LETTER_OR_DIGIT)
+    chosen = np.isin(block.hashes(starts, ends), hashes)
+    _, masked_starts, masked_ends = zip(*identifiers)
+    first, end = np.searchsorted(ends, masked_starts, "right"), np.searchsorted(starts, masked_ends)
+    chosen[ranges(first, end - first)] = False
+    starts, ends = starts[chosen], ends[chosen]
+    stems, stem_ends = _stems(block, starts, ends)
+    hidden_by_stem = ~np.isin(stems, hashes) & (stem_ends < ends)
+    return np.column_stack([starts, np.where(hidden_by_stem, stem_ends, starts), ends]).tolist()
 
 
 def _rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
     spans, rewritten = [], []
     for text, risky in zip(texts.to_pylist(), terms.to_pylist()):
-        edits = [(kind, start, end, f"[{kind}]".encode()) for kind, start, end in find_identifiers(text)]
+        identifiers = find_identifiers(text)
+        edits = [(kind, start, end, f"[{kind}]".encode()) for kind, start, end in identifiers]
         edits += sorted(
             (GENERALISED, start, end, text[start:kept_end] + b"*") if kept_end > start else (REMOVED, start, end, b"")
-            for start, kept_end, end in risky or ()
+            for start, kept_end, end in (_risky_words(text, identifiers, risky) if risky and identifiers else ())
         )
         position = _code_points(text, [edge for _, start, end, _ in edits for edge in (start, end)])
         spans.append([(kind, position[start], position[end]) for kind, start, end, _ in edits])

@@ -51,6 +51,25 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_on_
     assert found[40][1] == "Once Quillon wrote [email]"
 
 
+def test_a_risky_term_is_judged_and_masked_however_far_from_its_entity(spark, as_on_a_cluster):
+    filler = "and so on " * 10
+    letters = {
+        f"Dear Marchetti, {filler}Marchetti m@example.org": f"Dear Mar*, {filler}Mar* [email]",
+        f"Dear Zyxmoor, {filler}z@example.org": f"Dear , {filler}[email]",
+        f"192.0.2.7 192.0.2.8 {filler}MARÉE marÉe": f"[ip] [ip] {filler}MAR* mar*",
+    }
+    texts = [*letters] * 3 + [f"Dear market, {filler}"] * 30
+    found = sanitise(table(spark, list(enumerate(texts)))).select("text", "sanitised_text")
+    assert_rows(found, [(text, letters.get(text, text)) for text in texts])
+
+
+def test_repeated_rows_and_names_inside_addresses_do_not_hide_a_risky_term(spark):
+    docs = [(n // 2, "from Zyxmoor zyxmoor@example.org") for n in range(6)]
+    docs += [(n, "from zyxmoor@example.org" if n < 9 else "from town") for n in range(6, 40)]
+    found = sanitise(table(spark, docs)).select("sanitised_text").distinct()
+    assert_rows(found, [("from  [email]",), ("from [email]",), ("from town",)])
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 250])
 def test_every_occurrence_of_a_window_is_found(spark, part_bytes):
     question = prose("question", 30).split(" ")
