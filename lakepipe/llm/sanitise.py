@@ -29,6 +29,8 @@ from lakepipe.llm.texts import LETTER_OR_DIGIT, Block, blocks
 GENERALISED, REMOVED = "generalised", "removed"
 # A term is generalised to this many of its first characters.
 STEM_LENGTH = 3
+# A smoothed estimate adds so many documents in which the term is independent of the entity.
+PRIOR_DOCUMENTS = 0.5
 SHARD_TEXT_BYTES = 32 * 1024 * 1024
 # The length of a UTF-8 character, by its first byte.
 _CHARACTER_BYTES = np.array([1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256)])
@@ -40,11 +42,13 @@ def sanitise(docs: DataFrame, threshold: float = 0.95, min_documents: int = 3) -
     """Add ``pii_spans`` and a ``sanitised_text`` in which they are replaced.
 
     The protected entities are the emails, IP addresses, card and phone numbers of each text; they become
-    ``[email]`` and so on. A term anywhere in the text of one is risky if its disclosure is at least ``threshold``,
-    as judged from at least ``min_documents`` documents that have both.
+    ``[email]`` and so on. A term anywhere in the text of one is risky if its disclosure is at least ``threshold``.
     Every occurrence of it in a text with that entity is generalised to its stem, as in ``Sch*``, or removed if the
     stem is risky there too. Repeated rows each count as a document.
 
+    Where fewer than ``min_documents`` documents have both, p(entity | term) is estimated with add-half smoothing.
+    A single sighting is thus judged too, and is risky if the corpus is large enough for its rarity to tell.
+
     Spans count code points and are ordered by kind (email, ip, card, phone, generalised, removed), then by start.
     Those of different kinds may overlap. A text without identifiers stays as it is, and null becomes empty.
     """
@@ -65,8 +69,9 @@ def _risky_terms(docs: DataFrame, threshold: float, min_documents: int) -> DataF
 
     def discloses(together: Column) -> Column:
         information = F.log(documents / F.col("mentions"))
-        revealed = F.log(together / F.col("count")) + information
-        return (together >= min_documents) & (information > 0) & (revealed >= threshold * information)
+        prior = F.when(together < min_documents, PRIOR_DOCUMENTS).otherwise(0)
+        chance = (together + prior * F.col("mentions") / documents) / (F.col("count") + prior)
+        return (information > 0) & (F.log(chance) + information >= threshold * information)
 
     # Terms and pairs are left out only if they would miss the threshold even with all their documents in common.
     most_holders = math.ceil(entities.figures["most"] ** threshold * documents ** (1 - threshold))

@@ -70,6 +70,12 @@ def test_repeated_rows_and_names_inside_addresses_do_not_hide_a_risky_term(spark
     assert_rows(found, [("from  [email]",), ("from [email]",), ("from town",)])
 
 
+def test_entities_of_one_or_two_documents_are_judged_too(spark):
+    texts = ["Quillon wrote q@example.org", *["Zyxmoor wrote z@example.org"] * 2, *["wrote quickly"] * 4000]
+    found = sanitise(table(spark, list(enumerate(texts)))).select("sanitised_text").distinct()
+    assert_rows(found, [("Qui* wrote [email]",), (" wrote [email]",), ("wrote quickly",)])
+
+
 @pytest.mark.parametrize("part_bytes", [10**6, 250])
 def test_every_occurrence_of_a_window_is_found(spark, part_bytes):
     question = prose("question", 30).split(" ")
