@@ -3,6 +3,7 @@
 Every window of lines that is long enough to count selects its line with the least hash as a fingerprint. Equal
 windows select the same line, so all occurrences of a repeated run share a fingerprint. The positions of shared
 fingerprints are extended both ways to the windows around them, and all but the first occurrence of each are deleted.
+Lines that are too short to be a run are counted one by one, which finds boilerplate such as licence lines.
 Only built-in functions are used, and a line that most documents have is aggregated before every shuffle.
 """
 
@@ -17,16 +18,19 @@ from lakepipe.llm import corpus
 from lakepipe.llm.corpus import KEY
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 200, min_documents: int = 4
+) -> DataFrame:
     """Delete from ``text`` each run of lines that occurred before, and add the number of ``lines_removed``.
 
-    A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes, so a repeated paragraph goes while a common
-    short line stays. "Before" means in a document with a smaller id, or earlier in the same one. Lines end at LF and
+    A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes, and a line of any length if ``min_documents``
+    documents have it. So paragraphs and boilerplate go, while a short line that a few texts happen to share stays.
+    "Before" means in a document with a smaller id, or earlier in the same one. Lines end at LF and
     are compared without the spaces around them and without CR. Blank lines neither count nor break a run, and go
     only from inside one. Null and empty texts stay as they are. Repeated rows are one document: both keep its lines.
     """
-    if min_lines < 1 or min_bytes < 1:
-        raise SettingsError("min_lines and min_bytes must be at least 1")
+    if min(min_lines, min_bytes, min_documents) < 1:
+        raise SettingsError("min_lines, min_bytes and min_documents must be at least 1")
     corpus.prepare(docs)
     positions = corpus.stored(_fingerprints(docs, min_lines, min_bytes), "fingerprints")
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
@@ -38,6 +42,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     originals = corpus.large_side(originals.where(F.col("count") > 1).drop("count"), "originals")
     repeats = windows.join(originals, "run").where(place != F.col("original"))
     doomed = repeats.select(*KEY, F.explode(F.sequence("first", "last")).alias("number"))
+    doomed = doomed.unionByName(_boilerplate(docs, min_bytes, min_documents))
     marked, found = corpus.attach(docs, doomed.groupBy(*KEY).agg(F.collect_set("number").alias("lines")), "lines")
     results = {
         "text": F.when(F.col(found).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(found))),
@@ -46,8 +51,21 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     return marked.withColumns(results).drop(found)
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """Each selected line's ``fingerprint``, the lines ``around`` it that windows reach, and its ``centre`` there."""
+def _boilerplate(docs: DataFrame, min_bytes: int, min_documents: int) -> DataFrame:
+    """The ``number`` of each later copy of a short line that at least ``min_documents`` documents have."""
+    lines = docs.select(*corpus.key_columns(), "text").select(*KEY, F.inline(_filled_lines()))
+    lines = corpus.stored(lines.where(F.col("bytes") < min_bytes), "short-lines")
+    frequent = lines.groupBy("hash").count().where(F.col("count") >= min_documents).select("hash")
+    copies = corpus.stored(lines.join(corpus.large_side(frequent, "frequent"), "hash"), "copies")
+
+    place, line = F.struct(*KEY, "number"), ["hash", "bytes"]
+    originals = copies.groupBy(*line).agg(F.min(place).alias("original"), F.count_distinct(*KEY).alias("count"))
+    originals = corpus.large_side(originals.where(F.col("count") >= min_documents).drop("count"), "first-copies")
+    return copies.join(originals, line).where(place != F.col("original")).select(*KEY, "number")
+
+
+def _filled_lines() -> Column:
+    """The ``hash``, ``bytes`` and ``number`` of each line of the text that is not blank."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(F.rtrim(line, F.lit("\r"))))
     described = F.transform(
         trimmed,
@@ -55,8 +73,12 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
             F.xxhash64(line).alias("hash"), F.octet_length(line).alias("bytes"), number.alias("number")
         ),
     )
-    rows = docs.select(*corpus.key_columns(), "text")
-    rows = with_columns_once(rows, {"lines": F.filter(described, lambda line: line["bytes"] > 0)})
+    return F.filter(described, lambda line: line["bytes"] > 0)
+
+
+def _fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Each selected line's ``fingerprint``, the lines ``around`` it that windows reach, and its ``centre`` there."""
+    rows = with_columns_once(docs.select(*corpus.key_columns(), "text"), {"lines": _filled_lines()})
 
     def selected(start: Column, length: int) -> Column:
         window = F.slice("lines", start, length)

@@ -125,14 +125,17 @@ def model_scores(texts, training, order, rounded):
         yield score
 
 
-def without_repeated_lines(docs, min_lines, min_bytes):
-    seen, results = set(), {}
+def without_repeated_lines(docs, min_lines, min_bytes, min_documents=4):
+    seen, results, holders = set(), {}, Counter()
+    for _, text in set(docs):
+        holders.update({(line.rstrip("\r").strip(" "),) for line in (text or "").split("\n")})
     for doc_id, text in sorted(dict.fromkeys(docs), key=lambda doc: id_order(doc[0])):
         lines, gone = (text or "").split("\n"), set()
         filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.rstrip("\r").strip(" "))]
         for start, length in itertools.product(range(len(filled)), range(1, min_lines + 1)):
             numbers, run = zip(*filled[start : start + length])
-            if len(run) == length and (length == min_lines or len("".join(run).encode()) >= min_bytes):
+            is_long = length == min_lines or len("".join(run).encode()) >= min_bytes
+            if len(run) == length and (is_long or holders[run] >= min_documents):
                 gone.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
                 seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in gone)

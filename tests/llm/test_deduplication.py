@@ -61,6 +61,16 @@ def test_winnowing_finds_every_repeated_run(spark, as_on_a_cluster, min_lines, m
     cleaned = remove_repeated_lines(table(spark, docs), min_lines, min_bytes)
     assert_rows(cleaned, plain.without_repeated_lines(docs, min_lines, min_bytes))
     assert "Python" not in physical_plan(cleaned)
+    # All lines of the pool are frequent, which would hide a missed run. Here none counts as frequent.
+    runs_alone = min_lines, min_bytes, len(docs) + 1
+    assert_rows(remove_repeated_lines(table(spark, docs), *runs_alone), plain.without_repeated_lines(docs, *runs_alone))
+
+
+def test_later_copies_of_a_short_line_in_many_documents_go(spark, as_on_a_cluster):
+    first, others = "All rights reserved.\nfirst", [(9, "Yes\nNo\nYes")] * 4
+    docs = [(0, f"{first}\nAll rights reserved."), *((n, f"text {n}\n All rights reserved.\r") for n in (1, 2, 3))]
+    expected = [(0, first, 1), *((n, f"text {n}", 1) for n in (1, 2, 3)), *((*doc, 0) for doc in others)]
+    assert_rows(remove_repeated_lines(table(spark, docs + others)), expected)
 
 
 def near_copies():
