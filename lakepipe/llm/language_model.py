@@ -1,12 +1,14 @@
 """Scoring texts with an n-gram model whose counts are held in a log-frequency Bloom filter.
 
-The model is interpolated absolute discounting with a discount of one::
+The model is interpolated absolute discounting::
 
-    P(word | context) = (weight(context, word) + freed(context) * P(word | shorter context)) / (kept + freed)
+    P(word | context) = (max(count - DISCOUNT, 0) + DISCOUNT * kinds * P(word | shorter context)) / (repeats + kinds)
 
-An n-gram's weight is its count less one. A context's ``kept`` mass is the weight of all its continuations, and its
-``freed`` mass is their number. Below single words lies the even choice among all known tokens and an unknown one.
-An n-gram that was seen once thus has no weight: it is counted, but needs no room in the filter.
+A context's ``kinds`` is the number of its distinct continuations, and its ``repeats`` is how often these recur after
+their first time. Below single words lies the even choice among all known tokens and an unknown one.
+
+Most n-grams are seen once. They take one entry each, in a part of the filter for their length that is built where
+they are counted, so that they are not shuffled again. Part 0 holds the statistics of all repeated n-grams.
 """
 
 from __future__ import annotations
@@ -35,16 +37,22 @@ from lakepipe.llm.parcels import PARCEL, map_batches, pack, per_shard, records_o
 from lakepipe.llm.texts import Block, blocks
 from lakepipe.llm.vocabulary import SHARD_TEXT_BYTES, Vocabulary, count_tokens, tokens_of
 
-_WEIGHT, _KEPT, _FREED = range(3)
+DISCOUNT = 0.75
+_COUNT, _REPEATS, _KINDS = range(3)
+# The first level of a count says that the n-gram was seen, and the others how often it recurs.
+_TIMES_SEEN = np.concatenate(([0], 1 + bloom.COUNTS))
+_PARTS = f"{PARCEL}, part int"
 # Half of a word's hash is enough to tell apart the continuations of one context.
 _NGRAM = np.dtype([("context", "u8"), ("word", "u4"), ("count", "u4")])
-_FACT = np.dtype([("key", "u8"), ("count", "i8"), ("kept", "i8")])
+_FACT = np.dtype([("key", "u8"), ("count", "i8"), ("repeats", "i8")])
 _LEVELS = np.dtype((np.uint8, 3))
 _MEMORY_BITS = 20
+# Documents ask a sharded filter in so many turns, so that the disks never hold the questions of all at once.
+_TURNS = 2
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``segments`` holds the filter, a ``shard`` and its ``words`` to a row."""
+    """A trained model. ``segments`` holds the filter, the ``words`` of one ``shard`` and ``part`` to a row."""
 
     order: int
     vocabulary: Vocabulary
@@ -64,14 +72,22 @@ def train_language_model(docs: DataFrame, order: int = 3, bits_per_entry: int =
     vocabulary = count_tokens(docs)
     shards = corpus.shards_for(docs.sparkSession, vocabulary.text_bytes, SHARD_TEXT_BYTES)
     texts = docs.select(corpus.text_bytes().alias("text"))
-    facts = [map_batches(vocabulary.counts.where("count > 1"), functools.partial(_word_facts, shards=shards), PARCEL)]
+    repeated, single = (
+        map_batches(vocabulary.counts.where(condition), functools.partial(_word_facts, shards=shards), PARCEL)
+        for condition in ("count > 1", "count = 1")
+    )
+    facts = [repeated]
+    parts = [per_shard(single, functools.partial(_single_words, bits_per_entry=bits_per_entry), _PARTS)]
     # One length at a time, so that the disks hold only one large shuffle.
     for length in range(2, order + 1):
         ngrams = map_batches(texts, functools.partial(_pack_ngrams, length=length, shards=shards), PARCEL)
-        facts.append(corpus.stored(per_shard(ngrams, functools.partial(_ngram_facts, shards=shards), PARCEL), "ngrams"))
-    build = functools.partial(_build_segment, bits_per_entry=bits_per_entry)
+        count = functools.partial(_ngram_facts, length=length, shards=shards, bits_per_entry=bits_per_entry)
+        counted = corpus.stored(per_shard(ngrams, count, _PARTS), "ngrams")
+        facts.append(counted.where("part = 0").drop("part"))
+        parts.append(counted.where("part > 0"))
+    parts.append(per_shard(union_all(facts), functools.partial(_build_segment, bits_per_entry=bits_per_entry), _PARTS))
     size = F.coalesce(F.sum(F.length("words")), F.lit(0))
-    segments = corpus.keep(per_shard(union_all(facts), build, "shard int, words binary"), "filter", bytes=size)
+    segments = corpus.keep(union_all(parts).withColumnRenamed("records", "words"), "filter", bytes=size)
     return LanguageModel(order, vocabulary, segments.frame, shards, segments.figures["bytes"])
 
 
@@ -92,7 +108,7 @@ def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         probe = _remembering(functools.partial(_probe, load_filter()))
         for texts in batches:
-            scores = [score(block, lambda _, keys: probe(keys)) for block in blocks(texts, lower=True)]
+            scores = [score(block, probe) for block in blocks(texts, lower=True)]
             yield pa.array(np.concatenate(scores))
 
     return docs.withColumn("score", F.arrow_udf(score_texts, "double")(corpus.text_bytes()))
@@ -140,64 +156,78 @@ def _word_facts(batch: pa.RecordBatch, shards: int) -> Iterator[pa.RecordBatch]:
     yield pack(records_of(_FACT, keys, batch["count"].to_numpy(), 0), shard_of(keys, shards))
 
 
-def _ngram_facts(parcels: pa.Table, shards: int) -> pa.Table:
-    """The counts of a shard's repeated n-grams, and what these add to the kept mass of their contexts."""
+def _ngram_facts(parcels: pa.Table, length: int, shards: int, bits_per_entry: int) -> pa.Table:
+    """The counts of a shard's repeated n-grams, what these add to their contexts, and the segment of the others."""
     ngrams, keys, counts = _add_up(unpack(parcels, _NGRAM))
+    single = _segment(parcels, length, keys, counts == 1, bits_per_entry)
     contexts, keys, counts = (values[counts > 1] for values in (ngrams["context"], keys, counts))
-    firsts, kept = _sum_by(contexts, counts - 1)
-    facts = np.concatenate([records_of(_FACT, keys, counts, 0), records_of(_FACT, contexts[firsts], 0, kept)])
-    return pa.table(pack(facts, shard_of(facts["key"], shards)))
+    firsts, repeats = _sum_by(contexts, counts - 1)
+    facts = np.concatenate([records_of(_FACT, keys, counts, 0), records_of(_FACT, contexts[firsts], 0, repeats)])
+    packed = pa.table(pack(facts, shard_of(facts["key"], shards)))
+    return pa.concat_tables([packed.append_column("part", pa.array(np.zeros(len(packed), np.int32))), single])
+
+
+def _single_words(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
+    facts = unpack(parcels, _FACT)
+    return _segment(parcels, 1, facts["key"], facts["count"], bits_per_entry)
 
 
 def _build_segment(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
     facts = unpack(parcels, _FACT)
-    firsts, counts, kept = _sum_by(facts["key"], facts["count"], facts["kept"])
-    # A context that keeps any mass frees some, so the first level of that goes without saying. Halving drops it.
-    statistics = {_WEIGHT: counts - 1, _KEPT: kept, _FREED: np.where(kept > 0, (counts - kept) // 2, 0)}
+    firsts, counts, repeats = _sum_by(facts["key"], facts["count"], facts["repeats"])
+    # A context with repeats has a continuation, so the first level of its kinds goes without saying. Halving drops it.
+    statistics = {_COUNT: counts - 1, _REPEATS: repeats, _KINDS: np.where(repeats > 0, (counts - repeats) // 2, 0)}
     keys = np.concatenate([chain(facts["key"][firsts], np.uint64(statistic)) for statistic in statistics])
-    words = bloom.build_segment(keys, bloom.levels_of(np.concatenate(list(statistics.values()))), bits_per_entry)
-    return pa.table({"shard": parcels["shard"][:1], "words": [words.tobytes()]})
+    return _segment(parcels, 0, keys, bloom.levels_of(np.concatenate(list(statistics.values()))), bits_per_entry)
 
 
-def _filter_loader(spark: SparkSession, model: LanguageModel) -> Callable[[], bloom.LogFrequencyFilter]:
-    """A function with which a task fetches the whole filter. A shard without entries gets one empty word."""
-    sizes = np.ones(model.shards, np.int64)
-    for shard, size in model.segments.select("shard", F.length("words")).collect():
-        sizes[shard] = size // 8
+def _segment(parcels: pa.Table, part: int, keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> pa.Table:
+    words = bloom.build_segment(keys, levels, bits_per_entry)
+    return pa.table({"shard": parcels["shard"][:1], "records": [words.tobytes()], "part": pa.array([part], pa.int32())})
+
+
+def _filter_loader(spark: SparkSession, model: LanguageModel) -> Callable[[], dict[int, bloom.LogFrequencyFilter]]:
+    """A function with which a task fetches all parts of the filter. A shard without entries gets one empty word."""
+    shards, parts = model.shards, range(model.order + 1)
+    sizes = np.ones(len(parts) * shards, np.int64)
+    for part, shard, size in model.segments.select("part", "shard", F.length("words")).collect():
+        sizes[part * shards + shard] = size // 8
     offsets = offsets_of(sizes)
     files = [task_folder(spark, Location(spark, unquote(uri)).uri) for uri in model.segments.inputFiles()]
 
-    def load() -> bloom.LogFrequencyFilter:
+    def load() -> dict[int, bloom.LogFrequencyFilter]:
         words = np.zeros(offsets[-1], np.uint64)
         for filesystem, path in (file.open() for file in files):
             with pq.ParquetFile(path, filesystem=filesystem) as segments:
                 for segment in segments.iter_batches(1, use_threads=False):
-                    shard = segment["shard"][0].as_py()
-                    words[offsets[shard] : offsets[shard + 1]] = unpack(segment, words.dtype, "words")
-        return bloom.LogFrequencyFilter(words, offsets)
+                    place = segment["part"][0].as_py() * shards + segment["shard"][0].as_py()
+                    words[offsets[place] : offsets[place + 1]] = unpack(segment, words.dtype, "words")
+        return {part: bloom.LogFrequencyFilter(words, offsets[part * shards :][: shards + 1]) for part in parts}
 
     return load
 
 
-def _probe(counts: bloom.LogFrequencyFilter, keys: np.ndarray) -> np.ndarray:
-    """The levels of each key's weight, kept mass and freed mass. Each exists only where the one before does."""
-    levels, alive, segments = np.zeros((len(keys), 3), np.uint8), np.arange(len(keys)), counts.segments_of(keys)
-    for statistic in (_WEIGHT, _KEPT, _FREED):
-        found = counts.levels(chain(keys[alive], np.uint64(statistic)), segments[alive])
-        levels[alive, statistic] = found + (statistic == _FREED)
+def _probe(parts: dict[int, bloom.LogFrequencyFilter], length: int, keys: np.ndarray) -> np.ndarray:
+    """The levels of each key's count, repeats and kinds. Each exists only where the one before does."""
+    levels, alive, segments = np.zeros((len(keys), 3), np.uint8), np.arange(len(keys)), parts[0].segments_of(keys)
+    for statistic in (_COUNT, _REPEATS, _KINDS):
+        found = parts[0].levels(chain(keys[alive], np.uint64(statistic)), segments[alive])
+        levels[alive, statistic] = found + (statistic != _REPEATS)
         alive = alive[found > 0]
+    rare = np.flatnonzero(levels[:, _COUNT] == 1)
+    levels[rare, _COUNT] = parts[length].levels(keys[rare], segments[rare]) > 0
     return levels
 
 
-def _remembering(probe: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+def _remembering(probe: Callable[[int, np.ndarray], np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
     """The same probe with a fixed-size memory of frequent n-grams, which recur most and take the most probes."""
     known, answers = np.zeros(1 << _MEMORY_BITS, np.uint64), np.zeros((1 << _MEMORY_BITS, 3), np.uint8)
 
-    def look_up(keys: np.ndarray) -> np.ndarray:
+    def look_up(length: int, keys: np.ndarray) -> np.ndarray:
         slots = (keys >> (64 - _MEMORY_BITS)).view(np.int64)
         levels, new = answers.take(slots, axis=0), np.flatnonzero(known[slots] != keys)
-        levels[new] = found = probe(keys[new])
-        frequent = new[found[:, _WEIGHT] > 2]
+        levels[new] = found = probe(length, keys[new])
+        frequent = new[found[:, _COUNT] > 3]
         known[slots[frequent]], answers[slots[frequent]] = keys[frequent], levels[frequent]
         return levels
 
@@ -208,24 +238,33 @@ def _score(block: Block, probe: Callable, order: int, tokens: int, size: int) ->
     """The score of each text. ``probe`` takes a length and the sorted distinct keys of the n-grams that have it."""
     keys, places, offsets = _ngram_keys(block, order)
     probability = np.full(len(places), 1 / (size + 1))
-    kept, freed = np.full(len(places), float(tokens - size)), np.full(len(places), float(size))
-    weight = kept
+    repeats, kinds = np.full(len(places), float(tokens - size)), np.full(len(places), float(size))
+    count = repeats + 1
     for length, ngrams in enumerate(keys, 1):
-        kinds, kind = np.unique(ngrams, return_inverse=True)
-        counts = bloom.COUNTS[probe(length, kinds).take(kind, axis=0).T]
-        # No n-gram outweighs its own ending or its context, which rules out most false positives.
-        weight = np.minimum(counts[_WEIGHT], np.minimum(weight, kept))
-        known = (freed > 0) & (places >= length - 2)
-        np.divide(weight + freed * probability, kept + freed, out=probability, where=known)
-        kept, freed = np.roll(counts[_KEPT], 1), np.roll(counts[_FREED], 1)
+        unique, inverse = np.unique(ngrams, return_inverse=True)
+        levels = probe(length, unique).take(inverse, axis=0).T
+        # No n-gram is more frequent than its own ending or its context allows, which rules out most false positives.
+        count = np.minimum(_TIMES_SEEN[levels[_COUNT]], np.minimum(count, repeats + (kinds > 0)))
+        known = (kinds > 0) & (places >= length - 2)
+        mass = np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * probability
+        np.divide(mass, repeats + kinds, out=probability, where=known)
+        # Without repeats, each occurrence of a context has a continuation of its own.
+        repeats = np.where(count > 1, bloom.COUNTS[levels[_REPEATS]], 0)
+        repeats, kinds = np.roll(repeats, 1), np.roll(np.where(repeats > 0, bloom.COUNTS[levels[_KINDS]], count), 1)
     return sums_between(np.log10(probability), offsets)
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
     """Deal the documents into lots. Each asks the filter's shards about its n-grams, and scores with the answers."""
-    lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * model.order, SHARD_TEXT_BYTES)
-    texts = corpus.keyed_texts(docs).dropDuplicates(KEY)
-    texts = corpus.stored(texts.withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int")), "lots")
+    lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * model.order / _TURNS, SHARD_TEXT_BYTES)
+    texts = corpus.keyed_texts(docs).withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int"))
+    turns = (texts.where(F.pmod(F.hash(*KEY), F.lit(_TURNS)) == turn) for turn in range(_TURNS))
+    return union_all([_score_lots(turn, lots, model, score) for turn in turns])
+
+
+def _score_lots(texts: DataFrame, lots: int, model: LanguageModel, score: Callable) -> DataFrame:
+    # Repeated rows share a lot, so dropping them takes no shuffle of its own.
+    texts = texts.repartition("lot").dropDuplicates(["lot", *KEY])
     # One length at a time, so that the disks hold only one large shuffle.
     answers = union_all([_answers(texts, lots, model, length) for length in range(1, model.order + 1)])
 
@@ -251,10 +290,13 @@ def _answers(texts: DataFrame, lots: int, model: LanguageModel, length: int) ->
         parcels = pack(keys, shard_of(keys, shards))
         return pa.table(parcels).append_column("lot", pa.repeat(lot["lot"][0], len(parcels)))
 
-    def answer(questions: pa.Table, segment: pa.Table) -> pa.Table:
-        words = unpack(segment, np.dtype(np.uint64), "words") if len(segment) else np.zeros(1, np.uint64)
-        counts = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
-        levels = _probe(counts, unpack(questions, np.dtype(np.uint64)))
+    def answer(questions: pa.Table, segments: pa.Table) -> pa.Table:
+        parts = {}
+        for part in (0, length):
+            segment = segments.filter(pc.equal(segments["part"], part))
+            words = unpack(segment, np.dtype(np.uint64), "words") if len(segment) else np.zeros(1, np.uint64)
+            parts[part] = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
+        levels = _probe(parts, length, unpack(questions, np.dtype(np.uint64)))
         edges = offsets_of(pc.binary_length(questions["records"]).to_numpy() // 8)
         records = [levels[start:end].tobytes() for start, end in itertools.pairwise(edges)]
         return questions.select(["lot", "shard"]).append_column("records", pa.array(records, pa.binary()))
@@ -262,7 +304,8 @@ def _answers(texts: DataFrame, lots: int, model: LanguageModel, length: int) ->
     # With a copy of each segment for so many lots, no task gets more questions than a lot has of all lengths.
     copies = math.ceil(lots / (shards * model.order))
     questions = texts.groupBy("lot").applyInArrow(ask, f"{PARCEL}, lot int").withColumn("copy", F.col("lot") % copies)
-    segments = model.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    segments = model.segments.where(F.col("part").isin(0, length))
+    segments = segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     asked = questions.groupBy("shard", "copy").cogroup(segments.groupBy("shard", "copy"))
     answers = asked.applyInArrow(answer, f"lot int, {PARCEL}")
     return corpus.stored(answers.withColumn("length", F.lit(length)), "answers")

@@ -99,7 +99,7 @@ def unigram_scores(docs, training):
         yield doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.5) / denominator) for count in seen)
 
 
-def model_scores(texts, training, order, rounded):
+def model_scores(texts, training, order, rounded, discount=0.75):
     """Interpolated absolute discounting, with every stored statistic passed through ``rounded``."""
 
     def endings(text):
@@ -119,8 +119,11 @@ def model_scores(texts, training, order, rounded):
             for ngram in ngrams:
                 context = ngram[:-1]
                 mass, spare = (rounded(table[context]) if context else table[()] for table in (kept, freed))
-                if mass or spare and not context:
-                    probability = (min(rounded(max(counts[ngram] - 1, 0)), mass) + spare * probability) / (mass + spare)
+                if context and spare and not mass:
+                    spare = 1 + rounded(counts[context] - 1)
+                if spare:
+                    weight = 1 + min(rounded(counts[ngram] - 1), mass) - discount if counts[ngram] else 0
+                    probability = (weight + discount * spare * probability) / (mass + spare)
             score += math.log10(probability)
         yield score
 

@@ -61,6 +61,14 @@ def test_a_sharded_filter_errs_exactly_as_a_broadcast_one(spark, as_on_a_cluster
     assert_rows(sharded, rows(broadcast))
 
 
+@pytest.mark.parametrize("order, seen, unseen", [(1, "a", "z"), (2, "a b c", "a b e"), (3, "a b c", "a b f")])
+def test_an_ngram_seen_once_is_likelier_than_an_unseen_one(spark, order, seen, unseen):
+    model = train_language_model(table(spark, list(enumerate(["a b c", "d b f", "e"]))), order)
+    for limit in (10**8, -1):
+        scores = dict(rows(with_model_score(table(spark, [(1, seen), (2, unseen)]), model, limit).drop("doc_id")))
+        assert scores[seen] > scores[unseen] + 0.1
+
+
 def test_unseen_text_is_likelier_in_its_order_than_shuffled(spark):
     model = train_language_model(table(spark, [(n, sentences(n, 20)) for n in range(50)]))
     words = sentences("unseen", 20).split()
