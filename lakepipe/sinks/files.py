@@ -24,6 +24,7 @@ from lakepipe.operators.schema import conform
 from lakepipe.session import work_folder
 
 PART_LINES = 100_000
+_COPY_BYTES = 1024 * 1024
 _RECEIPT = "path string, pieces bigint, error string"
 _ARROW_RECEIPT = pa.schema([("path", pa.string()), ("pieces", pa.int64()), ("error", pa.string())])
 
@@ -96,7 +97,9 @@ def _join_parts(receipts: DataFrame, staging: str, root: str) -> DataFrame:
         filesystem, base = source.open()
         for part in parts:
             with filesystem.open_input_file(f"{base}/{part['path']}") as file:
-                yield _Run(**part, content=file.read_buffer())
+                yield _Run(**part, content=file.read_buffer(_COPY_BYTES))
+                while content := file.read_buffer(_COPY_BYTES):
+                    yield _Run(part["path"], None, 0, content)
 
     def join(table: pa.Table) -> pa.Table:
         path, parts = table["file"][0].as_py(), table.drop_columns("file").sort_by("path").to_pylist()
