@@ -28,7 +28,9 @@ from lakepipe.sources.landing import LOGS, SCHEMAS, SNAPSHOTS
 from lakepipe.sources.line_files import read_lines
 from lakepipe.sources.pages import PAGES_FOLDER
 
-BATCH_BYTES = 16 * 1024 * 1024
+# Contents are handed on in batches of this size. A task holds several copies of one while it converts and sends it.
+BATCH_BYTES = 1024 * 1024
+LOG_PIECE_BYTES = 16 * 1024 * 1024
 # A task lists this many folders, and leaves those that it has found beyond them to the tasks of a further job.
 FOLDERS_PER_TASK = 5_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -216,7 +218,7 @@ class RawFolder:
 
     def fetch(self, dataset: str, wanted: DataFrame) -> DataFrame:
         sizes = self.listing.select("path", F.col("size_bytes").alias("declared_bytes"))
-        return with_content(wanted.join(sizes, "path"), self.root, BATCH_BYTES if dataset == LOGS else None)
+        return with_content(wanted.join(sizes, "path"), self.root, LOG_PIECE_BYTES if dataset == LOGS else None)
 
 
 def spark_can_open(path: Column) -> Column:

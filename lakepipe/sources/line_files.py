@@ -21,7 +21,8 @@ from lakepipe.frames import spread
 
 BLOCK_BYTES = 128 * 1024 * 1024
 COMPRESSED_SUFFIX = ".gz"
-_READ_BYTES = 8 * 1024 * 1024
+# Lines are handed on in batches of this size. A task holds several copies of one while it splits and converts it.
+_READ_BYTES = 1024 * 1024
 _LINES = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("line", pa.binary())])
 
 
