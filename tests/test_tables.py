@@ -10,7 +10,7 @@ from lakepipe.plans.load import JOB_ERRORS
 from lakepipe.sinks.documents import Document, Register
 from lakepipe.sinks.plain_table import PlainTable
 from lakepipe.sinks.table import Table
-from tests.helpers import assert_rows, parquet_bytes, write_tree
+from tests.helpers import assert_rows, parquet_bytes, physical_plan, write_tree
 
 
 @pytest.fixture
@@ -119,6 +119,31 @@ def test_a_stopped_compaction_is_finished_later_and_spares_other_files(
     assert len(plain.files()) == len(list(tmp_path.glob("_retired/*/*.parquet"))) == 2 and even < set(plain.files())
 
 
+def test_each_merged_file_has_a_task_of_its_own_and_no_row_is_shuffled(spark, tmp_path, monkeypatch):
+    plain, writes = PlainTable(spark, str(tmp_path), ["odd"]), []
+    for span in ((0, 4), (4, 8)):
+        plain.commit_append(plain.stage(parity(spark, *span)))
+
+    def stage(rows):
+        writes.append(("Exchange" in physical_plan(rows), rows.rdd.getNumPartitions()))
+        return PlainTable.stage(plain, rows)
+
+    monkeypatch.setattr(plain, "stage", stage)
+    plain.compact()
+    assert writes == [(False, 2)] and len(plain.files()) == 2
+    assert_rows(plain.read(), [(n, n % 2) for n in range(8)])
+
+
+def test_more_folders_than_one_write_takes_are_all_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakepipe.sinks.plain_table._BUNDLES_PER_CORE", 1)
+    plain, days = PlainTable(spark, str(tmp_path), ["day"]), spark.sparkContext.defaultParallelism + 1
+    for _ in range(2):
+        plain.commit_append(plain.stage(spark.range(days).withColumn("day", F.nullifzero("id"))))
+    plain.compact()
+    assert len(plain.files()) == days
+    assert_rows(plain.read(), [(n, n or None) for n in range(days)] * 2)
+
+
 def test_a_damaged_version_is_an_error_and_not_an_empty_table(spark, table):
     table.replace(spark.range(1))
     # Cut off on purpose.
