@@ -42,13 +42,14 @@ _COUNT, _REPEATS, _KINDS = range(3)
 # The first level of a count says that the n-gram was seen, and the others how often it recurs.
 _TIMES_SEEN = np.concatenate(([0], 1 + bloom.COUNTS))
 _PARTS = f"{PARCEL}, part int"
+_LOT_PARCEL = f"{PARCEL}, length int, lot int"
 # Half of a word's hash is enough to tell apart the continuations of one context.
 _NGRAM = np.dtype([("context", "u8"), ("word", "u4"), ("count", "u4")])
 _FACT = np.dtype([("key", "u8"), ("count", "i8"), ("repeats", "i8")])
 _LEVELS = np.dtype((np.uint8, 3))
 _MEMORY_BITS = 20
 # Documents ask a sharded filter in so many turns, so that the disks never hold the questions of all at once.
-_TURNS = 2
+_TURNS = 4
 
 
 class LanguageModel(NamedTuple):
@@ -259,14 +260,14 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: Callable) ->
     lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * model.order / _TURNS, SHARD_TEXT_BYTES)
     texts = corpus.keyed_texts(docs).withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int"))
     turns = (texts.where(F.pmod(F.hash(*KEY), F.lit(_TURNS)) == turn) for turn in range(_TURNS))
-    return union_all([_score_lots(turn, lots, model, score) for turn in turns])
+    return union_all([corpus.stored(_score_lots(turn, lots, model, score), "scores") for turn in turns])
 
 
 def _score_lots(texts: DataFrame, lots: int, model: LanguageModel, score: Callable) -> DataFrame:
     # Repeated rows share a lot, so dropping them takes no shuffle of its own.
     texts = texts.repartition("lot").dropDuplicates(["lot", *KEY])
-    # One length at a time, so that the disks hold only one large shuffle.
-    answers = union_all([_answers(texts, lots, model, length) for length in range(1, model.order + 1)])
+    # Asking and scoring are one job, so that both read the same shuffle of the texts.
+    answers = _answers(texts, lots, model)
 
     def score_lot(lot: pa.Table, parcels: pa.Table) -> pa.Table:
         def answered(length: int, _: np.ndarray) -> np.ndarray:
@@ -278,37 +279,42 @@ def _score_lots(texts: DataFrame, lots: int, model: LanguageModel, score: Callab
     return paired.applyInArrow(score_lot, "id long, tag int, score double")
 
 
-def _answers(texts: DataFrame, lots: int, model: LanguageModel, length: int) -> DataFrame:
-    """The levels of each lot's distinct n-grams of one length, in a parcel from each shard.
+def _answers(texts: DataFrame, lots: int, model: LanguageModel) -> DataFrame:
+    """The levels of each lot's distinct n-grams, in a parcel for each length from each shard.
 
     Shard after shard, they come in the order of the n-grams' keys, which therefore need not travel back.
     """
-    shards = model.shards
+    shards, order = model.shards, model.order
 
     def ask(lot: pa.Table) -> pa.Table:
-        keys = distinct(_ngram_keys(_block_of(lot), length)[0][-1])
-        parcels = pack(keys, shard_of(keys, shards))
-        return pa.table(parcels).append_column("lot", pa.repeat(lot["lot"][0], len(parcels)))
+        asked = []
+        for length, keys in enumerate(map(distinct, _ngram_keys(_block_of(lot), order)[0]), 1):
+            parcels = pa.table(pack(keys, shard_of(keys, shards)))
+            asked.append(parcels.append_column("length", pa.array(np.full(len(parcels), length, np.int32))))
+        parcels = pa.concat_tables(asked)
+        return parcels.append_column("lot", pa.repeat(lot["lot"][0], len(parcels)))
 
     def answer(questions: pa.Table, segments: pa.Table) -> pa.Table:
         parts = {}
-        for part in (0, length):
+        for part in range(order + 1):
             segment = segments.filter(pc.equal(segments["part"], part))
             words = unpack(segment, np.dtype(np.uint64), "words") if len(segment) else np.zeros(1, np.uint64)
             parts[part] = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
-        levels = _probe(parts, length, unpack(questions, np.dtype(np.uint64)))
-        edges = offsets_of(pc.binary_length(questions["records"]).to_numpy() // 8)
-        records = [levels[start:end].tobytes() for start, end in itertools.pairwise(edges)]
-        return questions.select(["lot", "shard"]).append_column("records", pa.array(records, pa.binary()))
-
-    # With a copy of each segment for so many lots, no task gets more questions than a lot has of all lengths.
-    copies = math.ceil(lots / (shards * model.order))
-    questions = texts.groupBy("lot").applyInArrow(ask, f"{PARCEL}, lot int").withColumn("copy", F.col("lot") % copies)
-    segments = model.segments.where(F.col("part").isin(0, length))
-    segments = segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        answered = []
+        for length in range(1, order + 1):
+            parcels = questions.filter(pc.equal(questions["length"], length))
+            levels = _probe(parts, length, unpack(parcels, np.dtype(np.uint64)))
+            edges = offsets_of(pc.binary_length(parcels["records"]).to_numpy() // 8)
+            records = pa.array([levels[start:end].tobytes() for start, end in itertools.pairwise(edges)], pa.binary())
+            answered.append(parcels.select(["shard", "length", "lot"]).add_column(1, "records", records))
+        return pa.concat_tables(answered)
+
+    # With a copy of each segment for so many lots, no task gets more questions than a lot has.
+    copies = math.ceil(lots / shards)
+    questions = texts.groupBy("lot").applyInArrow(ask, _LOT_PARCEL).withColumn("copy", F.col("lot") % copies)
+    segments = model.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     asked = questions.groupBy("shard", "copy").cogroup(segments.groupBy("shard", "copy"))
-    answers = asked.applyInArrow(answer, f"lot int, {PARCEL}")
-    return corpus.stored(answers.withColumn("length", F.lit(length)), "answers")
+    return asked.applyInArrow(answer, _LOT_PARCEL)
 
 
 def _block_of(lot: pa.Table) -> Block:

@@ -61,6 +61,23 @@ def test_a_sharded_filter_errs_exactly_as_a_broadcast_one(spark, as_on_a_cluster
     assert_rows(sharded, rows(broadcast))
 
 
+def test_a_sharded_filter_of_longer_ngrams_takes_no_more_passes_over_the_texts(spark):
+    docs = table(spark, [(n, sentences(n, 8)) for n in range(40)])
+
+    def rows_read(order):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        with_model_score(docs.mapInArrow(count, docs.schema), train_language_model(docs, order), -1).collect()
+        return read.value
+
+    assert rows_read(2) == rows_read(1) > 0
+
+
 @pytest.mark.parametrize("order, seen, unseen", [(1, "a", "z"), (2, "a b c", "a b e"), (3, "a b c", "a b f")])
 def test_an_ngram_seen_once_is_likelier_than_an_unseen_one(spark, order, seen, unseen):
     model = train_language_model(table(spark, list(enumerate(["a b c", "d b f", "e"]))), order)
