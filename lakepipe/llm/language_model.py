@@ -9,10 +9,14 @@ their first time. Below single words lies the even choice among all known tokens
 
 Most n-grams are seen once. They take one entry each, in a part of the filter for their length that is built where
 they are counted, so that they are not shuffled again. Part 0 holds the statistics of all repeated n-grams.
+
+The n-grams of a text are several times its size. A large corpus is therefore counted and scored in turns, and the
+disks hold the shuffle of only one turn at a time. The filter is written once and never shuffled.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import itertools
 import math
@@ -24,36 +28,46 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepipe.errors import SettingsError
-from lakepipe.filesystem import Location, task_folder
+from lakepipe.filesystem import Location, TaskFolder, task_folder
 from lakepipe.frames import union_all
 from lakepipe.llm import bloom, corpus
-from lakepipe.llm.arrays import chain, distinct, offsets_of, ranges, run_offsets, sums_between
+from lakepipe.llm.arrays import chain, distinct, offsets_of, owners_of, ranges, run_offsets, sums_between
 from lakepipe.llm.corpus import KEY
-from lakepipe.llm.parcels import PARCEL, map_batches, pack, per_shard, records_of, shard_of, unpack
+from lakepipe.llm.parcels import PARCEL, map_batches, pack, records_of, shard_of, unpack
 from lakepipe.llm.texts import Block, blocks
 from lakepipe.llm.vocabulary import SHARD_TEXT_BYTES, Vocabulary, count_tokens, tokens_of
+from lakepipe.session import work_folder
 
 DISCOUNT = 0.75
 _COUNT, _REPEATS, _KINDS = range(3)
 # The first level of a count says that the n-gram was seen, and the others how often it recurs.
 _TIMES_SEEN = np.concatenate(([0], 1 + bloom.COUNTS))
 _PARTS = f"{PARCEL}, part int"
-_LOT_PARCEL = f"{PARCEL}, length int, lot int"
+_LOT_PARCEL = f"{PARCEL}, length int, lot long"
+_LOT_PARCEL_TYPES = pa.schema({"shard": pa.int32(), "records": pa.binary(), "length": pa.int32(), "lot": pa.int64()})
 # Half of a word's hash is enough to tell apart the continuations of one context.
 _NGRAM = np.dtype([("context", "u8"), ("word", "u4"), ("count", "u4")])
 _FACT = np.dtype([("key", "u8"), ("count", "i8"), ("repeats", "i8")])
-_LEVELS = np.dtype((np.uint8, 3))
 _MEMORY_BITS = 20
-# Documents ask a sharded filter in so many turns, so that the disks never hold the questions of all at once.
-_TURNS = 4
+# Every turn reads the texts again, so their number must not grow with the corpus.
+_COUNTING_TURNS, _BUILDING_TURNS, _SCORING_TURNS = 7, 3, 4
+# What a turn stores takes room from the next, which therefore gets only this share of its work.
+_NEXT_SHARE = 0.85
+# The arrays for so many probes stay in the processor's cache.
+_PROBES_AT_ONCE = 50_000
+# Fetching a smaller share of the filter would cost a task more than the questions that it saves.
+_LEAST_BROADCAST_SHARE = 0.25
+
+_Filter = dict[int, bloom.LogFrequencyFilter]
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``segments`` holds the filter, the ``words`` of one ``shard`` and ``part`` to a row."""
+    """A trained model. ``segments`` lists the ``file`` and ``bytes`` of each ``shard`` and ``part`` of its filter."""
 
     order: int
     vocabulary: Vocabulary
@@ -70,41 +84,55 @@ def train_language_model(docs: DataFrame, order: int = 3, bits_per_entry: int =
     """
     if order < 1 or bits_per_entry < 1:
         raise SettingsError("order and bits_per_entry must be at least 1")
-    vocabulary = count_tokens(docs)
-    shards = corpus.shards_for(docs.sparkSession, vocabulary.text_bytes, SHARD_TEXT_BYTES)
+    spark, vocabulary = docs.sparkSession, count_tokens(docs)
+    shards = corpus.shards_for(spark, vocabulary.text_bytes, SHARD_TEXT_BYTES)
     texts = docs.select(corpus.text_bytes().alias("text"))
+
+    def build(parcels: DataFrame, work: Callable[[pa.Table, int], pa.Table], *apart: str) -> str:
+        built = parcels.groupBy("shard", *apart).applyInArrow(lambda group: work(group, bits_per_entry), _PARTS)
+        return corpus.stored_by(built, "filter", "part")
+
+    def read(folder: str) -> DataFrame:
+        return spark.read.schema(_PARTS).parquet(folder)
+
+    def shares(most: int) -> list[range]:
+        return _shares(shards, _turns(spark, vocabulary.text_bytes, most))
+
+    counted = []
+    for own in shares(_COUNTING_TURNS) if order > 1 else []:
+        ngrams = map_batches(texts, functools.partial(_pack_ngrams, order=order, shards=shards, own=own), _PARTS)
+        counted.append(build(ngrams, functools.partial(_ngram_facts, shards=shards), "part"))
     repeated, single = (
         map_batches(vocabulary.counts.where(condition), functools.partial(_word_facts, shards=shards), PARCEL)
         for condition in ("count > 1", "count = 1")
     )
-    facts = [repeated]
-    parts = [per_shard(single, functools.partial(_single_words, bits_per_entry=bits_per_entry), _PARTS)]
-    # One length at a time, so that the disks hold only one large shuffle.
-    for length in range(2, order + 1):
-        ngrams = map_batches(texts, functools.partial(_pack_ngrams, length=length, shards=shards), PARCEL)
-        count = functools.partial(_ngram_facts, length=length, shards=shards, bits_per_entry=bits_per_entry)
-        counted = corpus.stored(per_shard(ngrams, count, _PARTS), "ngrams")
-        facts.append(counted.where("part = 0").drop("part"))
-        parts.append(counted.where("part > 0"))
-    parts.append(per_shard(union_all(facts), functools.partial(_build_segment, bits_per_entry=bits_per_entry), _PARTS))
-    size = F.coalesce(F.sum(F.length("words")), F.lit(0))
-    segments = corpus.keep(union_all(parts).withColumnRenamed("records", "words"), "filter", bytes=size)
-    return LanguageModel(order, vocabulary, segments.frame, shards, segments.figures["bytes"])
+    facts = union_all([repeated, *(read(folder).where("part = 0").drop("part") for folder in counted)])
+    parts = [read(build(single, _single_words))]
+    for own in shares(_BUILDING_TURNS):
+        parts.append(read(build(facts.where(F.col("shard").between(own.start, own.stop - 1)), _build_segment)))
+    for folder in counted:
+        # These counts are in the filter now.
+        Location(spark, f"{folder}/part=0").remove()
+        parts.append(read(folder))
+    columns = ("shard", "part", "length(records) AS bytes", "_metadata.file_path AS file")
+    listed = union_all(part.selectExpr(*columns) for part in parts)
+    segments = corpus.keep(listed, "segments", size=F.coalesce(F.sum("bytes"), F.lit(0)))
+    return LanguageModel(order, vocabulary, segments.frame, shards, segments.figures["size"])
 
 
 def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Add ``score``, the log10 probability of the whole text with its end. A null or empty text is only its end.
 
     A filter of up to ``broadcast_bytes`` is broadcast through the shared folder: each worker fetches its own copy,
-    so that no single process has to serve it. A larger one stays in its shards and the probes travel to it, which
-    gives the same scores.
+    so that no single process has to serve it. Of a larger one, they fetch at most that much, and the probes for the
+    other shards travel to these, which gives the same scores.
     """
     spark = corpus.prepare(docs)
     score = functools.partial(_score, order=model.order, tokens=model.vocabulary.tokens, size=model.vocabulary.size)
     if model.filter_bytes > broadcast_bytes:
-        scored, found = corpus.attach(docs, _score_by_shuffle(docs, model, score), "score")
+        scored, found = corpus.attach(docs, _score_by_shuffle(docs, model, score, broadcast_bytes), "score")
         return scored.withColumn("score", F.col(found)).drop(found)
-    load_filter = _filter_loader(spark, model)
+    load_filter = _filter_loader(spark, model, model.shards)
 
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         probe = _remembering(functools.partial(_probe, load_filter()))
@@ -115,6 +143,18 @@ def with_model_score(docs: DataFrame, model: LanguageModel, broadcast_bytes: int
     return docs.withColumn("score", F.arrow_udf(score_texts, "double")(corpus.text_bytes()))
 
 
+def _turns(spark: SparkSession, text_bytes: int, most: int) -> int:
+    """In how many turns so much text is shuffled. Each has about a shard of it for every core, or more."""
+    return min(most, text_bytes // (SHARD_TEXT_BYTES * spark.sparkContext.defaultParallelism) + 1)
+
+
+def _shares(shards: int, turns: int) -> list[range]:
+    """The shards of each turn."""
+    done = 1 - _NEXT_SHARE ** np.arange(turns + 1)
+    edges = np.rint(shards * done / done[-1]).astype(int).tolist()
+    return [range(start, end) for start, end in itertools.pairwise(edges) if start < end]
+
+
 def _ngram_keys(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each length and token, the key of the n-gram that ends there; each token's place in its text; the offsets.
 
@@ -127,15 +167,24 @@ def _ngram_keys(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.stack(keys), ranges(np.zeros(len(block), np.int64), np.diff(offsets)), offsets
 
 
-def _pack_ngrams(batch: pa.RecordBatch, length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    found = []
+def _pack_ngrams(batch: pa.RecordBatch, order: int, shards: int, own: range) -> Iterator[pa.RecordBatch]:
+    """A batch's n-grams of two tokens or more that fall in a turn's ``own`` shards. Their ``part`` is their length."""
+    found = {length: [] for length in range(2, order + 1)}
     for block in blocks(batch["text"], lower=True):
-        keys, places, _ = _ngram_keys(block, length - 1)
-        whole = places >= length - 2
-        found.append(records_of(_NGRAM, np.roll(keys[-1], 1)[whole], keys[0][whole], 1))
-    ngrams, keys, counts = _add_up(np.concatenate(found))
-    ngrams["count"] = counts
-    yield pack(ngrams, shard_of(keys, shards))
+        keys, places, _ = _ngram_keys(block, order)
+        for length, records in found.items():
+            shard = shard_of(keys[length - 1], shards)
+            ends = np.flatnonzero((shard >= own.start) & (shard < own.stop))
+            ends = ends[places[ends] >= length - 2]
+            records.append(records_of(_NGRAM, keys[length - 2][ends - 1], keys[0][ends], 1))
+    for length, records in found.items():
+        ngrams, keys, counts = _add_up(np.concatenate(records))
+        ngrams["count"] = counts
+        yield _in_part(pack(ngrams, shard_of(keys, shards)), length)
+
+
+def _in_part(parcels: pa.RecordBatch, part: int) -> pa.RecordBatch:
+    return parcels.append_column("part", pa.array(np.full(len(parcels), part, np.int32)))
 
 
 def _add_up(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,34 +196,56 @@ def _add_up(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """One position of each distinct key, and for each kind of amount, its sum by key."""
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
+    order, runs = _runs(keys)
     return order[runs[:-1]], *(sums_between(amount[order], runs) for amount in amounts)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and in that order, the offsets of the runs of equal ones.
+
+    Sorting hashes with their positions in place of their last bits is faster than ``argsort``, and seldom differs.
+    """
+    bits = len(keys).bit_length()
+    order = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, run_offsets(ordered)
+
+
+def _pack_facts(facts: np.ndarray, shards: int) -> pa.RecordBatch:
+    parcels = pack(facts, shard_of(facts["key"], shards))
+    planes = [_to_planes(np.frombuffer(records, _FACT)) for records in parcels["records"].to_pylist()]
+    return parcels.set_column(1, "records", pa.array(planes, pa.binary()))
+
+
+def _unpack_facts(parcels: pa.Table) -> np.ndarray:
+    return np.concatenate([_from_planes(planes, _FACT) for planes in parcels["records"].to_pylist()])
+
+
 def _word_facts(batch: pa.RecordBatch, shards: int) -> Iterator[pa.RecordBatch]:
     keys = batch["hash"].to_numpy().view(np.uint64)
-    yield pack(records_of(_FACT, keys, batch["count"].to_numpy(), 0), shard_of(keys, shards))
+    yield _pack_facts(records_of(_FACT, keys, batch["count"].to_numpy(), 0), shards)
 
 
-def _ngram_facts(parcels: pa.Table, length: int, shards: int, bits_per_entry: int) -> pa.Table:
+def _ngram_facts(parcels: pa.Table, bits_per_entry: int, shards: int) -> pa.Table:
     """The counts of a shard's repeated n-grams, what these add to their contexts, and the segment of the others."""
     ngrams, keys, counts = _add_up(unpack(parcels, _NGRAM))
-    single = _segment(parcels, length, keys, counts == 1, bits_per_entry)
+    single = _segment(parcels, parcels["part"][0].as_py(), keys, counts == 1, bits_per_entry)
     contexts, keys, counts = (values[counts > 1] for values in (ngrams["context"], keys, counts))
     firsts, repeats = _sum_by(contexts, counts - 1)
     facts = np.concatenate([records_of(_FACT, keys, counts, 0), records_of(_FACT, contexts[firsts], 0, repeats)])
-    packed = pa.table(pack(facts, shard_of(facts["key"], shards)))
-    return pa.concat_tables([packed.append_column("part", pa.array(np.zeros(len(packed), np.int32))), single])
+    return pa.concat_tables([pa.table(_in_part(_pack_facts(facts, shards), 0)), single])
 
 
 def _single_words(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
-    facts = unpack(parcels, _FACT)
+    facts = _unpack_facts(parcels)
     return _segment(parcels, 1, facts["key"], facts["count"], bits_per_entry)
 
 
 def _build_segment(parcels: pa.Table, bits_per_entry: int) -> pa.Table:
-    facts = unpack(parcels, _FACT)
+    facts = _unpack_facts(parcels)
     firsts, counts, repeats = _sum_by(facts["key"], facts["count"], facts["repeats"])
     # A context with repeats has a continuation, so the first level of its kinds goes without saying. Halving drops it.
     statistics = {_COUNT: counts - 1, _REPEATS: repeats, _KINDS: np.where(repeats > 0, (counts - repeats) // 2, 0)}
@@ -187,29 +258,56 @@ def _segment(parcels: pa.Table, part: int, keys: np.ndarray, levels: np.ndarray,
     return pa.table({"shard": parcels["shard"][:1], "records": [words.tobytes()], "part": pa.array([part], pa.int32())})
 
 
-def _filter_loader(spark: SparkSession, model: LanguageModel) -> Callable[[], dict[int, bloom.LogFrequencyFilter]]:
-    """A function with which a task fetches all parts of the filter. A shard without entries gets one empty word."""
-    shards, parts = model.shards, range(model.order + 1)
-    sizes = np.ones(len(parts) * shards, np.int64)
-    for part, shard, size in model.segments.select("part", "shard", F.length("words")).collect():
-        sizes[part * shards + shard] = size // 8
-    offsets = offsets_of(sizes)
-    files = [task_folder(spark, Location(spark, unquote(uri)).uri) for uri in model.segments.inputFiles()]
+def _filter_loader(spark: SparkSession, model: LanguageModel, held: int) -> Callable[[], _Filter]:
+    """A function with which a task fetches the first ``held`` shards of the filter, unless its worker has them."""
+    load, segments = _segment_loader(spark, model), model.segments.where(F.col("shard") < held).toArrow()
+    # A worker keeps its copy of a broadcast value until it gets a task that has no use for it.
+    loaded = spark.sparkContext.broadcast([])
+
+    def load_once() -> _Filter:
+        if not loaded.value:
+            loaded.value.append(load(segments))
+        return loaded.value[0]
 
-    def load() -> dict[int, bloom.LogFrequencyFilter]:
-        words = np.zeros(offsets[-1], np.uint64)
-        for filesystem, path in (file.open() for file in files):
-            with pq.ParquetFile(path, filesystem=filesystem) as segments:
-                for segment in segments.iter_batches(1, use_threads=False):
-                    place = segment["part"][0].as_py() * shards + segment["shard"][0].as_py()
-                    words[offsets[place] : offsets[place + 1]] = unpack(segment, words.dtype, "words")
-        return {part: bloom.LogFrequencyFilter(words, offsets[part * shards :][: shards + 1]) for part in parts}
+    return load_once
 
-    return load
 
+def _segment_loader(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Table], _Filter]:
+    """A function with which a task fetches what some rows of ``model.segments`` list."""
+    store = task_folder(spark, Location(spark, work_folder(spark, "filter")).uri)
+    return functools.partial(_load_segments, store=store, order=model.order, shards=model.shards)
 
-def _probe(parts: dict[int, bloom.LogFrequencyFilter], length: int, keys: np.ndarray) -> np.ndarray:
+
+def _load_segments(segments: pa.Table, store: TaskFolder, order: int, shards: int) -> _Filter:
+    """A filter of the listed segments. Every other one gets one empty word."""
+    sizes = np.ones((order + 1) * shards, np.int64)
+    sizes[segments["part"].to_numpy() * shards + segments["shard"].to_numpy()] = segments["bytes"].to_numpy() // 8
+    offsets = offsets_of(sizes)
+    words = np.zeros(offsets[-1], np.uint64)
+    for file in segments.group_by(["file", "part"], use_threads=False).aggregate([("shard", "list")]).to_pylist():
+        for shard, found in _read_segments(dataclasses.replace(store, uri=unquote(file["file"])), file["shard_list"]):
+            place = file["part"] * shards + shard
+            words[offsets[place] : offsets[place + 1]] = found
+    return {part: bloom.LogFrequencyFilter(words, offsets[part * shards :][: shards + 1]) for part in range(order + 1)}
+
+
+def _read_segments(file: TaskFolder, shards: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """The words that a file has for each of these shards."""
+    (filesystem, path), wanted = file.open(), set(shards)
+    with pq.ParquetFile(path, filesystem=filesystem) as rows:
+        for group in range(rows.num_row_groups):
+            present = rows.read_row_group(group, ["shard"], use_threads=False)["shard"].to_pylist()
+            if not wanted.isdisjoint(present):
+                for shard, words in zip(present, rows.read_row_group(group, ["records"], use_threads=False)["records"]):
+                    if shard in wanted:
+                        yield shard, np.frombuffer(words.as_buffer(), np.uint64)
+
+
+def _probe(parts: _Filter, length: int, keys: np.ndarray) -> np.ndarray:
     """The levels of each key's count, repeats and kinds. Each exists only where the one before does."""
+    if len(keys) > _PROBES_AT_ONCE:
+        pieces = np.array_split(keys, math.ceil(len(keys) / _PROBES_AT_ONCE))
+        return np.concatenate([_probe(parts, length, piece) for piece in pieces])
     levels, alive, segments = np.zeros((len(keys), 3), np.uint8), np.arange(len(keys)), parts[0].segments_of(keys)
     for statistic in (_COUNT, _REPEATS, _KINDS):
         found = parts[0].levels(chain(keys[alive], np.uint64(statistic)), segments[alive])
@@ -242,8 +340,9 @@ def _score(block: Block, probe: Callable, order: int, tokens: int, size: int) ->
     repeats, kinds = np.full(len(places), float(tokens - size)), np.full(len(places), float(size))
     count = repeats + 1
     for length, ngrams in enumerate(keys, 1):
-        unique, inverse = np.unique(ngrams, return_inverse=True)
-        levels = probe(length, unique).take(inverse, axis=0).T
+        (by_key, runs), inverse = _runs(ngrams), np.empty(len(ngrams), np.int64)
+        inverse[by_key] = owners_of(runs)
+        levels = probe(length, ngrams[by_key[runs[:-1]]]).take(inverse, axis=0).T
         # No n-gram is more frequent than its own ending or its context allows, which rules out most false positives.
         count = np.minimum(_TIMES_SEEN[levels[_COUNT]], np.minimum(count, repeats + (kinds > 0)))
         known = (kinds > 0) & (places >= length - 2)
@@ -255,67 +354,116 @@ def _score(block: Block, probe: Callable, order: int, tokens: int, size: int) ->
     return sums_between(np.log10(probability), offsets)
 
 
-def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
+def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: Callable, broadcast_bytes: int) -> DataFrame:
     """Deal the documents into lots. Each asks the filter's shards about its n-grams, and scores with the answers."""
-    lots = corpus.shards_for(docs.sparkSession, corpus.total_bytes(docs) * model.order / _TURNS, SHARD_TEXT_BYTES)
-    texts = corpus.keyed_texts(docs).withColumn("lot", F.pmod(F.xxhash64(*KEY), F.lit(lots)).cast("int"))
-    turns = (texts.where(F.pmod(F.hash(*KEY), F.lit(_TURNS)) == turn) for turn in range(_TURNS))
-    return union_all([corpus.stored(_score_lots(turn, lots, model, score), "scores") for turn in turns])
-
-
-def _score_lots(texts: DataFrame, lots: int, model: LanguageModel, score: Callable) -> DataFrame:
-    # Repeated rows share a lot, so dropping them takes no shuffle of its own.
-    texts = texts.repartition("lot").dropDuplicates(["lot", *KEY])
-    # Asking and scoring are one job, so that both read the same shuffle of the texts.
-    answers = _answers(texts, lots, model)
-
-    def score_lot(lot: pa.Table, parcels: pa.Table) -> pa.Table:
-        def answered(length: int, _: np.ndarray) -> np.ndarray:
-            return unpack(parcels.filter(pc.field("length") == length).sort_by("shard"), _LEVELS)
-
-        return lot.select(KEY).append_column("score", pa.array(score(_block_of(lot), answered)))
-
-    paired = texts.groupBy("lot").cogroup(answers.groupBy("lot"))
-    return paired.applyInArrow(score_lot, "id long, tag int, score double")
-
-
-def _answers(texts: DataFrame, lots: int, model: LanguageModel) -> DataFrame:
-    """The levels of each lot's distinct n-grams, in a parcel for each length from each shard.
-
-    Shard after shard, they come in the order of the n-grams' keys, which therefore need not travel back.
+    spark, text_bytes = docs.sparkSession, corpus.total_bytes(docs)
+    turns, held = _turns(spark, text_bytes, _SCORING_TURNS), _shards_to_broadcast(model, broadcast_bytes)
+    lot_bytes = SHARD_TEXT_BYTES // model.order
+    # With so many tasks for each shard, none gets more questions than a lot has.
+    copies = text_bytes // (turns * lot_bytes * model.shards) + 1
+    score_lot = functools.partial(_score_lot, score, _filter_loader(spark, model, held), model.shards, held)
+    scores = []
+    for turn in range(turns):
+        texts = corpus.keyed_texts(docs).where(F.pmod(F.hash(*KEY), F.lit(turns)) == turn)
+        lots = map_batches(texts, functools.partial(_pack_lots, size=lot_bytes), "lot long, documents binary")
+        # Asking and scoring are one job, so that both read the same shuffle of the texts.
+        lots = lots.repartition("lot")
+        paired = lots.groupBy("lot").cogroup(_answers(lots, model, held, copies).groupBy("lot"))
+        scored = paired.applyInArrow(lambda lot, answers: score_lot(lot, answers), "id long, tag int, score double")
+        scores.append(corpus.stored(scored, "scores"))
+    return union_all(scores).dropDuplicates(list(KEY))
+
+
+def _shards_to_broadcast(model: LanguageModel, broadcast_bytes: int) -> int:
+    """How many of the filter's first shards fit into so many bytes; none if that is too little to pay off."""
+    if broadcast_bytes < _LEAST_BROADCAST_SHARE * model.filter_bytes:
+        return 0
+    for shard, size in sorted(model.segments.groupBy("shard").agg(F.sum("bytes")).collect()):
+        broadcast_bytes -= size
+        if broadcast_bytes < 0:
+            return shard
+    return model.shards
+
+
+def _pack_lots(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring documents, compressed together. A lot is known by its content, so equal ones are scored once."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    for block in blocks(batch["text"], size=size):
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema, options=options) as stream:
+            stream.write(batch[block.rows])
+        documents = packed.getvalue().to_pybytes()
+        yield pa.record_batch({"lot": [xxhash.xxh3_64_intdigest(documents) - 2**63], "documents": [documents]})
+
+
+def _open_lot(lot: pa.Table) -> tuple[pa.Table, Block]:
+    """The keys and the texts of a lot's documents."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    documents = pa.ipc.open_stream(lot["documents"][0].as_buffer(), options=options).read_all()
+    return documents.select(KEY), Block(documents["text"].to_pylist(), lower=True)
+
+
+def _score_lot(
+    score: Callable, load_filter: Callable[[], _Filter], shards: int, held: int, lot: pa.Table, answers: pa.Table
+) -> pa.Table:
+    """Score with the first ``held`` shards at hand, and with the answers of the others."""
+    (documents, block), codec = _open_lot(lot), pa.Codec("zstd")
+
+    def answered(length: int, keys: np.ndarray) -> np.ndarray:
+        shard = shard_of(keys, shards)
+        parcels = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["records"].to_pylist()
+        levels = [_probe(load_filter(), length, keys[shard < held])]
+        for parcel, asked in zip(parcels, np.diff(run_offsets(shard[shard >= held])).tolist(), strict=True):
+            levels.append(np.frombuffer(codec.decompress(parcel, 3 * asked), np.uint8).reshape(3, asked).T)
+        return np.concatenate(levels)
+
+    return documents.append_column("score", pa.array(score(block, answered)))
+
+
+def _answers(lots: DataFrame, model: LanguageModel, held: int, copies: int) -> DataFrame:
+    """The levels of each lot's distinct n-grams, in a parcel for each length from each shard that is not held.
+
+    Shard after shard, they come in the order of the n-grams' keys, which therefore need not travel back. On the way
+    there, each key is given by its distance from the one before, which has fewer digits.
     """
-    shards, order = model.shards, model.order
+    shards, order, load = model.shards, model.order, _segment_loader(lots.sparkSession, model)
 
     def ask(lot: pa.Table) -> pa.Table:
-        asked = []
-        for length, keys in enumerate(map(distinct, _ngram_keys(_block_of(lot), order)[0]), 1):
-            parcels = pa.table(pack(keys, shard_of(keys, shards)))
-            asked.append(parcels.append_column("length", pa.array(np.full(len(parcels), length, np.int32))))
-        parcels = pa.concat_tables(asked)
-        return parcels.append_column("lot", pa.repeat(lot["lot"][0], len(parcels)))
+        asked, number = [], lot["lot"][0].as_py()
+        for length, keys in enumerate(_ngram_keys(_open_lot(lot)[1], order)[0], 1):
+            keys = distinct(keys[shard_of(keys, shards) >= held])
+            shard = shard_of(keys, shards)
+            edges, gaps = run_offsets(shard), keys - np.roll(keys, 1)
+            gaps[edges[:-1]] = keys[edges[:-1]]
+            for start, end in itertools.pairwise(edges.tolist()):
+                records = _to_planes(gaps[start:end])
+                asked.append({"shard": int(shard[start]), "records": records, "length": length, "lot": number})
+        return pa.Table.from_pylist(asked, _LOT_PARCEL_TYPES)
 
     def answer(questions: pa.Table, segments: pa.Table) -> pa.Table:
-        parts = {}
-        for part in range(order + 1):
-            segment = segments.filter(pc.equal(segments["part"], part))
-            words = unpack(segment, np.dtype(np.uint64), "words") if len(segment) else np.zeros(1, np.uint64)
-            parts[part] = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
-        answered = []
+        parts, codec, answered = load(segments), pa.Codec("zstd"), []
         for length in range(1, order + 1):
             parcels = questions.filter(pc.equal(questions["length"], length))
-            levels = _probe(parts, length, unpack(parcels, np.dtype(np.uint64)))
-            edges = offsets_of(pc.binary_length(parcels["records"]).to_numpy() // 8)
-            records = pa.array([levels[start:end].tobytes() for start, end in itertools.pairwise(edges)], pa.binary())
+            keys = [_from_planes(gaps, np.dtype(np.uint64)).cumsum() for gaps in parcels["records"].to_pylist()]
+            levels = _probe(parts, length, np.concatenate([np.empty(0, np.uint64), *keys]))
+            edges = itertools.pairwise(offsets_of(pc.binary_length(parcels["records"]).to_numpy() // 8))
+            planes = (levels[start:end].T.tobytes() for start, end in edges)
+            records = pa.array([codec.compress(plane, asbytes=True) for plane in planes], pa.binary())
             answered.append(parcels.select(["shard", "length", "lot"]).add_column(1, "records", records))
         return pa.concat_tables(answered)
 
-    # With a copy of each segment for so many lots, no task gets more questions than a lot has.
-    copies = math.ceil(lots / shards)
-    questions = texts.groupBy("lot").applyInArrow(ask, _LOT_PARCEL).withColumn("copy", F.col("lot") % copies)
-    segments = model.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    questions = lots.groupBy("lot").applyInArrow(ask, _LOT_PARCEL)
+    questions = questions.withColumn("copy", F.pmod("lot", F.lit(copies)).cast("int"))
+    segments = model.segments.where(F.col("shard") >= held)
+    segments = segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     asked = questions.groupBy("shard", "copy").cogroup(segments.groupBy("shard", "copy"))
     return asked.applyInArrow(answer, _LOT_PARCEL)
 
 
-def _block_of(lot: pa.Table) -> Block:
-    return Block(lot["text"].to_pylist(), lower=True)
+def _to_planes(records: np.ndarray) -> bytes:
+    """The first byte of every record, then the second and so on. Zeros then form runs, which a shuffle compresses."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T.flatten().view(dtype)

@@ -1,11 +1,12 @@
 """The language model and the quality classifier."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from lakepipe.llm import bloom
+from lakepipe.llm import bloom, language_model
 from lakepipe.llm.additive_model import fit_additive_model
 from lakepipe.llm.language_model import train_language_model, with_model_score
 from lakepipe.llm.quality import drop_poor, fit_quality_model, with_quality_score
@@ -33,6 +34,14 @@ def test_the_filter_never_counts_too_low_and_seldom_too_high():
     assert (found >= levels).all() and (found > levels).mean() < 0.01
 
 
+@pytest.mark.parametrize("count, below", [(0, 9), (1, 9), (1000, 300), (1000, 2**64)])
+def test_keys_are_ordered_even_where_only_their_last_bits_differ(count, below):
+    keys = np.random.default_rng(0).integers(0, below, count, dtype=np.uint64)
+    order, runs = language_model._runs(keys)
+    assert sorted(order) == list(range(count)) and keys[order].tolist() == sorted(keys.tolist())
+    assert keys[order[runs[:-1]]].tolist() == sorted(set(keys.tolist()))
+
+
 @pytest.mark.parametrize("common", [10**6, 5])
 def test_unigram_scores_are_exact(spark, common):
     docs = [(n, sentences(n, 5)) for n in range(20)] + odd_documents()
@@ -78,6 +87,61 @@ def test_a_sharded_filter_of_longer_ngrams_takes_no_more_passes_over_the_texts(s
     assert rows_read(2) == rows_read(1) > 0
 
 
+def test_a_partly_broadcast_filter_is_asked_less_and_scores_the_same(spark, as_on_a_cluster, monkeypatch):
+    docs = table(spark, [(n, sentences(n % 50, 8) + prose(n, 30)) for n in range(60)] + odd_documents())
+    model = train_language_model(docs.where("doc_id < 30"), bits_per_entry=4)
+    expected = rows(with_model_score(docs, model)) * 2
+    asked, to_planes = spark.sparkContext.accumulator(0), language_model._to_planes
+
+    def counted(keys):
+        asked.add(len(keys))
+        return to_planes(keys)
+
+    def questions(limit):
+        asked.value = 0
+        assert_rows(with_model_score(docs.union(docs), model, limit), expected)
+        return asked.value
+
+    monkeypatch.setattr(language_model, "_to_planes", counted)
+    assert 0 < questions(model.filter_bytes // 2) < 0.75 * questions(0)
+
+
+def test_counting_in_turns_shuffles_a_share_at_a_time_and_changes_no_score(spark, monkeypatch):
+    docs = table(spark, [(n, sentences(n, 8) + prose(n, 100)) for n in range(60)] + odd_documents()).coalesce(2)
+    shuffled, map_batches = [], language_model.map_batches
+
+    def measured(frame, work, schema):
+        size = spark.sparkContext.accumulator(0)
+        shuffled.append(size)
+
+        def measure(batch):
+            for parcels in work(batch):
+                size.add(parcels.nbytes)
+                yield parcels
+
+        return map_batches(frame, measure, schema)
+
+    def trained():
+        shuffled.clear()
+        return train_language_model(docs, bits_per_entry=4), max(size.value for size in shuffled)
+
+    monkeypatch.setattr(language_model, "map_batches", measured)
+    at_once, whole = trained()
+    monkeypatch.setattr(language_model, "_turns", lambda *_: 2)
+    in_turns, largest = trained()
+    assert largest < 0.6 * whole and in_turns.filter_bytes == at_once.filter_bytes
+    assert_rows(with_model_score(docs, in_turns, 0), rows(with_model_score(docs, at_once)))
+
+
+def test_training_leaves_little_more_on_disk_than_the_filter(spark):
+    shared, draw = Path(spark.conf.get("spark.checkpoint.dir")), random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(1000)}" for _ in range(5000)) for _ in range(60)]
+    before = set(shared.glob("*/*"))
+    model = train_language_model(table(spark, list(enumerate(texts + texts[:20]))))
+    left = [file for folder in set(shared.glob("*/*")) - before for file in folder.rglob("*.parquet")]
+    assert model.filter_bytes / 2 < sum(file.stat().st_size for file in left) < 1.2 * model.filter_bytes
+
+
 @pytest.mark.parametrize("order, seen, unseen", [(1, "a", "z"), (2, "a b c", "a b e"), (3, "a b c", "a b f")])
 def test_an_ngram_seen_once_is_likelier_than_an_unseen_one(spark, order, seen, unseen):
     model = train_language_model(table(spark, list(enumerate(["a b c", "d b f", "e"]))), order)

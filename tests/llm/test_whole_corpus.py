@@ -1,5 +1,7 @@
 """The ready-made jobs and the pipeline on the sample tables, and all operators on empty and cluttered tables."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +98,12 @@ def test_the_language_model_beats_its_base_on_held_out_documents(spark, data_roo
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_the_language_model_report_joins_its_scores_without_the_texts(spark, data_root, as_on_a_cluster, capsys):
+    queries.language_model_report(spark, str(data_root / "sf0.001")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_the_classifier_is_accurate_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = {row.doc_id: row for row in queries.quality_report(spark, folder).collect()}
